@@ -54,6 +54,16 @@ def describe_warehouse(spark: SparkSession, database: str = DEFAULT_DATABASE) ->
     return literal_table(spark, _LISTING_COLUMNS, columns).join(counts, "table_name")
 
 
+def query_warehouse(spark: SparkSession, statement: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """Run SQL in which the Gold tables go by their plain names. The session's current database is kept."""
+    earlier = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(sql_name(database))
+    try:
+        return spark.sql(statement)
+    finally:
+        spark.catalog.setCurrentDatabase(earlier)
+
+
 def count_sales(spark: SparkSession, database: str = DEFAULT_DATABASE) -> DataFrame:
     """The rows of the registered sales fact, a quick proof that the chain from source to SQL holds."""
     return spark.sql(f"SELECT count(*) AS fact_sales_rows FROM {sql_name(database, FACT_SALES.name)}")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,14 +24,14 @@ def predict_repeat_purchases(orders: DataFrame, cutoff: date, horizon_days: int
     known = buyer_orders(orders).filter(F.col("order_ts") < midnight(cutoff))
     examples = materialize(_buyers_as_of(known, cutoff - timedelta(days=horizon_days), horizon_days))
     size, repeats = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    buyers = _buyers_as_of(known, cutoff, horizon_days)
     if 0 < repeats < size:
-        features = {"features": array_to_vector(F.col("habits"))}
-        model = LogisticRegression(regParam=0.01, tol=1e-4).fit(examples.withColumns(features))
-        buyers = model.transform(buyers.withColumns(features))
-        probability = vector_to_array(F.col("probability"))[1]
+        training = examples.select("label", array_to_vector(F.col("habits")).alias("features"))
+        model = LogisticRegression(regParam=0.01, tol=1e-4).fit(training)
+        terms = (F.col("habits")[index] * weight for index, weight in enumerate(model.coefficients.toArray().tolist()))
+        probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
     else:
         probability = F.lit((repeats + 1) / (size + 2))
+    buyers = _buyers_as_of(known, cutoff, horizon_days)
     return buyers.select("customer_id", "prior_orders", "last_order_ts", probability.alias("probability"))
 
 

@@ -22,10 +22,8 @@ def segment_customers(order_items: DataFrame, orders: DataFrame, segments: int =
     """
     buyers = materialize(buyer_totals(order_items, orders).select("customer_id", *MEASURES))
     logs = [F.log1p(name) for name in MEASURES]
-    size, means, spreads = buyers.agg(
-        F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))
-    ).first()
-    if size == 0:
+    means, spreads = buyers.agg(F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
+    if not any(spreads):
         return buyers.withColumn("segment", F.lit(0))
 
     scaled = [(log - mean) / (spread or 1.0) for log, mean, spread in zip(logs, means, spreads, strict=True)]

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import month_key, utc_date
 from tillhouse.operators.frames import union_all
+from tillhouse.operators.joins import join_evenly
 from tillhouse.plans.orders import dated, order_lines, valued_orders
+from tillhouse.runtime import checkpoint
 
 # HyperLogLog sketches have 2**14 registers, for a standard error of about 0.8%.
 SKETCH_BITS = 14
@@ -17,6 +19,9 @@ SKETCH_BITS = 14
 # A quantile's rank is off by one in this many rows at most.
 QUANTILE_ACCURACY = 10_000
 
+# A double is sure of 15 digits, two of which are cents.
+_CENTS_LOST_FROM = 10**13
+
 VISITOR_WINDOW_DAYS = (1, 7, 30)
 ORDER_VALUE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -60,7 +65,21 @@ def order_value_quantiles(order_items: DataFrame, orders: DataFrame) -> DataFram
     """The estimated median, 90th and 99th percentile of the value of orders with items, per currency."""
     quantiles = F.percentile_approx("revenue", list(ORDER_VALUE_QUANTILES.values()), QUANTILE_ACCURACY)
     named = (quantiles[index].alias(name) for index, name in enumerate(ORDER_VALUE_QUANTILES))
-    return valued_orders(order_items, orders).groupBy("currency").agg(F.count("*").alias("orders_count"), *named)
+    valued = valued_orders(order_items, orders)
+    estimates = checkpoint(valued.groupBy("currency").agg(F.count("*").alias("orders_count"), *named))
+    rounded = estimates.filter(F.greatest(*map(F.abs, ORDER_VALUE_QUANTILES)) >= _CENTS_LOST_FROM)
+    return estimates if rounded.isEmpty() else _with_cents(estimates, valued)
+
+
+def _with_cents(estimates: DataFrame, valued: DataFrame) -> DataFrame:
+    """Look up the exact order values that a sketch, which holds doubles, has rounded."""
+    by_currency = {"group": F.struct("currency")}
+    values = valued.withColumns(by_currency).select("group", "revenue")
+    exact = (
+        F.max(F.when(F.col("revenue").cast("double") == F.col(name).cast("double"), F.col("revenue"))).alias(name)
+        for name in ORDER_VALUE_QUANTILES
+    )
+    return join_evenly(values, estimates.withColumns(by_currency), "group").groupBy("currency", "orders_count").agg(*exact)
 
 
 def heavy_hitters(rows: DataFrame, columns: tuple[str, ...], min_share: float = 0.01) -> DataFrame:

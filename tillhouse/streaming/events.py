@@ -26,10 +26,9 @@ _DISK_STATE = {
 
 def start_event_ingest(raw_events: DataFrame, lake: Lake, every: str | None = None) -> list[StreamingQuery]:
     """Append valid events to Silver and all others to the rejected zone, with one query for each."""
-    return [
-        _start_appending(valid_rows(raw_events, WEB_EVENTS), lake.silver(WEB_EVENTS), every),
-        _start_appending(rejected_rows(raw_events, WEB_EVENTS), lake.rejected(WEB_EVENTS), every),
-    ]
+    zones = {lake.silver(WEB_EVENTS): valid_rows, lake.rejected(WEB_EVENTS): rejected_rows}
+    _refuse_batch_output(raw_events.sparkSession, *zones)
+    return [_start_appending(rows(raw_events, WEB_EVENTS), path, every) for path, rows in zones.items()]
 
 
 def start_event_dedup(raw_events: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
@@ -37,6 +36,7 @@ def start_event_dedup(raw_events: DataFrame, path: str, every: str | None = None
 
     A copy may come any time later, so ids are remembered for good, in RocksDB rather than on the heap.
     """
+    _refuse_batch_output(raw_events.sparkSession, path)
     with overridden(raw_events.sparkSession, _DISK_STATE):
         return _start_appending(valid_rows(raw_events, WEB_EVENTS).dropDuplicates(["event_id"]), path, every)
 
@@ -53,8 +53,12 @@ def count_ingested_events(spark: SparkSession, lake: Lake) -> DataFrame:
     return events.groupBy("zone", date_key("event_ts").alias("date_key")).agg(F.count("*").alias("row_count"))
 
 
+def _refuse_batch_output(spark: SparkSession, *paths: str) -> None:
+    """Readers of a streamed folder see only the files in its log, so a batch load's rows would vanish."""
+    for path in paths:
+        if Folder(spark, path).holds("_SUCCESS"):
+            raise ValueError(f"{path} was written by a batch job; a stream needs a folder of its own")
+
+
 def _start_appending(events: DataFrame, path: str, every: str | None) -> StreamingQuery:
-    # Readers of a streamed folder see only the files in its log, so a batch load's rows would vanish.
-    if Folder(events.sparkSession, path).holds("_SUCCESS"):
-        raise ValueError(f"{path} was written by a batch job; a stream needs a folder of its own")
     return triggered(events.select(*WEB_EVENTS.columns).writeStream.format("parquet"), path, every).start(path)

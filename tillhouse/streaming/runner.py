@@ -36,6 +36,17 @@ def triggered(writer: DataStreamWriter, path: str, every: str | None) -> DataStr
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait until all queries have ended. If one fails, the others are stopped and its error is raised."""
+    waiting = list(queries)
+    try:
+        while waiting:
+            waiting = [query for query in waiting if not query.awaitTermination(timeout=1)]
+    finally:
+        for query in waiting:
+            query.stop()
+
+
 def is_applied(table: StoredTable, progress: Progress) -> bool:
     """Whether a table already holds a batch. Spark replays the last one if it stopped before noting it."""
     return table.progress.get("batch_id", -1) >= progress["batch_id"]

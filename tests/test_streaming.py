@@ -15,12 +15,12 @@ from tillhouse.functions.text import as_code
 from tillhouse.functions.times import date_key, hour_start, month_key, utc_date
 from tillhouse.plans.silver import rejected_rows
 from tillhouse.shop import load, read_silver
-from tillhouse.sources.files import avro_format, read_extract
+from tillhouse.sources.files import AVRO, read_extract
 from tillhouse.sources.table import StoredTable
 from tillhouse.streaming.counts import start_category_activity, start_hourly_counts
 from tillhouse.streaming.customers import read_customer_dimension, start_customer_dimension
 from tillhouse.streaming.events import read_events, start_event_dedup, start_event_ingest
-from tillhouse.streaming.payment_match import start_payment_match
+from tillhouse.streaming.payment_match import read_payment_matches, start_payment_match
 from tillhouse.streaming.runner import await_all, read_arrivals, read_result
 from tillhouse.streaming.visits import start_customer_visits
 
@@ -40,7 +40,7 @@ def replay(spark, messy, tmp_path):
             for dataset in datasets:
                 inbox = str(tmp_path / "inbox" / dataset.name)
                 rows = read_extract(spark, messy, dataset).filter(F.col("_metadata.row_index") % 3 == delivery)
-                rows.write.save(inbox, avro_format(spark), mode="append")
+                rows.write.save(inbox, AVRO, mode="append")
                 streams.append(read_arrivals(spark, inbox, dataset))
             job(*streams)
 
@@ -126,7 +126,7 @@ def test_payments_match_whether_they_come_before_or_after_their_order(spark, mes
         own = [(name, at) for paid, name, at in payments if paid == order and placed <= at <= placed + timedelta(days=1)]
         expected.append((order, placed, len(dict(own)), min((at for _, at in own), default=None), bool(own)))
     assert any(row[-1] for row in expected)
-    assert_same_rows(rows_of(read_result(spark, path)), expected)
+    assert_same_rows(rows_of(read_payment_matches(spark, path)), expected)
 
 
 def test_an_older_change_never_revives_a_deleted_customer(spark, messy, path, replay):

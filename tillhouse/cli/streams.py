@@ -40,7 +40,7 @@ def stream_dedup(spark: SparkSession, args: Namespace) -> None:
 
 
 def stream_hourly_counts(spark: SparkSession, args: Namespace) -> None:
-    """Keep hourly counts of arriving web events, whose records must include landed_on."""
+    """Keep hourly counts of arriving web events, setting aside those that are over three days late."""
     stream = _stream(spark, args, LANDED_EVENTS)
     await_all(counts.start_hourly_counts(stream, args.table, args.too_late, every=args.every))
 

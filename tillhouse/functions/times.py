@@ -23,13 +23,14 @@ def parse_instant(text: Column) -> Column:
     The shape is checked first because Spark's cast also accepts ``2026`` and reads ``10:15`` as today.
     """
     text = F.trim(text)
-    has_zone = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
-    zoned = (
-        F.when(F.octet_length(text) == len("yyyy-MM-dd"), F.concat(text, F.lit("T00:00:00Z")))
-        .when(has_zone, text)
-        .otherwise(F.concat(text, F.lit("Z")))
+    missing_zone = (
+        F.when(text.endswith("Z"), "")
+        .when(F.octet_length(text) == len("yyyy-MM-dd"), "T00:00:00Z")
+        .when(F.octet_length(text) < len("yyyy-MM-dd HH:mm:ss+HH:mm"), "Z")
+        .when(F.substring(text, -6, 1).isin("+", "-"), "")
+        .otherwise("Z")
     )
-    return F.when(text.rlike(_ISO_TIME), zoned.try_cast("timestamp"))
+    return F.when(text.rlike(_ISO_TIME), F.concat(text, missing_zone).try_cast("timestamp"))
 
 
 def midnight(day: date) -> Column:
@@ -62,11 +63,21 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(time_slot(instant, DAY).cast("int"))
 
 
+def utc_month(instant: Column | str) -> Column:
+    """The first day of the instant's month in UTC."""
+    return F.trunc(utc_date(instant), "month")
+
+
 def key_of_date(day: Column | str) -> Column:
     """A date as the integer yyyyMMdd."""
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
+def key_of_month(day: Column | str) -> Column:
+    """A date's month as the integer yyyyMM."""
+    return F.year(day) * 100 + F.month(day)
+
+
 def date_key(instant: Column | str) -> Column:
     """The instant's UTC date as the integer yyyyMMdd, the key of the date dimension."""
     return key_of_date(utc_date(instant))
@@ -74,8 +85,7 @@ def date_key(instant: Column | str) -> Column:
 
 def month_key(instant: Column | str) -> Column:
     """The instant's UTC month as the integer yyyyMM."""
-    day = utc_date(instant)
-    return F.year(day) * 100 + F.month(day)
+    return key_of_month(utc_date(instant))
 
 
 def is_weekend(day: Column | str) -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,29 +14,37 @@ from tillhouse.sources.table import Partition, StoredTable
 
 
 def compact(table: StoredTable, partition: Column | None = None, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Rewrite a table so that each partition has at most twice the files that its rows need.
+    """Rewrite the partitions that have twice the files that their rows need, or a file that is too large.
 
-    ``partition`` computes the partition column for a plain folder that lacks it. Readers switch
-    to the new files only after their rows have been counted; until then, and after a stop or a
-    wrong count, they go on reading the old ones.
+    ``partition`` computes the partition column for a plain folder, which is rewritten whole.
+    Readers switch to the new files only after their rows have been counted; until then, and after
+    a stop or a wrong count, they go on reading the old ones.
     """
-    name = table.partition_by
-    # A row's place in its file spreads even identical rows, and is the same when a task is retried.
-    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    rows = table.read().withColumns({"_place": place, name: F.col(name) if partition is None else partition})
-    sizes = dict(rows.groupBy(name).count().collect())
-    files = {value: math.ceil(size / rows_per_file) for value, size in sizes.items()}
-    draft = table.draft(_spread(rows, name, files).drop("_place"), rows_per_file)
+    name, is_plain = table.partition_by, table.is_plain
+    rows = table.read().withColumns({"_file": F.xxhash64("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
+    if partition is not None:
+        rows = rows.withColumn(name, partition)
+
+    sizes, files = {}, {}
+    layout = rows.groupBy(name, "_file").count().groupBy(name).agg(F.sum("count"), F.max("count"), F.count("*"))
+    for value, size, largest_file, file_count in layout.collect():
+        needed = math.ceil(size / rows_per_file)
+        if is_plain or file_count >= 2 * needed or largest_file > rows_per_file:
+            sizes[value], files[value] = size, needed
+    if not files and not is_plain:
+        return
+
+    draft = table.draft(_deal(rows, name, files), rows_per_file)
     written = draft.rows.count()
     if written != sum(sizes.values()):
         raise RowCountMismatch(table.path, expected=sum(sizes.values()), found=written)
-    table.commit(draft)
+    table.commit(draft, keep=table.folders_outside(files))
 
 
-def _spread(rows: DataFrame, name: str, files: dict[Partition, int]) -> DataFrame:
-    """Deal each partition's rows among as many tasks as it needs files, so a huge one is written in parallel."""
-    large = [F.lit(part) for value, count in files.items() if value is not None and count > 1 for part in (value, count)]
-    needed = F.when(F.col(name).isNull(), files.get(None, 1))
-    if large:
-        needed = needed.otherwise(F.create_map(*large)[F.col(name)])
-    return rows.repartition(max(1, sum(files.values())), name, F.pmod("_place", F.coalesce(needed, F.lit(1))))
+def _deal(rows: DataFrame, name: str, files: Mapping[Partition, int]) -> DataFrame:
+    """The rows of these partitions, each dealt among as many tasks as it needs files."""
+    counts = F.create_map(*(F.lit(part) for value, count in files.items() for part in (str(value), count)))
+    needed = counts.cast("map<string, int>")[F.coalesce(F.col(name).cast("string"), F.lit(str(None)))]
+    # A row's place in its file spreads even identical rows, and is the same when a task is retried.
+    hand = F.pmod(F.xxhash64("_file", "_row"), needed)
+    return rows.filter(needed.isNotNull()).repartition(max(1, sum(files.values())), name, hand).drop("_file", "_row")

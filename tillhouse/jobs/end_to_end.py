@@ -7,9 +7,9 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.datasets import DATABASE_DATASETS, FILE_DATASETS, Dataset
+from tillhouse.datasets import FILE_DATASETS, SILVER_DATASETS, Dataset
 from tillhouse.jobs.database_ingest import write_silver
-from tillhouse.jobs.file_ingest import ingest_files
+from tillhouse.jobs.file_ingest import ingest_landed
 from tillhouse.jobs.gold import build_gold
 from tillhouse.jobs.landing import land
 from tillhouse.jobs.warehouse import DEFAULT_DATABASE, register_warehouse, report_monthly_sales
@@ -24,13 +24,18 @@ def run_warehouse(
 ) -> DataFrame:
     """Land, ingest, model and register the eight raw sources, and return the monthly sales report.
 
-    The database tables in ``sources`` may come from JDBC or from extracts. Row counts are logged.
+    The database tables in ``sources`` may come from JDBC or from extracts. They are read while the
+    files are ingested, since a database alone cannot keep a cluster busy. Row counts are logged.
     """
-    land(spark, {dataset: sources[dataset] for dataset in FILE_DATASETS}, lake)
-    for counts in ingest_files(spark, lake).collect():
-        log.info("%s: %d raw, %d valid, %d rejected", *counts)
-    for counts in run_together(spark, lambda dataset: write_silver(sources[dataset], dataset, lake), DATABASE_DATASETS):
-        log.info("%s: %d read, %d written", *counts)
+
+    def ingest(dataset: Dataset) -> None:
+        if dataset in FILE_DATASETS:
+            land(spark, {dataset: sources[dataset]}, lake)
+            log.info("%s: %d raw, %d valid, %d rejected", *ingest_landed(spark, lake, dataset))
+        else:
+            log.info("%s: %d read, %d written", *write_silver(sources[dataset], dataset, lake))
+
+    run_together(spark, ingest, SILVER_DATASETS)
     build_gold(spark, lake)
     register_warehouse(spark, lake, database)
     return report_monthly_sales(spark, database)

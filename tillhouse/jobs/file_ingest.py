@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,26 +19,37 @@ from tillhouse.sources.lake import Lake
 _AUDIT_COLUMNS = {"dataset": "string", "raw_rows": "bigint", "valid_rows": "bigint", "rejected_rows": "bigint"}
 
 
+class FileCounts(NamedTuple):
+    """What became of a dataset's landed records."""
+
+    dataset: str
+    raw_rows: int
+    valid_rows: int
+    rejected_rows: int
+
+
 def ingest_files(
     spark: SparkSession, lake: Lake, datasets: Sequence[Dataset] = FILE_DATASETS, with_reasons: bool = False
 ) -> DataFrame:
-    """Replace each dataset's Silver and rejected folders, and return its raw, valid and rejected counts.
+    """:func:`ingest_landed` for several datasets at once, with one row of counts for each."""
+    counts = run_together(spark, lambda dataset: ingest_landed(spark, lake, dataset, with_reasons), datasets)
+    return literal_table(spark, _AUDIT_COLUMNS, counts)
+
+
+def ingest_landed(spark: SparkSession, lake: Lake, dataset: Dataset, with_reasons: bool = False) -> FileCounts:
+    """Replace a dataset's Silver and rejected folders from its landed files.
 
     The job fails unless the two folders together hold as many rows as were read. ``with_reasons``
     adds a ``broken_rules`` column to the rejected rows. There is no shuffle and no cache: each
     folder is written straight from the files, and the raw rows are counted on the way.
     """
-
-    def ingest(dataset: Dataset) -> tuple[str, int, int, int]:
-        raw = read_landed(spark, lake.landing(dataset), dataset)
-        read = Observation()
-        rejected = rejected_rows(raw.observe(read, F.count("*").alias("rows")), dataset)
-        if with_reasons:
-            rejected = rejected.withColumn("broken_rules", broken_rules(dataset))
-        outputs = {lake.silver(dataset): valid_rows(raw, dataset), lake.rejected(dataset): rejected}
-        kept, set_aside = run_together(spark, lambda path: replace_parquet(outputs[path], path).count(), outputs)
-        if kept + set_aside != read.get["rows"]:
-            raise RowCountMismatch(dataset.name, expected=read.get["rows"], found=kept + set_aside)
-        return dataset.name, read.get["rows"], kept, set_aside
-
-    return literal_table(spark, _AUDIT_COLUMNS, run_together(spark, ingest, datasets))
+    raw = read_landed(spark, lake.landing(dataset), dataset)
+    read = Observation()
+    rejected = rejected_rows(raw.observe(read, F.count("*").alias("rows")), dataset)
+    if with_reasons:
+        rejected = rejected.withColumn("broken_rules", broken_rules(dataset))
+    outputs = {lake.silver(dataset): valid_rows(raw, dataset), lake.rejected(dataset): rejected}
+    kept, set_aside = run_together(spark, lambda path: replace_parquet(outputs[path], path).count(), outputs)
+    if kept + set_aside != read.get["rows"]:
+        raise RowCountMismatch(dataset.name, expected=read.get["rows"], found=kept + set_aside)
+    return FileCounts(dataset.name, read.get["rows"], kept, set_aside)

@@ -11,13 +11,16 @@ from pyspark.sql import types as T
 from tillhouse.datasets import FILE_DATASETS, Dataset
 from tillhouse.functions.numbers import is_float_text, is_integer_text, or_zero
 from tillhouse.functions.times import parse_instant
-from tillhouse.operators.frames import literal_table, union_all
+from tillhouse.operators.frames import aggregate_to_rows, literal_table, union_all
 from tillhouse.runtime import run_together
 from tillhouse.sources.files import ROWS_PER_FILE, read_avro, read_csv_text, read_landed, replace_landed
 from tillhouse.sources.lake import Lake
 
 _SCHEMA_COLUMNS = {"dataset": "string", "column_name": "string", "column_position": "int", "value_kind": "string"}
 
+# The kinds that text can spell, narrowest first.
+_KIND_BITS = {"integer": 1, "float": 2, "timestamp": 4}
+
 
 def land(
     spark: SparkSession, sources: Mapping[Dataset, DataFrame], lake: Lake, rows_per_file: int = ROWS_PER_FILE
@@ -46,8 +49,7 @@ def audit_landing(spark: SparkSession, lake: Lake) -> DataFrame:
             )
             for name, kind in dataset.columns.items()
         ]
-        records = read_landed(spark, lake.landing(dataset), dataset)
-        return records.agg(F.array(*fields).alias("fields")).select(F.inline("fields"))
+        return aggregate_to_rows(read_landed(spark, lake.landing(dataset), dataset), fields)
 
     return union_all(audit(dataset) for dataset in FILE_DATASETS)
 
@@ -71,23 +73,33 @@ def describe_landing(spark: SparkSession, lake: Lake) -> DataFrame:
 
 def infer_kinds(text: DataFrame) -> DataFrame:
     """For each text column, the first of integer, float, timestamp and text that fits all of its values."""
-    cells = text.select(F.posexplode(F.array(*(text[index] for index in range(len(text.columns))))))
-    value = F.col("col")
+    value_kinds = text.select(*(_kind_of(text[index]).alias(f"kind_{index}") for index in range(len(text.columns))))
+    fields = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(index + 1).alias("column_position"),
+            _common_kind(f"kind_{index}").alias("value_kind"),
+        )
+        for index, name in enumerate(text.columns)
+    ]
+    return aggregate_to_rows(value_kinds, fields)
+
+
+def _kind_of(value: Column) -> Column:
+    """One bit for each kind that fits the value; null for an empty one, which fits all."""
+    return F.when(
+        value != "",
+        F.when(is_integer_text(value), _KIND_BITS["integer"] | _KIND_BITS["float"])
+        .when(is_float_text(value), _KIND_BITS["float"])
+        .when(parse_instant(value).isNotNull(), _KIND_BITS["timestamp"])
+        .otherwise(0),
+    )
 
-    def all_values(fits: Column) -> Column:
-        return F.bool_and(F.when(value != "", fits))
 
-    kind = (
-        F.when(all_values(is_integer_text(value)), "integer")
-        .when(all_values(is_float_text(value)), "float")
-        .when(all_values(parse_instant(value).isNotNull()), "timestamp")
-    )
-    names = literal_table(text.sparkSession, {"pos": "int", "column_name": "string"}, enumerate(text.columns))
-    return names.join(cells.groupBy("pos").agg(kind.alias("kind")), "pos", "left").select(
-        "column_name",
-        (F.col("pos") + 1).alias("column_position"),
-        F.coalesce("kind", F.lit("text")).alias("value_kind"),
-    )
+def _common_kind(bits: str) -> Column:
+    """Aggregate: the name of the first kind whose bit all values have."""
+    fitting = (F.when(F.bit_and(bits).bitwiseAND(bit) != 0, name) for name, bit in _KIND_BITS.items())
+    return F.coalesce(*fitting, F.lit("text"))
 
 
 def _declared_kind(data_type: T.DataType) -> str:

@@ -7,8 +7,10 @@ the remaining columns, which makes the choice the same on every run and every re
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,19 @@ def keep_last(rows: DataFrame, keys: Sequence[str], by: Sequence[str] = (), coun
     return _keep(F.max, rows, keys, by, count_as)
 
 
+def thin_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep only a key's first row in each Arrow batch. This needs no shuffle, and every key keeps a row.
+
+    On a stream, ``dropDuplicates`` has no partial step and sends all copies of a key to one task.
+    """
+
+    def first_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), value_set=batch[key]))
+
+    return rows.mapInArrow(first_rows, rows.schema)
+
+
 def _keep(
     pick: Callable[[Column], Column], rows: DataFrame, keys: Sequence[str], by: Sequence[str], count_as: str | None
 ) -> DataFrame:

@@ -6,7 +6,7 @@ import json
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -15,6 +15,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda first, second: first.unionByName(second), frames)
 
 
+def aggregate_to_rows(rows: DataFrame, results: Sequence[Column]) -> DataFrame:
+    """One row for each struct of aggregates in ``results``, all from a single pass, even over no rows."""
+    return rows.agg(F.array(*results).alias("results")).select(F.inline("results"))
+
+
 def literal_table(spark: SparkSession, columns: Mapping[str, str], rows: Iterable[Sequence]) -> DataFrame:
     """A few rows of names and counts, held in the plan itself so that no Python worker has to serve them."""
     fields = ", ".join(f"{name}: {data_type}" for name, data_type in columns.items())

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_evenly
-from tillhouse.runtime import checkpoint, materialize
+from tillhouse.runtime import materialize
+
+# Longer plans take long to optimize, and long to recompute when an executor is lost.
+_ITERATIONS_PER_PLAN = 5
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -55,25 +58,41 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
 
     ``edges`` has ``source``, ``target`` and a positive ``weight``. Nodes pass their score on in
     proportion to weight, and those without outgoing edges spread theirs evenly over all nodes.
+
+    Whatever is spread evenly rests in a pool, the null node, until the end. No iteration needs a
+    total over all nodes then, so several form one plan and share one shuffle of the edges.
     """
+    nodes = materialize(nodes.select("node"))
+    even_part = F.lit(1 / max(nodes.count(), 1))
+    moves = _moves(nodes, edges, damping, even_part)
+    scores = nodes.withColumn("score", even_part)
+    for done in range(1, iterations + 1):
+        scores = _pass_on(scores, moves)
+        if done % _ITERATIONS_PER_PLAN == 0:
+            scores = materialize(scores)
+    kept = nodes.select(F.col("node").alias("source"), F.col("node").alias("target"), F.lit(1.0).alias("share"))
+    return _pass_on(scores, kept.unionByName(_from_pool(kept, even_part)))
+
+
+def _moves(nodes: DataFrame, edges: DataFrame, damping: float, even_part: Column) -> DataFrame:
+    """The ``share`` of its score that each ``source`` passes to each ``target``, the pool included."""
     outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    shares = materialize(
-        join_evenly(edges, outgoing, "source").select(
-            F.col("source").alias("node"), "target", (damping * F.col("weight") / F.col("outgoing")).alias("share")
-        )
+    along_edges = join_evenly(edges, outgoing, "source").select(
+        "source", "target", (damping * F.col("weight") / F.col("outgoing")).alias("share")
     )
-    received = nodes.select("node", F.lit(0.0).alias("received"))
-    for _ in range(iterations):
-        scores = _with_even_rest(checkpoint(received))
-        passed = join_evenly(shares, scores, "node").select(
-            F.col("target").alias("node"), (F.col("score") * F.col("share")).alias("received")
-        )
-        everyone = scores.select("node", F.lit(0.0).alias("received"))
-        received = passed.unionByName(everyone).groupBy("node").agg(F.sum("received").alias("received"))
-    return _with_even_rest(checkpoint(received))
-
-
-def _with_even_rest(received: DataFrame) -> DataFrame:
-    """Scores: what came along edges, plus an even part of all that did not."""
-    rest = received.agg(F.try_divide(1 - F.sum("received"), F.count("*"))).scalar()
-    return received.select("node", (F.col("received") + rest).alias("score"))
+    left_over = F.when(F.col("outgoing").isNull(), 1.0).otherwise(1.0 - damping)
+    to_pool = nodes.toDF("source").join(outgoing, "source", "left").select("source", left_over.alias("share"))
+    from_nodes = materialize(along_edges.unionByName(to_pool, allowMissingColumns=True))
+    return from_nodes.unionByName(materialize(_from_pool(from_nodes, even_part)))
+
+
+def _from_pool(moves: DataFrame, even_part: Column) -> DataFrame:
+    """The pool belongs to all nodes alike, so it moves as they do on average."""
+    no_node = F.lit(None).cast(moves.schema["source"].dataType)
+    return moves.groupBy("target").agg((F.sum("share") * even_part).alias("share")).withColumn("source", no_node)
+
+
+def _pass_on(scores: DataFrame, moves: DataFrame) -> DataFrame:
+    """One step. As with ``join_evenly``, a null-safe join shuffles both sides afresh, so a hub can be split."""
+    passed = moves.join(scores, F.col("source").eqNullSafe(F.col("node")))
+    return passed.groupBy(F.col("target").alias("node")).agg(F.sum(F.col("score") * F.col("share")).alias("score"))

@@ -61,14 +61,16 @@ def frequent_pairs(baskets: Baskets, wide: int = WIDE_BASKET) -> DataFrame:
     """
     members = baskets.members
     wide_members = members.filter(F.col("width") > wide)
-    skips = min(baskets.min_baskets - 1, _MOST_SKIPPED)
-    if skips < 1 or wide_members.isEmpty():
+    wide_count = wide_members.select("basket").distinct().count()
+    skips = min(baskets.min_baskets - 1, _MOST_SKIPPED, wide_count)
+    if skips < 1:
         return _count_meetings(members, wide).filter(F.col("baskets") >= baskets.min_baskets)
 
     widest = top_per_group(wide_members, ["item"], [F.desc("width"), F.desc("basket")], skips, "place")
     skipped = materialize(widest.select("basket", "item"))
     met = _count_meetings(members.join(skipped, ["basket", "item"], "left_anti"), wide)
-    candidates = materialize(met.filter(F.col("baskets") + 2 * skips >= baskets.min_baskets))
+    most_missed = min(2 * skips, wide_count)
+    candidates = materialize(met.filter(F.col("baskets") + most_missed >= baskets.min_baskets))
 
     def skipped_by(item: str, partner: str) -> DataFrame:
         visits = join_evenly(candidates.drop("baskets"), skipped.withColumnRenamed("item", item), item)

@@ -79,20 +79,22 @@ def asof_join(
 
     one_slice = Window.partitionBy(*keys, "_slice")
     in_slice = one_slice.orderBy(direction(time), "_asks")
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     matched_in_slice = timeline.withColumns(
         {
-            "_match": nearest("_match").over(in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+            "_match": nearest("_match").over(so_far),
+            "_slice_asks_first": F.first("_asks").over(so_far),
             "_ends_slice": F.lead("_asks").over(in_slice).isNull(),
         }
     ).filter(F.col("_asks") | F.col("_ends_slice"))
 
-    # Each slice's last row learns what the earlier slices ended with, then tells its own slice.
+    # Each slice's last row learns what the earlier slices ended with, and tells the rows that still lack a match.
     earlier_ends = (
         Window.partitionBy(*keys, F.when(~F.col("_ends_slice"), F.col("_slice")))
         .orderBy(direction("_slice"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    carried = F.when(F.col("_ends_slice"), nearest("_match").over(earlier_ends))
+    carried = F.when(F.col("_ends_slice") & F.col("_slice_asks_first"), nearest("_match").over(earlier_ends))
     informed = matched_in_slice.withColumn("_carried", carried).filter(F.col("_asks") | F.col("_carried").isNotNull())
     matched = informed.withColumn("_match", F.coalesce("_match", nearest("_carried").over(one_slice)))
     return matched.filter("_asks").select(*rows.columns, "_match.*")

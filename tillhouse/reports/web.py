@@ -21,19 +21,26 @@ def _in_sessions(events: DataFrame) -> DataFrame:
 
 def session_summary(events: DataFrame) -> DataFrame:
     """Each session's span, its distinct events, products and customers, its first product, and whether it bought."""
-    return (
+    counted = {"event_id": "events_count", "product_id": "products_count", "customer_id": "customers_count"}
+    # One row per session and distinct value. Spelled out like this, the large first step needs no sort.
+    values = (
         _in_sessions(events)
-        .groupBy("session_id")
+        .withColumn("purchased", is_event(PURCHASE).eqNullSafe(True))
+        .groupingSets([["session_id", name] for name in counted], "session_id", *counted)
         .agg(
             F.min("event_ts").alias("first_ts"),
             F.max("event_ts").alias("last_ts"),
-            F.count_distinct("event_id").alias("events_count"),
-            F.count_distinct("product_id").alias("products_count"),
-            F.count_distinct("customer_id").alias("customers_count"),
-            F.min(F.struct("event_ts", "product_id"))["product_id"].alias("entry_product_id"),
-            (F.count_if(is_event(PURCHASE)) > 0).alias("purchased"),
+            F.max("purchased").alias("purchased"),
         )
     )
+    first_sight = F.when(F.col("product_id").isNotNull(), F.struct("first_ts", "product_id"))
+    return values.groupBy("session_id").agg(
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        *(F.count(name).alias(count) for name, count in counted.items()),
+        F.min(first_sight)["product_id"].alias("entry_product_id"),
+        F.max("purchased").alias("purchased"),
+    )
 
 
 def conversion_funnel(events: DataFrame) -> DataFrame:
@@ -84,13 +91,16 @@ def conversion_funnel(events: DataFrame) -> DataFrame:
 def last_view_attribution(events: DataFrame, lookback: int = 7 * DAY) -> DataFrame:
     """Credit each purchase to the customer's last view of that product, at most ``lookback`` microseconds before."""
     keys = ["customer_id", "product_id"]
-    purchases = events.filter(is_event(PURCHASE)).select("event_id", *keys, F.col("event_ts").alias("purchase_ts"))
-    views = events.filter(is_event(VIEW)).select(
+    purchases = materialize(
+        events.filter(is_event(PURCHASE)).select("event_id", *keys, F.col("event_ts").alias("purchase_ts")).distinct()
+    )
+    # Most views are of something that the viewer never buys, and need not be put in time order.
+    views = join_evenly(events.filter(is_event(VIEW)), purchases.select(*keys).distinct(), keys, "left_semi").select(
         *keys, F.col("event_ts").alias("view_ts"), F.col("event_id").alias("view_event_id")
     )
     is_recent = elapsed("view_ts", "purchase_ts") <= lookback
     credited = (F.when(is_recent, F.col(name)).alias(name) for name in ("view_event_id", "view_ts"))
-    return asof_join(purchases.distinct(), views, keys, "purchase_ts", "view_ts").select(*purchases.columns, *credited)
+    return asof_join(purchases, views, keys, "purchase_ts", "view_ts").select(*purchases.columns, *credited)
 
 
 def abandoned_carts(events: DataFrame, patience: int = DAY) -> DataFrame:

@@ -3,32 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from functools import lru_cache
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import Dataset
 from tillhouse.functions.numbers import parse_as
 from tillhouse.functions.text import empty_as_null
+from tillhouse.functions.times import utc_date
 
 ROWS_PER_FILE = 500_000
 
 # RFC 4180 quoting. Outer spaces are data; by default Spark's writer would strip them.
 _CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
-_BUNDLED_AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
-
-
-@lru_cache(maxsize=1)
-def avro_format(spark: SparkSession) -> str:
-    """The name of the Avro source: the short one needs the spark-avro package, the class comes with Spark."""
-    try:
-        spark.read.format("avro").schema("probe int").load()
-    except AnalysisException:
-        return _BUNDLED_AVRO_FORMAT
-    return "avro"
+# The class behind the short name "avro". It ships with Spark, whereas the short name needs the spark-avro package.
+AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
 
 def read_extract(spark: SparkSession, folder: str, dataset: Dataset) -> DataFrame:
@@ -53,14 +43,14 @@ def replace_landed(rows: DataFrame, path: str, file_format: str, rows_per_file:
     if file_format == "csv":
         writer.options(header="true", **_CSV_DIALECT).csv(path)
     elif file_format == "avro":
-        writer.format(avro_format(rows.sparkSession)).save(path)
+        writer.format(AVRO).save(path)
     else:
         raise ValueError(f"Datasets land as csv or avro, not as {file_format}")
 
 
 def read_avro(spark: SparkSession, path: str) -> DataFrame:
     """A folder of Avro files, with the schema that they embed."""
-    return spark.read.format(avro_format(spark)).load(path)
+    return spark.read.format(AVRO).load(path)
 
 
 def read_csv_text(spark: SparkSession, path: str, dataset: Dataset | None = None) -> DataFrame:
@@ -76,11 +66,19 @@ def read_csv_text(spark: SparkSession, path: str, dataset: Dataset | None = None
 def read_landed(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
     """The raw records of a landed dataset. A CSV value that does not fit its column's type is null."""
     if dataset.file_format == "avro":
-        return read_avro(spark, path)
+        return with_landing_day(read_avro(spark, path), dataset)
     typed = [parse_as(F.col(name), data_type).alias(name) for name, data_type in dataset.columns.items()]
     return read_csv_text(spark, path, dataset).select(*typed)
 
 
+def with_landing_day(records: DataFrame, dataset: Dataset) -> DataFrame:
+    """Where the dataset has ``landed_on`` but a record lacks it, take the UTC day on which its file was written."""
+    if "landed_on" not in dataset.columns:
+        return records
+    stated = ["landed_on"] if "landed_on" in records.columns else []
+    return records.withColumn("landed_on", F.coalesce(*stated, utc_date("_metadata.file_modification_time")))
+
+
 def parse_csv_lines(lines: DataFrame, dataset: Dataset) -> DataFrame:
     """Add the dataset's typed columns and a ``malformed`` flag to raw CSV lines.
 

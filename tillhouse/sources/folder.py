@@ -8,13 +8,13 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder, accessed through the session's Hadoop configuration. It need not exist yet."""
+    """A folder, accessed through the application's Hadoop configuration. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._hadoop_path(path)
-        self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)

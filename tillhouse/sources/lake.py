@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from tillhouse.datasets import Dataset
 
+LANDING_FOLDER = "landing"
 SILVER_FOLDER = "standardized"
 
 
@@ -22,7 +23,7 @@ class Lake:
     def at(cls, root: str) -> Lake:
         """The usual layout, with all zones under one root."""
         root = root.rstrip("/")
-        return cls(f"{root}/landing", f"{root}/{SILVER_FOLDER}", f"{root}/rejected", f"{root}/gold")
+        return cls(f"{root}/{LANDING_FOLDER}", f"{root}/{SILVER_FOLDER}", f"{root}/rejected", f"{root}/gold")
 
     def landing(self, dataset: Dataset) -> str:
         """Where a dataset's raw files land."""

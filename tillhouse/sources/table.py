@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.operators.frames import literal_table
 from tillhouse.operators.joins import join_evenly
+from tillhouse.runtime import cached
 from tillhouse.sources.folder import Folder
 
 Partition = int | None
@@ -66,7 +67,12 @@ class StoredTable:
     @property
     def exists(self) -> bool:
         """Whether there is anything to read, if only an empty table."""
-        return bool(self._commit) or self._is_plain()
+        return bool(self._commit) or self.is_plain
+
+    @property
+    def is_plain(self) -> bool:
+        """Whether the folder holds an ordinary Parquet dataset that has never been changed in place."""
+        return not self._commit and any(name[0] not in "_." for name in Folder(self.spark, self.path).names())
 
     @property
     def progress(self) -> Progress:
@@ -78,6 +84,10 @@ class StoredTable:
         """The data folders of this version, relative to ``_data``."""
         return self._commit.get("folders", [])
 
+    def folders_outside(self, partitions: Collection[Partition]) -> list[str]:
+        """The data folders that a change to these partitions leaves alone."""
+        return [folder for folder in self.folders if _partition_of(folder) not in partitions]
+
     def read(self, schema: str | None = None) -> DataFrame:
         """All rows, with the columns of a DDL ``schema`` if given. Filters on the partition column skip files."""
         if self._commit:
@@ -133,19 +143,20 @@ class StoredTable:
     ) -> None:
         """Make ``rows`` the whole content of ``partitions``. One that gets no rows disappears."""
         self._refuse_plain()
-        self.commit(self.draft(rows), self._folders_outside(partitions), progress)
+        self.commit(self.draft(rows), self.folders_outside(partitions), progress)
 
     def fold(
         self,
         rows: DataFrame,
         combine: Callable[[DataFrame], DataFrame],
         progress: Progress | None = None,
-        partitions: Collection[Partition] | None = None,
+        also: Collection[Partition] = (),
     ) -> None:
-        """Replace the partitions of ``rows``, or the given ones, by ``combine(stored rows + rows)``."""
-        touched = self.partitions_in(rows) if partitions is None else partitions
-        both = self.read_partitions(touched).unionByName(rows) if self._commit else rows
-        self.replace_partitions(combine(both), touched, progress)
+        """Replace the partitions of ``rows``, and ``also`` some others, by ``combine(stored rows + rows)``."""
+        with cached(rows):
+            touched = self.partitions_in(rows).union(also)
+            both = rows.unionByName(self.read_partitions(touched), allowMissingColumns=True) if self._commit else rows
+            self.replace_partitions(combine(both), touched, progress)
 
     def merge(self, keys: DataFrame, rows: DataFrame, partition: Column) -> None:
         """Remove the stored rows that match ``keys`` and add ``rows``, whichever partitions they lie in.
@@ -156,7 +167,7 @@ class StoredTable:
         if self._commit:
             outdated = join_evenly(self.read(), keys, keys.columns, "left_semi")
             touched = self.partitions_in(rows.select(self.partition_by).union(outdated.select(self.partition_by)))
-            stored, keep = self.read_partitions(touched), self._folders_outside(touched)
+            stored, keep = self.read_partitions(touched), self.folders_outside(touched)
         else:
             stored, keep = self.read().withColumn(self.partition_by, partition), []
         kept = join_evenly(stored, keys, keys.columns, "left_anti")
@@ -174,9 +185,6 @@ class StoredTable:
         )
         return [f"{self._data}/{folder}" for folder in sorted(set(written) - set(self.folders))]
 
-    def _folders_outside(self, partitions: Collection[Partition]) -> list[str]:
-        return [folder for folder in self.folders if _partition_of(folder) not in partitions]
-
     def _partition_folders(self, write: str) -> list[str]:
         names = Folder(self.spark, f"{self._data}/{write}").names()
         return [f"{write}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
@@ -188,11 +196,8 @@ class StoredTable:
         reader = self.spark.read.schema(schema).option("basePath", self._data)
         return reader.parquet(*(f"{self._data}/{folder}" for folder in folders)).select(*schema.names)
 
-    def _is_plain(self) -> bool:
-        return not self._commit and any(name[0] not in "_." for name in Folder(self.spark, self.path).names())
-
     def _refuse_plain(self) -> None:
-        if self._is_plain():
+        if self.is_plain:
             raise ValueError(f"{self.path} holds a plain Parquet dataset, whose rows this change would hide")
 
 

@@ -32,12 +32,10 @@ def start_hourly_counts(
 
     def apply(table: StoredTable, batch: DataFrame, progress: Progress) -> None:
         batch.filter(is_too_late).write.mode("overwrite").parquet(f"{too_late_path}/batch_id={progress['batch_id']}")
-        counted = batch.filter(~is_too_late).select(
-            month_key("event_ts").alias("period"),
-            hour_start("event_ts").alias("hour_start"),
-            as_code("event_type").alias("event_type"),
-            F.lit(1).cast("long").alias("event_count"),
+        hours = batch.filter(~is_too_late).groupBy(
+            hour_start("event_ts").alias("hour_start"), as_code("event_type").alias("event_type")
         )
+        counted = hours.agg(F.count("*").alias("event_count")).withColumn("period", month_key("hour_start"))
         table.fold(counted, lambda rows: _add_up(rows, ["period", "hour_start", "event_type"]), progress)
 
     return start_folding(valid_rows(raw_events, WEB_EVENTS), path, "period", apply, every)
@@ -64,7 +62,7 @@ def start_category_activity(
             .drop("product_id")
         )
         keys = ["period", "date_key", "category"]
-        table.fold(counted, lambda rows: _add_up(rows, keys), progress, table.partitions_in(batch))
+        table.fold(_add_up(counted, keys), lambda rows: _add_up(rows, keys), progress)
 
     events = valid_rows(raw_events, WEB_EVENTS).select(
         month_key("event_ts").alias("period"), date_key("event_ts").alias("date_key"), "product_id", "event_type"

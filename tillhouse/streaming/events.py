@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.datasets import WEB_EVENTS
 from tillhouse.functions.times import date_key
+from tillhouse.operators.dedup import thin_copies
 from tillhouse.operators.frames import union_all
 from tillhouse.plans.silver import rejected_rows, valid_rows
 from tillhouse.runtime import overridden
@@ -35,10 +36,12 @@ def start_event_dedup(raw_events: DataFrame, path: str, every: str | None = None
     """Append each valid event the first time that its id is seen.
 
     A copy may come any time later, so ids are remembered for good, in RocksDB rather than on the heap.
+    Copies are thinned out before the shuffle, or a client stuck in a retry loop would flood one task.
     """
     _refuse_batch_output(raw_events.sparkSession, path)
+    events = thin_copies(valid_rows(raw_events, WEB_EVENTS), "event_id")
     with overridden(raw_events.sparkSession, _DISK_STATE):
-        return _start_appending(valid_rows(raw_events, WEB_EVENTS).dropDuplicates(["event_id"]), path, every)
+        return _start_appending(events.dropDuplicates(["event_id"]), path, every)
 
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:

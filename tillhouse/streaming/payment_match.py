@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,7 +13,7 @@ from tillhouse.plans.codes import SUCCESS, is_payment
 from tillhouse.plans.orders import dated
 from tillhouse.plans.silver import valid_rows
 from tillhouse.sources.table import Progress, StoredTable
-from tillhouse.streaming.runner import Period, is_applied, start_folding
+from tillhouse.streaming.runner import Period, read_result, start_folding
 
 PAYMENT_DEADLINE = DAY
 
@@ -24,20 +24,12 @@ def start_payment_match(
     """Keep one row per dated order with the successful payments made within a day of it.
 
     Spark's stream-stream outer join needs a watermark and would drop whatever is later. Instead,
-    each payment is filed beside the table under the one or two periods in which its order can
-    lie, and a batch settles just the periods that its orders and payments touch.
+    each payment is filed in the table under the one or two periods in which its order can lie,
+    and a batch settles just the periods that its orders and payments touch.
     """
 
     def apply(table: StoredTable, batch: DataFrame, progress: Progress) -> None:
-        is_order = F.col("order_ts").isNotNull()
-        filed = StoredTable(table.spark, f"{path}/_payments", "period")
-        if not is_applied(filed, progress):
-            filed.append(filed.draft(batch.filter(~is_order).drop("order_ts")), progress)
-        touched = table.partitions_in(batch)
-        known_orders = batch.filter(is_order).select("period", "order_id", "order_ts")
-        if table.exists:
-            known_orders = known_orders.union(table.read_partitions(touched).select(*known_orders.columns))
-        table.replace_partitions(_settle(known_orders, filed.read_partitions(touched)), touched, progress)
+        table.fold(batch, _settle, progress)
 
     orders = dated(raw_orders).select(period("order_ts").alias("period"), "order_id", "order_ts")
     order_periods = F.array_distinct(F.array(period(shifted("payment_ts", -PAYMENT_DEADLINE)), period("payment_ts")))
@@ -49,9 +41,22 @@ def start_payment_match(
     return start_folding(orders.unionByName(payments, allowMissingColumns=True), path, "period", apply, every)
 
 
-def _settle(orders: DataFrame, payments: DataFrame) -> DataFrame:
+def read_payment_matches(spark: SparkSession, path: str) -> DataFrame:
+    """Each order that has arrived, and whether it was paid in time."""
+    matches = read_result(spark, path).filter(_is_order())
+    return matches.select("order_id", "order_ts", "payments_count", "first_paid_ts", "paid_in_time")
+
+
+def _is_order() -> Column:
+    return F.col("order_ts").isNotNull()
+
+
+def _settle(rows: DataFrame) -> DataFrame:
+    """Count the payments of every order afresh. The payments stay, since a copy or their order may yet come."""
+    orders = rows.filter(_is_order()).select("period", "order_id", "order_ts")
+    payments = rows.filter(~_is_order()).select("period", "order_id", "payment_id", "payment_ts")
     in_time = elapsed("order_ts", "payment_ts").between(0, PAYMENT_DEADLINE)
-    return (
+    matches = (
         join_evenly(payments, orders, ["period", "order_id"])
         .filter(in_time)
         .unionByName(orders, allowMissingColumns=True)
@@ -59,3 +64,4 @@ def _settle(orders: DataFrame, payments: DataFrame) -> DataFrame:
         .agg(F.count_distinct("payment_id").alias("payments_count"), F.min("payment_ts").alias("first_paid_ts"))
         .withColumn("paid_in_time", F.col("payments_count") > 0)
     )
+    return matches.unionByName(payments, allowMissingColumns=True)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.datasets import Dataset
-from tillhouse.sources.files import avro_format
+from tillhouse.sources.files import AVRO, with_landing_day
 from tillhouse.sources.table import Progress, StoredTable
 
 # Maps a timestamp to the partition that a batch rewrites: ``month_key``, or ``date_key`` for busy streams.
@@ -26,8 +26,8 @@ def read_arrivals(
 
     ``bytes_per_batch`` keeps a backlog from becoming one enormous batch; the rest waits its turn.
     """
-    reader = spark.readStream.format(avro_format(spark) if file_format == "avro" else file_format)
-    return reader.schema(dataset.schema).load(path, recursiveFileLookup="true", maxBytesPerTrigger=bytes_per_batch)
+    reader = spark.readStream.format(AVRO if file_format == "avro" else file_format).schema(dataset.schema)
+    return with_landing_day(reader.load(path, recursiveFileLookup="true", maxBytesPerTrigger=bytes_per_batch), dataset)
 
 
 def triggered(writer: DataStreamWriter, path: str, every: str | None) -> DataStreamWriter:
@@ -47,11 +47,6 @@ def await_all(*queries: StreamingQuery) -> None:
             query.stop()
 
 
-def is_applied(table: StoredTable, progress: Progress) -> bool:
-    """Whether a table already holds a batch. Spark replays the last one if it stopped before noting it."""
-    return table.progress.get("batch_id", -1) >= progress["batch_id"]
-
-
 def start_folding(
     stream: DataFrame, path: str, partition_by: str, apply: ApplyBatch, every: str | None
 ) -> StreamingQuery:
@@ -62,14 +57,9 @@ def start_folding(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         table = StoredTable(batch.sparkSession, path, partition_by)
-        progress = {"batch_id": batch_id}
-        if is_applied(table, progress):
-            return
-        batch.persist()
-        try:
-            apply(table, batch, progress)
-        finally:
-            batch.unpersist()
+        # Spark replays the last batch if it stopped between the table's commit and its own.
+        if table.progress.get("batch_id", -1) < batch_id:
+            apply(table, batch, {"batch_id": batch_id})
 
     return triggered(stream.writeStream.foreachBatch(on_batch), path, every).start()
 

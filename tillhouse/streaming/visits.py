@@ -30,7 +30,7 @@ def start_customer_visits(
         return visits.withColumn("period", F.when(first == last, first))
 
     def apply(table: StoredTable, batch: DataFrame, progress: Progress) -> None:
-        table.fold(batch, merge, progress, table.partitions_in(batch) | {None})
+        table.fold(batch, merge, progress, also=[None])
 
     moments = valid_rows(raw_events, WEB_EVENTS).select(
         "customer_id",

@@ -20,6 +20,7 @@ class Dataset:
         times: ISO 8601 text that becomes a timestamp.
         required: Columns that must not be null after cleaning.
         positive: Columns that must be above zero.
+        happened_at: The time column that places a row in the calendar, if rows are things that happen.
     """
 
     name: str
@@ -31,6 +32,7 @@ class Dataset:
     times: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     positive: tuple[str, ...] = ()
+    happened_at: str | None = None
 
     @property
     def key(self) -> str:
@@ -100,6 +102,7 @@ ORDERS = Dataset(
         "currency": "string",
     },
     codes=("status", "currency"),
+    happened_at="order_ts",
 )
 
 ORDER_ITEMS = Dataset(
@@ -133,6 +136,7 @@ PAYMENTS = Dataset(
     times=("payment_ts",),
     required=("payment_id", "order_id", "customer_id", "payment_ts"),
     positive=("amount",),
+    happened_at="payment_ts",
 )
 
 SHIPMENTS = Dataset(
@@ -152,6 +156,7 @@ SHIPMENTS = Dataset(
     codes=("carrier", "shipment_status"),
     times=("shipped_ts", "delivered_ts"),
     required=("shipment_id", "order_id", "customer_id", "shipped_ts"),
+    happened_at="shipped_ts",
 )
 
 WEB_EVENTS = Dataset(
@@ -171,6 +176,7 @@ WEB_EVENTS = Dataset(
     trimmed=("event_type", "device"),
     times=("event_ts",),
     required=("event_id", "customer_id", "product_id", "event_ts"),
+    happened_at="event_ts",
 )
 
 # Web events together with the day on which their file arrived, which is not a field of the files.
@@ -207,3 +213,4 @@ PAYMENT_FILE_LINES = Dataset(
 DATABASE_DATASETS = (CUSTOMERS, SUPPLIERS, PRODUCTS, ORDERS, ORDER_ITEMS)
 FILE_DATASETS = (PAYMENTS, SHIPMENTS, WEB_EVENTS)
 SILVER_DATASETS = DATABASE_DATASETS + FILE_DATASETS
+TIMED_DATASETS = (ORDERS, PAYMENTS, SHIPMENTS, WEB_EVENTS)

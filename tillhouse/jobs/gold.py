@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse import __version__
 from tillhouse.operators.frames import union_all
-from tillhouse.plans.star import DIMENSIONS, GOLD_TABLES, GoldTable
+from tillhouse.plans.star import GOLD_TABLES, GoldTable
 from tillhouse.runtime import run_together
 from tillhouse.shop import read_silver
 from tillhouse.sources.files import replace_parquet
@@ -52,8 +52,8 @@ def build_gold(
             on_built(table.name)
         return True
 
-    dimensions = [table for table in tables if table in DIMENSIONS]
-    facts = [table for table in tables if table not in DIMENSIONS]
+    dimensions = [table for table in tables if table.is_dimension]
+    facts = [table for table in tables if not table.is_dimension]
     built = run_together(spark, build, dimensions) + run_together(spark, build, facts)
     return [table.name for table, was_built in zip(dimensions + facts, built, strict=True) if was_built]
 

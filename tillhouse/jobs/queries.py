@@ -145,6 +145,11 @@ def dim_customer(spark: SparkSession, extracts: str) -> DataFrame:
     return _gold(spark, extracts, star.DIM_CUSTOMER)
 
 
+def dim_customer_complete(spark: SparkSession, extracts: str) -> DataFrame:
+    """The customer dimension with placeholders for customers that only the facts know."""
+    return _gold(spark, extracts, star.DIM_CUSTOMER_COMPLETE)
+
+
 def dim_supplier(spark: SparkSession, extracts: str) -> DataFrame:
     """The supplier dimension."""
     return _gold(spark, extracts, star.DIM_SUPPLIER)

@@ -43,12 +43,13 @@ def valued_orders(order_items: DataFrame, orders: DataFrame, keep_empty: bool =
 
 
 def product_traits(products: DataFrame) -> DataFrame:
-    """One row per product with its least ``category`` code, ``unit_cost`` and ``supplier_id``.
+    """One row per product with its least ``category`` code, ``list_price``, ``unit_cost`` and ``supplier_id``.
 
     The catalog can list a product twice; joining this instead never counts a sale twice.
     """
     return products.groupBy("product_id").agg(
         F.min(as_code("category")).alias("category"),
+        F.min("unit_price").alias("list_price"),
         F.min("unit_cost").alias("unit_cost"),
         F.min("supplier_id").alias("supplier_id"),
     )

@@ -120,7 +120,7 @@ sales_rows AS (
 ),
 product_traits AS (
     SELECT product_id, min(upper(replace(category, 'ß', 'SS'))) AS category, min(unit_cost) AS unit_cost,
-           min(supplier_id) AS supplier_id
+           min(unit_price) AS list_price, min(supplier_id) AS supplier_id
     FROM silver_products
     GROUP BY product_id
 ),

@@ -16,6 +16,7 @@ from tillhouse.datasets import (
     PRODUCTS,
     SHIPMENTS,
     SUPPLIERS,
+    TIMED_DATASETS,
     WEB_EVENTS,
     Dataset,
 )
@@ -31,6 +32,25 @@ def dim_customer(customers: DataFrame) -> DataFrame:
     return keep_last(customers, ["customer_id"], by=["updated_at"])
 
 
+def dim_customer_complete(customers: DataFrame, *activity: DataFrame) -> DataFrame:
+    """The customer dimension, plus a placeholder for each customer who is known only from their activity.
+
+    ``activity`` is the orders, payments, shipments and web events. An inner join to this dimension
+    loses no fact row that names a customer. A placeholder ``is_inferred`` and holds only its id
+    and, as ``created_at``, its first activity; it gives way to the real row once that arrives.
+    """
+    seen = union_all(
+        rows.select("customer_id", F.col(dataset.happened_at).alias("seen_at"))
+        for dataset, rows in zip(TIMED_DATASETS, activity, strict=True)
+    )
+    known = dim_customer(customers)
+    active = seen.dropna(subset="customer_id").groupBy("customer_id").agg(F.min("seen_at").alias("seen_at"))
+    complete = known.withColumn("is_known", F.lit(True)).join(active, "customer_id", "full")
+    is_inferred = F.col("is_known").isNull()
+    created_at = F.when(is_inferred, F.col("seen_at")).otherwise(F.col("created_at"))
+    return complete.withColumn("created_at", created_at).select(*known.columns, is_inferred.alias("is_inferred"))
+
+
 def dim_supplier(suppliers: DataFrame) -> DataFrame:
     """One whole row per supplier, the same one on every build."""
     return keep_last(suppliers, ["supplier_id"])
@@ -115,6 +135,11 @@ class GoldTable:
     inputs: tuple[Dataset, ...]
     schema: str
 
+    @property
+    def is_dimension(self) -> bool:
+        """Whether facts point at it."""
+        return self.name.startswith("dim_")
+
 
 DIM_CUSTOMER = GoldTable("dim_customer", dim_customer, (CUSTOMERS,), CUSTOMERS.silver_schema)
 DIM_SUPPLIER = GoldTable("dim_supplier", dim_supplier, (SUPPLIERS,), SUPPLIERS.silver_schema)
@@ -122,7 +147,7 @@ DIM_PRODUCT = GoldTable("dim_product", dim_product, (PRODUCTS,), PRODUCTS.silver
 DIM_DATE = GoldTable(
     "dim_date",
     dim_date,
-    (ORDERS, PAYMENTS, SHIPMENTS, WEB_EVENTS),
+    TIMED_DATASETS,
     "date date, date_key int, year int, quarter int, month int, day int, day_of_week int, is_weekend boolean",
 )
 FACT_SALES = GoldTable(
@@ -140,3 +165,11 @@ FACT_EVENTS = GoldTable("fact_events", fact_events, (WEB_EVENTS,), f"{WEB_EVENTS
 DIMENSIONS = (DIM_CUSTOMER, DIM_SUPPLIER, DIM_PRODUCT, DIM_DATE)
 FACTS = (FACT_SALES, FACT_PAYMENTS, FACT_SHIPMENTS, FACT_EVENTS)
 GOLD_TABLES = DIMENSIONS + FACTS
+
+# Built only on request, since it reads every source of facts once more.
+DIM_CUSTOMER_COMPLETE = GoldTable(
+    "dim_customer_complete",
+    dim_customer_complete,
+    (CUSTOMERS, *TIMED_DATASETS),
+    f"{CUSTOMERS.silver_schema}, is_inferred boolean",
+)

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.datasets import CUSTOMER_DETAILS
 from tillhouse.functions.numbers import money_sum
 from tillhouse.functions.text import empty_as_null
-from tillhouse.functions.times import utc_date
+from tillhouse.operators.dedup import keep_last
 from tillhouse.operators.joins import join_evenly
+from tillhouse.plans.codes import is_delete
 from tillhouse.plans.orders import line_total
+from tillhouse.plans.star import dim_customer
 
 
 def cross_source_conflicts(payments: DataFrame, shipments: DataFrame, orders: DataFrame) -> DataFrame:
@@ -88,12 +91,30 @@ def sales_layer_reconciliation(order_items: DataFrame, orders: DataFrame, produc
     )
 
 
-def event_lateness(landed_events: DataFrame) -> DataFrame:
-    """How many days after their own date events land, to choose how long loads and streams must wait."""
-    days_late = F.datediff("landed_on", utc_date("event_ts")).alias("days_late")
-    histogram = landed_events.groupBy(days_late).agg(F.count("*").alias("event_count"))
-    # One row per number of days, so the calendar bounds this single window.
-    by_lateness = Window.orderBy("days_late")
-    all_days = by_lateness.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    events = F.sum("event_count")
-    return histogram.withColumn("cumulative_share", events.over(by_lateness) / events.over(all_days))
+def customer_log_drift(customers: DataFrame, customer_changes: DataFrame) -> DataFrame:
+    """Customers on whom a Silver extract disagrees with the change log, replayed to the extract's newest update.
+
+    Tables that are kept current from a log drift silently if it loses entries, so this is worth
+    running with every full extract. ``drift`` is ``not_in_log``, ``deleted_in_log``,
+    ``not_in_extract``, or ``other_details`` together with the ``differing_columns``.
+    """
+    details = F.struct(*CUSTOMER_DETAILS)
+    extracted = dim_customer(customers).select("customer_id", details.alias("extracted"))
+    replayed = customer_changes.filter(F.col("changed_at") <= customers.agg(F.max("updated_at")).scalar())
+    logged = keep_last(replayed, ["customer_id"], by=["change_id"]).select(
+        "customer_id", F.col("change_id").alias("last_change_id"), F.when(~is_delete(), details).alias("logged")
+    )
+    drift = (
+        F.when(F.col("last_change_id").isNull(), "not_in_log")
+        .when(F.col("logged").isNull(), "deleted_in_log")
+        .when(F.col("extracted").isNull(), "not_in_extract")
+        .otherwise("other_details")
+    )
+    differing = (F.when(~F.col("extracted")[name].eqNullSafe(F.col("logged")[name]), name) for name in CUSTOMER_DETAILS)
+    compared = extracted.join(logged, "customer_id", "full")
+    return compared.filter(~F.col("extracted").eqNullSafe(F.col("logged"))).select(
+        "customer_id",
+        drift.alias("drift"),
+        F.when(drift == "other_details", F.concat_ws(",", *differing)).alias("differing_columns"),
+        "last_change_id",
+    )

@@ -1,10 +1,11 @@
-"""Each quality check, run on a folder of raw extracts."""
+"""Each quality check, run on a ``source``: the root of a lake, or a folder of raw extracts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.datasets import (
+    CUSTOMER_CHANGES,
     CUSTOMERS,
     DATABASE_DATASETS,
     FILE_DATASETS,
@@ -16,58 +17,72 @@ from tillhouse.datasets import (
     SHIPMENTS,
     SILVER_DATASETS,
     SUPPLIERS,
+    TIMED_DATASETS,
 )
-from tillhouse.quality import consistency, keys, profile, validation
-from tillhouse.shop import load, load_all
-from tillhouse.sources.files import read_extracts
+from tillhouse.quality import consistency, keys, profile, timeliness, validation
+from tillhouse.shop import load, load_all, load_all_raw, load_raw
 
 
-def audit_file_counts(spark: SparkSession, extracts: str) -> DataFrame:
+def audit_file_counts(spark: SparkSession, source: str) -> DataFrame:
     """The raw, valid and rejected rows of the three file sources."""
-    return validation.verdict_counts(read_extracts(spark, extracts, FILE_DATASETS))
+    return validation.verdict_counts(load_all_raw(spark, source, *FILE_DATASETS))
 
 
-def audit_table_counts(spark: SparkSession, extracts: str) -> DataFrame:
+def audit_table_counts(spark: SparkSession, source: str) -> DataFrame:
     """The rows of the five database tables."""
-    return validation.verdict_counts(read_extracts(spark, extracts, DATABASE_DATASETS)).select("dataset", "raw_rows")
+    return validation.verdict_counts(load_all_raw(spark, source, *DATABASE_DATASETS)).select("dataset", "raw_rows")
 
 
-def rule_failures(spark: SparkSession, extracts: str) -> DataFrame:
+def rule_failures(spark: SparkSession, source: str) -> DataFrame:
     """How many rows break each validation rule."""
-    return validation.rule_failures(read_extracts(spark, extracts, FILE_DATASETS))
+    return validation.rule_failures(load_all_raw(spark, source, *FILE_DATASETS))
 
 
-def orphan_keys(spark: SparkSession, extracts: str) -> DataFrame:
+def recoverable_payments(spark: SparkSession, source: str) -> DataFrame:
+    """Rejected payments that become valid once they get the customer of their order."""
+    return validation.recoverable_rows(load_raw(spark, source, PAYMENTS), PAYMENTS, load(spark, source, ORDERS))
+
+
+def orphan_keys(spark: SparkSession, source: str) -> DataFrame:
     """Foreign keys that are missing or point at nothing."""
-    return keys.orphan_keys(read_extracts(spark, extracts, SILVER_DATASETS))
+    return keys.orphan_keys(load_all_raw(spark, source, *SILVER_DATASETS))
 
 
-def repeated_keys(spark: SparkSession, extracts: str) -> DataFrame:
+def repeated_keys(spark: SparkSession, source: str) -> DataFrame:
     """Ids that come more than once, in the sources that have no primary key."""
-    return keys.repeated_keys(read_extracts(spark, extracts, (CUSTOMERS, SUPPLIERS, PRODUCTS, *FILE_DATASETS)))
+    return keys.repeated_keys(load_all_raw(spark, source, CUSTOMERS, SUPPLIERS, PRODUCTS, *FILE_DATASETS))
 
 
-def column_profile(spark: SparkSession, extracts: str) -> DataFrame:
+def column_profile(spark: SparkSession, source: str) -> DataFrame:
     """Nulls, distinct values, padding and length of every raw column."""
-    datasets = (*DATABASE_DATASETS, PAYMENTS, SHIPMENTS, LANDED_EVENTS)
-    return profile.column_profile(read_extracts(spark, extracts, datasets))
+    return profile.column_profile(load_all_raw(spark, source, *DATABASE_DATASETS, PAYMENTS, SHIPMENTS, LANDED_EVENTS))
 
 
-def case_variants(spark: SparkSession, extracts: str) -> DataFrame:
+def case_variants(spark: SparkSession, source: str) -> DataFrame:
     """Labels that come in several spellings."""
-    return profile.case_variants(read_extracts(spark, extracts, profile.LABEL_COLUMNS))
+    return profile.case_variants(load_all_raw(spark, source, *profile.LABEL_COLUMNS))
 
 
-def cross_source_conflicts(spark: SparkSession, extracts: str) -> DataFrame:
+def cross_source_conflicts(spark: SparkSession, source: str) -> DataFrame:
     """Valid payments and shipments that contradict their order."""
-    return consistency.cross_source_conflicts(*load_all(spark, extracts, PAYMENTS, SHIPMENTS, ORDERS))
+    return consistency.cross_source_conflicts(*load_all(spark, source, PAYMENTS, SHIPMENTS, ORDERS))
+
 
+def customer_log_drift(spark: SparkSession, source: str) -> DataFrame:
+    """Customers on whom the extract and the change log disagree."""
+    return consistency.customer_log_drift(*load_all(spark, source, CUSTOMERS, CUSTOMER_CHANGES))
 
-def sales_layer_reconciliation(spark: SparkSession, extracts: str) -> DataFrame:
+
+def sales_layer_reconciliation(spark: SparkSession, source: str) -> DataFrame:
     """Why the sales fact has other rows and revenue than the order items."""
-    return consistency.sales_layer_reconciliation(*load_all(spark, extracts, ORDER_ITEMS, ORDERS, PRODUCTS))
+    return consistency.sales_layer_reconciliation(*load_all(spark, source, ORDER_ITEMS, ORDERS, PRODUCTS))
 
 
-def event_lateness(spark: SparkSession, extracts: str) -> DataFrame:
+def event_lateness(spark: SparkSession, source: str) -> DataFrame:
     """How late web events land."""
-    return consistency.event_lateness(load(spark, extracts, LANDED_EVENTS))
+    return timeliness.event_lateness(load(spark, source, LANDED_EVENTS))
+
+
+def daily_volume_check(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each source delivered about as many rows each day as usual."""
+    return timeliness.daily_volume_check({dataset: load(spark, source, dataset) for dataset in TIMED_DATASETS})

@@ -1,4 +1,4 @@
-"""Counting what validation does to raw rows, without writing anything."""
+"""What validation does to raw rows, and what could be won back. Nothing here writes."""
 
 from __future__ import annotations
 
@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import Dataset
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import aggregate_to_rows, union_all
+from tillhouse.operators.joins import join_evenly
 from tillhouse.plans.silver import clean, is_valid, rules
 
 
@@ -42,6 +43,16 @@ def rule_failures(sources: Mapping[Dataset, DataFrame]) -> DataFrame:
             )
             for name, failed in fails.items()
         ]
-        return clean(raw, dataset).agg(F.array(*per_rule).alias("rules")).select(F.inline("rules"))
+        return aggregate_to_rows(clean(raw, dataset), per_rule)
 
     return union_all(count(dataset, raw) for dataset, raw in sources.items())
+
+
+def recoverable_rows(raw: DataFrame, dataset: Dataset, orders: DataFrame) -> DataFrame:
+    """The rejected rows that lack nothing but a customer, repaired with that of their Silver order.
+
+    They have the columns of Silver, so they can be reviewed and then sent through ingestion again.
+    """
+    anonymous = clean(raw, dataset).filter(F.col("customer_id").isNull()).drop("customer_id")
+    repaired = join_evenly(anonymous, orders.select("order_id", "customer_id"), "order_id")
+    return repaired.filter(is_valid(dataset)).select(*dataset.columns)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import MONEY, money_sum
 from tillhouse.functions.text import as_code
-from tillhouse.functions.times import utc_date
+from tillhouse.functions.times import key_of_month, utc_month
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.joins import join_evenly
 from tillhouse.operators.ranking import value_positions
@@ -39,13 +39,12 @@ def customer_rfm(order_items: DataFrame, orders: DataFrame) -> DataFrame:
 
 def cohort_retention(orders: DataFrame) -> DataFrame:
     """The share of each month's first-time buyers who order in each later month."""
-    order_month = F.trunc(utc_date("order_ts"), "month")
     # The set has one entry per calendar month at most, however often a customer orders.
-    customers = buyer_orders(orders).groupBy("customer_id").agg(F.collect_set(order_month).alias("months"))
+    customers = buyer_orders(orders).groupBy("customer_id").agg(F.collect_set(utc_month("order_ts")).alias("months"))
     active = (
         customers.select(F.array_min("months").alias("first"), F.explode("months").alias("month"))
         .groupBy(
-            (F.year("first") * 100 + F.month("first")).alias("cohort_month"),
+            key_of_month("first").alias("cohort_month"),
             F.months_between("month", "first").cast("int").alias("months_since"),
         )
         .agg(F.count("*").alias("active_customers"))
@@ -54,6 +53,41 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     return active.withColumns({"cohort_size": cohort_size, "retention": F.col("active_customers") / cohort_size})
 
 
+def revenue_bridge(order_items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Explain each month's change in the buyers' revenue by what they did.
+
+    A buyer's ``movement`` is ``new``, ``returned`` after a month without orders, ``spent_more`` (or
+    the same), ``spent_less``, or ``lapsed``. A month's ``revenue_change`` values add up exactly to
+    its revenue less that of the month before.
+    """
+    orders = buyer_orders(orders)
+    spending = (
+        valued_orders(order_items, orders, keep_empty=True)
+        .groupBy("customer_id", utc_month("order_ts").alias("month"))
+        .agg(money_sum("revenue").alias("revenue"))
+    )
+    # One row per calendar month at most, however often a customer orders.
+    by_month = Window.partitionBy("customer_id").orderBy("month")
+    revenue, next_month = F.col("revenue"), F.add_months("month", 1)
+    stayed = F.lag(next_month).over(by_month) == F.col("month")
+    change = revenue - F.when(stayed, F.lag(revenue).over(by_month)).otherwise(0)
+    movement = (
+        F.when(stayed.isNull(), "new").when(~stayed, "returned").when(change < 0, "spent_less").otherwise("spent_more")
+    )
+    lapsed_in = F.when(~F.lead("month").over(by_month).eqNullSafe(next_month), next_month)
+    steps = F.array(
+        F.struct("month", movement.alias("movement"), change.alias("change")),
+        F.struct(lapsed_in.alias("month"), F.lit("lapsed").alias("movement"), (-revenue).alias("change")),
+    )
+    return (
+        spending.select(steps.alias("steps"))
+        .select(F.inline("steps"))
+        .filter(F.col("month") <= orders.agg(utc_month(F.max("order_ts"))).scalar())
+        .groupBy(key_of_month("month").alias("month_key"), "movement")
+        .agg(F.count("*").alias("buyers"), money_sum("change").alias("revenue_change"))
+    )
+
+
 def customer_overview(
     customers: DataFrame,
     order_items: DataFrame,

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.text import empty_as_null
 from tillhouse.functions.times import HOUR, elapsed, month_key, utc_date
+from tillhouse.operators.joins import join_evenly
 from tillhouse.operators.ranking import exact_percentiles
-from tillhouse.plans.codes import SUCCESS, is_payment
+from tillhouse.operators.timeline import with_previous
+from tillhouse.plans.codes import SUCCESS, is_delete, is_payment
 from tillhouse.runtime import checkpoint
 
 
@@ -49,18 +51,31 @@ def order_fulfilment_timeline(orders: DataFrame, payments: DataFrame, shipments:
     return timeline.fillna(0, ["parcels"]).withColumn("stage", stage)
 
 
+def order_status_transitions(orders: DataFrame, order_changes: DataFrame) -> DataFrame:
+    """How often the change log moves an order from one status to another, and how old the order is by then.
+
+    ``orders`` is the extract that the log continues. A new order comes from null and a removed one
+    goes to ``(deleted)``. Moves that should be impossible, such as back to pending, stand out here.
+    """
+    to_status = F.when(is_delete(), "(deleted)").otherwise(F.col("status")).alias("to_status")
+    age = (elapsed("order_ts", "changed_at") / HOUR).alias("age")
+    changes = order_changes.select("order_id", "changed_at", "change_id", to_status, age).distinct()
+    paired = with_previous(changes, ["order_id"], ["changed_at", "change_id"], F.struct("to_status"), "previous")
+    from_status = F.when(F.col("previous").isNull(), F.col("status")).otherwise(F.col("previous.to_status"))
+    return (
+        join_evenly(paired, orders.select("order_id", "status"), "order_id", "left")
+        .groupBy(from_status.alias("from_status"), "to_status")
+        .agg(F.count("*").alias("changes"), F.avg("age").alias("mean_order_age_hours"))
+    )
+
+
 def parcels_in_transit(shipments: DataFrame) -> DataFrame:
     """The parcels that each carrier has under way at the end of each day, up to the last day of shipping.
 
     Parcels are not expanded into their days, which for lost ones would never end. Each adds one
     on the day it leaves and takes one away on the day it arrives, and the days are added up.
     """
-    parcels = shipments.groupBy("shipment_id").agg(
-        F.min(empty_as_null(F.col("carrier"))).alias("carrier"),
-        utc_date(F.min("shipped_ts")).alias("left_on"),
-        utc_date(F.min("delivered_ts")).alias("arrived_on"),
-    )
-    journeys = checkpoint(parcels.groupBy("carrier", "left_on", "arrived_on").count())
+    journeys = _journeys(shipments)
     last_day = journeys.agg(F.max("left_on")).scalar()
     moves = F.array(
         F.struct(F.col("left_on").alias("day"), F.col("count").alias("change")),
@@ -82,3 +97,36 @@ def parcels_in_transit(shipments: DataFrame) -> DataFrame:
     )
     transit_date = F.explode(F.sequence("day", "until")).alias("transit_date")
     return levels.filter(F.col("parcels") > 0).select("carrier", transit_date, "parcels")
+
+
+def delivery_curves(shipments: DataFrame) -> DataFrame:
+    """Per carrier, the ``delivered_share`` of parcels within each number of ``days`` (Kaplan and Meier, 1958).
+
+    Averages over delivered parcels flatter a carrier that loses the slow ones. Here a parcel that
+    has not arrived by the last day of shipping counts as ``under_way`` for as long as it has been.
+    """
+    journeys = _journeys(shipments)
+    last_day = journeys.agg(F.max("left_on")).scalar()
+    endings = (
+        journeys.withColumn("ended_on", F.least("arrived_on", last_day))
+        .filter(F.col("ended_on") >= F.col("left_on"))
+        .groupBy("carrier", F.datediff("ended_on", "left_on").alias("days"))
+        .agg(
+            F.sum("count").alias("ended"),
+            F.sum(F.when(F.col("arrived_on") == F.col("ended_on"), F.col("count"))).alias("delivered"),
+        )
+    )
+    by_days = Window.partitionBy("carrier").orderBy("days")
+    under_way = F.sum("ended").over(Window.partitionBy("carrier").orderBy(F.desc("days")))
+    steps = endings.select("carrier", "days", under_way.alias("under_way"), "delivered").filter(F.col("delivered") > 0)
+    return steps.withColumn("delivered_share", 1 - F.product(1 - F.col("delivered") / F.col("under_way")).over(by_days))
+
+
+def _journeys(shipments: DataFrame) -> DataFrame:
+    """The ``count`` of parcels per carrier, ``left_on`` and ``arrived_on``. Rows with one id are one parcel."""
+    parcels = shipments.groupBy("shipment_id").agg(
+        F.min(empty_as_null(F.col("carrier"))).alias("carrier"),
+        utc_date(F.min("shipped_ts")).alias("left_on"),
+        utc_date(F.min("delivered_ts")).alias("arrived_on"),
+    )
+    return checkpoint(parcels.groupBy("carrier", "left_on", "arrived_on").count())

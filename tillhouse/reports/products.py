@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import money_sum, or_zero
 from tillhouse.functions.times import month_key, utc_date
+from tillhouse.operators.joins import join_evenly
 from tillhouse.operators.ranking import running_totals, top_per_group
 from tillhouse.plans.codes import RETURNED
 from tillhouse.plans.orders import dated, order_lines, product_traits
@@ -40,6 +41,32 @@ def category_margin(order_items: DataFrame, orders: DataFrame, products: DataFra
     )
 
 
+def discount_bands(order_items: DataFrame, orders: DataFrame, products: DataFrame, step: int = 5) -> DataFrame:
+    """What each category sells at each discount off the list price, and the revenue that this gives up.
+
+    ``discount_percent`` is rounded to a multiple of ``step``; it is negative above the list price
+    and null if either price is unknown. Whether deeper discounts move more shows in the units per line.
+    """
+    sales = (
+        order_lines(order_items, orders)
+        .groupBy("product_id", "unit_price")
+        .agg(F.count("*").alias("lines"), F.sum("quantity").alias("units"), F.sum("line_total").alias("revenue"))
+    )
+    list_price = F.when(F.col("list_price") > 0, F.col("list_price"))
+    paid_share = F.col("unit_price").cast("double") / list_price
+    percent = step * F.floor((1 - paid_share) * (100 / step) + 0.5)
+    return (
+        join_evenly(sales, product_traits(products), "product_id", "left")
+        .groupBy("category", percent.alias("discount_percent"))
+        .agg(
+            F.sum("lines").alias("line_count"),
+            or_zero(F.sum("units")).alias("units_sold"),
+            money_sum("revenue").alias("revenue"),
+            money_sum(F.col("units") * (list_price - F.col("unit_price"))).alias("revenue_given_up"),
+        )
+    )
+
+
 def top_products_by_category(
     order_items: DataFrame, orders: DataFrame, products: DataFrame, count: int = 10
 ) -> DataFrame:

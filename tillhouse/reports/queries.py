@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.datasets import (
     CUSTOMER_CHANGES,
     CUSTOMERS,
+    ORDER_CHANGES,
     ORDER_ITEMS,
     ORDERS,
     PAYMENTS,
@@ -46,6 +47,11 @@ def category_margin(spark: SparkSession, source: str) -> DataFrame:
     return products.category_margin(*load_all(spark, source, ORDER_ITEMS, ORDERS, PRODUCTS))
 
 
+def discount_bands(spark: SparkSession, source: str) -> DataFrame:
+    """Sales per category and depth of discount."""
+    return products.discount_bands(*load_all(spark, source, ORDER_ITEMS, ORDERS, PRODUCTS))
+
+
 def top_products_by_category(spark: SparkSession, source: str) -> DataFrame:
     """The ten best products of each category and month."""
     return products.top_products_by_category(*load_all(spark, source, ORDER_ITEMS, ORDERS, PRODUCTS))
@@ -81,6 +87,11 @@ def cohort_retention(spark: SparkSession, source: str) -> DataFrame:
     return customers.cohort_retention(load(spark, source, ORDERS))
 
 
+def revenue_bridge(spark: SparkSession, source: str) -> DataFrame:
+    """Each month's change in revenue, split into new, returned, staying and lapsed buyers."""
+    return customers.revenue_bridge(*load_all(spark, source, ORDER_ITEMS, ORDERS))
+
+
 def customer_overview(spark: SparkSession, source: str) -> DataFrame:
     """Orders, payments, shipments and site activity per customer."""
     inputs = load_all(spark, source, CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, SHIPMENTS, WEB_EVENTS)
@@ -117,6 +128,16 @@ def order_fulfilment_timeline(spark: SparkSession, source: str) -> DataFrame:
     return fulfilment.order_fulfilment_timeline(*load_all(spark, source, ORDERS, PAYMENTS, SHIPMENTS))
 
 
+def order_status_transitions(spark: SparkSession, source: str) -> DataFrame:
+    """How orders move between statuses in the change log."""
+    return fulfilment.order_status_transitions(*load_all(spark, source, ORDERS, ORDER_CHANGES))
+
+
+def delivery_curves(spark: SparkSession, source: str) -> DataFrame:
+    """The share of each carrier's parcels that arrive within so many days, counting those still under way."""
+    return fulfilment.delivery_curves(load(spark, source, SHIPMENTS))
+
+
 def parcels_in_transit(spark: SparkSession, source: str) -> DataFrame:
     """The parcels under way per carrier and day."""
     return fulfilment.parcels_in_transit(load(spark, source, SHIPMENTS))

@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.datasets import FILE_DATASETS, SILVER_DATASETS, Dataset
+from tillhouse.datasets import DATABASE_DATASETS, SILVER_DATASETS, Dataset
 from tillhouse.plans.silver import valid_rows
 from tillhouse.sources.files import read_extract, read_landed
 from tillhouse.sources.folder import Folder
-from tillhouse.sources.lake import SILVER_FOLDER, Lake
+from tillhouse.sources.lake import LANDING_FOLDER, SILVER_FOLDER, Lake
 from tillhouse.sources.table import StoredTable
 
 
@@ -23,10 +23,10 @@ def read_silver(spark: SparkSession, lake: Lake, dataset: Dataset) -> DataFrame:
 
 
 def load(spark: SparkSession, source: str, dataset: Dataset) -> DataFrame:
-    """A dataset's cleaned, valid rows: from a lake's Silver zone, or cleaned on the fly from its extract."""
+    """A dataset's cleaned, valid rows: from a lake's Silver zone, or else cleaned on the fly."""
     if dataset in SILVER_DATASETS and _is_lake(spark, source):
         return read_silver(spark, Lake.at(source), dataset)
-    return valid_rows(read_extract(spark, source, dataset), dataset)
+    return valid_rows(load_raw(spark, source, dataset), dataset)
 
 
 def load_all(spark: SparkSession, source: str, *datasets: Dataset) -> list[DataFrame]:
@@ -35,11 +35,22 @@ def load_all(spark: SparkSession, source: str, *datasets: Dataset) -> list[DataF
 
 
 def load_raw(spark: SparkSession, source: str, dataset: Dataset) -> DataFrame:
-    """A dataset's rows as they were delivered: from a lake's landing zone, or from its extract."""
-    if dataset in FILE_DATASETS and _is_lake(spark, source):
+    """A dataset's rows as they were delivered: from a lake's landing zone, or from its extract.
+
+    Database tables do not land. In a lake, Silver stands in for them: it has all their rows, with the text cleaned.
+    """
+    if dataset.file_format and _is_lake(spark, source):
         return read_landed(spark, Lake.at(source).landing(dataset), dataset)
+    if dataset in DATABASE_DATASETS and _is_lake(spark, source):
+        return read_silver(spark, Lake.at(source), dataset)
     return read_extract(spark, source, dataset)
 
 
+def load_all_raw(spark: SparkSession, source: str, *datasets: Dataset) -> dict[Dataset, DataFrame]:
+    """:func:`load_raw` for several datasets."""
+    return {dataset: load_raw(spark, source, dataset) for dataset in datasets}
+
+
 def _is_lake(spark: SparkSession, source: str) -> bool:
-    return Folder(spark, source).holds(SILVER_FOLDER)
+    folder = Folder(spark, source)
+    return folder.holds(SILVER_FOLDER) or folder.holds(LANDING_FOLDER)

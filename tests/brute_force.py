@@ -44,5 +44,6 @@ def frequent_sets(members: Iterable[tuple[int, int]], sizes: Iterable[int], leas
     baskets = defaultdict(set)
     for basket, item in members:
         baskets[basket].add(item)
-    counts = Counter(found for size in sizes for items in baskets.values() for found in combinations(sorted(items), size))
+    contents = [sorted(items) for items in baskets.values()]
+    counts = Counter(found for size in sizes for items in contents for found in combinations(items, size))
     return {items: count for items, count in counts.items() if count >= least}

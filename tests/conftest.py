@@ -1,9 +1,11 @@
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.messy_shop import messy_tables, write_extracts
 from tests.support import sample_extracts
@@ -64,6 +66,23 @@ def as_on_a_cluster(spark) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def only_scalable_plans(monkeypatch) -> None:
+    """Fails the test if a result or an intermediate table pairs all rows, or calls Python once per row."""
+
+    def checked(action):
+        def run(frame, *args, **kwargs):
+            plan = frame._jdf.queryExecution().sparkPlan().toString()
+            assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan), plan
+            return action(frame, *args, **kwargs)
+
+        return run
+
+    for name in ("toArrow", "collect", "checkpoint"):
+        monkeypatch.setattr(DataFrame, name, checked(getattr(DataFrame, name)))
+    monkeypatch.setattr(DataFrame, "write", property(checked(DataFrame.write.fget)))
+
+
 @pytest.fixture(scope="session")
 def database(spark, messy) -> Database:
     """The messy shop's tables in an embedded in-memory database, which needs no server."""

@@ -41,7 +41,16 @@ _ARROW_TYPES = {
     "decimal(12,2)": pa.decimal128(12, 2),
 }
 
-_LANDMARKS = ("2025-11-02 04:00", "2026-01-01", "2026-03-08 02:30", "2026-07-01", "2026-08-01", "2026-10-01", "2026-10-16")
+# Changes of the clocks, a new year, and the days on which loads and models draw a line.
+_LANDMARKS = (
+    "2025-11-02 04:00",
+    "2026-01-01",
+    "2026-03-08 02:30",
+    "2026-07-01",
+    "2026-08-01",
+    "2026-10-01",
+    "2026-10-16",
+)
 _LIMITS = (0, 0, 1, 600, 900, 1800, 3600, 86_400, 7 * 86_400)
 _BAD_TIMES = (None, "", "  ", "n/a", "now", "10:15:00", "2026", "31/01/2026 10:15", "2026-02-30", "2026-01-01 24:00:00")
 _ODD_TEXT = (None, None, "", "   ", 'a, "b"', "two\nlines", "cr\r\nlf", "back\\slash\\", "straße 😀", "#", "null")
@@ -111,6 +120,9 @@ def messy_tables(seed: int) -> dict[d.Dataset, list[tuple]]:
     def parties() -> tuple:
         return p.maybe(p.key(orders + 10)), p.maybe(p.key(customers + 3))
 
+    def supplier() -> tuple:
+        return p.key(suppliers), p.text("Acme"), p.text("Norland"), p.instant()
+
     def product() -> tuple:
         names = p.text("SKU"), p.text("Lamp"), p.text("Home", "Toys")
         prices = p.pick(_PRICES), p.pick(_PRICES)
@@ -154,7 +166,7 @@ def messy_tables(seed: int) -> dict[d.Dataset, list[tuple]]:
     header = ",".join(d.PAYMENTS.columns)
     return {
         d.CUSTOMERS: p.with_copies([(p.key(customers), *details(), p.maybe(p.instant())) for _ in range(70)]),
-        d.SUPPLIERS: p.with_copies([(p.key(suppliers), p.text("Acme"), p.text("Norland"), p.instant()) for _ in range(9)]),
+        d.SUPPLIERS: p.with_copies([supplier() for _ in range(9)]),
         d.PRODUCTS: p.with_copies([product() for _ in range(45)]),
         d.ORDERS: [(widened(number), *order_fields()) for number in range(1, orders + 1)],
         d.ORDER_ITEMS: [item(number) for number in range(1, 1200)],

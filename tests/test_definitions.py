@@ -17,7 +17,7 @@ def test_on_usual_extracts(spark, sample, name):
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_messy_extracts(spark, messy, as_on_a_cluster, name):
+def test_on_messy_extracts(spark, messy, as_on_a_cluster, only_scalable_plans, name):
     assert assert_matches_definition(spark, DEFINED[name], messy) > 0
 
 

@@ -65,7 +65,8 @@ def test_numbers_that_do_not_fit_are_null(spark):
     integers = {" 7 ": 7, "-9223372036854775808": -(2**63), "9223372036854775808": None, "1.5": None, "abc": None}
     assert_maps(spark, "string", lambda text: parse_as(text, "bigint"), integers)
     floats = {" 12.50 ": 12.5, "1.0E7": 1e7, ".5": 0.5, "NaN": float("nan"), "-Infinity": float("-inf")}
-    assert_maps(spark, "string", lambda text: parse_as(text, "double"), floats | dict.fromkeys(("12,50", "12d", "0x1p3")))
+    junk = dict.fromkeys(("12,50", "12d", "0x1p3"))
+    assert_maps(spark, "string", lambda text: parse_as(text, "double"), floats | junk)
 
 
 def test_only_real_numbers_are_finite(spark):

@@ -76,8 +76,8 @@ def test_a_stopped_sales_load_doubles_nothing_and_rewrites_nothing(spark, sample
 
 
 def test_a_refresh_rewrites_only_touched_months_and_empties_them_if_need_be(spark, tmp_path):
-    items = raw_frame(spark, d.ORDER_ITEMS, [{"order_id": n, "quantity": 1, "unit_price": Decimal(n)} for n in range(5)])
-    products = raw_frame(spark, d.PRODUCTS, [])
+    lines = [{"order_id": n, "quantity": 1, "unit_price": Decimal(n)} for n in range(5)]
+    items, products = raw_frame(spark, d.ORDER_ITEMS, lines), raw_frame(spark, d.PRODUCTS, [])
     orders = [{"order_id": 0}, *({"order_id": n, "order_ts": utc(f"2026-0{n}-15")} for n in (1, 2, 3))]
     changes = [
         {"change_id": 1, "op": "D", "order_id": 0},

@@ -25,6 +25,8 @@ from tillhouse.models.repeat_purchase import predict_repeat_purchases
 from tillhouse.models.segments import segment_customers
 from tillhouse.shop import load, load_all
 
+pytestmark = pytest.mark.usefixtures("only_scalable_plans")
+
 
 def purchases(folder, period):
     bought = defaultdict(set)
@@ -54,7 +56,7 @@ def test_recommendations_beat_the_best_sellers(spark, sample):
     bought, later = purchases(sample, "<"), purchases(sample, ">=")
     buyers = Counter(product for own in bought.values() for product in own)
     popular = sorted(buyers, key=lambda product: (-buyers[product], product))
-    naive = {customer: set([product for product in popular if product not in own][:10]) for customer, own in bought.items()}
+    naive = {customer: set([item for item in popular if item not in own][:10]) for customer, own in bought.items()}
 
     def hits(lists):
         return sum(len(products & later[customer]) for customer, products in lists.items())
@@ -138,7 +140,8 @@ def test_every_new_shipment_gets_a_prediction(spark, extracts):
 
 
 def test_a_shipment_without_any_history_gets_a_prediction(spark):
-    shipments = silver_frame(spark, d.SHIPMENTS, [{"shipment_id": "s", "carrier": "NEW", "shipped_ts": utc("2026-09-01")}])
+    parcel = {"shipment_id": "s", "carrier": "NEW", "shipped_ts": utc("2026-09-01")}
+    shipments = silver_frame(spark, d.SHIPMENTS, [parcel])
     assert rows_of(predict_delivery_hours(shipments, TRAINING_CUTOFF), "predicted_hours") == [(0.0,)]
 
 
@@ -225,7 +228,8 @@ def test_planted_anomalies_rank_first_with_their_reasons(spark):
 
 
 def test_every_payment_is_scored_and_ranked_once(spark, extracts):
-    rows = rows_of(queries.payment_anomaly_scores(spark, extracts), "anomaly_rank", "anomaly_score", "payment_id", "order_id")
+    ranked = queries.payment_anomaly_scores(spark, extracts)
+    rows = rows_of(ranked, "anomaly_rank", "anomaly_score", "payment_id", "order_id")
     scores = [row[1] for row in rows]
     assert [row[0] for row in rows] == list(range(1, len(rows) + 1))
     assert scores == sorted(scores, reverse=True) and all(0 <= score < math.inf for score in scores)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.support import assert_same_rows, final_plan, rows_of, utc
 from tillhouse.functions.times import MINUTE
-from tillhouse.operators.dedup import keep_first, keep_last
+from tillhouse.operators.dedup import keep_first, keep_last, thin_copies
 from tillhouse.operators.graphs import connected_components, page_rank
 from tillhouse.operators.itemsets import Baskets, frequent_pairs, frequent_sets
 from tillhouse.operators.joins import join_evenly
@@ -23,7 +23,7 @@ from tillhouse.operators.ranking import exact_percentiles, running_totals
 from tillhouse.operators.timeline import asof_join, merge_spans, with_next, with_previous
 from tillhouse.runtime import overridden
 
-pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
+pytestmark = pytest.mark.usefixtures("as_on_a_cluster", "only_scalable_plans")
 
 
 def timeline(seed: int, size: int) -> list[tuple]:
@@ -74,7 +74,8 @@ def test_spans_merge_alike_at_once_and_in_parts(spark):
             expected.append([key, at, at, 1])
 
     def spans(part):
-        return spark.createDataFrame([(key, at, at, 1) for key, at in part], "key int, a timestamp, z timestamp, n long")
+        moments = [(key, at, at, 1) for key, at in part]
+        return spark.createDataFrame(moments, "key int, a timestamp, z timestamp, n long")
 
     def merge(rows):
         return merge_spans(rows, ["key"], "a", "z", "n", 20 * MINUTE)
@@ -84,11 +85,21 @@ def test_spans_merge_alike_at_once_and_in_parts(spark):
 
 
 def test_kept_rows_are_whole_and_counted(spark):
-    rows = spark.createDataFrame([("b", 1, 2), ("z", 1, None), ("a", 1, 2), (None, 2, 5)], "text string, key int, at int")
+    versions = [("b", 1, 2), ("z", 1, None), ("a", 1, 2), (None, 2, 5)]
+    rows = spark.createDataFrame(versions, "text string, key int, at int")
     assert rows_of(keep_first(rows, ["key"], by=["at"], count_as="copies")) == [(None, 2, 5, 1), ("z", 1, None, 3)]
     assert rows_of(keep_last(rows, ["key"], by=["at"])) == [(None, 2, 5), ("b", 1, 2)]
 
 
+def test_thinning_keeps_every_key_but_few_copies_of_a_hot_one(spark):
+    key = F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 3 == 1, F.col("id").cast("string"))
+    rows = spark.range(0, 60_000, numPartitions=4).select(key.alias("key"), "id")
+    thinned, everything = rows_of(thin_copies(rows, "key")), rows_of(rows)
+    copies = Counter(key for key, _ in thinned)
+    assert set(thinned) <= set(everything) and set(copies) == {key for key, _ in everything}
+    assert copies["hot"] <= 8 and copies[None] <= 8
+
+
 @pytest.fixture
 def measurements(spark):
     draw = random.Random(5)
@@ -158,7 +169,7 @@ def test_page_rank_with_dead_ends_and_isolated_nodes(spark, iterations):
     assert_same_rows(rows_of(scores), brute_force.page_rank(range(15), weights, iterations).items())
 
 
-@pytest.mark.parametrize("wide", [3, 9, 100])
+@pytest.mark.parametrize("wide", [3, 9, 21, 100])
 def test_frequent_sets_do_not_depend_on_what_counts_as_wide(spark, wide):
     draw = random.Random(8)
     sizes = [24, 22, 20, 18, 15, 12] + [draw.randint(1, 6) for _ in range(60)]

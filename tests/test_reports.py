@@ -13,6 +13,8 @@ from tillhouse.datasets import WEB_EVENTS
 from tillhouse.reports import queries
 from tillhouse.reports.web import conversion_funnel
 
+pytestmark = pytest.mark.usefixtures("only_scalable_plans")
+
 
 def assert_estimates(found, exact):
     """Rows of a key, an exact count and distinct counts that may be off by 5% or by 2."""
@@ -100,7 +102,8 @@ def test_order_value_quantiles(spark, extracts):
 def test_heavy_hitters(spark, extracts):
     found = rows_of(queries.approx_heavy_hitters(spark, extracts))
     for name in ("customer_id", "product_id"):
-        counts = dict(sql_rows(extracts, f"SELECT {name}, count(*) FROM web_events WHERE {name} IS NOT NULL GROUP BY 1"))
+        exact = f"SELECT {name}, count(*) FROM web_events WHERE {name} IS NOT NULL GROUP BY 1"
+        counts = dict(sql_rows(extracts, exact))
         reported, total = {value: rows for column, value, rows in found if column == name}, sum(counts.values())
         assert {value for value, count in counts.items() if count >= 0.01 * total} <= set(reported)
         for value, rows in reported.items():

@@ -85,6 +85,24 @@ def test_compaction_bounds_files_both_ways_even_for_identical_rows(spark, table)
     assert table.progress == {"mark": 1}
 
 
+def test_compaction_leaves_tidy_partitions_alone(spark, table):
+    table.append(table.draft(frame(spark, [(5, 1)])))
+    tidy = set(table.read_partitions({None, -2}).inputFiles())
+    compact(table)
+    compacted = set(table.read().inputFiles())
+    assert tidy < compacted and len(compacted) == 3
+    compact(table)
+    assert set(reopened(table).read().inputFiles()) == compacted
+
+
+def test_a_plain_folder_is_compacted_into_partitions(spark, tmp_path):
+    spark.range(0, 30, numPartitions=10).write.parquet(str(tmp_path / "plain"))
+    table = StoredTable(spark, str(tmp_path / "plain"), "part")
+    compact(table, (F.col("id") % 2).cast("int"))
+    assert rows_of(reopened(table).read()) == [(number, number % 2) for number in range(30)]
+    assert rows_of(table.file_counts()) == [(0, 1), (1, 1)]
+
+
 def test_a_compaction_that_loses_rows_is_not_published(spark, table, monkeypatch):
     table.append(table.draft(frame(spark, [(0, 1)] * 9), rows_per_file=1))
     before, write = rows_of(table.read()), table.draft

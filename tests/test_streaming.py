@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import timedelta
 from pathlib import Path
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, raw_frame, rows_of, utc
 from tillhouse import datasets as d
 from tillhouse.functions.text import as_code
 from tillhouse.functions.times import date_key, hour_start, month_key, utc_date
@@ -95,6 +96,18 @@ def test_hourly_counts_are_exact_though_a_batch_crashes(spark, messy, path, tmp_
     assert rows_of(spark.read.parquet(side).drop("batch_id")) == rows_of(events.filter(too_late))
 
 
+def test_an_event_without_a_landing_day_takes_that_of_its_file(spark, path, tmp_path):
+    inbox, side = tmp_path / "inbox", str(tmp_path / "too_late")
+    parties = {"customer_id": 1, "product_id": 1}
+    events = [parties | {"event_id": day, "event_ts": f"2026-01-{day}"} for day in ("06", "07")]
+    raw_frame(spark, d.WEB_EVENTS, events).write.save(str(inbox), AVRO)
+    for file in inbox.glob("*.avro"):
+        os.utime(file, (0, utc("2026-01-10 23:59").timestamp()))
+    await_all(start_hourly_counts(read_arrivals(spark, str(inbox), d.LANDED_EVENTS), path, side))
+    assert rows_of(read_result(spark, path)) == [(utc("2026-01-07"), None, 1)]
+    assert rows_of(spark.read.parquet(side), "event_id") == [("06",)]
+
+
 def test_category_activity_counts_each_event_once(spark, messy, path, replay):
     products = load(spark, messy, d.PRODUCTS)
     replay(lambda stream: await_all(start_category_activity(stream, products, path)), d.WEB_EVENTS)
@@ -123,7 +136,8 @@ def test_payments_match_whether_they_come_before_or_after_their_order(spark, mes
     successful = load(spark, messy, d.PAYMENTS).filter("payment_status = 'SUCCESS'")
     payments, expected = rows_of(successful, "order_id", "payment_id", "payment_ts"), []
     for order, placed in rows_of(load(spark, messy, d.ORDERS).select("order_id", "order_ts").dropna()):
-        own = [(name, at) for paid, name, at in payments if paid == order and placed <= at <= placed + timedelta(days=1)]
+        due = placed + timedelta(days=1)
+        own = [(name, at) for paid, name, at in payments if paid == order and placed <= at <= due]
         expected.append((order, placed, len(dict(own)), min((at for _, at in own), default=None), bool(own)))
     assert any(row[-1] for row in expected)
     assert_same_rows(rows_of(read_payment_matches(spark, path)), expected)

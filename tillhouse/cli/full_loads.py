@@ -7,12 +7,14 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.cli import options
-from tillhouse.cli.options import add_command, database_of, lake_of
+from tillhouse.cli.options import add_command, database_of, gold_tables_of, lake_of
 from tillhouse.datasets import DATABASE_DATASETS, FILE_DATASETS
 from tillhouse.jobs import database_ingest, end_to_end, file_ingest, gold, landing, warehouse
-from tillhouse.sources.files import ROWS_PER_FILE, read_extracts
+from tillhouse.sources.files import ROWS_PER_FILE, read_extracts, read_landed
 from tillhouse.sources.jdbc import KeyRanges
 
+_LANDED = {dataset.name: dataset for dataset in FILE_DATASETS}
+
 
 def add_commands(commands) -> None:
     """Add this module's subcommands."""
@@ -21,6 +23,10 @@ def add_commands(commands) -> None:
 
     add_command(commands, describe_landing, options.lake, options.result)
 
+    parser = add_command(commands, preview, options.lake)
+    parser.add_argument("dataset", choices=_LANDED)
+    parser.add_argument("--rows", type=int, default=landing.PREVIEW_ROWS)
+
     parser = add_command(commands, ingest_files, options.lake, options.result)
     parser.add_argument("--with-reasons", action="store_true", help="list the broken rules in each rejected row")
 
@@ -34,10 +40,10 @@ def add_commands(commands) -> None:
         parser.add_argument(f"{prefix}-ranges", type=int, default=ranges.count, metavar="COUNT")
         parser.add_argument(f"{prefix}-bounds", type=int, default=bounds, nargs=2, metavar=("LOWER", "UPPER"))
 
-    parser = add_command(commands, build_gold, options.lake, options.result)
+    parser = add_command(commands, build_gold, options.lake, options.gold_tables, options.result)
     parser.add_argument("--rebuild", action="store_true", help="also replace tables that are up to date")
 
-    add_command(commands, register, options.lake, options.warehouse, options.result)
+    add_command(commands, register, options.lake, options.gold_tables, options.warehouse, options.result)
 
     parser = add_command(commands, run_all, options.extracts, options.lake, options.warehouse, options.result)
     options.connection(parser, required=False)
@@ -54,6 +60,12 @@ def describe_landing(spark: SparkSession, args: Namespace) -> DataFrame:
     return landing.describe_landing(spark, lake_of(args))
 
 
+def preview(spark: SparkSession, args: Namespace) -> None:
+    """Print a few raw records of a landed dataset in full."""
+    dataset = _LANDED[args.dataset]
+    read_landed(spark, lake_of(args).landing(dataset), dataset).show(args.rows, truncate=False)
+
+
 def ingest_files(spark: SparkSession, args: Namespace) -> DataFrame:
     """Clean and validate the landed files into the Silver and rejected zones."""
     return file_ingest.ingest_files(spark, lake_of(args), with_reasons=args.with_reasons)
@@ -75,13 +87,13 @@ def ingest_large_tables(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def build_gold(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build the star schema from Silver, or finish a build that was stopped."""
-    gold.build_gold(spark, lake_of(args), rebuild=args.rebuild)
-    return gold.describe_gold(spark, lake_of(args))
+    gold.build_gold(spark, lake_of(args), gold_tables_of(args), args.rebuild)
+    return gold.describe_gold(spark, lake_of(args), gold_tables_of(args))
 
 
 def register(spark: SparkSession, args: Namespace) -> DataFrame:
     """Expose the Gold folders as external SQL tables and list them."""
-    warehouse.register_warehouse(spark, lake_of(args), args.database)
+    warehouse.register_warehouse(spark, lake_of(args), args.database, gold_tables_of(args))
     return warehouse.describe_warehouse(spark, args.database)
 
 

@@ -11,11 +11,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.jobs.warehouse import DEFAULT_DATABASE
+from tillhouse.plans.star import DIM_CUSTOMER_COMPLETE, GOLD_TABLES, GoldTable
 from tillhouse.sources.jdbc import FETCH_SIZE, Database
 from tillhouse.sources.lake import Lake
 
 Run = Callable[[SparkSession, Namespace], DataFrame | None]
 
+_GOLD_TABLES = {table.name: table for table in (*GOLD_TABLES, DIM_CUSTOMER_COMPLETE)}
+
 
 def add_command(commands, run: Run, *options: Callable[[ArgumentParser], None]) -> ArgumentParser:
     """Add a subcommand that takes its name and its help from the function that runs it."""
@@ -47,6 +50,23 @@ def warehouse(parser: ArgumentParser) -> None:
     parser.add_argument("--database", default=DEFAULT_DATABASE, help="SQL database of the Gold tables")
 
 
+def gold_tables(parser: ArgumentParser) -> None:
+    """Which Gold tables to work on; see :func:`gold_tables_of`."""
+    parser.add_argument(
+        "--tables",
+        nargs="+",
+        choices=_GOLD_TABLES,
+        default=[table.name for table in GOLD_TABLES],
+        metavar="TABLE",
+        help=f"by default the eight of the star schema; any of {', '.join(_GOLD_TABLES)}",
+    )
+
+
+def gold_tables_of(args: Namespace) -> list[GoldTable]:
+    """The Gold tables that the options name, each once."""
+    return [table for name, table in _GOLD_TABLES.items() if name in args.tables]
+
+
 def lake(parser: ArgumentParser) -> None:
     """Where the lake is; see :func:`lake_of`."""
     parser.add_argument("--lake", required=True, metavar="PATH", help="root of the lake")

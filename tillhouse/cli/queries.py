@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import inspect
 from argparse import Namespace, RawDescriptionHelpFormatter
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.cli import options
-from tillhouse.cli.options import add_command, lake_of
+from tillhouse.cli.options import add_command, gold_tables_of, lake_of
 from tillhouse.jobs.warehouse import query_warehouse, register_warehouse
 from tillhouse.queries import all_queries
 
@@ -16,22 +18,26 @@ def add_commands(commands) -> None:
     """Add this module's subcommands."""
     parser = add_command(commands, query, options.result)
     parser.add_argument("name", choices=all_queries(), metavar="NAME", help="one of the queries below")
-    parser.add_argument(
-        "--source", required=True, metavar="PATH", help="folder of raw extracts; for reports and models also a lake"
-    )
+    parser.add_argument("--source", required=True, metavar="PATH", help="a lake, or a folder of raw extracts")
+    parser.add_argument("--cutoff", type=date.fromisoformat, metavar="DAY", help="first day that a model may not see")
     parser.formatter_class = RawDescriptionHelpFormatter
     parser.epilog = "\n".join(f"  {name:<30}{function.__doc__}" for name, function in all_queries().items())
 
-    parser = add_command(commands, sql, options.lake, options.warehouse, options.result)
+    parser = add_command(commands, sql, options.lake, options.gold_tables, options.warehouse, options.result)
     parser.add_argument("statement", help="Spark SQL over the Gold tables")
 
 
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made report, check or model, or try a job in a throwaway lake."""
-    return all_queries()[args.name](spark, args.source)
+    function = all_queries()[args.name]
+    if args.cutoff is None:
+        return function(spark, args.source)
+    if "cutoff" not in inspect.signature(function).parameters:
+        raise SystemExit(f"{args.name} takes no --cutoff")
+    return function(spark, args.source, cutoff=args.cutoff)
 
 
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run SQL on the Gold tables, registering them first if need be."""
-    register_warehouse(spark, lake_of(args), args.database)
+    register_warehouse(spark, lake_of(args), args.database, gold_tables_of(args))
     return query_warehouse(spark, args.statement, args.database)

@@ -9,23 +9,26 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.cli import options
 from tillhouse.cli.options import add_command, lake_of
 from tillhouse.datasets import CUSTOMER_CHANGES, LANDED_EVENTS, ORDERS, PAYMENTS, PRODUCTS, WEB_EVENTS, Dataset
+from tillhouse.functions.times import date_key, month_key
 from tillhouse.shop import read_silver
 from tillhouse.streaming import counts, customers, events, payment_match, visits
 from tillhouse.streaming.runner import await_all, read_arrivals
 
+_PERIODS = {"day": date_key, "month": month_key}
+
 
 def add_commands(commands) -> None:
     """Add this module's subcommands."""
     add_command(commands, stream_ingest, _arrivals, options.lake)
     add_command(commands, stream_dedup, _arrivals, options.table)
     add_command(commands, stream_category_activity, _arrivals, options.lake, options.table)
-    add_command(commands, stream_visits, _arrivals, options.table)
+    add_command(commands, stream_visits, _arrivals, _period, options.table)
     add_command(commands, stream_customers, _arrivals, options.table)
 
     parser = add_command(commands, stream_hourly_counts, _arrivals, options.table)
     parser.add_argument("--too-late", required=True, metavar="PATH", help="folder for events that are too late")
 
-    parser = add_command(commands, stream_payment_match, _arrivals, options.table)
+    parser = add_command(commands, stream_payment_match, _arrivals, _period, options.table)
     parser.add_argument("--payments", required=True, metavar="PATH", help="folder in which payment files arrive")
 
 
@@ -53,13 +56,14 @@ def stream_category_activity(spark: SparkSession, args: Namespace) -> None:
 
 def stream_visits(spark: SparkSession, args: Namespace) -> None:
     """Group arriving web events into customers' visits."""
-    await_all(visits.start_customer_visits(_stream(spark, args, WEB_EVENTS), args.table, every=args.every))
+    stream = _stream(spark, args, WEB_EVENTS)
+    await_all(visits.start_customer_visits(stream, args.table, period=_PERIODS[args.period], every=args.every))
 
 
 def stream_payment_match(spark: SparkSession, args: Namespace) -> None:
     """Match arriving orders with arriving payments."""
     orders, payments = _stream(spark, args, ORDERS), read_arrivals(spark, args.payments, PAYMENTS, args.format)
-    await_all(payment_match.start_payment_match(orders, payments, args.table, every=args.every))
+    await_all(payment_match.start_payment_match(orders, payments, args.table, _PERIODS[args.period], args.every))
 
 
 def stream_customers(spark: SparkSession, args: Namespace) -> None:
@@ -73,5 +77,11 @@ def _arrivals(parser: ArgumentParser) -> None:
     parser.add_argument("--every", metavar="INTERVAL", help="keep running, such as every '1 minute'")
 
 
+def _period(parser: ArgumentParser) -> None:
+    parser.add_argument(
+        "--period", choices=_PERIODS, default="day", help="the span that a batch rewrites; fixed for the table's life"
+    )
+
+
 def _stream(spark: SparkSession, args: Namespace, dataset: Dataset) -> DataFrame:
     return read_arrivals(spark, args.arrivals, dataset, args.format)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.datasets import PAYMENT_FILE_LINES, PAYMENTS
 from tillhouse.functions.times import month_key

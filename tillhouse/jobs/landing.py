@@ -16,6 +16,8 @@ from tillhouse.runtime import run_together
 from tillhouse.sources.files import ROWS_PER_FILE, read_avro, read_csv_text, read_landed, replace_landed
 from tillhouse.sources.lake import Lake
 
+PREVIEW_ROWS = 5
+
 _SCHEMA_COLUMNS = {"dataset": "string", "column_name": "string", "column_position": "int", "value_kind": "string"}
 
 # The kinds that text can spell, narrowest first.

@@ -24,15 +24,13 @@ from tillhouse.jobs import sandbox
 from tillhouse.jobs.end_to_end import run_warehouse
 from tillhouse.jobs.file_ingest import ingest_files
 from tillhouse.jobs.gold import describe_gold
-from tillhouse.jobs.landing import audit_landing, describe_landing
+from tillhouse.jobs.landing import PREVIEW_ROWS, audit_landing, describe_landing
 from tillhouse.jobs.warehouse import count_sales, describe_warehouse
 from tillhouse.plans import star
 from tillhouse.plans.silver import rejected_rows
 from tillhouse.shop import load, load_all
 from tillhouse.sources.files import parse_csv_lines, read_avro, read_extract, read_extracts, replace_parquet
 
-PREVIEW_ROWS = 5
-
 
 def land_bronze(spark: SparkSession, extracts: str) -> DataFrame:
     """Land the three file sources and audit every field of the landed files."""

@@ -49,11 +49,11 @@ def score_payments(payments: DataFrame, orders: DataFrame, events: DataFrame) ->
         ),
         **{flag: F.when(F.col(flag), -F.log(f"{flag}_rate")).otherwise(0.0) for flag in _red_flags()},
     }
-    reasons = F.array(*(F.struct(value.alias("weight"), F.lit(name).alias("name")) for name, value in surprises.items()))
+    reasons = [F.struct(value.alias("weight"), F.lit(name).alias("name")) for name, value in surprises.items()]
     scored = judged.select(
         *_PAYMENT_COLUMNS,
         F.round(sum(surprises.values()), 6).alias("anomaly_score"),
-        F.array_max(reasons)["name"].alias("main_reason"),
+        F.greatest(*reasons)["name"].alias("main_reason"),
     )
     worst_first = [F.desc("anomaly_score"), F.asc("payment_id"), F.asc("order_id")]
     return running_totals(scored, [], worst_first, {"anomaly_rank": F.lit(1)}).drop("anomaly_rank_total")

@@ -79,7 +79,8 @@ def _with_cents(estimates: DataFrame, valued: DataFrame) -> DataFrame:
         F.max(F.when(F.col("revenue").cast("double") == F.col(name).cast("double"), F.col("revenue"))).alias(name)
         for name in ORDER_VALUE_QUANTILES
     )
-    return join_evenly(values, estimates.withColumns(by_currency), "group").groupBy("currency", "orders_count").agg(*exact)
+    compared = join_evenly(values, estimates.withColumns(by_currency), "group")
+    return compared.groupBy("currency", "orders_count").agg(*exact)
 
 
 def heavy_hitters(rows: DataFrame, columns: tuple[str, ...], min_share: float = 0.01) -> DataFrame:

@@ -5,7 +5,7 @@ Lines are added up per product before they meet the catalog, so a best seller is
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import money_sum, or_zero
@@ -77,7 +77,7 @@ def top_products_by_category(
         .agg(or_zero(F.sum("quantity")).alias("units_sold"), money_sum("line_total").alias("revenue"))
         .join(product_traits(products), "product_id", "left")
     )
-    best = top_per_group(sales, ["month_key", "category"], [F.desc("revenue"), F.asc("product_id")], count, "sales_rank")
+    best = top_per_group(sales, ["month_key", "category"], _best_first(), count, "sales_rank")
     return best.select("month_key", "category", "sales_rank", "product_id", "units_sold", "revenue")
 
 
@@ -91,7 +91,7 @@ def product_abc_classes(
         .agg(money_sum("line_total").alias("revenue"))
     )
     measures = {"sales_rank": F.lit(1), "cumulative_revenue": F.col("revenue")}
-    ranked = running_totals(sales, [], [F.desc("revenue"), F.asc("product_id")], measures)
+    ranked = running_totals(sales, [], _best_first(), measures)
     ahead, total = F.col("cumulative_revenue") - F.col("revenue"), F.col("cumulative_revenue_total")
     abc_class = F.when(ahead * 100 < total * a_percent, "A").when(ahead * 100 < total * b_percent, "B").otherwise("C")
     return ranked.select("product_id", "revenue", "sales_rank", "cumulative_revenue", abc_class.alias("abc_class"))
@@ -123,3 +123,7 @@ def supplier_scorecard(
     )
     names = suppliers.groupBy("supplier_id").agg(F.min("supplier_name").alias("supplier_name"))
     return names.join(scores, "supplier_id", "left").fillna(0, ["products_listed", "products_sold", "revenue"])
+
+
+def _best_first() -> list[Column]:
+    return [F.desc("revenue"), F.asc("product_id")]

@@ -1,5 +1,6 @@
 WITH versions AS (
-    SELECT customer_id, updated_at, upper(replace(country, 'ß', 'SS')) AS country, upper(replace(city, 'ß', 'SS')) AS city
+    SELECT customer_id, updated_at,
+           upper(replace(country, 'ß', 'SS')) AS country, upper(replace(city, 'ß', 'SS')) AS city
     FROM silver_customers
 ),
 places AS (

@@ -16,12 +16,12 @@ from tillhouse.sources.folder import Folder
 from tillhouse.sources.lake import Lake
 from tillhouse.streaming.runner import triggered
 
-# State on disk, with only each batch's changes uploaded to the checkpoint.
+# State on disk. Counting its rows would cost a second lookup for every new id.
 _DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

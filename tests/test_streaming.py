@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, raw_frame, rows_of, utc
 from tillhouse import datasets as d
 from tillhouse.functions.text import as_code
-from tillhouse.functions.times import date_key, hour_start, month_key, utc_date
+from tillhouse.functions.times import date_key, hour_start, utc_date
 from tillhouse.plans.silver import rejected_rows
 from tillhouse.shop import load, read_silver
 from tillhouse.sources.files import AVRO, read_extract
@@ -22,7 +22,7 @@ from tillhouse.streaming.counts import start_category_activity, start_hourly_cou
 from tillhouse.streaming.customers import read_customer_dimension, start_customer_dimension
 from tillhouse.streaming.events import read_events, start_event_dedup, start_event_ingest
 from tillhouse.streaming.payment_match import read_payment_matches, start_payment_match
-from tillhouse.streaming.runner import await_all, read_arrivals, read_result
+from tillhouse.streaming.runner import Period, await_all, read_arrivals, read_result
 from tillhouse.streaming.visits import start_customer_visits
 
 
@@ -118,7 +118,7 @@ def test_category_activity_counts_each_event_once(spark, messy, path, replay):
     assert rows_of(read_result(spark, path)) == rows_of(expected)
 
 
-@pytest.mark.parametrize("period", [month_key, date_key])
+@pytest.mark.parametrize("period", Period)
 def test_late_events_extend_and_join_visits_across_periods(spark, messy, path, replay, period):
     replay(lambda stream: await_all(start_customer_visits(stream, path, period=period)), d.WEB_EVENTS)
     visits = []
@@ -130,7 +130,7 @@ def test_late_events_extend_and_join_visits_across_periods(spark, messy, path, r
     assert_same_rows(rows_of(read_result(spark, path)), visits)
 
 
-@pytest.mark.parametrize("period", [month_key, date_key])
+@pytest.mark.parametrize("period", Period)
 def test_payments_match_whether_they_come_before_or_after_their_order(spark, messy, path, replay, period):
     replay(lambda *streams: await_all(start_payment_match(*streams, path, period)), d.ORDERS, d.PAYMENTS)
     successful = load(spark, messy, d.PAYMENTS).filter("payment_status = 'SUCCESS'")
@@ -143,6 +143,18 @@ def test_payments_match_whether_they_come_before_or_after_their_order(spark, mes
     assert_same_rows(rows_of(read_payment_matches(spark, path)), expected)
 
 
+def test_a_table_is_not_continued_with_another_period_or_without_its_checkpoint(spark, path, tmp_path):
+    event = {"event_id": "e", "customer_id": 1, "product_id": 1, "event_ts": "2026-01-01"}
+    raw_frame(spark, d.WEB_EVENTS, [event]).write.save(str(tmp_path / "inbox"), AVRO)
+    stream = read_arrivals(spark, str(tmp_path / "inbox"), d.WEB_EVENTS)
+    await_all(start_customer_visits(stream, path, period=Period.DAY))
+    with pytest.raises(ValueError, match="partitioned by date_key"):
+        start_customer_visits(stream, path, period=Period.MONTH)
+    Path(path, "_checkpoint").rename(tmp_path / "mislaid")
+    with pytest.raises(ValueError, match="no checkpoint"):
+        start_customer_visits(stream, path, period=Period.DAY)
+
+
 def test_an_older_change_never_revives_a_deleted_customer(spark, messy, path, replay):
     replay(lambda stream: await_all(start_customer_dimension(stream, path)), d.CUSTOMER_CHANGES)
     customers = {}

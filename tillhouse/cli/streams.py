@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.cli import options
 from tillhouse.cli.options import add_command, lake_of
 from tillhouse.datasets import CUSTOMER_CHANGES, LANDED_EVENTS, ORDERS, PAYMENTS, PRODUCTS, WEB_EVENTS, Dataset
-from tillhouse.functions.times import date_key, month_key
 from tillhouse.shop import read_silver
 from tillhouse.streaming import counts, customers, events, payment_match, visits
-from tillhouse.streaming.runner import await_all, read_arrivals
+from tillhouse.streaming.runner import Period, await_all, read_arrivals
 
-_PERIODS = {"day": date_key, "month": month_key}
+_PERIODS = {period.name.lower(): period for period in Period}
 
 
 def add_commands(commands) -> None:

@@ -6,3 +6,10 @@ class RowCountMismatch(RuntimeError):
 
     def __init__(self, dataset: str, expected: int, found: int) -> None:
         super().__init__(f"{dataset}: read {expected} rows, but the written files hold {found}")
+
+
+class UnfinishedLoad(RuntimeError):
+    """A dataset was read while a job was replacing it, or after that job had stopped halfway."""
+
+    def __init__(self, path: str) -> None:
+        super().__init__(f"{path} is only partly written; wait for its load, or run that load again")

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tillhouse.datasets import CUSTOMERS, ORDERS, PRODUCTS, SUPPLIERS, Dataset
 from tillhouse.functions.numbers import or_zero
 from tillhouse.operators.frames import literal_table, union_all
+from tillhouse.operators.joins import join_evenly
+from tillhouse.runtime import materialize
 
 # A column that is named like the id of one of these points at it.
 PARENTS = (SUPPLIERS, CUSTOMERS, ORDERS, PRODUCTS)
@@ -58,16 +60,23 @@ def orphan_keys(sources: Mapping[Dataset, DataFrame]) -> DataFrame:
 
 
 def repeated_keys(sources: Mapping[Dataset, DataFrame]) -> DataFrame:
-    """Each id that a source holds more than once. One distinct row means plain copies; more are conflicts."""
+    """Each id that a source holds more than once. One distinct row means plain copies; more are conflicts.
 
-    def repeats(dataset: Dataset, raw: DataFrame) -> DataFrame:
-        versions = raw.filter(F.col(dataset.key).isNotNull()).groupBy(*dataset.columns).count()
-        ids = versions.groupBy(dataset.key).agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
-        return ids.filter(F.col("row_count") > 1).select(
+    The ids are counted on their own first, so that whole rows are compared only for the few that repeat.
+    """
+    identity = ["table_name", "key_value"]
+    tables = [
+        raw.select(
             F.lit(dataset.extract).alias("table_name"),
             F.col(dataset.key).cast("string").alias("key_value"),
-            "row_count",
-            "distinct_rows",
+            F.struct(*dataset.columns).alias("row"),
         )
-
-    return union_all(repeats(dataset, raw) for dataset, raw in sources.items())
+        for dataset, raw in sources.items()
+    ]
+    ids = union_all(rows.select(*identity) for rows in tables).dropna()
+    repeated = materialize(ids.groupBy(*identity).count().filter(F.col("count") > 1).drop("count"))
+    versions = union_all(
+        join_evenly(rows, repeated, identity, "left_semi").groupBy(*identity, "row").count().drop("row")
+        for rows in tables
+    )
+    return versions.groupBy(*identity).agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))

@@ -9,56 +9,51 @@ from pyspark.sql import functions as F
 
 from tillhouse.datasets import CUSTOMERS, PRODUCTS, WEB_EVENTS, Dataset
 from tillhouse.functions.numbers import or_zero
-from tillhouse.operators.frames import literal_table, union_all
+from tillhouse.operators.frames import aggregate_to_rows, union_all
 
 # The columns that reports group by, but whose case cleaning leaves alone.
 LABEL_COLUMNS = {CUSTOMERS: ("country", "city"), PRODUCTS: ("category",), WEB_EVENTS: ("event_type", "device")}
 
+_PROFILE = """struct<
+    table_name: string, column_name: string, row_count: bigint, null_count: bigint, distinct_count: bigint,
+    padded_count: bigint, blank_count: bigint, max_length: int
+>"""
+
 
 def column_profile(sources: Mapping[Dataset, DataFrame]) -> DataFrame:
-    """Nulls and exact distinct values of every column, and for text also padding, blanks and length.
+    """Nulls and exact distinct values of every column, and for text also padding, blanks and length."""
+    return union_all(_profile(raw, dataset.extract) for dataset, raw in sources.items())
+
 
-    Each table is scanned once into a histogram of its cells, and everything is read off that.
-    """
-    cells = union_all(_cells(raw, dataset, raw.columns) for dataset, raw in sources.items())
-    value = F.col("value")
+def _profile(raw: DataFrame, table_name: str) -> DataFrame:
+    """One scan counts the rows of each value of each column, and everything is read off that histogram."""
+    histogram = raw.groupingSets([[name] for name in raw.columns], *raw.columns).agg(F.count("*").alias("_rows"))
+    row_count = or_zero(F.expr(f"sum(_rows) div {len(raw.columns)}"))
 
     def rows_with(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")))
+        return or_zero(F.sum(F.when(condition, F.col("_rows"))))
 
-    measured = (
-        cells.groupBy("table_name", "column_name", "value")
-        .count()
-        .groupBy("table_name", "column_name")
-        .agg(
-            F.sum("count").alias("row_count"),
-            rows_with(value.isNull()).alias("null_count"),
-            F.count(value).alias("distinct_count"),
-            rows_with(value != F.trim(value)).alias("padded_count"),
-            rows_with(F.trim(value) == "").alias("blank_count"),
-            F.max(F.length(value)).alias("max_length"),
-        )
-    )
-    columns = literal_table(
-        cells.sparkSession,
-        {"table_name": "string", "column_name": "string", "is_text": "boolean"},
-        [(dataset.extract, name, kind == "string") for dataset, raw in sources.items() for name, kind in raw.dtypes],
-    )
-    is_text = F.col("is_text")
-    return columns.join(measured, ["table_name", "column_name"], "left").select(
-        "table_name",
-        "column_name",
-        *(or_zero(name).alias(name) for name in ("row_count", "null_count", "distinct_count")),
-        *(F.when(is_text, or_zero(name)).alias(name) for name in ("padded_count", "blank_count")),
-        F.when(is_text, F.col("max_length")).alias("max_length"),
-    )
+    def measures(name: str, data_type: str) -> Column:
+        value = F.col(name)
+        if data_type == "string":
+            trimmed = F.trim(value)
+            of_text = [rows_with(value != trimmed), rows_with(trimmed == ""), F.max(F.length(value))]
+        else:
+            of_text = [F.lit(None)] * 3
+        nulls = row_count - rows_with(value.isNotNull())
+        return F.struct(F.lit(table_name), F.lit(name), row_count, nulls, F.count(value), *of_text).cast(_PROFILE)
+
+    return aggregate_to_rows(histogram, [measures(name, data_type) for name, data_type in raw.dtypes])
 
 
 def case_variants(
     sources: Mapping[Dataset, DataFrame], columns: Mapping[Dataset, Sequence[str]] = LABEL_COLUMNS
 ) -> DataFrame:
     """Labels that still have several spellings after trimming, and so would split a report's groups."""
-    cells = union_all(_cells(sources[dataset], dataset, names) for dataset, names in columns.items())
+    cells = union_all(
+        sources[dataset].unpivot([F.lit(dataset.extract).alias("table_name")], list(names), "column_name", "value")
+        for dataset, names in columns.items()
+    )
     spellings = cells.dropna().groupBy("table_name", "column_name", F.trim("value").alias("spelling")).count()
     labels = spellings.groupBy("table_name", "column_name", F.upper("spelling").alias("label")).agg(
         F.count("*").alias("spellings"),
@@ -67,19 +62,3 @@ def case_variants(
         (F.sum("count") - F.max("count")).alias("other_rows"),
     )
     return labels.filter(F.col("spellings") > 1)
-
-
-def _cells(raw: DataFrame, dataset: Dataset, names: Sequence[str]) -> DataFrame:
-    """One row per cell of the named columns: ``table_name``, ``column_name`` and ``value`` as text."""
-    types = dict(raw.dtypes)
-    as_text = raw.select(*(_comparable_text(name, types[name]).alias(name) for name in names))
-    return as_text.unpivot([], list(names), "column_name", "value").withColumn("table_name", F.lit(dataset.extract))
-
-
-def _comparable_text(name: str, data_type: str) -> Column:
-    """Text that is equal exactly if the values are: local times repeat in autumn, and -0.0 equals 0.0."""
-    if data_type == "timestamp":
-        return F.unix_micros(name).cast("string")
-    if data_type in ("float", "double"):
-        return (F.col(name) + 0.0).cast("string")
-    return F.col(name).cast("string")

@@ -30,6 +30,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2,000 partitions Spark reports only the mean size of shuffle blocks, which would hide a hot key.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # Joins hash their smaller side instead of sorting both, once all its partitions have proven to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Room for a sketch per day of several years; at the default of 128, tasks sort their rows instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.datasets import DATABASE_DATASETS, SILVER_DATASETS, Dataset
+from tillhouse.errors import UnfinishedLoad
 from tillhouse.plans.silver import valid_rows
 from tillhouse.sources.files import read_extract, read_landed
 from tillhouse.sources.folder import Folder
@@ -18,7 +19,12 @@ from tillhouse.sources.table import StoredTable
 
 
 def read_silver(spark: SparkSession, lake: Lake, dataset: Dataset) -> DataFrame:
-    """A Silver dataset as it is now, with any changes that were merged into it since its last full load."""
+    """A Silver dataset as it is now, with any changes that were merged into it since its last full load.
+
+    A full load that is still running or was stopped is an error, lest its empty folder be taken for no rows.
+    """
+    if Folder(spark, lake.silver(dataset)).holds("_temporary"):
+        raise UnfinishedLoad(lake.silver(dataset))
     return StoredTable(spark, lake.silver(dataset)).read(dataset.silver_schema)
 
 

@@ -12,10 +12,14 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._hadoop_path = self._hadoop("fs.Path")
         self._root = self._hadoop_path(path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def _hadoop(self, class_name: str):
+        return getattr(self._jvm, f"org.apache.hadoop.{class_name}")
+
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)
 
@@ -27,7 +31,10 @@ class Folder:
         """The sorted names of its files and folders."""
         if not self._files.exists(self._root):
             return []
-        return sorted(status.getPath().getName() for status in self._files.listStatus(self._root))
+        # Fetched as one text, because a call into the JVM for each of a large table's files takes minutes.
+        paths = self._hadoop("fs.FileUtil").stat2Paths(self._files.listStatus(self._root))
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""

@@ -163,15 +163,15 @@ class StoredTable:
 
         ``partition`` computes a row's partition. Columns that only one side has are null in the other.
         """
-        rows = rows.withColumn(self.partition_by, partition)
-        if self._commit:
-            outdated = join_evenly(self.read(), keys, keys.columns, "left_semi")
-            touched = self.partitions_in(rows.select(self.partition_by).union(outdated.select(self.partition_by)))
-            stored, keep = self.read_partitions(touched), self.folders_outside(touched)
-        else:
-            stored, keep = self.read().withColumn(self.partition_by, partition), []
-        kept = join_evenly(stored, keys, keys.columns, "left_anti")
-        self.commit(self.draft(rows.unionByName(kept, allowMissingColumns=True)), keep)
+        with cached(rows.withColumn(self.partition_by, partition)) as added:
+            if self._commit:
+                outdated = join_evenly(self.read(), keys, keys.columns, "left_semi").select(self.partition_by)
+                touched = self.partitions_in(added.select(self.partition_by).union(outdated))
+                stored, keep = self.read_partitions(touched), self.folders_outside(touched)
+            else:
+                stored, keep = self.read().withColumn(self.partition_by, partition), []
+            kept = join_evenly(stored, keys, keys.columns, "left_anti")
+            self.commit(self.draft(added.unionByName(kept, allowMissingColumns=True)), keep)
 
     def file_counts(self) -> DataFrame:
         """The ``file_count`` of each partition, which tells when it is time to compact."""

@@ -35,10 +35,10 @@ def start_hourly_counts(
         hours = batch.filter(~is_too_late).groupBy(
             hour_start("event_ts").alias("hour_start"), as_code("event_type").alias("event_type")
         )
-        counted = hours.agg(F.count("*").alias("event_count")).withColumn("period", month_key("hour_start"))
-        table.fold(counted, lambda rows: _add_up(rows, ["period", "hour_start", "event_type"]), progress)
+        counted = hours.agg(F.count("*").alias("event_count")).withColumn("month_key", month_key("hour_start"))
+        table.fold(counted, lambda rows: _add_up(rows, ["month_key", "hour_start", "event_type"]), progress)
 
-    return start_folding(valid_rows(raw_events, WEB_EVENTS), path, "period", apply, every)
+    return start_folding(valid_rows(raw_events, WEB_EVENTS), path, "month_key", apply, every)
 
 
 def start_category_activity(
@@ -56,18 +56,18 @@ def start_category_activity(
 
     def apply(table: StoredTable, batch: DataFrame, progress: Progress) -> None:
         counted = (
-            batch.groupBy("period", "date_key", "product_id")
+            batch.groupBy("month_key", "date_key", "product_id")
             .agg(*(count.alias(name) for name, count in counts.items()))
             .join(categories, "product_id", "left")
             .drop("product_id")
         )
-        keys = ["period", "date_key", "category"]
+        keys = ["month_key", "date_key", "category"]
         table.fold(_add_up(counted, keys), lambda rows: _add_up(rows, keys), progress)
 
     events = valid_rows(raw_events, WEB_EVENTS).select(
-        month_key("event_ts").alias("period"), date_key("event_ts").alias("date_key"), "product_id", "event_type"
+        month_key("event_ts").alias("month_key"), date_key("event_ts").alias("date_key"), "product_id", "event_type"
     )
-    return start_folding(events, path, "period", apply, every)
+    return start_folding(events, path, "month_key", apply, every)
 
 
 def _add_up(counts: DataFrame, keys: Sequence[str]) -> DataFrame:

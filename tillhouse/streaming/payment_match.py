@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.datasets import PAYMENTS
-from tillhouse.functions.times import DAY, elapsed, month_key, shifted
+from tillhouse.functions.times import DAY, elapsed, shifted
 from tillhouse.operators.joins import join_evenly
 from tillhouse.plans.codes import SUCCESS, is_payment
 from tillhouse.plans.orders import dated
@@ -19,7 +19,7 @@ PAYMENT_DEADLINE = DAY
 
 
 def start_payment_match(
-    raw_orders: DataFrame, raw_payments: DataFrame, path: str, period: Period = month_key, every: str | None = None
+    raw_orders: DataFrame, raw_payments: DataFrame, path: str, period: Period = Period.DAY, every: str | None = None
 ) -> StreamingQuery:
     """Keep one row per dated order with the successful payments made within a day of it.
 
@@ -29,16 +29,16 @@ def start_payment_match(
     """
 
     def apply(table: StoredTable, batch: DataFrame, progress: Progress) -> None:
-        table.fold(batch, _settle, progress)
+        table.fold(batch, lambda rows: _settle(rows, period.value), progress)
 
-    orders = dated(raw_orders).select(period("order_ts").alias("period"), "order_id", "order_ts")
-    order_periods = F.array_distinct(F.array(period(shifted("payment_ts", -PAYMENT_DEADLINE)), period("payment_ts")))
+    orders = dated(raw_orders).select(period.of("order_ts").alias(period.value), "order_id", "order_ts")
+    order_periods = F.array(period.of(shifted("payment_ts", -PAYMENT_DEADLINE)), period.of("payment_ts"))
     payments = (
         valid_rows(raw_payments, PAYMENTS)
         .filter(is_payment(SUCCESS))
-        .select(F.explode(order_periods).alias("period"), "order_id", "payment_id", "payment_ts")
+        .select(F.explode(F.array_distinct(order_periods)).alias(period.value), "order_id", "payment_id", "payment_ts")
     )
-    return start_folding(orders.unionByName(payments, allowMissingColumns=True), path, "period", apply, every)
+    return start_folding(orders.unionByName(payments, allowMissingColumns=True), path, period.value, apply, every)
 
 
 def read_payment_matches(spark: SparkSession, path: str) -> DataFrame:
@@ -51,13 +51,13 @@ def _is_order() -> Column:
     return F.col("order_ts").isNotNull()
 
 
-def _settle(rows: DataFrame) -> DataFrame:
+def _settle(rows: DataFrame, period: str) -> DataFrame:
     """Count the payments of every order afresh. The payments stay, since a copy or their order may yet come."""
-    orders = rows.filter(_is_order()).select("period", "order_id", "order_ts")
-    payments = rows.filter(~_is_order()).select("period", "order_id", "payment_id", "payment_ts")
+    orders = rows.filter(_is_order()).select(period, "order_id", "order_ts")
+    payments = rows.filter(~_is_order()).select(period, "order_id", "payment_id", "payment_ts")
     in_time = elapsed("order_ts", "payment_ts").between(0, PAYMENT_DEADLINE)
     matches = (
-        join_evenly(payments, orders, ["period", "order_id"])
+        join_evenly(payments, orders, [period, "order_id"])
         .filter(in_time)
         .unionByName(orders, allowMissingColumns=True)
         .groupBy(*orders.columns)

@@ -3,21 +3,38 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from enum import Enum
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.datasets import Dataset
+from tillhouse.functions.times import date_key, month_key
 from tillhouse.sources.files import AVRO, with_landing_day
+from tillhouse.sources.folder import Folder
 from tillhouse.sources.table import Progress, StoredTable
 
-# Maps a timestamp to the partition that a batch rewrites: ``month_key``, or ``date_key`` for busy streams.
-Period = Callable[[Column | str], Column]
-
 ApplyBatch = Callable[[StoredTable, DataFrame, Progress], None]
 
 BYTES_PER_BATCH = 64 * 1024**3
 
+_CHECKPOINT = "_checkpoint"
+
+
+class Period(Enum):
+    """The span of time that one partition of a stream's table covers, and so what a batch rewrites.
+
+    Days suit frequent batches; months make fewer files when batches each cover a long time.
+    The value names the partition column, so a table refuses to be continued with another period.
+    """
+
+    DAY = "date_key"
+    MONTH = "month_key"
+
+    def of(self, instant: Column | str) -> Column:
+        """The partition that holds an instant."""
+        return date_key(instant) if self is Period.DAY else month_key(instant)
+
 
 def read_arrivals(
     spark: SparkSession, path: str, dataset: Dataset, file_format: str = "avro", bytes_per_batch: int = BYTES_PER_BATCH
@@ -32,7 +49,7 @@ def read_arrivals(
 
 def triggered(writer: DataStreamWriter, path: str, every: str | None) -> DataStreamWriter:
     """Set when a stream runs. Its checkpoint lies inside its output, so that neither outlives the other."""
-    writer = writer.option("checkpointLocation", f"{path}/_checkpoint")
+    writer = writer.option("checkpointLocation", f"{path}/{_CHECKPOINT}")
     return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
 
 
@@ -54,6 +71,9 @@ def start_folding(
 
     The stored table is the stream's only state, so nothing grows in executor memory.
     """
+    spark = stream.sparkSession
+    if StoredTable(spark, path, partition_by).exists and not Folder(spark, path).holds(_CHECKPOINT):
+        raise ValueError(f"{path} holds rows but no checkpoint, so there is no telling which files they came from")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         table = StoredTable(batch.sparkSession, path, partition_by)

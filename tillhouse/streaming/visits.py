@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.datasets import WEB_EVENTS
-from tillhouse.functions.times import MINUTE, month_key, shifted
+from tillhouse.functions.times import MINUTE, shifted
 from tillhouse.operators.timeline import merge_spans
 from tillhouse.plans.silver import valid_rows
 from tillhouse.sources.table import Progress, StoredTable
@@ -15,7 +15,7 @@ from tillhouse.streaming.runner import Period, start_folding
 
 
 def start_customer_visits(
-    raw_events: DataFrame, path: str, idle: int = 30 * MINUTE, period: Period = month_key, every: str | None = None
+    raw_events: DataFrame, path: str, idle: int = 30 * MINUTE, period: Period = Period.DAY, every: str | None = None
 ) -> StreamingQuery:
     """Keep one row per visit: a customer's events with no break longer than ``idle`` microseconds.
 
@@ -26,8 +26,8 @@ def start_customer_visits(
 
     def merge(spans: DataFrame) -> DataFrame:
         visits = merge_spans(spans, ["customer_id"], "visit_start", "visit_end", "event_count", idle)
-        first, last = period(shifted("visit_start", -idle)), period(shifted("visit_end", idle))
-        return visits.withColumn("period", F.when(first == last, first))
+        first, last = period.of(shifted("visit_start", -idle)), period.of(shifted("visit_end", idle))
+        return visits.withColumn(period.value, F.when(first == last, first))
 
     def apply(table: StoredTable, batch: DataFrame, progress: Progress) -> None:
         table.fold(batch, merge, progress, also=[None])
@@ -37,6 +37,6 @@ def start_customer_visits(
         F.col("event_ts").alias("visit_start"),
         F.col("event_ts").alias("visit_end"),
         F.lit(1).cast("long").alias("event_count"),
-        period("event_ts").alias("period"),
+        period.of("event_ts").alias(period.value),
     )
-    return start_folding(moments, path, "period", apply, every)
+    return start_folding(moments, path, period.value, apply, every)

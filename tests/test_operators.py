@@ -169,6 +169,12 @@ def test_page_rank_with_dead_ends_and_isolated_nodes(spark, iterations):
     assert_same_rows(rows_of(scores), brute_force.page_rank(range(15), weights, iterations).items())
 
 
+def test_page_rank_iterations_share_one_shuffle_of_the_edges(spark):
+    edges = spark.range(50).selectExpr("id AS source", "id * 7 % 50 AS target", "1 AS weight")
+    scores = page_rank(spark.range(50).toDF("node"), edges, iterations=4, damping=0.85)
+    assert final_plan(scores).count("ReusedExchange") >= 3
+
+
 @pytest.mark.parametrize("wide", [3, 9, 21, 100])
 def test_frequent_sets_do_not_depend_on_what_counts_as_wide(spark, wide):
     draw = random.Random(8)

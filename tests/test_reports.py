@@ -7,6 +7,8 @@ from collections import Counter
 from datetime import timedelta
 from itertools import pairwise, product
 
+import pytest
+
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of, silver_frame, sql_rows, utc
 from tillhouse.datasets import WEB_EVENTS

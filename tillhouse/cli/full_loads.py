@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,18 +34,18 @@ def add_commands(commands) -> None:
     parser.add_argument("--ranges", type=int, default=database_ingest.CONNECTIONS, help="connections per table")
 
     parser = add_command(commands, ingest_large_tables, options.connection, options.lake, options.result)
-    parser.add_argument("--bounds-from-keys", action="store_true", help="look the bounds up in the database")
+    parser.add_argument("--bounds-from-keys", action="store_true", help="ask the database for ranges of equal size")
     for dataset, ranges in database_ingest.LARGE_TABLES.items():
         prefix, bounds = f"--{dataset.name.replace('_', '-')}", (ranges.lower, ranges.upper)
         parser.add_argument(f"{prefix}-ranges", type=int, default=ranges.count, metavar="COUNT")
         parser.add_argument(f"{prefix}-bounds", type=int, default=bounds, nargs=2, metavar=("LOWER", "UPPER"))
 
-    parser = add_command(commands, build_gold, options.lake, options.gold_tables, options.result)
+    parser = add_command(commands, build_gold, options.lake, options.gold_tables, _by_date, options.result)
     parser.add_argument("--rebuild", action="store_true", help="also replace tables that are up to date")
 
     add_command(commands, register, options.lake, options.gold_tables, options.warehouse, options.result)
 
-    parser = add_command(commands, run_all, options.extracts, options.lake, options.warehouse, options.result)
+    parser = add_command(commands, run_all, options.extracts, options.lake, _by_date, options.warehouse, options.result)
     options.connection(parser, required=False)
 
 
@@ -87,7 +87,7 @@ def ingest_large_tables(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def build_gold(spark: SparkSession, args: Namespace) -> DataFrame:
     """Build the star schema from Silver, or finish a build that was stopped."""
-    gold.build_gold(spark, lake_of(args), gold_tables_of(args), args.rebuild)
+    gold.build_gold(spark, lake_of(args), gold_tables_of(args), args.rebuild, args.by_date)
     return gold.describe_gold(spark, lake_of(args), gold_tables_of(args))
 
 
@@ -105,4 +105,8 @@ def run_all(spark: SparkSession, args: Namespace) -> DataFrame:
         sources |= {table: database.read_in_ranges(spark, table.name, table.key, ranges) for table in DATABASE_DATASETS}
     else:
         sources |= read_extracts(spark, args.extracts, DATABASE_DATASETS)
-    return end_to_end.run_warehouse(spark, sources, lake_of(args), args.database)
+    return end_to_end.run_warehouse(spark, sources, lake_of(args), args.database, args.by_date)
+
+
+def _by_date(parser: ArgumentParser) -> None:
+    parser.add_argument("--by-date", action="store_true", help="store the Gold facts in one folder per day")

@@ -19,11 +19,13 @@ _PERIODS = {period.name.lower(): period for period in Period}
 def add_commands(commands) -> None:
     """Add this module's subcommands."""
     add_command(commands, stream_ingest, _arrivals, options.lake)
-    add_command(commands, stream_dedup, _arrivals, options.table)
     add_command(commands, stream_category_activity, _arrivals, options.lake, options.table)
     add_command(commands, stream_visits, _arrivals, _period, options.table)
     add_command(commands, stream_customers, _arrivals, options.table)
 
+    parser = add_command(commands, stream_dedup, _arrivals, options.table)
+    parser.add_argument("--partitions", type=int, help="tasks that share the remembered ids; fixed at the first start")
+
     parser = add_command(commands, stream_hourly_counts, _arrivals, options.table)
     parser.add_argument("--too-late", required=True, metavar="PATH", help="folder for events that are too late")
 
@@ -38,7 +40,7 @@ def stream_ingest(spark: SparkSession, args: Namespace) -> None:
 
 def stream_dedup(spark: SparkSession, args: Namespace) -> None:
     """Pass each arriving web event on once."""
-    await_all(events.start_event_dedup(_stream(spark, args, WEB_EVENTS), args.table, args.every))
+    await_all(events.start_event_dedup(_stream(spark, args, WEB_EVENTS), args.table, args.every, args.partitions))
 
 
 def stream_hourly_counts(spark: SparkSession, args: Namespace) -> None:

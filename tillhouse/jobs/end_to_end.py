@@ -20,7 +20,11 @@ log = logging.getLogger(__name__)
 
 
 def run_warehouse(
-    spark: SparkSession, sources: Mapping[Dataset, DataFrame], lake: Lake, database: str = DEFAULT_DATABASE
+    spark: SparkSession,
+    sources: Mapping[Dataset, DataFrame],
+    lake: Lake,
+    database: str = DEFAULT_DATABASE,
+    by_date: bool = False,
 ) -> DataFrame:
     """Land, ingest, model and register the eight raw sources, and return the monthly sales report.
 
@@ -36,6 +40,6 @@ def run_warehouse(
             log.info("%s: %d read, %d written", *write_silver(sources[dataset], dataset, lake))
 
     run_together(spark, ingest, SILVER_DATASETS)
-    build_gold(spark, lake)
+    build_gold(spark, lake, by_date=by_date)
     register_warehouse(spark, lake, database)
     return report_monthly_sales(spark, database)

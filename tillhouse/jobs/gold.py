@@ -8,19 +8,24 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse import __version__
-from tillhouse.operators.frames import union_all
+from tillhouse.operators.frames import typed_names, union_all
 from tillhouse.plans.star import GOLD_TABLES, GoldTable
 from tillhouse.runtime import run_together
 from tillhouse.shop import read_silver
-from tillhouse.sources.files import replace_parquet
+from tillhouse.sources.files import read_parquet, replace_parquet
 from tillhouse.sources.folder import Folder
 from tillhouse.sources.lake import Lake
 
 log = logging.getLogger(__name__)
 
+DATE_PARTITION = "date_key"
+
+# Small files that a build leaves in a table's folder.
 _SEAL = "_BUILT_FROM"
+_LAYOUT = "_PARTITIONED_BY"
 
 
 def build_gold(
@@ -28,6 +33,7 @@ def build_gold(
     lake: Lake,
     tables: Sequence[GoldTable] = GOLD_TABLES,
     rebuild: bool = False,
+    by_date: bool = False,
     on_built: Callable[[str], None] | None = None,
 ) -> list[str]:
     """Bring the Gold tables up to date with Silver, and return the names of those that were written.
@@ -36,16 +42,22 @@ def build_gold(
     stop, sealed tables are skipped, while one that is half-written (no seal) or from older Silver
     (another seal) is replaced. ``rebuild`` ignores the seals. Dimensions go first, so a new fact
     never points at rows that they lack. ``on_built`` is told of each table as it is finished.
+
+    ``by_date`` stores each fact in one folder per ``date_key``. That costs a shuffle, but a query
+    on a period then reads only its days, even if it names them through the date dimension.
     """
 
     def build(table: GoldTable) -> bool:
         inputs = [read_silver(spark, lake, dataset) for dataset in table.inputs]
-        fingerprint = _fingerprint(table, inputs)
+        partition_by = [DATE_PARTITION] if by_date and not table.is_dimension else []
+        fingerprint = [*partition_by, *_fingerprint(table, inputs)]
         folder = Folder(spark, lake.gold(table.name))
         if not rebuild and folder.holds(_SEAL) and folder.read_text(_SEAL) == _seal(fingerprint, folder):
             log.info("%s is up to date", table.name)
             return False
-        replace_parquet(table.plan(*inputs), folder.path)
+        replace_parquet(table.plan(*inputs), folder.path, partition_by)
+        if partition_by:
+            folder.publish_text(_LAYOUT, DATE_PARTITION)
         folder.publish_text(_SEAL, _seal(fingerprint, folder))
         log.info("%s is built", table.name)
         if on_built:
@@ -60,7 +72,19 @@ def build_gold(
 
 def read_gold(spark: SparkSession, lake: Lake, table: GoldTable) -> DataFrame:
     """A Gold table, with its declared columns."""
-    return spark.read.schema(table.schema).parquet(lake.gold(table.name))
+    return read_parquet(spark, lake.gold(table.name), StructType.fromDDL(table.schema))
+
+
+def check_gold(spark: SparkSession, lake: Lake, table: GoldTable) -> str | None:
+    """Make sure that a table's files have its declared columns, and return their partition column, if any."""
+    folder = Folder(spark, lake.gold(table.name))
+    partition_by = folder.read_text(_LAYOUT) if folder.holds(_LAYOUT) else None
+    # A partitioned table without rows has no files to look into.
+    if not partition_by or _count_files(folder):
+        stored = spark.read.parquet(folder.path).schema
+        if typed_names(stored) != typed_names(StructType.fromDDL(table.schema)):
+            raise ValueError(f"The files of {table.name} hold {stored.simpleString()}, not {table.schema}")
+    return partition_by
 
 
 def describe_gold(spark: SparkSession, lake: Lake, tables: Sequence[GoldTable] = GOLD_TABLES) -> DataFrame:
@@ -85,6 +109,9 @@ def _fingerprint(table: GoldTable, inputs: Sequence[DataFrame]) -> list[str]:
 
 
 def _seal(fingerprint: Sequence[str], folder: Folder) -> str:
-    """Covers the table's own files too, in case a stop left its folder only partly cleared."""
-    own_files = [name for name in folder.names() if name.endswith(".parquet")]
-    return hashlib.sha256("\n".join([*fingerprint, *own_files]).encode()).hexdigest()
+    """Counts the table's own files too, in case a stop left its folder only partly cleared."""
+    return hashlib.sha256("\n".join([*fingerprint, str(_count_files(folder))]).encode()).hexdigest()
+
+
+def _count_files(folder: Folder) -> int:
+    return folder.count("*.parquet") + folder.count(f"{DATE_PARTITION}=*/*.parquet")

@@ -6,8 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from tillhouse.jobs.gold import check_gold
 from tillhouse.operators.frames import literal_table, union_all
 from tillhouse.plans.star import DIM_DATE, FACT_SALES, GOLD_TABLES, GoldTable
 from tillhouse.reports.sales import MONTHLY_SALES
@@ -26,18 +26,13 @@ def register_warehouse(
     """Create the database and an external table over each Gold folder. What exists already is kept.
 
     The files are checked against the declared columns first, because SQL would show a missing
-    column as nulls and notice a wrong type only when someone reads it.
+    column as nulls and notice a wrong type only when someone reads it. A fact that is stored by
+    date becomes a partitioned table, in which ``date_key`` is the last column.
     """
-
-    def check(table: GoldTable) -> None:
-        stored = spark.read.parquet(lake.gold(table.name)).schema.simpleString()
-        if stored != StructType.fromDDL(table.schema).simpleString():
-            raise ValueError(f"The files of {table.name} hold {stored}, but it is declared as {table.schema}")
-
-    run_together(spark, check, tables)
+    layouts = run_together(spark, lambda table: check_gold(spark, lake, table), tables)
     create_database(spark, database, location=lake.gold(f"_{database}.db"))
-    for table in tables:
-        register_external_table(spark, database, table.name, table.schema, lake.gold(table.name))
+    for table, partition_by in zip(tables, layouts, strict=True):
+        register_external_table(spark, database, table.name, table.schema, lake.gold(table.name), partition_by)
 
 
 def describe_warehouse(spark: SparkSession, database: str = DEFAULT_DATABASE) -> DataFrame:

@@ -8,6 +8,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -25,3 +26,8 @@ def literal_table(spark: SparkSession, columns: Mapping[str, str], rows: Iterabl
     fields = ", ".join(f"{name}: {data_type}" for name, data_type in columns.items())
     records = json.dumps([dict(zip(columns, row, strict=True)) for row in rows])
     return spark.range(0, 1, numPartitions=1).select(F.inline(F.from_json(F.lit(records), f"array<struct<{fields}>>")))
+
+
+def typed_names(schema: StructType) -> set[str]:
+    """A schema's columns with their types, to compare it with another regardless of order and nullability."""
+    return {field.simpleString() for field in schema}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import month_key, utc_date
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.joins import join_evenly
+from tillhouse.operators.ranking import value_positions
 from tillhouse.plans.orders import dated, order_lines, valued_orders
 from tillhouse.runtime import checkpoint
 
@@ -68,19 +68,17 @@ def order_value_quantiles(order_items: DataFrame, orders: DataFrame) -> DataFram
     valued = valued_orders(order_items, orders)
     estimates = checkpoint(valued.groupBy("currency").agg(F.count("*").alias("orders_count"), *named))
     rounded = estimates.filter(F.greatest(*map(F.abs, ORDER_VALUE_QUANTILES)) >= _CENTS_LOST_FROM)
-    return estimates if rounded.isEmpty() else _with_cents(estimates, valued)
+    return estimates if rounded.isEmpty() else _exact_quantiles(valued)
 
 
-def _with_cents(estimates: DataFrame, valued: DataFrame) -> DataFrame:
-    """Look up the exact order values that a sketch, which holds doubles, has rounded."""
-    by_currency = {"group": F.struct("currency")}
-    values = valued.withColumns(by_currency).select("group", "revenue")
-    exact = (
-        F.max(F.when(F.col("revenue").cast("double") == F.col(name).cast("double"), F.col("revenue"))).alias(name)
-        for name in ORDER_VALUE_QUANTILES
+def _exact_quantiles(valued: DataFrame) -> DataFrame:
+    """The same from exact ranks, for values so large that a sketch, which holds doubles, cannot tell them apart."""
+    quantiles = (
+        F.min(F.when(F.col("through") >= F.col("size") * fraction, F.col("revenue"))).alias(name)
+        for name, fraction in ORDER_VALUE_QUANTILES.items()
     )
-    compared = join_evenly(values, estimates.withColumns(by_currency), "group")
-    return compared.groupBy("currency", "orders_count").agg(*exact)
+    positions = value_positions(valued, ["currency"], "revenue")
+    return positions.groupBy("currency").agg(F.max("size").alias("orders_count"), *quantiles)
 
 
 def heavy_hitters(rows: DataFrame, columns: tuple[str, ...], min_share: float = 0.01) -> DataFrame:

@@ -15,17 +15,25 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(database)} LOCATION {_sql_text(location)}")
 
 
-def register_external_table(spark: SparkSession, database: str, table: str, schema: str, location: str) -> None:
+def register_external_table(
+    spark: SparkSession, database: str, table: str, schema: str, location: str, partition_by: str | None = None
+) -> None:
     """Make a Parquet folder a table without copying it; dropping the table leaves the files.
 
-    A table that exists keeps its definition. Only its cached file listing is refreshed, so that
-    SQL sees a rebuilt folder.
+    A table that exists keeps its definition. Only its partitions and its cached file listing are
+    refreshed, so that SQL sees a rebuilt folder.
     """
     name = sql_name(database, table)
     if spark.catalog.tableExists(name):
+        registered_by = next((column.name for column in spark.catalog.listColumns(name) if column.isPartition), None)
+        if registered_by != partition_by:
+            raise ValueError(f"{name} is registered with other partitions than its files have; drop the table first")
         spark.catalog.refreshTable(name)
     else:
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING PARQUET LOCATION {_sql_text(location)}")
+        layout = f"PARTITIONED BY ({sql_name(partition_by)})" if partition_by else ""
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING PARQUET {layout} LOCATION {_sql_text(location)}")
+    if partition_by:
+        spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
 
 
 def list_tables(spark: SparkSession, database: str) -> list[str]:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.datasets import Dataset
 from tillhouse.functions.numbers import parse_as
@@ -31,10 +32,19 @@ def read_extracts(spark: SparkSession, folder: str, datasets: Iterable[Dataset])
     return {dataset: read_extract(spark, folder, dataset) for dataset in datasets}
 
 
-def replace_parquet(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet dataset at ``path`` and return its rows as stored."""
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A Parquet dataset with these columns in this order, whether or not it is partitioned by one of them."""
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
+def replace_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace the Parquet dataset at ``path`` and return its rows as stored.
+
+    Partitions are rebalanced, so that a small one becomes one file and a huge one is shared among tasks.
+    """
+    arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
+    arranged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+    return read_parquet(rows.sparkSession, path, rows.schema)
 
 
 def replace_landed(rows: DataFrame, path: str, file_format: str, rows_per_file: int = ROWS_PER_FILE) -> None:

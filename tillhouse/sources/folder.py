@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,6 +37,11 @@ class Folder:
         listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
         return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
+    def count(self, pattern: str) -> int:
+        """How many files and folders match a glob pattern."""
+        literal_root = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
+        return len(self._files.globStatus(self._hadoop_path(f"{literal_root}/{pattern}")))
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._files.open(self._child(name))

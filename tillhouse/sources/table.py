@@ -23,7 +23,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.frames import literal_table
+from tillhouse.operators.frames import literal_table, typed_names
 from tillhouse.operators.joins import join_evenly
 from tillhouse.runtime import cached
 from tillhouse.sources.folder import Folder
@@ -117,7 +117,7 @@ class StoredTable:
 
     def commit(self, draft: Draft, keep: Collection[str] = (), progress: Progress | None = None) -> None:
         """Publish a new version: the draft plus the current folders named in ``keep``."""
-        if keep and not _typed_names(self._schema()) <= _typed_names(draft.rows.schema):
+        if keep and not typed_names(self._schema()) <= typed_names(draft.rows.schema):
             raise ValueError(f"The new rows for {self.path} lack columns of the stored ones, or change their types")
         commit = {
             "version": self._commit.get("version", 0) + 1,
@@ -204,7 +204,3 @@ class StoredTable:
 def _partition_of(folder: str) -> Partition:
     value = folder.rpartition("=")[2]
     return None if value == _NULL_PARTITION else int(value)
-
-
-def _typed_names(schema: StructType) -> set[str]:
-    return {field.simpleString() for field in schema}

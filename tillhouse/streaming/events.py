@@ -32,15 +32,19 @@ def start_event_ingest(raw_events: DataFrame, lake: Lake, every: str | None = No
     return [_start_appending(rows(raw_events, WEB_EVENTS), path, every) for path, rows in zones.items()]
 
 
-def start_event_dedup(raw_events: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
+def start_event_dedup(
+    raw_events: DataFrame, path: str, every: str | None = None, partitions: int | None = None
+) -> StreamingQuery:
     """Append each valid event the first time that its id is seen.
 
     A copy may come any time later, so ids are remembered for good, in RocksDB rather than on the heap.
+    The first start fixes how many ``partitions`` share them, by default the session's shuffle partitions.
     Copies are thinned out before the shuffle, or a client stuck in a retry loop would flood one task.
     """
     _refuse_batch_output(raw_events.sparkSession, path)
     events = thin_copies(valid_rows(raw_events, WEB_EVENTS), "event_id")
-    with overridden(raw_events.sparkSession, _DISK_STATE):
+    spread = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+    with overridden(raw_events.sparkSession, _DISK_STATE | spread):
         return _start_appending(events.dropDuplicates(["event_id"]), path, every)
 
 

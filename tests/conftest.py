@@ -1,14 +1,12 @@
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import SparkSession
-from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.messy_shop import messy_tables, write_extracts
-from tests.support import sample_extracts
+from tests.support import AS_ON_A_CLUSTER, refusing_unscalable_plans, sample_extracts
 from tillhouse.datasets import DATABASE_DATASETS
 from tillhouse.runtime import CHECKPOINT_DIR, overridden, start_session
 from tillhouse.sources.files import read_extracts
@@ -60,27 +58,14 @@ def lake(tmp_path) -> Lake:
 
 @pytest.fixture
 def as_on_a_cluster(spark) -> Iterator[None]:
-    """Keeps small inputs spread over many tasks and their joins shuffled, as large ones would be."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with overridden(spark, settings):
+    with overridden(spark, AS_ON_A_CLUSTER):
         yield
 
 
 @pytest.fixture
-def only_scalable_plans(monkeypatch) -> None:
-    """Fails the test if a result or an intermediate table pairs all rows, or calls Python once per row."""
-
-    def checked(action):
-        def run(frame, *args, **kwargs):
-            plan = frame._jdf.queryExecution().sparkPlan().toString()
-            assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan), plan
-            return action(frame, *args, **kwargs)
-
-        return run
-
-    for name in ("toArrow", "collect", "checkpoint"):
-        monkeypatch.setattr(DataFrame, name, checked(getattr(DataFrame, name)))
-    monkeypatch.setattr(DataFrame, "write", property(checked(DataFrame.write.fget)))
+def only_scalable_plans() -> Iterator[None]:
+    with refusing_unscalable_plans():
+        yield
 
 
 @pytest.fixture(scope="session")

@@ -4,16 +4,27 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Callable, Iterable, Sequence
+import re
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+import pytest
+from pyspark.sql import SparkSession
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tillhouse.datasets import Dataset
 from tillhouse.definitions import over_silver, sql_definition
 
+# Keeps small inputs spread over many tasks and their joins shuffled, as large ones would be.
+AS_ON_A_CLUSTER = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 _SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
 
 
@@ -40,7 +51,9 @@ def silver_frame(spark: SparkSession, dataset: Dataset, records: Iterable[dict])
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """A frame's rows as sorted tuples, with timestamps in UTC."""
     table = (frame.select(*columns) if columns else frame).toArrow()
-    return in_order(zip(*(column.to_pylist() for column in table.columns), strict=True))
+    # Arrow would look up the zone once per value, which is slow; without one it gives the time in UTC.
+    zoneless = (column.cast(pa.timestamp("us")) if pa.types.is_timestamp(column.type) else column for column in table)
+    return in_order(zip(*(column.to_pylist() for column in zoneless), strict=True))
 
 
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
@@ -105,3 +118,22 @@ def final_plan(frame: DataFrame) -> str:
     """The physical plan that Spark ran, after adaptive execution has had its say."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def refusing_unscalable_plans() -> Iterator[None]:
+    """Fails if a result or an intermediate table pairs all rows, or calls Python once per row."""
+
+    def checked(action):
+        def run(frame, *args, **kwargs):
+            plan = frame._jdf.queryExecution().sparkPlan().toString()
+            assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan), plan
+            return action(frame, *args, **kwargs)
+
+        return run
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("toArrow", "collect", "checkpoint"):
+            patch.setattr(DataFrame, name, checked(getattr(DataFrame, name)))
+        patch.setattr(DataFrame, "write", property(checked(DataFrame.write.fget)))
+        yield

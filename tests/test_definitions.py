@@ -2,25 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
-from tests.support import assert_matches_definition
+from tests.support import AS_ON_A_CLUSTER, assert_matches_definition, refusing_unscalable_plans
 from tillhouse.definitions import sql_definition
 from tillhouse.queries import all_queries
+from tillhouse.runtime import overridden
 
 DEFINED = {name: query for name, query in all_queries().items() if sql_definition(query)}
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_usual_extracts(spark, sample, name):
-    assert assert_matches_definition(spark, DEFINED[name], sample) > 0
+@pytest.fixture(scope="module", params=["sample", "messy", "empty"])
+def source(request) -> str:
+    return request.param
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_messy_extracts(spark, messy, as_on_a_cluster, only_scalable_plans, name):
-    assert assert_matches_definition(spark, DEFINED[name], messy) > 0
+@pytest.fixture(scope="module")
+def comparisons(request, spark, source) -> Iterator[dict[str, Future[int]]]:
+    """Runs the selected queries several at a time, since one small query leaves most cores idle."""
+    folder = request.getfixturevalue(source)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    names = [params["name"] for params in selected if params["source"] == source]
+    settings = AS_ON_A_CLUSTER if source == "messy" else {}
+    with overridden(spark, settings), refusing_unscalable_plans(), ThreadPoolExecutor(5) as pool:
+        yield {name: pool.submit(assert_matches_definition, spark, DEFINED[name], folder) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_empty_extracts(spark, empty, name):
-    assert_matches_definition(spark, DEFINED[name], empty)
+def test_a_query_returns_what_its_definition_states(comparisons, source, name):
+    rows = comparisons[name].result()
+    assert rows > 0 or source == "empty"

@@ -54,5 +54,10 @@ def test_the_monthly_report_reads_only_the_columns_it_needs(spark, sample):
     assert set().union(*scanned_columns(queries.monthly_sales(spark, sample))) == needed
 
 
+def test_the_guard_against_unscalable_plans_notices_a_cross_join(spark, tmp_path, only_scalable_plans):
+    with pytest.raises(AssertionError, match="CartesianProduct"):
+        spark.range(3).crossJoin(spark.range(3).toDF("other")).write.parquet(str(tmp_path / "pairs"))
+
+
 def test_a_top_list_is_cut_before_its_shuffle(spark, sample):
     assert re.search(r"WindowGroupLimit .* Partial", final_plan(queries.top_products_by_category(spark, sample)))

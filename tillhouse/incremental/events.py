@@ -33,6 +33,11 @@ def first_occurrences(events: DataFrame) -> DataFrame:
     return keep_first(events, ["event_id"], by=["event_ts"], count_as="copies")
 
 
+def describe_event_loads(fact: DataFrame) -> DataFrame:
+    """How many events each load added to each date, which tells whose daily figures have changed since."""
+    return fact.groupBy("load_no", "date_key").agg(F.count("*").alias("events_added"))
+
+
 def describe_event_files(table: StoredTable) -> DataFrame:
     """The rows, distinct events and files of each month of a stored events fact."""
     months = table.read().groupBy("month_key")

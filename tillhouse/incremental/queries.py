@@ -2,14 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.datasets import (
     CUSTOMER_CHANGES,
-    LANDED_EVENTS,
     ORDER_CHANGES,
     ORDER_ITEMS,
     ORDERS,
@@ -21,12 +17,9 @@ from tillhouse.datasets import (
 from tillhouse.incremental import customers, events, orders, payments
 from tillhouse.incremental.sales import MonthlySalesFact
 from tillhouse.jobs import sandbox
-from tillhouse.plans.star import FACT_EVENTS, FACT_SALES
+from tillhouse.plans.star import FACT_SALES
 from tillhouse.shop import load, load_all, load_raw
 
-# The landing days on which the second and the third load of events begin.
-EVENT_LOAD_STARTS = (date(2026, 10, 1), date(2026, 10, 16))
-
 
 def apply_order_changes(spark: SparkSession, extracts: str) -> DataFrame:
     """The Silver orders once the change log is merged into them."""
@@ -62,16 +55,6 @@ def dedup_web_events(spark: SparkSession, extracts: str) -> DataFrame:
     return events.first_occurrences(load(spark, extracts, WEB_EVENTS))
 
 
-def merge_late_events(spark: SparkSession, extracts: str, starts: tuple[date, ...] = EVENT_LOAD_STARTS) -> DataFrame:
-    """Backfill the events fact in the order of landing, and count what each load added to each date."""
-    landed = load(spark, extracts, LANDED_EVENTS)
-    path = sandbox.empty_lake(spark).gold(FACT_EVENTS.name)
-    begun = [F.lit(True), *(F.col("landed_on") >= start for start in starts), F.lit(False)]
-    for load_no in range(1, len(begun)):
-        fact = events.add_unseen_events(landed.filter(begun[load_no - 1] & ~begun[load_no]), path, load_no)
-    return fact.groupBy("load_no", "date_key").agg(F.count("*").alias("events_added"))
-
-
 def _stored_sales(spark: SparkSession, extracts: str) -> MonthlySalesFact:
     fact = MonthlySalesFact(spark, sandbox.empty_lake(spark).gold(FACT_SALES.name))
     fact.load(*load_all(spark, extracts, ORDER_ITEMS, ORDERS, PRODUCTS))

@@ -88,11 +88,16 @@ def sales_by_country_at_order(order_items: DataFrame, orders: DataFrame, custome
     moves = customer_changes.select(
         "customer_id", "changed_at", "change_id", F.when(~is_delete(), as_code("country")).alias("country")
     )
-    sales = valued_orders(order_items, dated(orders)).select("customer_id", "order_ts", "revenue")
+    # A bulk import can give one account any number of orders at one instant; they are looked up as one.
+    sales = (
+        valued_orders(order_items, dated(orders))
+        .groupBy("customer_id", "order_ts")
+        .agg(F.count("*").alias("orders_count"), F.sum("revenue").alias("revenue"))
+    )
     return (
         asof_join(sales, moves, ["customer_id"], "order_ts", "changed_at")
         .groupBy(month_key("order_ts").alias("month_key"), "country")
-        .agg(F.count("*").alias("orders_count"), money_sum("revenue").alias("revenue"))
+        .agg(F.sum("orders_count").alias("orders_count"), money_sum("revenue").alias("revenue"))
     )
 
 

@@ -35,11 +35,20 @@ def timeline(seed: int, size: int) -> list[tuple]:
 
 
 @pytest.mark.parametrize(("operator", "plain"), [(with_previous, F.lag), (with_next, F.lead)])
-def test_neighbours_equal_a_plain_window(spark, operator, plain):
+@pytest.mark.parametrize("bursts", [False, True])
+def test_neighbours_equal_a_plain_window(spark, operator, plain, bursts):
     rows = spark.createDataFrame(timeline(1, 300), "key int, at timestamp, id int")
     value = F.when(F.col("id") % 4 > 0, F.col("id"))
     expected = rows.withColumn("near", plain(value).over(Window.partitionBy("key").orderBy("at", "id")))
-    assert rows_of(operator(rows, ["key"], ["at", "id"], value, "near")) == rows_of(expected)
+    assert rows_of(operator(rows, ["key"], ["at", "id"], value, "near", bursts)) == rows_of(expected)
+
+
+def test_a_burst_at_one_instant_is_shared_among_tasks(spark):
+    rows = spark.range(8000).withColumns({"key": F.lit(1), "at": F.lit(utc("2026-01-01"))})
+    paired = with_previous(rows, ["key"], ["at", "id"], "id", "before", bursts=True)
+    found = rows_of(paired.select("id", "before", F.spark_partition_id()))
+    assert [before for _, before, _ in found] == [None, *range(7999)]
+    assert max(Counter(task for *_, task in found).values()) < 4000
 
 
 @pytest.mark.parametrize("forward", [False, True])

@@ -19,18 +19,28 @@ SLICE = 15 * MINUTE
 
 
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column | str, name: str
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column | str, name: str, bursts: bool = False
 ) -> DataFrame:
     """Add ``value`` of the key's previous row as ``name``, like ``lag``.
 
-    ``order`` starts with a timestamp column and must tell all rows of a key apart.
+    ``order`` starts with a timestamp column and must tell all rows of a key apart. Set ``bursts``
+    if a key can have any number of rows at one instant: at the price of one more shuffle, slices
+    then hold equally many rows instead of equally many minutes.
     """
-    return _with_neighbour(rows, keys, order, value, name, steps_back=1)
+    return _with_neighbour(_sliced(rows, keys, order, bursts), keys, order, value, name, steps_back=1)
 
 
-def with_next(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column | str, name: str) -> DataFrame:
+def with_next(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column | str, name: str, bursts: bool = False
+) -> DataFrame:
     """Add ``value`` of the key's next row as ``name``, like ``lead``. See :func:`with_previous`."""
-    return _with_neighbour(rows, keys, order, value, name, steps_back=-1)
+    return _with_neighbour(_sliced(rows, keys, order, bursts), keys, order, value, name, steps_back=-1)
+
+
+def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str], bursts: bool) -> DataFrame:
+    if bursts:
+        return rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    return rows.withColumn("_slice", time_slot(order[0], SLICE))
 
 
 def _with_neighbour(
@@ -40,7 +50,7 @@ def _with_neighbour(
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
     looks_outside = F.lag(time, steps_back).over(in_slice).isNull()
     seen_from_outside = F.lag(time, -steps_back).over(in_slice).isNull()
-    sliced = rows.withColumn("_slice", time_slot(time, SLICE)).withColumns(
+    marked = rows.withColumns(
         {
             "_inner_neighbour": F.lag(value, steps_back).over(in_slice),
             "_looks_outside": looks_outside,
@@ -51,7 +61,7 @@ def _with_neighbour(
     borders = Window.partitionBy(*keys, "_inner_slice").orderBy(*order)
     outer_neighbour = F.lag(value, steps_back).over(borders)
     neighbour = F.when(F.col("_looks_outside"), outer_neighbour).otherwise(F.col("_inner_neighbour"))
-    return sliced.select(*rows.columns, neighbour.alias(name))
+    return marked.select(*rows.columns, neighbour.alias(name)).drop("_slice")
 
 
 def asof_join(

@@ -60,7 +60,8 @@ def order_status_transitions(orders: DataFrame, order_changes: DataFrame) -> Dat
     to_status = F.when(is_delete(), "(deleted)").otherwise(F.col("status")).alias("to_status")
     age = (elapsed("order_ts", "changed_at") / HOUR).alias("age")
     changes = order_changes.select("order_id", "changed_at", "change_id", to_status, age).distinct()
-    paired = with_previous(changes, ["order_id"], ["changed_at", "change_id"], F.struct("to_status"), "previous")
+    in_order = ["changed_at", "change_id"]
+    paired = with_previous(changes, ["order_id"], in_order, F.struct("to_status"), "previous", bursts=True)
     from_status = F.when(F.col("previous").isNull(), F.col("status")).otherwise(F.col("previous.to_status"))
     return (
         join_evenly(paired, orders.select("order_id", "status"), "order_id", "left")

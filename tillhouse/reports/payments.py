@@ -67,5 +67,6 @@ def double_charges(payments: DataFrame, within: int = 10 * MINUTE) -> DataFrame:
     takings = _takings(payments).select("order_id", "payment_id", "payment_ts", "amount")
     charges = keep_first(takings, ["order_id", "payment_id"], by=["payment_ts", "amount"])
     as_previous = F.struct(F.col("payment_id").alias("previous_payment_id"), F.col("payment_ts").alias("previous_ts"))
-    paired = with_previous(charges, ["order_id", "amount"], ["payment_ts", "payment_id"], as_previous, "previous")
+    keys, order = ["order_id", "amount"], ["payment_ts", "payment_id"]
+    paired = with_previous(charges, keys, order, as_previous, "previous", bursts=True)
     return paired.select(*charges.columns, "previous.*").filter(elapsed("previous_ts", "payment_ts") <= within)

@@ -118,6 +118,15 @@ def test_compaction_leaves_the_old_files_for_a_retention_job(spark, messy, tmp_p
     assert rows_of(events, "event_id") == sql_rows(messy, "SELECT DISTINCT event_id FROM silver_events")
 
 
+def test_a_plain_folder_needs_a_time_column_to_be_compacted(spark, messy, tmp_path):
+    orders = load(spark, messy, d.ORDERS)
+    orders.write.option("maxRecordsPerFile", 10).parquet(f"{tmp_path}/orders")
+    with pytest.raises(SystemExit, match="--by-month-of"):
+        run(f"compact --table {tmp_path}/orders")
+    run(f"compact --table {tmp_path}/orders --by-month-of order_ts")
+    assert rows_of(StoredTable(spark, f"{tmp_path}/orders").read().drop("month_key")) == rows_of(orders)
+
+
 def test_event_streams_follow_the_landing_zone(spark, messy, root, tmp_path):
     arrivals, events = f"--arrivals {Lake.at(str(root)).landing(d.WEB_EVENTS)}", load(spark, messy, d.WEB_EVENTS)
 

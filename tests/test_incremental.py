@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, final_plan, raw_frame, rows_of, utc
+from tests.support import assert_same_rows, final_plan, raw_frame, rows_of, sql_rows, utc
 from tillhouse import datasets as d
 from tillhouse.incremental.compaction import compact
 from tillhouse.incremental.customers import customer_versions, load_changed_customers
@@ -106,6 +106,21 @@ def test_the_order_log_may_be_applied_in_parts_and_again(spark, messy):
     assert rows_of(earlier) == rows_of(load(spark, messy, d.ORDERS))
 
 
+def test_a_late_part_of_the_order_log_undoes_no_newer_change(spark, messy):
+    changes, lake = load(spark, messy, d.ORDER_CHANGES), sandbox.silver_lake(spark, messy, [d.ORDERS])
+    apply_order_changes(changes.filter("change_id >= 40"), lake)
+    merged = apply_order_changes(changes.filter("change_id < 40"), lake)
+    assert rows_of(merged) == sql_rows(messy, "SELECT * FROM changed_orders")
+
+
+def test_a_late_payment_file_undoes_no_newer_correction(spark, messy):
+    lines = load_raw(spark, messy, d.PAYMENT_FILE_LINES)
+    expected = rows_of(upsert_payment_files(lines, sandbox.silver_lake(spark, messy, [d.PAYMENTS])))
+    lake = sandbox.silver_lake(spark, messy, [d.PAYMENTS])
+    upsert_payment_files(lines.filter("file_id > 1"), lake)
+    assert_same_rows(rows_of(upsert_payment_files(lines.filter("file_id = 1"), lake)), expected)
+
+
 def test_merging_payment_files_again_repeats_neither_payments_nor_bad_lines(spark, messy):
     lake, lines = sandbox.silver_lake(spark, messy, [d.PAYMENTS]), load_raw(spark, messy, d.PAYMENT_FILE_LINES)
     assert_same_rows(rows_of(upsert_payment_files(lines, lake)), rows_of(upsert_payment_files(lines, lake)))

@@ -42,6 +42,7 @@ def add_commands(commands) -> None:
 
     parser = add_command(commands, compact, options.table, options.result)
     parser.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE, metavar="ROWS")
+    parser.add_argument("--by-month-of", metavar="COLUMN", help="the time by which to partition a plain Parquet folder")
 
     add_command(commands, list_unused, options.table)
 
@@ -86,8 +87,10 @@ def load_events(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> DataFrame:
     """Rewrite the small files of a table that loads have been adding to."""
-    table = StoredTable(spark, args.table)
-    compaction.compact(table, rows_per_file=args.rows_per_file)
+    table = StoredTable(spark, args.table, "month_key" if args.by_month_of else None)
+    if table.partition_by is None:
+        raise SystemExit(f"{args.table} has no partitions yet; name a time column with --by-month-of")
+    compaction.compact(table, month_key(args.by_month_of) if table.is_plain else None, args.rows_per_file)
     return table.file_counts()
 
 

@@ -4,15 +4,32 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.errors import RowCountMismatch
+from tillhouse.operators.frames import literal_table
 from tillhouse.sources.files import ROWS_PER_FILE
 from tillhouse.sources.table import Partition, StoredTable
 
 
+@dataclass(frozen=True)
+class _Files:
+    """The files of one partition: how many there are, their rows, and the rows of the largest."""
+
+    count: int
+    rows: int
+    largest: int
+
+    def needed(self, rows_per_file: int) -> int:
+        return math.ceil(self.rows / rows_per_file)
+
+    def are_tidy(self, rows_per_file: int) -> bool:
+        return self.count < 2 * self.needed(rows_per_file) and self.largest <= rows_per_file
+
+
 def compact(table: StoredTable, partition: Column | None = None, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Rewrite the partitions that have twice the files that their rows need, or a file that is too large.
 
@@ -20,31 +37,41 @@ def compact(table: StoredTable, partition: Column | None = None, rows_per_file:
     Readers switch to the new files only after their rows have been counted; until then, and after
     a stop or a wrong count, they go on reading the old ones.
     """
-    name, is_plain = table.partition_by, table.is_plain
-    rows = table.read().withColumns({"_file": F.xxhash64("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
+    name = table.partition_by
+    rows = _with_places(table.read())
     if partition is not None:
         rows = rows.withColumn(name, partition)
 
-    sizes, files = {}, {}
-    layout = rows.groupBy(name, "_file").count().groupBy(name).agg(F.sum("count"), F.max("count"), F.count("*"))
-    for value, size, largest_file, file_count in layout.collect():
-        needed = math.ceil(size / rows_per_file)
-        if is_plain or file_count >= 2 * needed or largest_file > rows_per_file:
-            sizes[value], files[value] = size, needed
-    if not files and not is_plain:
-        return
-
-    draft = table.draft(_deal(rows, name, files), rows_per_file)
-    written = draft.rows.count()
-    if written != sum(sizes.values()):
-        raise RowCountMismatch(table.path, expected=sum(sizes.values()), found=written)
-    table.commit(draft, keep=table.folders_outside(files))
-
-
-def _deal(rows: DataFrame, name: str, files: Mapping[Partition, int]) -> DataFrame:
-    """The rows of these partitions, each dealt among as many tasks as it needs files."""
-    counts = F.create_map(*(F.lit(part) for value, count in files.items() for part in (str(value), count)))
-    needed = counts.cast("map<string, int>")[F.coalesce(F.col(name).cast("string"), F.lit(str(None)))]
-    # A row's place in its file spreads even identical rows, and is the same when a task is retried.
-    hand = F.pmod(F.xxhash64("_file", "_row"), needed)
-    return rows.filter(needed.isNotNull()).repartition(max(1, sum(files.values())), name, hand).drop("_file", "_row")
+    layout = _layout(rows, name)
+    if not table.is_plain:
+        layout = {value: files for value, files in layout.items() if not files.are_tidy(rows_per_file)}
+        if not layout:
+            return
+        rows = _with_places(table.read_partitions(layout))
+
+    needed = {value: files.needed(rows_per_file) for value, files in layout.items()}
+    draft = table.draft(_deal(rows, name, needed), rows_per_file)
+    expected, written = sum(files.rows for files in layout.values()), draft.rows.count()
+    if written != expected:
+        raise RowCountMismatch(table.path, expected, written)
+    table.commit(draft, keep=table.folders_outside(layout))
+
+
+def _with_places(rows: DataFrame) -> DataFrame:
+    """A row's place in its file tells even identical rows apart, and is the same when a task is retried."""
+    return rows.withColumns({"_file": F.xxhash64("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
+
+
+def _layout(rows: DataFrame, name: str) -> dict[Partition, _Files]:
+    per_file = rows.groupBy(name, "_file").count()
+    partitions = per_file.groupBy(name).agg(F.count("*"), F.sum("count"), F.max("count"))
+    return {value: _Files(*measures) for value, *measures in partitions.collect()}
+
+
+def _deal(rows: DataFrame, name: str, needed: Mapping[Partition, int]) -> DataFrame:
+    """Deal each partition's rows among as many tasks as it needs files, so a huge one is written in parallel."""
+    # One row per partition, all of which are in memory here already.
+    counts = F.broadcast(literal_table(rows.sparkSession, {"_partition": "int", "_files": "int"}, needed.items()))
+    counted = rows.join(counts, F.col(name).eqNullSafe(F.col("_partition")))
+    dealt = counted.repartition(max(1, sum(needed.values())), name, F.pmod(F.xxhash64("_file", "_row"), "_files"))
+    return dealt.drop("_file", "_row", *counts.columns)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import ORDERS
+from tillhouse.functions.numbers import id_block
 from tillhouse.functions.times import month_key
 from tillhouse.operators.dedup import keep_last
 from tillhouse.plans.codes import is_delete
@@ -14,19 +15,30 @@ from tillhouse.sources.lake import Lake
 from tillhouse.sources.table import StoredTable
 
 
-def final_changes(order_changes: DataFrame) -> DataFrame:
-    """Each order's last change by position in the log. Commit times can tie, so they are not used."""
-    return materialize(keep_last(order_changes, ["order_id"], by=["change_id"]))
+def final_changes(order_changes: DataFrame, table: StoredTable) -> DataFrame:
+    """For each order in this part of the log, the last change that ``table`` has ever been given.
+
+    Last means by position in the log, since commit times can tie. These changes are kept beside
+    the table, so that an entry that comes late neither undoes a newer one nor revives a deleted order.
+    """
+
+    def last_changes(changes: DataFrame) -> DataFrame:
+        return keep_last(changes, ["order_id"], by=["change_id"])
+
+    seen = StoredTable(table.spark, f"{table.path}/_last_changes", partition_by="id_block")
+    touched = seen.fold(order_changes.withColumn("id_block", id_block("order_id")), last_changes)
+    orders = order_changes.select("order_id").distinct()
+    return materialize(seen.read_partitions(touched).join(orders, "order_id", "left_semi"))
 
 
 def apply_order_changes(order_changes: DataFrame, lake: Lake) -> DataFrame:
     """Merge a cleaned change log into the Silver orders, and return them with their ``last_change_id``.
 
-    Pass the whole log, or its parts in order. Only the months that hold a changed order are
+    Pass the whole log, or its parts in any order. Only the months that hold a changed order are
     rewritten, and readers see the earlier table until the merged one is complete.
     """
-    changes = final_changes(order_changes)
+    table = StoredTable(order_changes.sparkSession, lake.silver(ORDERS), partition_by="month_key")
+    changes = final_changes(order_changes, table)
     upserts = changes.filter(~is_delete()).select(*ORDERS.columns, F.col("change_id").alias("last_change_id"))
-    table = StoredTable(changes.sparkSession, lake.silver(ORDERS), partition_by="month_key")
     table.merge(changes.select("order_id"), upserts, month_key("order_ts"))
     return table.read().drop("month_key")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.datasets import PAYMENT_FILE_LINES, PAYMENTS
 from tillhouse.functions.times import month_key
@@ -18,8 +19,9 @@ def upsert_payment_files(lines: DataFrame, lake: Lake) -> DataFrame:
     """Upsert the valid records among raw CSV lines, and return the Silver payments with their ``file_id``.
 
     The last valid record of a payment id, by file and then line, replaces all stored rows with
-    that id. Bad lines change nothing: they go to the rejected zone with their text and the rules
-    they break, one folder per file, so that merging a file again does not repeat them.
+    that id, in whatever order whole files are merged. Bad lines change nothing: they go to the
+    rejected zone with their text and the rules they break, one folder per file, so that merging
+    a file again does not repeat them.
     """
     records = materialize(clean(parse_csv_lines(lines, PAYMENTS), PAYMENTS))
     bad = records.filter(~is_valid(PAYMENTS)).withColumn("broken_rules", broken_rules(PAYMENTS))
@@ -29,5 +31,15 @@ def upsert_payment_files(lines: DataFrame, lake: Lake) -> DataFrame:
     valid = records.filter(is_valid(PAYMENTS)).select(*PAYMENTS.columns, "file_id", "line_no")
     winners = keep_last(valid, ["payment_id"], by=["file_id", "line_no"]).drop("line_no")
     table = StoredTable(lines.sparkSession, lake.silver(PAYMENTS), partition_by="month_key")
-    table.merge(valid.select("payment_id").distinct(), winners, month_key("payment_ts"))
+    winners = _not_superseded(winners, table.read())
+    table.merge(winners.select("payment_id"), winners, month_key("payment_ts"))
     return table.read().drop("month_key")
+
+
+def _not_superseded(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """The records for whose payment no later file has been merged already."""
+    if "file_id" not in stored.columns:
+        return records
+    corrected = stored.select(F.col("payment_id").alias("stored_id"), F.col("file_id").alias("stored_file")).dropna()
+    is_later = (F.col("payment_id") == F.col("stored_id")) & (F.col("file_id") < F.col("stored_file"))
+    return records.join(corrected, is_later, "left_anti")

@@ -51,7 +51,7 @@ class MonthlySalesFact:
 
         Only months that a changed order was in or is now in are rewritten.
         """
-        changes = final_changes(order_changes)
+        changes = final_changes(order_changes, self.table)
         sales = fact_sales(order_items, changes.filter(~is_delete()).select(*ORDERS.columns), products)
         self.table.merge(changes.select("order_id"), sales, month_key("order_ts"))
 

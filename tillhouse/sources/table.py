@@ -151,12 +151,16 @@ class StoredTable:
         combine: Callable[[DataFrame], DataFrame],
         progress: Progress | None = None,
         also: Collection[Partition] = (),
-    ) -> None:
-        """Replace the partitions of ``rows``, and ``also`` some others, by ``combine(stored rows + rows)``."""
+    ) -> set[Partition]:
+        """Replace the partitions of ``rows``, and ``also`` some others, by ``combine(stored rows + rows)``.
+
+        Returns the partitions that were replaced.
+        """
         with cached(rows):
             touched = self.partitions_in(rows).union(also)
             both = rows.unionByName(self.read_partitions(touched), allowMissingColumns=True) if self._commit else rows
             self.replace_partitions(combine(both), touched, progress)
+        return touched
 
     def merge(self, keys: DataFrame, rows: DataFrame, partition: Column) -> None:
         """Remove the stored rows that match ``keys`` and add ``rows``, whichever partitions they lie in.

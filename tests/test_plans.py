@@ -10,6 +10,7 @@ import pytest
 from tests.support import final_plan
 from tillhouse import datasets as d
 from tillhouse.functions.times import midnight
+from tillhouse.operators.joins import within_key_range
 from tillhouse.plans import star
 from tillhouse.plans.silver import rejected_rows
 from tillhouse.reports import queries
@@ -40,6 +41,13 @@ def test_rules_and_time_filters_reach_the_scan(spark, sample):
     assert "LessThan(order_ts" in final_plan(orders.filter(orders.order_ts < midnight(date(2026, 1, 1))))
 
 
+def test_the_key_range_of_a_few_orders_reaches_the_scan_of_all_items(spark, sample):
+    items, orders = load_all(spark, sample, d.ORDER_ITEMS, d.ORDERS)
+    nearby = within_key_range(items, orders.filter("order_id IN (70, 90)"), "order_id")
+    assert "GreaterThanOrEqual(order_id,70), LessThanOrEqual(order_id,90)" in final_plan(nearby)
+    assert within_key_range(items, orders.filter("false"), "order_id").isEmpty()
+
+
 @pytest.mark.parametrize(
     ("table", "expected"),
     [(star.DIM_CUSTOMER, 1), (star.DIM_DATE, 1), (star.FACT_EVENTS, 0), (star.FACT_PAYMENTS, 0), (star.FACT_SALES, 4)],

@@ -26,6 +26,11 @@ from tillhouse.streaming.runner import Period, await_all, read_arrivals, read_re
 from tillhouse.streaming.visits import start_customer_visits
 
 
+def backdate(folder: Path, written: str) -> None:
+    for file in folder.glob("*.avro"):
+        os.utime(file, (0, utc(written).timestamp()))
+
+
 @pytest.fixture
 def path(tmp_path):
     return str(tmp_path / "table")
@@ -55,6 +60,15 @@ def test_ingest_fills_both_zones(spark, messy, lake, replay):
     assert rows_of(read_events(spark, lake.rejected(d.WEB_EVENTS))) == rows_of(rejected)
 
 
+def test_a_file_that_arrives_long_after_it_was_written_is_read(spark, lake, tmp_path):
+    event = {"customer_id": 1, "product_id": 1, "event_ts": "2020-01-01"}
+    for name, written in (("fresh", "2026-01-01"), ("stale", "2020-01-02")):
+        raw_frame(spark, d.WEB_EVENTS, [event | {"event_id": name}]).write.save(str(tmp_path / "inbox" / name), AVRO)
+        backdate(tmp_path / "inbox" / name, written)
+        await_all(*start_event_ingest(read_arrivals(spark, str(tmp_path / "inbox"), d.WEB_EVENTS), lake))
+    assert rows_of(read_silver(spark, lake, d.WEB_EVENTS), "event_id") == [("fresh",), ("stale",)]
+
+
 def test_a_stream_does_not_hide_the_rows_of_a_batch_load(spark, messy, lake, tmp_path):
     load(spark, messy, d.WEB_EVENTS).write.parquet(lake.rejected(d.WEB_EVENTS))
     (tmp_path / "inbox").mkdir()
@@ -101,8 +115,7 @@ def test_an_event_without_a_landing_day_takes_that_of_its_file(spark, path, tmp_
     parties = {"customer_id": 1, "product_id": 1}
     events = [parties | {"event_id": day, "event_ts": f"2026-01-{day}"} for day in ("06", "07")]
     raw_frame(spark, d.WEB_EVENTS, events).write.save(str(inbox), AVRO)
-    for file in inbox.glob("*.avro"):
-        os.utime(file, (0, utc("2026-01-10 23:59").timestamp()))
+    backdate(inbox, "2026-01-10 23:59")
     await_all(start_hourly_counts(read_arrivals(spark, str(inbox), d.LANDED_EVENTS), path, side))
     assert rows_of(read_result(spark, path)) == [(utc("2026-01-07"), None, 1)]
     assert rows_of(spark.read.parquet(side), "event_id") == [("06",)]

@@ -10,6 +10,7 @@ from tillhouse.functions.numbers import money_sum
 from tillhouse.functions.times import month_key
 from tillhouse.incremental.marks import Mark
 from tillhouse.incremental.orders import final_changes
+from tillhouse.operators.joins import within_key_range
 from tillhouse.plans.codes import is_delete
 from tillhouse.plans.star import fact_sales
 from tillhouse.sources.table import Draft, StoredTable
@@ -42,7 +43,10 @@ class MonthlySalesFact:
     def write_new(self, order_items: DataFrame, orders: DataFrame, products: DataFrame) -> Draft:
         """The first half of :meth:`load`: write the new sales without publishing them."""
         mark = Mark.of(self.table)
-        sales = fact_sales(order_items, mark.rows_above(orders, "order_ts"), products)
+        orders = mark.rows_above(orders, "order_ts")
+        if mark.runs:
+            order_items = within_key_range(order_items, orders, "order_id")
+        sales = fact_sales(order_items, orders, products)
         stamps = {"load_run": F.lit(mark.runs + 1), "month_key": month_key("order_ts")}
         return self.table.draft(sales.withColumns(stamps))
 
@@ -52,7 +56,8 @@ class MonthlySalesFact:
         Only months that a changed order was in or is now in are rewritten.
         """
         changes = final_changes(order_changes, self.table)
-        sales = fact_sales(order_items, changes.filter(~is_delete()).select(*ORDERS.columns), products)
+        orders = changes.filter(~is_delete()).select(*ORDERS.columns)
+        sales = fact_sales(within_key_range(order_items, orders, "order_id"), orders, products)
         self.table.merge(changes.select("order_id"), sales, month_key("order_ts"))
 
     def describe_months(self) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Joins whose hot keys Spark can split."""
+"""Joins whose hot keys Spark can split, and that read no more than can match."""
 
 from __future__ import annotations
 
@@ -22,3 +22,13 @@ def join_evenly(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how:
         other.withColumn("_key_hash", key_hash), [*keys, "_key_hash"], how
     )
     return joined.drop("_key_hash")
+
+
+def within_key_range(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` lies between the least and the greatest of ``other``; no others can join it.
+
+    The bounds are literals, which a Parquet scan or a database applies itself. Where ids grow with
+    time, a join with recent rows thus skips most of a table's history instead of shuffling it.
+    """
+    least, greatest = other.agg(F.min(key), F.max(key)).first()
+    return rows.filter(F.col(key).between(F.lit(least), F.lit(greatest)))

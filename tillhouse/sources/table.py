@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.operators.frames import literal_table, typed_names
-from tillhouse.operators.joins import join_evenly
+from tillhouse.operators.joins import join_evenly, within_key_range
 from tillhouse.runtime import cached
 from tillhouse.sources.folder import Folder
 
@@ -169,7 +169,8 @@ class StoredTable:
         """
         with cached(rows.withColumn(self.partition_by, partition)) as added:
             if self._commit:
-                outdated = join_evenly(self.read(), keys, keys.columns, "left_semi").select(self.partition_by)
+                nearby = within_key_range(self.read(), keys, keys.columns[0])
+                outdated = join_evenly(nearby, keys, keys.columns, "left_semi").select(self.partition_by)
                 touched = self.partitions_in(added.select(self.partition_by).union(outdated))
                 stored, keep = self.read_partitions(touched), self.folders_outside(touched)
             else:

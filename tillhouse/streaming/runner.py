@@ -44,7 +44,9 @@ def read_arrivals(
     ``bytes_per_batch`` keeps a backlog from becoming one enormous batch; the rest waits its turn.
     """
     reader = spark.readStream.format(AVRO if file_format == "avro" else file_format).schema(dataset.schema)
-    return with_landing_day(reader.load(path, recursiveFileLookup="true", maxBytesPerTrigger=bytes_per_batch), dataset)
+    # By default Spark would ignore a late file that was written over a week before the newest one.
+    records = reader.load(path, recursiveFileLookup="true", maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
+    return with_landing_day(records, dataset)
 
 
 def triggered(writer: DataStreamWriter, path: str, every: str | None) -> DataStreamWriter:

@@ -93,15 +93,15 @@ def fact_sales(order_items: DataFrame, orders: DataFrame, products: DataFrame) -
     The catalog is joined as Silver holds it: an item of an unknown product stays without a
     supplier, and an item of a product that is listed twice comes twice.
     """
-    sold = join_evenly(order_items, orders, "order_id")
-    supplied = join_evenly(sold, products.select("product_id", "supplier_id"), "product_id", "left")
-    return supplied.select(
+    # The catalog goes first: should both joins shuffle, the orders' many columns are then moved only once.
+    supplied = join_evenly(order_items, products.select("product_id", "supplier_id"), "product_id", "left")
+    return join_evenly(supplied, orders.withColumn("date_key", date_key("order_ts")), "order_id").select(
         "order_item_id",
         "order_id",
         "customer_id",
         "product_id",
         "supplier_id",
-        date_key("order_ts").alias("date_key"),
+        "date_key",
         "order_ts",
         "quantity",
         "unit_price",

@@ -24,6 +24,11 @@ class Folder:
     def _child(self, name: str):
         return self._hadoop_path(self._root, name)
 
+    @property
+    def uri(self) -> str:
+        """Its full address, with the scheme and host that a bare path leaves to the session."""
+        return self._files.makeQualified(self._root).toUri().toASCIIString()
+
     def holds(self, name: str) -> bool:
         """Whether a file or folder of this name is in it."""
         return self._files.exists(self._child(name))

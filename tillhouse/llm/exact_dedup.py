@@ -56,7 +56,7 @@ def drop_exact_copies(docs: DataFrame, prefix_chars: int = PREFIX_CHARS, sieve_s
     """Exactly one whole row for each text: that with the largest id, and of repeated rows one."""
     sifted = _survivors(docs, prefix_chars, sieve_slots)
     winners = best_of_each(sifted.filter("caught"), content_hash("row.text"), F.col("row.doc_id"))
-    return sifted.filter(~F.col("caught")).select("row.*").union(winners)
+    return sifted.filter(~F.col("caught")).select("row.*").union(winners.select("row.*"))
 
 
 def _survivors(docs: DataFrame, prefix_chars: int, sieve_slots: int) -> DataFrame:

@@ -8,16 +8,22 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.llm.decontamination import find_contamination
 from tillhouse.llm.exact_dedup import content_hash, exact_copies
+from tillhouse.llm.licenses import scan_licenses, train_license_model
+from tillhouse.llm.pii import corpus_key, replace_personal_data
+from tillhouse.llm.quality import THRESHOLD, quality_score, train_quality_model
 from tillhouse.llm.rows import text_or_empty
 from tillhouse.llm.sentence_pieces import PieceModel, encode_pieces
 from tillhouse.llm.sharding import assign_shards
+from tillhouse.llm.simhash import near_copies
 from tillhouse.llm.token_files import read_token_files, token_index, write_token_files
 from tillhouse.runtime import scratch_folder
 
+SURROGATE_KEY_SETTING = "spark.tillhouse.surrogates.secret"
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 END_ID = 1
@@ -34,6 +40,16 @@ def tokenizer_path(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def held_out() -> Column:
+    """Whether a document is in the fifth whose labels no model may see; one without an id is not."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+
+
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels that are not held out."""
+    return read_table(spark, folder, "labels").filter(~held_out())
+
+
 def exact_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the copy of its text that stays, the number of copies and the text's hash."""
     return exact_copies(read_table(spark, folder, "documents"), also={"text_sha256": content_hash()})
@@ -49,6 +65,37 @@ def token_files(spark: SparkSession, folder: str, tokenizer_dir: str | None = No
     return stored.select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score, and whether that predicts it to be good."""
+    docs = read_table(spark, folder, "documents")
+    model = train_quality_model(docs, training_labels(spark, folder))
+    scored = docs.select("doc_id", held_out().alias("held_out"), quality_score(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
+def simhash_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash fingerprint in hex, and its component of near copies."""
+    grouped = near_copies(read_table(spark, folder, "documents"))
+    return grouped.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's licences, their strictest terms, and the paragraphs that declare them."""
+    docs = read_table(spark, folder, "documents")
+    return scan_licenses(docs, train_license_model(docs))
+
+
+def pii_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with surrogates in place of its personal data.
+
+    The key is the session's ``spark.tillhouse.surrogates.secret``. Without one it is a hash of all
+    original texts: runs on one corpus then agree, but the key is only as secret as that corpus.
+    """
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    replaced = replace_personal_data(docs, spark.conf.get(SURROGATE_KEY_SETTING, None) or corpus_key(docs))
+    return replaced.withColumn("n_entities", F.size("entities").cast("long"))
+
+
 def stratified_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's place in 16 shards of equally many rows, each with the corpus's mixture of sources."""
     outlines = read_table(spark, folder, "documents").select(
@@ -62,6 +109,14 @@ def stratified_shards(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard, "source")
 
 
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, how many of its words lie in benchmark passages, and of which items."""
+    found = find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    listed = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
+    n_items = F.size("items").cast("long").alias("n_items")
+    return found.select("doc_id", "n_words", "n_hit", n_items, F.sha2(listed, 256).alias("items_sha256"), "contaminated")
+
+
 def sentence_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document with SentencePiece, decode it again, and report the hashes of both."""
     return pieces_with_digests(read_table(spark, folder, "documents"), tokenizer_dir).drop("ids")

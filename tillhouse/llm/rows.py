@@ -1,12 +1,16 @@
-"""Picking rows of a corpus without shuffling its texts, in DataFrame operations only."""
+"""Picking, sampling and ranking the rows of a corpus, in DataFrame operations only."""
 
 from __future__ import annotations
 
 import string
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import join_evenly
+from tillhouse.runtime import materialize
+
 # A sieve is a blocked Bloom filter: a 64-bit key picks one slot by its high bits, and three of
 # that slot's 64 bits by its low ones. It has this many slots however many keys it holds.
 SIEVE_SLOTS = 1 << 20
@@ -49,13 +53,45 @@ def sift(rows: DataFrame, key: Column, wanted: DataFrame, slots: int = SIEVE_SLO
 
 
 def best_of_each(packed: DataFrame, group: Column, merit: Column) -> DataFrame:
-    """The ``row`` with the greatest merit in each group, unpacked. A null merit is the least.
+    """Each ``group`` and its ``row`` with the greatest merit. A null merit is the least.
 
     This is an aggregation, so each task passes on one row of a group at most. A hash of the
     whole row breaks ties, the same way on every run.
     """
     order = F.struct(merit.alias("merit"), F.xxhash64(F.col("row").cast("string")).alias("content"))
-    return packed.groupBy(group.alias("group")).agg(F.max_by("row", order).alias("row")).select("row.*")
+    return packed.groupBy(group.alias("group")).agg(F.max_by("row", order).alias("row"))
+
+
+def bounded_sample(rows: DataFrame, lot: Column, size: int) -> DataFrame:
+    """At most ``size`` rows, those with the least 64-bit hash ``lot``, however the rows are partitioned."""
+    ticket = F.shiftrightunsigned(lot, 1)
+    # Thinning first keeps a million tasks from each sending their own ``size`` rows to the last one.
+    share = (2 * size + 100) / max(rows.count(), 1)
+    return rows.filter(ticket <= share * 2.0**63).orderBy(ticket).limit(size)
+
+
+def ranked(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add each row's ``rank`` in its group, from 0, and the group's ``total`` number of rows.
+
+    Each task numbers its own sorted range; only the ranges' row counts meet in a window.
+    """
+    # Range boundaries come from a sample, so the numbered rows are written before two branches rely on them.
+    numbered = materialize(
+        rows.repartitionByRange(*groups, *order)
+        .sortWithinPartitions(*groups, *order)
+        .withColumns({"range": F.spark_partition_id(), "number": F.monotonically_increasing_id()})
+    )
+    ranges = numbered.groupBy(*groups, "range").agg(F.min("number").alias("first"), F.count("*").alias("rows"))
+    group = Window.partitionBy(*groups)
+    shift = F.sum("rows").over(group.orderBy("range")) - F.col("rows") - F.col("first")
+    shifts = ranges.select(*groups, "range", shift.alias("shift"), F.sum("rows").over(group).alias("total"))
+    placed = join_evenly(numbered, shifts, [*groups, "range"])
+    return placed.select(*rows.columns, (F.col("number") + F.col("shift")).alias("rank"), "total")
+
+
+def quotient(dividend: Column, divisor: Column) -> Column:
+    """Integer division, which unlike ``/`` is exact for any long."""
+    return F.call_function("div", dividend, divisor)
 
 
 def _slot(key: Column, slots: int) -> Column:

@@ -8,13 +8,11 @@ stretches of it. Both rankings are distributed sorts; no source or shard is gath
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.rows import quotient, ranked
 from tillhouse.operators.joins import join_evenly
-from tillhouse.runtime import materialize
 
 
 def assign_shards(docs: DataFrame, shards: int, stratum: str = "source", seed: int = 0) -> DataFrame:
@@ -31,11 +29,11 @@ def assign_shards(docs: DataFrame, shards: int, stratum: str = "source", seed: i
         {"lot": F.xxhash64(F.lit(seed), "row.doc_id"), "tie": F.xxhash64(F.lit(seed), F.col("row").cast("string"))}
     )
     fraction = ((F.col("rank") + 0.5) / F.col("total")).alias("fraction")
-    spread = _ranked(lots, ["stratum"], ["lot", "tie"]).select("row", fraction, "lot", "tie")
-    interleaved = _ranked(spread, [], ["fraction", "lot", "tie"])
+    spread = ranked(lots, ["stratum"], ["lot", "tie"]).select("row", fraction, "lot", "tie")
+    interleaved = ranked(spread, [], ["fraction", "lot", "tie"])
 
-    shard = _quotient(F.col("rank") * shards, F.col("total"))
-    slot = F.col("rank") - _quotient(shard * F.col("total") + (shards - 1), F.lit(shards))
+    shard = quotient(F.col("rank") * shards, F.col("total"))
+    slot = F.col("rank") - quotient(shard * F.col("total") + (shards - 1), F.lit(shards))
     kept = [F.col("row")[name].alias(name) for name in docs.columns if name.lower() not in ("shard", "slot")]
     return interleaved.select(*kept, shard.cast("int").alias("shard"), slot.alias("slot"))
 
@@ -52,26 +50,3 @@ def write_shards(docs: DataFrame, folder: str, shards: int, stratum: str = "sour
     placed = join_evenly(places, hashed.dropDuplicates(["content"]), "content").select("row.*", "shard", "slot")
     ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(folder)
-
-
-def _ranked(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add each row's ``rank`` in its group, from 0, and the group's ``total`` number of rows.
-
-    Each task numbers its own sorted range; only the ranges' row counts meet in a window.
-    """
-    # Range boundaries come from a sample, so the numbered rows are written before two branches rely on them.
-    numbered = materialize(
-        rows.repartitionByRange(*groups, *order)
-        .sortWithinPartitions(*groups, *order)
-        .withColumns({"range": F.spark_partition_id(), "number": F.monotonically_increasing_id()})
-    )
-    ranges = numbered.groupBy(*groups, "range").agg(F.min("number").alias("first"), F.count("*").alias("rows"))
-    group = Window.partitionBy(*groups)
-    shift = F.sum("rows").over(group.orderBy("range")) - F.col("rows") - F.col("first")
-    shifts = ranges.select(*groups, "range", shift.alias("shift"), F.sum("rows").over(group).alias("total"))
-    placed = join_evenly(numbered, shifts, [*groups, "range"])
-    return placed.select(*rows.columns, (F.col("number") + F.col("shift")).alias("rank"), "total")
-
-
-def _quotient(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, divisor)

@@ -14,6 +14,8 @@ from importlib.resources import files
 def sql_definition(query: Callable) -> str | None:
     """A self-contained statement with the query's result, or ``None`` if SQL cannot state it."""
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     definition = files(package) / "sql" / f"{query.__name__}.sql"
     return over_silver(definition.read_text(encoding="utf-8")) if definition.is_file() else None
 

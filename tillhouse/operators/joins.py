@@ -17,7 +17,10 @@ def join_evenly(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how:
     broadcasts ``other`` only if its size is under the session's threshold.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.hash(*keys)
+    own_keys, other_keys = rows.select(*keys), other.select(*keys)
+    # Equal values of different types hash differently, so both sides are hashed as the type that a join compares.
+    common = own_keys if own_keys.dtypes == other_keys.dtypes else own_keys.union(other_keys)
+    key_hash = F.hash(*(F.col(name).cast(data_type) for name, data_type in common.dtypes))
     joined = rows.withColumn("_key_hash", key_hash).join(
         other.withColumn("_key_hash", key_hash), [*keys, "_key_hash"], how
     )

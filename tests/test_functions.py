@@ -26,6 +26,11 @@ def test_iso_text_is_read_as_utc_unless_it_has_an_offset(spark):
         "2026-09-20T23:30:00-02:00": utc("2026-09-21 01:30"),
         "2026-09-20 23:30:00.123456789+05:30": utc("2026-09-20 18:00:00.123456"),
         "2026-03-08 02:30:00": utc("2026-03-08 02:30"),
+        "2026-01-01 10:15:30+00": utc("2026-01-01 10:15:30"),
+        "2026-01-01T12:15:30.5+0200": utc("2026-01-01 10:15:30.500"),
+        "2026-01-01 10:15": utc("2026-01-01 10:15"),
+        "2026-01-01T10:15Z": utc("2026-01-01 10:15"),
+        "2026-01-01T05:15-05:00": utc("2026-01-01 10:15"),
         "2024-02-29": utc("2024-02-29"),
     }
     assert_maps(spark, "string", times.parse_instant, readable)
@@ -34,7 +39,8 @@ def test_iso_text_is_read_as_utc_unless_it_has_an_offset(spark):
 def test_junk_and_impossible_times_are_null(spark):
     junk = (None, "", " ", "now", "2026", "10:15:00", "31/01/2026 10:15", "2026-01-01\n", "\t2026-01-01", "0000-01-01")
     impossible = ("2026-02-30 00:00:00", "2026-01-01 24:00:00", "2026-13-01", "2026-01-01T00:00:00+25:00")
-    assert_maps(spark, "string", times.parse_instant, dict.fromkeys(junk + impossible))
+    cut_off = ("2026-01-01 10", "2026-01-01 10:15:", "2026-01-01 10:15.5", "2026-01-01 10:15:00+020", "2026-01-01Z")
+    assert_maps(spark, "string", times.parse_instant, dict.fromkeys(junk + impossible + cut_off))
 
 
 @settings(max_examples=5, deadline=None, database=None)

@@ -14,23 +14,26 @@ DAY = 24 * HOUR
 # Spark's numbers for Sunday and Saturday.
 WEEKEND_DAYS = (1, 7)
 
-_ISO_TIME = r"^(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?)?\z"
+_ISO_TIME = r"^(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)?)?\z"
+_AFTER_MINUTES = len("yyyy-MM-dd HH:mm") + 1
 
 
 def parse_instant(text: Column) -> Column:
     """Read ISO 8601 text as a timestamp: UTC unless it has an offset, null if it is junk or impossible.
 
-    The shape is checked first because Spark's cast also accepts ``2026`` and reads ``10:15`` as today.
+    Seconds are optional, and an offset may be ``Z``, ``+02``, ``+0200`` or ``+02:00``. The shape is
+    checked first because Spark's cast also accepts ``2026`` and reads ``10:15`` as today.
     """
     text = F.trim(text)
-    missing_zone = (
-        F.when(text.endswith("Z"), "")
-        .when(F.octet_length(text) == len("yyyy-MM-dd"), "T00:00:00Z")
-        .when(F.octet_length(text) < len("yyyy-MM-dd HH:mm:ss+HH:mm"), "Z")
-        .when(F.substring(text, -6, 1).isin("+", "-"), "")
-        .otherwise("Z")
+    rest = F.substr(text, F.lit(_AFTER_MINUTES))
+    # The cast reads a zone only after the seconds.
+    with_seconds = (
+        F.when(rest.startswith(":"), text)
+        .when(F.octet_length(text) == len("yyyy-MM-dd"), F.concat(text, F.lit("T00:00:00")))
+        .otherwise(F.overlay(text, F.lit(":00"), _AFTER_MINUTES, 0))
     )
-    return F.when(text.rlike(_ISO_TIME), F.concat(text, missing_zone).try_cast("timestamp"))
+    missing_zone = F.when(text.endswith("Z") | rest.contains("+") | rest.contains("-"), "").otherwise("Z")
+    return F.when(text.rlike(_ISO_TIME), F.concat(with_seconds, missing_zone).try_cast("timestamp"))
 
 
 def midnight(day: date) -> Column:

@@ -2,26 +2,34 @@
 
 from __future__ import annotations
 
+from itertools import groupby
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, utc
 from tillhouse.datasets import FILE_DATASETS, PAYMENT_FILE_LINES, PAYMENTS, SHIPMENTS, WEB_EVENTS
 from tillhouse.jobs import queries
 from tillhouse.jobs.file_ingest import ingest_files
 from tillhouse.jobs.landing import infer_kinds, land
 from tillhouse.plans.silver import rejected_rows, valid_rows
-from tillhouse.sources.files import parse_csv_lines, read_extract, read_extracts, read_landed
+from tillhouse.runtime import overridden
+from tillhouse.sources.csv_files import MALFORMED_LINE, MULTI_LINE_MARKER, parse_csv_lines
+from tillhouse.sources.files import read_extract, read_extracts
+from tillhouse.sources.landed import read_landed
 
 HEADER = ",".join(PAYMENTS.columns)
 
 
-def land_text(lake, text):
+def land_text(lake, text, name="payments.csv"):
     folder = Path(lake.landing(PAYMENTS))
-    folder.mkdir(parents=True)
-    (folder / "payments.csv").write_bytes(text.encode())
+    folder.mkdir(parents=True, exist_ok=True)
+    (folder / name).write_bytes(text.encode())
+
+
+def good_line(number):
+    return f"p{number},1,2,2026-01-01 10:00:00,12.50,USD,CARD,SUCCESS,ref"
 
 
 def test_landed_files_are_small_and_give_back_every_value(spark, messy, lake):
@@ -29,7 +37,7 @@ def test_landed_files_are_small_and_give_back_every_value(spark, messy, lake):
     land(spark, sources, lake)
     land(spark, sources, lake, rows_per_file=250)
     for dataset, raw in sources.items():
-        landed = read_landed(spark, lake.landing(dataset), dataset)
+        landed = read_landed(spark, lake.landing(dataset), dataset).drop(MALFORMED_LINE)
         assert_same_rows(rows_of(landed), rows_of(raw.replace("", None) if dataset.file_format == "csv" else raw))
         assert landed.groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0] == 250
 
@@ -40,7 +48,8 @@ def test_ingesting_twice_leaves_the_valid_and_rejected_rows_once(spark, messy, l
     assert rows_of(ingest_files(spark, lake)) == rows_of(ingest_files(spark, lake))
     for dataset, raw in sources.items():
         assert_same_rows(rows_of(spark.read.parquet(lake.silver(dataset))), rows_of(valid_rows(raw, dataset)))
-        assert_same_rows(rows_of(spark.read.parquet(lake.rejected(dataset))), rows_of(rejected_rows(raw, dataset)))
+        set_aside = spark.read.parquet(lake.rejected(dataset)).drop(MALFORMED_LINE)
+        assert_same_rows(rows_of(set_aside), rows_of(rejected_rows(raw, dataset)))
 
 
 def test_a_foreign_file_with_junk_is_ingested_with_reasons(spark, lake):
@@ -54,16 +63,68 @@ def test_a_foreign_file_with_junk_is_ingested_with_reasons(spark, lake):
     assert rows_of(ingest_files(spark, lake, [PAYMENTS], with_reasons=True)) == [("payments", 3, 1, 2)]
     silver = spark.read.parquet(lake.silver(PAYMENTS))
     assert rows_of(silver, "order_id", "amount", "currency", "transaction_ref") == [(5 * 10**9, 12.5, "USD", 'a, "b"')]
-    assert rows_of(spark.read.parquet(lake.rejected(PAYMENTS)), "payment_id", "broken_rules") == [
-        ("junk", ["order_id", "amount"]),
-        ("short", ["customer_id", "payment_ts", "amount"]),
+    assert rows_of(spark.read.parquet(lake.rejected(PAYMENTS)), "payment_id", MALFORMED_LINE, "broken_rules") == [
+        (None, "short,1", [*PAYMENTS.required, "amount"]),
+        ("junk", None, ["order_id", "amount"]),
+    ]
+
+
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_long_short_and_unclosed_lines_are_rejected_and_their_neighbours_kept(spark, lake, multi_line):
+    bad = {
+        10: good_line(10).replace("USD", '"USD'),
+        20: good_line(20).replace("12.50", "12,50"),
+        30: "p30,1,2,2026-01-01 10:00:00,1",
+        40: good_line(40).replace("ref", '"cut, ""off'),
+    }
+    land_text(lake, "\n".join(["\ufeff" + HEADER, *(bad.get(number, good_line(number)) for number in range(1000))]))
+    if multi_line:
+        land_text(lake, "", MULTI_LINE_MARKER)
+    assert rows_of(ingest_files(spark, lake, [PAYMENTS])) == [("payments", 1000, 996, 4)]
+    assert rows_of(spark.read.parquet(lake.rejected(PAYMENTS)), MALFORMED_LINE) == [(line,) for line in bad.values()]
+
+
+def test_one_large_file_is_read_by_many_tasks(spark, lake):
+    land_text(lake, "\n".join([HEADER, *map(good_line, range(2000))]))
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
+        found = rows_of(read_landed(spark, lake.landing(PAYMENTS), PAYMENTS).select("payment_id", F.spark_partition_id()))
+    assert [name for name, _ in found] == sorted(f"p{number}" for number in range(2000))
+    assert len({task for _, task in found}) > 4
+
+
+def test_the_same_lines_give_the_same_payments_as_files_and_as_a_table(spark, messy, lake):
+    lines = read_extract(spark, messy, PAYMENT_FILE_LINES)
+    for file_id, own in groupby(rows_of(lines), key=lambda line: line[0]):
+        land_text(lake, "\n".join(text for *_, text in own), f"file{file_id}.csv")
+    records = parse_csv_lines(lines, PAYMENTS)
+    assert rows_of(ingest_files(spark, lake, [PAYMENTS]), "raw_rows") == [(records.count(),)]
+    expected = rows_of(valid_rows(records, PAYMENTS), *PAYMENTS.columns)
+    assert_same_rows(rows_of(spark.read.parquet(lake.silver(PAYMENTS))), expected)
+
+
+def test_each_file_is_read_by_its_own_header(spark, lake):
+    swapped = HEADER.replace("order_id,customer_id", "customer_id,order_id")
+    land_text(lake, f"{swapped}\nswapped,2,1,2026-01-01,5,,,,payment_id\n{swapped}\n", "swapped.csv")
+    other = '"Invoice No.",Payment_ID,order_id,customer_id,payment_ts,amount'
+    land_text(lake, f"{other}\nI-1,added,1,2,2026-01-01 02:00+02,5\nI-2,unpaid,1,2,2026-01-01,0\n", "added.csv")
+    land_text(lake, good_line(1), "headless.csv")
+    assert rows_of(ingest_files(spark, lake, [PAYMENTS])) == [("payments", 4, 2, 2)]
+    silver = spark.read.parquet(lake.silver(PAYMENTS))
+    assert rows_of(silver, "payment_id", "order_id", "payment_ts", "transaction_ref", "invoice_no") == [
+        ("added", 1, utc("2026-01-01"), None, "I-1"),
+        ("swapped", 1, utc("2026-01-01"), "payment_id", None),
     ]
+    set_aside = spark.read.parquet(lake.rejected(PAYMENTS))
+    assert rows_of(set_aside, "invoice_no", MALFORMED_LINE) == [(None, good_line(1)), ("I-2", None)]
 
 
-def test_a_file_with_swapped_columns_is_not_misread(spark, lake):
-    land_text(lake, HEADER.replace("order_id,customer_id", "customer_id,order_id") + "\np,1,2,2026-01-01,5,,,,\n")
-    with pytest.raises(Exception, match="CSV header does not conform"):
-        read_landed(spark, lake.landing(PAYMENTS), PAYMENTS).collect()
+def test_an_unreadable_file_leaves_silver_as_it_was(spark, messy, lake):
+    land(spark, read_extracts(spark, messy, [WEB_EVENTS]), lake)
+    ((valid,),) = rows_of(ingest_files(spark, lake, [WEB_EVENTS]), "valid_rows")
+    Path(lake.landing(WEB_EVENTS), "part-zzz.avro").write_bytes(b"not Avro at all")
+    with pytest.raises(Exception, match="(?i)avro"):
+        ingest_files(spark, lake, [WEB_EVENTS])
+    assert spark.read.parquet(lake.silver(WEB_EVENTS)).count() == valid
 
 
 def test_only_the_wrong_number_of_fields_makes_a_line_malformed(spark):

@@ -10,8 +10,9 @@ from tillhouse.cli import options
 from tillhouse.cli.options import add_command, database_of, gold_tables_of, lake_of
 from tillhouse.datasets import DATABASE_DATASETS, FILE_DATASETS
 from tillhouse.jobs import database_ingest, end_to_end, file_ingest, gold, landing, warehouse
-from tillhouse.sources.files import ROWS_PER_FILE, read_extracts, read_landed
+from tillhouse.sources.files import ROWS_PER_FILE, read_extracts
 from tillhouse.sources.jdbc import KeyRanges
+from tillhouse.sources.landed import read_landed
 
 _LANDED = {dataset.name: dataset for dataset in FILE_DATASETS}
 
@@ -30,15 +31,20 @@ def add_commands(commands) -> None:
     parser = add_command(commands, ingest_files, options.lake, options.result)
     parser.add_argument("--with-reasons", action="store_true", help="list the broken rules in each rejected row")
 
-    parser = add_command(commands, ingest_database, options.connection, options.lake, options.result)
-    parser.add_argument("--ranges", type=int, default=database_ingest.CONNECTIONS, help="connections per table")
+    add_command(commands, ingest_database, options.connection, options.ranges, options.lake, options.result)
 
     parser = add_command(commands, ingest_large_tables, options.connection, options.lake, options.result)
-    parser.add_argument("--bounds-from-keys", action="store_true", help="ask the database for ranges of equal size")
     for dataset, ranges in database_ingest.LARGE_TABLES.items():
-        prefix, bounds = f"--{dataset.name.replace('_', '-')}", (ranges.lower, ranges.upper)
+        prefix = f"--{dataset.name.replace('_', '-')}"
         parser.add_argument(f"{prefix}-ranges", type=int, default=ranges.count, metavar="COUNT")
-        parser.add_argument(f"{prefix}-bounds", type=int, default=bounds, nargs=2, metavar=("LOWER", "UPPER"))
+        parser.add_argument(
+            f"{prefix}-bounds",
+            type=int,
+            default=(),
+            nargs=2,
+            metavar=("LOWER", "UPPER"),
+            help="split these keys evenly instead of asking the database for ranges of equal size",
+        )
 
     parser = add_command(commands, build_gold, options.lake, options.gold_tables, _by_date, options.result)
     parser.add_argument("--rebuild", action="store_true", help="also replace tables that are up to date")
@@ -47,6 +53,7 @@ def add_commands(commands) -> None:
 
     parser = add_command(commands, run_all, options.extracts, options.lake, _by_date, options.warehouse, options.result)
     options.connection(parser, required=False)
+    options.ranges(parser)
 
 
 def land(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -80,7 +87,7 @@ def ingest_large_tables(spark: SparkSession, args: Namespace) -> DataFrame:
     """Read orders and order items over JDBC into Silver, each in its own key ranges."""
     ranges = {}
     for dataset in database_ingest.LARGE_TABLES:
-        bounds = () if args.bounds_from_keys else getattr(args, f"{dataset.name}_bounds")
+        bounds = getattr(args, f"{dataset.name}_bounds")
         ranges[dataset] = KeyRanges(getattr(args, f"{dataset.name}_ranges"), *bounds)
     return database_ingest.ingest_large_tables(spark, database_of(args), lake_of(args), ranges)
 
@@ -101,7 +108,7 @@ def run_all(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run every stage and report monthly sales; without --connection, the database tables are extracts too."""
     sources = read_extracts(spark, args.extracts, FILE_DATASETS)
     if args.connection:
-        database, ranges = database_of(args), KeyRanges(database_ingest.CONNECTIONS)
+        database, ranges = database_of(args), KeyRanges(args.ranges)
         sources |= {table: database.read_in_ranges(spark, table.name, table.key, ranges) for table in DATABASE_DATASETS}
     else:
         sources |= read_extracts(spark, args.extracts, DATABASE_DATASETS)

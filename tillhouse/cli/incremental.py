@@ -25,12 +25,13 @@ from tillhouse.incremental import compaction, customers, events, orders, payment
 from tillhouse.incremental.sales import MonthlySalesFact
 from tillhouse.shop import load, read_silver
 from tillhouse.sources.files import ROWS_PER_FILE, read_extract
+from tillhouse.sources.jdbc import KeyRanges
 from tillhouse.sources.table import StoredTable
 
 
 def add_commands(commands) -> None:
     """Add this module's subcommands."""
-    add_command(commands, load_customers, options.connection, options.table)
+    add_command(commands, load_customers, options.connection, options.ranges, options.table)
     add_command(commands, build_customer_history, options.extracts, options.lake)
     add_command(commands, apply_order_changes, options.extracts, options.lake)
     add_command(commands, upsert_payments, options.extracts, options.lake)
@@ -50,7 +51,8 @@ def add_commands(commands) -> None:
 
 def load_customers(spark: SparkSession, args: Namespace) -> None:
     """Fetch the customers updated since the last run over JDBC, and upsert them."""
-    customers.load_changed_customers(database_of(args).read(spark, CUSTOMERS.name), args.table)
+    source = database_of(args).read_in_ranges(spark, CUSTOMERS.name, CUSTOMERS.key, KeyRanges(args.ranges))
+    customers.load_changed_customers(source, args.table)
 
 
 def build_customer_history(spark: SparkSession, args: Namespace) -> None:
@@ -96,6 +98,6 @@ def compact(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def list_unused(spark: SparkSession, args: Namespace) -> None:
-    """Print the folders that a table's current version no longer uses; nothing is removed."""
+    """Print the files and folders that a table's current version no longer uses; nothing is removed."""
     for folder in StoredTable(spark, args.table).unused_folders():
         print(folder)

@@ -10,6 +10,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.jobs.database_ingest import CONNECTIONS
 from tillhouse.jobs.warehouse import DEFAULT_DATABASE
 from tillhouse.plans.star import DIM_CUSTOMER_COMPLETE, GOLD_TABLES, GoldTable
 from tillhouse.sources.jdbc import FETCH_SIZE, Database
@@ -92,6 +93,11 @@ def connection(parser: ArgumentParser, required: bool = True) -> None:
     parser.add_argument("--fetch-size", type=int, default=FETCH_SIZE, metavar="ROWS", help="rows to fetch at a time")
 
 
+def ranges(parser: ArgumentParser) -> None:
+    """How many connections read each database table."""
+    parser.add_argument("--ranges", type=int, default=CONNECTIONS, metavar="COUNT", help="connections per table")
+
+
 def database_of(args: Namespace) -> Database:
     """The operational database that the options name."""
     properties = json.loads(args.connection.read_text())

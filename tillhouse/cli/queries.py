@@ -10,19 +10,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.cli import options
 from tillhouse.cli.options import add_command, gold_tables_of, lake_of
-from tillhouse.jobs.warehouse import query_warehouse, register_warehouse
+from tillhouse.jobs.warehouse import query_warehouse, register_warehouse, serve_monthly_sales
 from tillhouse.queries import all_queries
 
+# Options that only some queries take, by the name of their parameter.
+_QUERY_OPTIONS = {
+    "cutoff": (date.fromisoformat, "DAY", "first day that a model may not see"),
+    "as_of": (date.fromisoformat, "DAY", "last day for which the sources should have delivered"),
+    "tastes": (int, "COUNT", "groups of buyers that each get their own ranking of the catalog"),
+}
+
 
 def add_commands(commands) -> None:
     """Add this module's subcommands."""
     parser = add_command(commands, query, options.result)
     parser.add_argument("name", choices=all_queries(), metavar="NAME", help="one of the queries below")
     parser.add_argument("--source", required=True, metavar="PATH", help="a lake, or a folder of raw extracts")
-    parser.add_argument("--cutoff", type=date.fromisoformat, metavar="DAY", help="first day that a model may not see")
+    for name, (kind, metavar, meaning) in _QUERY_OPTIONS.items():
+        parser.add_argument(_flag(name), type=kind, metavar=metavar, help=meaning)
     parser.formatter_class = RawDescriptionHelpFormatter
     parser.epilog = "\n".join(f"  {name:<30}{function.__doc__}" for name, function in all_queries().items())
 
+    add_command(commands, monthly_report, options.lake, options.warehouse, options.result)
+
     parser = add_command(commands, sql, options.lake, options.gold_tables, options.warehouse, options.result)
     parser.add_argument("statement", help="Spark SQL over the Gold tables")
 
@@ -30,14 +40,22 @@ def add_commands(commands) -> None:
 def query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made report, check or model, or try a job in a throwaway lake."""
     function = all_queries()[args.name]
-    if args.cutoff is None:
-        return function(spark, args.source)
-    if "cutoff" not in inspect.signature(function).parameters:
-        raise SystemExit(f"{args.name} takes no --cutoff")
-    return function(spark, args.source, cutoff=args.cutoff)
+    given = {name: getattr(args, name) for name in _QUERY_OPTIONS if getattr(args, name) is not None}
+    for name in given.keys() - inspect.signature(function).parameters.keys():
+        raise SystemExit(f"{args.name} takes no {_flag(name)}")
+    return function(spark, args.source, **given)
+
+
+def monthly_report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Report monthly sales through SQL from an existing Gold zone, rebuilding nothing."""
+    return serve_monthly_sales(spark, lake_of(args), args.database)
 
 
 def sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run SQL on the Gold tables, registering them first if need be."""
     register_warehouse(spark, lake_of(args), args.database, gold_tables_of(args))
     return query_warehouse(spark, args.statement, args.database)
+
+
+def _flag(parameter: str) -> str:
+    return f"--{parameter.replace('_', '-')}"

@@ -9,7 +9,7 @@ class RowCountMismatch(RuntimeError):
 
 
 class UnfinishedLoad(RuntimeError):
-    """A dataset was read while a job was replacing it, or after that job had stopped halfway."""
+    """A dataset was read while a job was replacing it, or after that job had stopped or failed."""
 
     def __init__(self, path: str) -> None:
-        super().__init__(f"{path} is only partly written; wait for its load, or run that load again")
+        super().__init__(f"{path} is missing or only partly written; wait for its load, or run that load again")

@@ -15,6 +15,11 @@ from tillhouse.sources.lake import Lake
 from tillhouse.sources.table import StoredTable
 
 
+def seen_changes(table: StoredTable) -> StoredTable:
+    """The side table with the last change of each key that ``table`` has been given."""
+    return StoredTable(table.spark, f"{table.path}/_last_changes", partition_by="id_block")
+
+
 def final_changes(order_changes: DataFrame, table: StoredTable) -> DataFrame:
     """For each order in this part of the log, the last change that ``table`` has ever been given.
 
@@ -25,7 +30,7 @@ def final_changes(order_changes: DataFrame, table: StoredTable) -> DataFrame:
     def last_changes(changes: DataFrame) -> DataFrame:
         return keep_last(changes, ["order_id"], by=["change_id"])
 
-    seen = StoredTable(table.spark, f"{table.path}/_last_changes", partition_by="id_block")
+    seen = seen_changes(table)
     touched = seen.fold(order_changes.withColumn("id_block", id_block("order_id")), last_changes)
     orders = order_changes.select("order_id").distinct()
     return materialize(seen.read_partitions(touched).join(orders, "order_id", "left_semi"))
@@ -37,7 +42,7 @@ def apply_order_changes(order_changes: DataFrame, lake: Lake) -> DataFrame:
     Pass the whole log, or its parts in any order. Only the months that hold a changed order are
     rewritten, and readers see the earlier table until the merged one is complete.
     """
-    table = StoredTable(order_changes.sparkSession, lake.silver(ORDERS), partition_by="month_key")
+    table = StoredTable(order_changes.sparkSession, lake.silver(ORDERS), partition_by="month_key").finished()
     changes = final_changes(order_changes, table)
     upserts = changes.filter(~is_delete()).select(*ORDERS.columns, F.col("change_id").alias("last_change_id"))
     table.merge(changes.select("order_id"), upserts, month_key("order_ts"))

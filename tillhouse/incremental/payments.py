@@ -10,7 +10,7 @@ from tillhouse.functions.times import month_key
 from tillhouse.operators.dedup import keep_last
 from tillhouse.plans.silver import broken_rules, clean, is_valid
 from tillhouse.runtime import materialize
-from tillhouse.sources.files import parse_csv_lines
+from tillhouse.sources.csv_files import parse_csv_lines
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.table import StoredTable
 
@@ -23,6 +23,7 @@ def upsert_payment_files(lines: DataFrame, lake: Lake) -> DataFrame:
     rejected zone with their text and the rules they break, one folder per file, so that merging
     a file again does not repeat them.
     """
+    table = StoredTable(lines.sparkSession, lake.silver(PAYMENTS), partition_by="month_key").finished()
     records = materialize(clean(parse_csv_lines(lines, PAYMENTS), PAYMENTS))
     bad = records.filter(~is_valid(PAYMENTS)).withColumn("broken_rules", broken_rules(PAYMENTS))
     by_file = bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_id")
@@ -30,7 +31,6 @@ def upsert_payment_files(lines: DataFrame, lake: Lake) -> DataFrame:
 
     valid = records.filter(is_valid(PAYMENTS)).select(*PAYMENTS.columns, "file_id", "line_no")
     winners = keep_last(valid, ["payment_id"], by=["file_id", "line_no"]).drop("line_no")
-    table = StoredTable(lines.sparkSession, lake.silver(PAYMENTS), partition_by="month_key")
     winners = _not_superseded(winners, table.read())
     table.merge(winners.select("payment_id"), winners, month_key("payment_ts"))
     return table.read().drop("month_key")

@@ -5,16 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import FILE_DATASETS, Dataset
 from tillhouse.errors import RowCountMismatch
 from tillhouse.operators.frames import literal_table
-from tillhouse.plans.silver import broken_rules, rejected_rows, valid_rows
-from tillhouse.runtime import run_together
-from tillhouse.sources.files import read_landed, replace_parquet
+from tillhouse.plans.silver import broken_rules, clean, is_valid
+from tillhouse.runtime import cached, run_together
+from tillhouse.sources.csv_files import MALFORMED_LINE
+from tillhouse.sources.files import replace_parquet
 from tillhouse.sources.lake import Lake
+from tillhouse.sources.landed import read_landed
 
 _AUDIT_COLUMNS = {"dataset": "string", "raw_rows": "bigint", "valid_rows": "bigint", "rejected_rows": "bigint"}
 
@@ -36,20 +38,27 @@ def ingest_files(
     return literal_table(spark, _AUDIT_COLUMNS, counts)
 
 
-def ingest_landed(spark: SparkSession, lake: Lake, dataset: Dataset, with_reasons: bool = False) -> FileCounts:
-    """Replace a dataset's Silver and rejected folders from its landed files.
+def ingest_landed(
+    spark: SparkSession, lake: Lake, dataset: Dataset, with_reasons: bool = False, folder: str | None = None
+) -> FileCounts:
+    """Replace a dataset's Silver and rejected folders from its landed files, or from those in ``folder``.
 
-    The job fails unless the two folders together hold as many rows as were read. ``with_reasons``
-    adds a ``broken_rules`` column to the rejected rows. There is no shuffle and no cache: each
-    folder is written straight from the files, and the raw rows are counted on the way.
+    The files are parsed once, and before either folder is touched, so an unreadable file leaves
+    both as they were. Undeclared columns are carried through. A CSV line that does not fit its
+    header is rejected with its text in ``malformed_line``. The job fails unless the two folders
+    together hold as many rows as were read. ``with_reasons`` adds a ``broken_rules`` column.
     """
-    raw = read_landed(spark, lake.landing(dataset), dataset)
-    read = Observation()
-    rejected = rejected_rows(raw.observe(read, F.count("*").alias("rows")), dataset)
-    if with_reasons:
-        rejected = rejected.withColumn("broken_rules", broken_rules(dataset))
-    outputs = {lake.silver(dataset): valid_rows(raw, dataset), lake.rejected(dataset): rejected}
-    kept, set_aside = run_together(spark, lambda path: replace_parquet(outputs[path], path).count(), outputs)
-    if kept + set_aside != read.get["rows"]:
-        raise RowCountMismatch(dataset.name, expected=read.get["rows"], found=kept + set_aside)
-    return FileCounts(dataset.name, read.get["rows"], kept, set_aside)
+    with cached(clean(read_landed(spark, folder or lake.landing(dataset), dataset), dataset)) as cleaned:
+        read = cleaned.count()
+        accepted = is_valid(dataset)
+        if MALFORMED_LINE in cleaned.columns:
+            accepted &= F.col(MALFORMED_LINE).isNull()
+        rejected = cleaned.filter(~accepted)
+        if with_reasons:
+            rejected = rejected.withColumn("broken_rules", broken_rules(dataset))
+        valid = cleaned.filter(accepted).drop(MALFORMED_LINE)
+        outputs = {lake.silver(dataset): valid, lake.rejected(dataset): rejected}
+        kept, set_aside = run_together(spark, lambda path: replace_parquet(outputs[path], path).count(), outputs)
+    if kept + set_aside != read:
+        raise RowCountMismatch(dataset.name, expected=read, found=kept + set_aside)
+    return FileCounts(dataset.name, read, kept, set_aside)

@@ -14,10 +14,12 @@ from tillhouse import __version__
 from tillhouse.operators.frames import typed_names, union_all
 from tillhouse.plans.star import GOLD_TABLES, GoldTable
 from tillhouse.runtime import run_together
-from tillhouse.shop import read_silver
-from tillhouse.sources.files import read_parquet, replace_parquet
+from tillhouse.shop import read_gold
+from tillhouse.sources.catalog import TableFiles
+from tillhouse.sources.files import replace_parquet
 from tillhouse.sources.folder import Folder
 from tillhouse.sources.lake import Lake
+from tillhouse.sources.table import WRITE_COLUMN, StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +40,9 @@ def build_gold(
 ) -> list[str]:
     """Bring the Gold tables up to date with Silver, and return the names of those that were written.
 
-    A finished table is sealed with a fingerprint of the Silver files it was built from. After a
+    If any Silver dataset that they need is unfinished, this fails before Gold is touched.
+
+    A finished table is sealed with a fingerprint of the Silver loads it was built from. After a
     stop, sealed tables are skipped, while one that is half-written (no seal) or from older Silver
     (another seal) is replaced. ``rebuild`` ignores the seals. Dimensions go first, so a new fact
     never points at rows that they lack. ``on_built`` is told of each table as it is finished.
@@ -46,15 +50,18 @@ def build_gold(
     ``by_date`` stores each fact in one folder per ``date_key``. That costs a shuffle, but a query
     on a period then reads only its days, even if it names them through the date dimension.
     """
+    datasets = list(dict.fromkeys(dataset for table in tables for dataset in table.inputs))
+    silver = {dataset: StoredTable(spark, lake.silver(dataset)).finished() for dataset in datasets}
+    loads = dict(zip(datasets, run_together(spark, StoredTable.fingerprint, silver.values()), strict=True))
 
     def build(table: GoldTable) -> bool:
-        inputs = [read_silver(spark, lake, dataset) for dataset in table.inputs]
         partition_by = [DATE_PARTITION] if by_date and not table.is_dimension else []
-        fingerprint = [*partition_by, *_fingerprint(table, inputs)]
+        fingerprint = [__version__, table.schema, *partition_by, *(loads[dataset] for dataset in table.inputs)]
         folder = Folder(spark, lake.gold(table.name))
         if not rebuild and folder.holds(_SEAL) and folder.read_text(_SEAL) == _seal(fingerprint, folder):
             log.info("%s is up to date", table.name)
             return False
+        inputs = (silver[dataset].read(dataset.silver_schema) for dataset in table.inputs)
         replace_parquet(table.plan(*inputs), folder.path, partition_by)
         if partition_by:
             folder.publish_text(_LAYOUT, DATE_PARTITION)
@@ -70,21 +77,21 @@ def build_gold(
     return [table.name for table, was_built in zip(dimensions + facts, built, strict=True) if was_built]
 
 
-def read_gold(spark: SparkSession, lake: Lake, table: GoldTable) -> DataFrame:
-    """A Gold table, with its declared columns."""
-    return read_parquet(spark, lake.gold(table.name), StructType.fromDDL(table.schema))
-
-
-def check_gold(spark: SparkSession, lake: Lake, table: GoldTable) -> str | None:
-    """Make sure that a table's files have its declared columns, and return their partition column, if any."""
-    folder = Folder(spark, lake.gold(table.name))
-    partition_by = folder.read_text(_LAYOUT) if folder.holds(_LAYOUT) else None
+def check_gold(spark: SparkSession, lake: Lake, table: GoldTable) -> TableFiles:
+    """Make sure that a table is finished and has its declared columns, and return where its current rows lie."""
+    stored, declared = StoredTable(spark, lake.gold(table.name)).finished(), StructType.fromDDL(table.schema)
+    if stored.partition_by:
+        _require_columns(table, stored.read().schema)
+        columns = f"{table.schema}, {WRITE_COLUMN} string"
+        if stored.partition_by not in declared.names:
+            columns += f", {stored.partition_by} int"
+        return TableFiles(columns, stored.path, (WRITE_COLUMN, stored.partition_by), stored.folder_paths)
+    folder = Folder(spark, stored.path)
+    partition_by = (folder.read_text(_LAYOUT),) if folder.holds(_LAYOUT) else ()
     # A partitioned table without rows has no files to look into.
     if not partition_by or _count_files(folder):
-        stored = spark.read.parquet(folder.path).schema
-        if typed_names(stored) != typed_names(StructType.fromDDL(table.schema)):
-            raise ValueError(f"The files of {table.name} hold {stored.simpleString()}, not {table.schema}")
-    return partition_by
+        _require_columns(table, stored.read().schema)
+    return TableFiles(table.schema, stored.path, partition_by)
 
 
 def describe_gold(spark: SparkSession, lake: Lake, tables: Sequence[GoldTable] = GOLD_TABLES) -> DataFrame:
@@ -103,9 +110,9 @@ def describe_gold(spark: SparkSession, lake: Lake, tables: Sequence[GoldTable] =
     return union_all(describe(table) for table in tables)
 
 
-def _fingerprint(table: GoldTable, inputs: Sequence[DataFrame]) -> list[str]:
-    """What a table is made from. Spark puts a fresh id in the name of every file that it writes."""
-    return [__version__, table.schema, *sorted(path for rows in inputs for path in rows.inputFiles())]
+def _require_columns(table: GoldTable, stored: StructType) -> None:
+    if not typed_names(StructType.fromDDL(table.schema)) <= typed_names(stored):
+        raise ValueError(f"The files of {table.name} hold {stored.simpleString()}, not {table.schema}")
 
 
 def _seal(fingerprint: Sequence[str], folder: Folder) -> str:

@@ -13,8 +13,10 @@ from tillhouse.functions.numbers import is_float_text, is_integer_text, or_zero
 from tillhouse.functions.times import parse_instant
 from tillhouse.operators.frames import aggregate_to_rows, literal_table, union_all
 from tillhouse.runtime import run_together
-from tillhouse.sources.files import ROWS_PER_FILE, read_avro, read_csv_text, read_landed, replace_landed
+from tillhouse.sources.csv_files import MALFORMED_LINE, read_csv_text
+from tillhouse.sources.files import ROWS_PER_FILE, read_avro
 from tillhouse.sources.lake import Lake
+from tillhouse.sources.landed import read_landed, replace_landed
 
 PREVIEW_ROWS = 5
 
@@ -53,7 +55,7 @@ def audit_landing(spark: SparkSession, lake: Lake) -> DataFrame:
         ]
         return aggregate_to_rows(read_landed(spark, lake.landing(dataset), dataset), fields)
 
-    return union_all(audit(dataset) for dataset in FILE_DATASETS)
+    return union_all(run_together(spark, audit, FILE_DATASETS))
 
 
 def describe_landing(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -65,7 +67,8 @@ def describe_landing(spark: SparkSession, lake: Lake) -> DataFrame:
     def describe(dataset: Dataset) -> DataFrame:
         path = lake.landing(dataset)
         if dataset.file_format == "csv":
-            return infer_kinds(read_csv_text(spark, path)).select(F.lit(dataset.name).alias("dataset"), "*")
+            text = read_csv_text(spark, path, dataset.key).drop(MALFORMED_LINE)
+            return infer_kinds(text).select(F.lit(dataset.name).alias("dataset"), "*")
         fields = enumerate(read_avro(spark, path).schema, start=1)
         rows = [(dataset.name, field.name, position, _declared_kind(field.dataType)) for position, field in fields]
         return literal_table(spark, _SCHEMA_COLUMNS, rows)

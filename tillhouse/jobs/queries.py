@@ -29,7 +29,8 @@ from tillhouse.jobs.warehouse import count_sales, describe_warehouse
 from tillhouse.plans import star
 from tillhouse.plans.silver import rejected_rows
 from tillhouse.shop import load, load_all
-from tillhouse.sources.files import parse_csv_lines, read_avro, read_extract, read_extracts, replace_parquet
+from tillhouse.sources.csv_files import parse_csv_lines
+from tillhouse.sources.files import read_avro, read_extract, read_extracts, replace_parquet
 
 
 def land_bronze(spark: SparkSession, extracts: str) -> DataFrame:

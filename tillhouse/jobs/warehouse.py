@@ -23,16 +23,18 @@ _LISTING_COLUMNS = {"table_name": "string", "column_name": "string", "column_pos
 def register_warehouse(
     spark: SparkSession, lake: Lake, database: str = DEFAULT_DATABASE, tables: Sequence[GoldTable] = GOLD_TABLES
 ) -> None:
-    """Create the database and an external table over each Gold folder. What exists already is kept.
+    """Create the database and an external table over each Gold folder, or bring them up to date.
 
     The files are checked against the declared columns first, because SQL would show a missing
     column as nulls and notice a wrong type only when someone reads it. A fact that is stored by
-    date becomes a partitioned table, in which ``date_key`` is the last column.
+    date becomes a partitioned table, in which ``date_key`` is the last column. One that incremental
+    jobs keep gets the folders of its newest commit as partitions, and two more columns: ``write``,
+    and ``month_key``, by which SQL skips files. Register it again after each change.
     """
-    layouts = run_together(spark, lambda table: check_gold(spark, lake, table), tables)
+    found = run_together(spark, lambda table: check_gold(spark, lake, table), tables)
     create_database(spark, database, location=lake.gold(f"_{database}.db"))
-    for table, partition_by in zip(tables, layouts, strict=True):
-        register_external_table(spark, database, table.name, table.schema, lake.gold(table.name), partition_by)
+    for table, files in zip(tables, found, strict=True):
+        register_external_table(spark, database, table.name, files)
 
 
 def describe_warehouse(spark: SparkSession, database: str = DEFAULT_DATABASE) -> DataFrame:
@@ -68,3 +70,9 @@ def report_monthly_sales(spark: SparkSession, database: str = DEFAULT_DATABASE)
     """The monthly sales report, run as SQL on the registered tables."""
     tables = {table.name: sql_name(database, table.name) for table in (FACT_SALES, DIM_DATE)}
     return spark.sql(MONTHLY_SALES.format(**tables))
+
+
+def serve_monthly_sales(spark: SparkSession, lake: Lake, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """The monthly sales report from the Gold zone as it is now. No other zone is read and nothing is rebuilt."""
+    register_warehouse(spark, lake, database, [DIM_DATE, FACT_SALES])
+    return report_monthly_sales(spark, database)

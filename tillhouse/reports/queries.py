@@ -16,13 +16,16 @@ from tillhouse.datasets import (
     SUPPLIERS,
     WEB_EVENTS,
 )
-from tillhouse.plans.star import calendar_of, fact_sales
+from tillhouse.plans.star import DIM_DATE, FACT_SALES, calendar_of, fact_sales
 from tillhouse.reports import baskets, customers, estimates, fulfilment, payments, products, sales, web
-from tillhouse.shop import load, load_all, load_raw
+from tillhouse.shop import holds_gold, load, load_all, load_raw, read_gold
+from tillhouse.sources.lake import Lake
 
 
 def monthly_sales(spark: SparkSession, source: str) -> DataFrame:
-    """Revenue, units and orders per month."""
+    """Revenue, units and orders per month, from the Gold zone if the source has one."""
+    if holds_gold(spark, source, FACT_SALES, DIM_DATE):
+        return sales.monthly_sales(*(read_gold(spark, Lake.at(source), table) for table in (FACT_SALES, DIM_DATE)))
     items, orders, catalog = load_all(spark, source, ORDER_ITEMS, ORDERS, PRODUCTS)
     return sales.monthly_sales(fact_sales(items, orders, catalog), calendar_of(orders.select("order_ts")))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -39,6 +40,9 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Jobs that run side by side share one session, so they take turns at changing its settings.
+_SETTINGS_LOCK = threading.Lock()
+
 
 def start_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the warehouse jobs. The master and resources come from spark-submit."""
@@ -65,7 +69,8 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors inside a ``with`` block. This leaves no files, so it suits endless streams."""
     # By default the last stage of a cached plan neither merges small partitions nor splits hot ones.
-    with overridden(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+    adaptive = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with _SETTINGS_LOCK, overridden(rows.sparkSession, adaptive):
         rows.persist()
     try:
         yield rows

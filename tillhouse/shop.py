@@ -10,22 +10,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.datasets import DATABASE_DATASETS, SILVER_DATASETS, Dataset
-from tillhouse.errors import UnfinishedLoad
 from tillhouse.plans.silver import valid_rows
-from tillhouse.sources.files import read_extract, read_landed
+from tillhouse.plans.star import GoldTable
+from tillhouse.sources.files import read_extract
 from tillhouse.sources.folder import Folder
 from tillhouse.sources.lake import LANDING_FOLDER, SILVER_FOLDER, Lake
+from tillhouse.sources.landed import read_landed
 from tillhouse.sources.table import StoredTable
 
 
 def read_silver(spark: SparkSession, lake: Lake, dataset: Dataset) -> DataFrame:
     """A Silver dataset as it is now, with any changes that were merged into it since its last full load.
 
-    A full load that is still running or was stopped is an error, lest its empty folder be taken for no rows.
+    A full load that is still running, was stopped or has failed is an error, lest its folder be taken for no rows.
     """
-    if Folder(spark, lake.silver(dataset)).holds("_temporary"):
-        raise UnfinishedLoad(lake.silver(dataset))
-    return StoredTable(spark, lake.silver(dataset)).read(dataset.silver_schema)
+    return StoredTable(spark, lake.silver(dataset)).finished().read(dataset.silver_schema)
+
+
+def read_gold(spark: SparkSession, lake: Lake, table: GoldTable) -> DataFrame:
+    """A finished Gold table as it is now, with its declared columns."""
+    return StoredTable(spark, lake.gold(table.name)).finished().read(table.schema)
+
+
+def holds_gold(spark: SparkSession, source: str, *tables: GoldTable) -> bool:
+    """Whether ``source`` is a lake in which these tables have been built."""
+    zone = Folder(spark, Lake.at(source).gold_zone)
+    return all(zone.holds(table.name) for table in tables)
 
 
 def load(spark: SparkSession, source: str, dataset: Dataset) -> DataFrame:
@@ -46,7 +56,7 @@ def load_raw(spark: SparkSession, source: str, dataset: Dataset) -> DataFrame:
     Database tables do not land. In a lake, Silver stands in for them: it has all their rows, with the text cleaned.
     """
     if dataset.file_format and _is_lake(spark, source):
-        return read_landed(spark, Lake.at(source).landing(dataset), dataset)
+        return read_landed(spark, Lake.at(source).landing(dataset), dataset).select(*dataset.columns)
     if dataset in DATABASE_DATASETS and _is_lake(spark, source):
         return read_silver(spark, Lake.at(source), dataset)
     return read_extract(spark, source, dataset)

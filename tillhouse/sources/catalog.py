@@ -2,8 +2,27 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from typing import NamedTuple
+
 from pyspark.sql import SparkSession
 
+from tillhouse.sources.folder import Folder
+
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+class TableFiles(NamedTuple):
+    """A table's columns as DDL, and where its Parquet files lie.
+
+    ``partitions`` maps names such as ``a=1/b=2`` to their folders. Without it, they are looked for under ``location``.
+    """
+
+    schema: str
+    location: str
+    partition_by: tuple[str, ...] = ()
+    partitions: Mapping[str, str] | None = None
+
 
 def sql_name(*parts: str) -> str:
     """A quoted, dotted SQL name such as that of a table in a database."""
@@ -15,27 +34,53 @@ def create_database(spark: SparkSession, database: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {sql_name(database)} LOCATION {_sql_text(location)}")
 
 
-def register_external_table(
-    spark: SparkSession, database: str, table: str, schema: str, location: str, partition_by: str | None = None
-) -> None:
-    """Make a Parquet folder a table without copying it; dropping the table leaves the files.
+def register_external_table(spark: SparkSession, database: str, table: str, files: TableFiles) -> None:
+    """Make Parquet files a table without copying them; dropping the table leaves the files.
 
-    A table that exists keeps its definition. Only its partitions and its cached file listing are
-    refreshed, so that SQL sees a rebuilt folder.
+    A table that exists keeps its definition, while its partitions and its cached file listing are
+    brought up to date. Only if its folder has since been partitioned otherwise is it defined anew.
     """
     name = sql_name(database, table)
     if spark.catalog.tableExists(name):
-        registered_by = next((column.name for column in spark.catalog.listColumns(name) if column.isPartition), None)
-        if registered_by != partition_by:
-            raise ValueError(f"{name} is registered with other partitions than its files have; drop the table first")
         spark.catalog.refreshTable(name)
-    else:
-        layout = f"PARTITIONED BY ({sql_name(partition_by)})" if partition_by else ""
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING PARQUET {layout} LOCATION {_sql_text(location)}")
-    if partition_by:
+        registered_by = tuple(column.name for column in spark.catalog.listColumns(name) if column.isPartition)
+        if registered_by != files.partition_by:
+            if not _is_external_at(spark, name, files.location):
+                raise ValueError(f"{name} is registered with other files and other partitions; drop the table first")
+            spark.sql(f"DROP TABLE {name}")
+    layout = f"PARTITIONED BY ({', '.join(map(sql_name, files.partition_by))})" if files.partition_by else ""
+    location = _sql_text(files.location)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({files.schema}) USING PARQUET {layout} LOCATION {location}")
+    if files.partitions is not None:
+        _set_partitions(spark, name, files)
+    elif files.partition_by:
         spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
 
 
+def _set_partitions(spark: SparkSession, name: str, files: TableFiles) -> None:
+    """Outdated partitions go first, so that a query in between sees no row twice. Their files stay."""
+    if not _is_external_at(spark, name, files.location):
+        raise ValueError(f"{name} is registered with other files; drop the table first")
+    registered = {row[0] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+    if outdated := registered - files.partitions.keys():
+        spark.sql(f"ALTER TABLE {name} DROP {', '.join(map(_partition_clause, outdated))}")
+    if new := files.partitions.keys() - registered:
+        clauses = (f"{_partition_clause(part)} LOCATION {_sql_text(files.partitions[part])}" for part in new)
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(clauses)}")
+
+
+def _partition_clause(partition: str) -> str:
+    pairs = (part.split("=") for part in partition.split("/"))
+    values = (f"{sql_name(column)} = {'NULL' if text == NULL_PARTITION else _sql_text(text)}" for column, text in pairs)
+    return f"PARTITION ({', '.join(values)})"
+
+
+def _is_external_at(spark: SparkSession, name: str, location: str) -> bool:
+    """Whether the table only points at this folder, so that changing its definition can harm no file."""
+    details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    return details["Type"] == "EXTERNAL" and Folder(spark, details["Location"]).uri == Folder(spark, location).uri
+
+
 def list_tables(spark: SparkSession, database: str) -> list[str]:
     """The sorted names of a database's tables."""
     listing = spark.sql(f"SHOW TABLES IN {sql_name(database)}").collect()

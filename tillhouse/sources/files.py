@@ -1,23 +1,16 @@
-"""CSV, Avro and Parquet readers and writers."""
+"""Parquet and Avro readers and writers."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.datasets import Dataset
-from tillhouse.functions.numbers import parse_as
-from tillhouse.functions.text import empty_as_null
-from tillhouse.functions.times import utc_date
 
 ROWS_PER_FILE = 500_000
 
-# RFC 4180 quoting. Outer spaces are data; by default Spark's writer would strip them.
-_CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-
 # The class behind the short name "avro". It ships with Spark, whereas the short name needs the spark-avro package.
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
@@ -47,66 +40,6 @@ def replace_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 
-def replace_landed(rows: DataFrame, path: str, file_format: str, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Replace the CSV or Avro files at ``path``, keeping every value as it is."""
-    writer = rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file)
-    if file_format == "csv":
-        writer.options(header="true", **_CSV_DIALECT).csv(path)
-    elif file_format == "avro":
-        writer.format(AVRO).save(path)
-    else:
-        raise ValueError(f"Datasets land as csv or avro, not as {file_format}")
-
-
 def read_avro(spark: SparkSession, path: str) -> DataFrame:
     """A folder of Avro files, with the schema that they embed."""
     return spark.read.format(AVRO).load(path)
-
-
-def read_csv_text(spark: SparkSession, path: str, dataset: Dataset | None = None) -> DataFrame:
-    """A folder of CSV files with every field as text, named by the dataset or else by the header.
-
-    A file whose header names other columns is an error rather than silently misread. Quoted
-    fields may hold line breaks, so each file is read by one task; landing bounds their size.
-    """
-    reader = spark.read.options(header="true", multiLine="true", enforceSchema="false", **_CSV_DIALECT)
-    return (reader.schema(_text_schema(dataset)) if dataset else reader).csv(path)
-
-
-def read_landed(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
-    """The raw records of a landed dataset. A CSV value that does not fit its column's type is null."""
-    if dataset.file_format == "avro":
-        return with_landing_day(read_avro(spark, path), dataset)
-    typed = [parse_as(F.col(name), data_type).alias(name) for name, data_type in dataset.columns.items()]
-    return read_csv_text(spark, path, dataset).select(*typed)
-
-
-def with_landing_day(records: DataFrame, dataset: Dataset) -> DataFrame:
-    """Where the dataset has ``landed_on`` but a record lacks it, take the UTC day on which its file was written."""
-    if "landed_on" not in dataset.columns:
-        return records
-    stated = ["landed_on"] if "landed_on" in records.columns else []
-    return records.withColumn("landed_on", F.coalesce(*stated, utc_date("_metadata.file_modification_time")))
-
-
-def parse_csv_lines(lines: DataFrame, dataset: Dataset) -> DataFrame:
-    """Add the dataset's typed columns and a ``malformed`` flag to raw CSV lines.
-
-    ``lines`` has ``line_no`` and ``line_text``. Headers and blank lines are skipped. A line with
-    the wrong number of fields is malformed and all its columns are null, since no field can be
-    trusted to be in its place; a single value that does not fit its type just becomes null.
-    """
-    options = {**_CSV_DIALECT, "columnNameOfCorruptRecord": "_unparsed"}
-    record = F.from_csv("line_text", f"{_text_schema(dataset)}, _unparsed string", options)
-    # As a generator the parser runs once per line; later filters would copy a plain column.
-    fields = lines.filter((F.col("line_no") != 1) & (F.trim("line_text") != "")).select("*", F.inline(F.array(record)))
-    malformed = F.col("_unparsed").isNotNull()
-    typed = [
-        F.when(~malformed, parse_as(empty_as_null(F.col(name)), data_type)).alias(name)
-        for name, data_type in dataset.columns.items()
-    ]
-    return fields.select(*lines.columns, *typed, malformed.alias("malformed"))
-
-
-def _text_schema(dataset: Dataset) -> str:
-    return ", ".join(f"{name} string" for name in dataset.columns)

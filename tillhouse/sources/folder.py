@@ -27,7 +27,8 @@ class Folder:
     @property
     def uri(self) -> str:
         """Its full address, with the scheme and host that a bare path leaves to the session."""
-        return self._files.makeQualified(self._root).toUri().toASCIIString()
+        # Parsed once more, so that an empty host is always spelled alike.
+        return self._hadoop_path(self._files.makeQualified(self._root).toString()).toUri().toASCIIString()
 
     def holds(self, name: str) -> bool:
         """Whether a file or folder of this name is in it."""
@@ -47,6 +48,15 @@ class Folder:
         literal_root = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.path)
         return len(self._files.globStatus(self._hadoop_path(f"{literal_root}/{pattern}")))
 
+    def changed_at(self, name: str) -> int:
+        """When a file in it was last written, in milliseconds since 1970."""
+        return self._files.getFileStatus(self._child(name)).getModificationTime()
+
+    def extent(self) -> tuple[int, int]:
+        """The number of all files under it and their bytes, which the file system adds up itself."""
+        summary = self._files.getContentSummary(self._root)
+        return summary.getFileCount(), summary.getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self._files.open(self._child(name))
@@ -57,7 +67,8 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a text file that readers see whole or not at all. The name must be free."""
-        draft = f".{name}.{uuid.uuid4().hex}"
+        parent, slash, file_name = name.rpartition("/")
+        draft = f"{parent}{slash}.{file_name}.{uuid.uuid4().hex}"
         stream = self._files.create(self._child(draft), False)
         try:
             stream.write(text.encode())

@@ -15,23 +15,33 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections import Counter
+from bisect import bisect_left
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.operators.frames import literal_table, typed_names
+from tillhouse.errors import UnfinishedLoad
+from tillhouse.operators.frames import typed_names
 from tillhouse.operators.joins import join_evenly, within_key_range
 from tillhouse.runtime import cached
+from tillhouse.sources.catalog import NULL_PARTITION
+from tillhouse.sources.files import read_parquet
 from tillhouse.sources.folder import Folder
 
 Partition = int | None
 Progress = Mapping[str, Any]
 
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Names the change that wrote a data folder. SQL sees it as one more partition column.
+WRITE_COLUMN = "write"
+
+_STREAM_LOG = "_spark_metadata"
+
+# Not being Parquet, this file makes plain readers of a changed folder fail instead of returning its old rows.
+_SUPERSEDED = "SUPERSEDED-read-this-table-through-its-commits.txt"
 
 
 @dataclass(frozen=True)
@@ -49,17 +59,17 @@ class StoredTable:
     changes rewrite only the partitions that they touch. Readers need not name it.
 
     A plain Parquet folder can be opened too. Its first change rewrites it by partition, and from
-    then on it must be read through this class. Of two writers that opened the same version, the
-    second fails at its commit.
+    then on it must be read through this class or the SQL catalog. Of two writers that opened the
+    same version, the second fails at its commit.
     """
 
     def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self._data = f"{self.path}/_data"
-        self._commits = Folder(spark, f"{self.path}/_commits")
-        newest = max((name for name in self._commits.names() if name.endswith(".json")), default=None)
-        self._commit = json.loads(self._commits.read_text(newest)) if newest else {}
+        self._root = Folder(spark, self.path)
+        newest = self._newest_version()
+        self._commit = json.loads(self._root.read_text(_commit_file(newest))) if newest else {}
         self.partition_by = self._commit.get("partition_by", partition_by)
         if partition_by not in (None, self.partition_by):
             raise ValueError(f"{path} is partitioned by {self.partition_by}, not by {partition_by}")
@@ -72,7 +82,7 @@ class StoredTable:
     @property
     def is_plain(self) -> bool:
         """Whether the folder holds an ordinary Parquet dataset that has never been changed in place."""
-        return not self._commit and any(name[0] not in "_." for name in Folder(self.spark, self.path).names())
+        return not self._commit and bool(self._plain_files())
 
     @property
     def progress(self) -> Progress:
@@ -84,19 +94,43 @@ class StoredTable:
         """The data folders of this version, relative to ``_data``."""
         return self._commit.get("folders", [])
 
+    @property
+    def folder_paths(self) -> dict[str, str]:
+        """The full path of each of those folders."""
+        return {folder: f"{self._data}/{folder}" for folder in self.folders}
+
+    def finished(self) -> StoredTable:
+        """This table, given proof that its load ended well: a commit, a stream's log or Spark's success marker.
+
+        A failed write leaves an empty or partly filled folder, which would otherwise pass for fewer rows.
+        """
+        written = self._root.holds("_SUCCESS") and not self._root.holds("_temporary")
+        if not (self._commit or written or self._last_stream_batch()):
+            raise UnfinishedLoad(self.path)
+        return self
+
+    def fingerprint(self) -> str:
+        """A short text that changes whenever the rows of a finished table do."""
+        if self._commit:
+            return " ".join(self.folders)
+        proof = self._last_stream_batch() or "_SUCCESS"
+        return f"{proof} {self._root.changed_at(proof)} {self._root.extent()}"
+
     def folders_outside(self, partitions: Collection[Partition]) -> list[str]:
         """The data folders that a change to these partitions leaves alone."""
-        return [folder for folder in self.folders if _partition_of(folder) not in partitions]
+        return [folder for folder in self.folders if partition_of(folder) not in partitions]
 
     def read(self, schema: str | None = None) -> DataFrame:
         """All rows, with the columns of a DDL ``schema`` if given. Filters on the partition column skip files."""
         if self._commit:
             return self._scan(self.folders, StructType.fromDDL(schema) if schema else self._schema())
-        return self.spark.read.load(self.path, format="parquet", schema=schema)
+        if schema:
+            return read_parquet(self.spark, self.path, StructType.fromDDL(schema))
+        return self.spark.read.parquet(self.path)
 
     def read_partitions(self, partitions: Collection[Partition]) -> DataFrame:
         """The rows of some partitions, without even listing the files of the others."""
-        return self._scan([folder for folder in self.folders if _partition_of(folder) in partitions], self._schema())
+        return self._scan([folder for folder in self.folders if partition_of(folder) in partitions], self._schema())
 
     def partitions_in(self, rows: DataFrame) -> set[Partition]:
         """The partitions that these rows belong to."""
@@ -108,7 +142,7 @@ class StoredTable:
         They are rebalanced, so that a small partition becomes one file and a huge one is shared
         among tasks. A caller who sets ``rows_per_file`` has arranged the rows and they stay so.
         """
-        write = f"write=w{uuid.uuid4().hex}"
+        write = f"{WRITE_COLUMN}=w{uuid.uuid4().hex}"
         arranged = rows if rows_per_file else rows.hint("rebalance", self.partition_by)
         writer = arranged.write.partitionBy(self.partition_by).option("maxRecordsPerFile", rows_per_file or 0)
         writer.parquet(f"{self._data}/{write}")
@@ -126,8 +160,11 @@ class StoredTable:
             "folders": [*keep, *draft.folders],
             "progress": {**self.progress, **(progress or {})},
         }
-        self._commits.publish_text(f"{commit['version']:010d}.json", json.dumps(commit))
+        was_plain = self.is_plain
+        self._root.publish_text(_commit_file(commit["version"]), json.dumps(commit))
         self._commit = commit
+        if was_plain:
+            self._root.publish_text(_SUPERSEDED, "The newest file in _commits lists the current data folders.\n")
 
     def overwrite(self, rows: DataFrame, progress: Progress | None = None) -> None:
         """Replace all rows."""
@@ -174,21 +211,39 @@ class StoredTable:
                 touched = self.partitions_in(added.select(self.partition_by).union(outdated))
                 stored, keep = self.read_partitions(touched), self.folders_outside(touched)
             else:
-                stored, keep = self.read().withColumn(self.partition_by, partition), []
+                stored, keep = self.finished().read().withColumn(self.partition_by, partition), []
             kept = join_evenly(stored, keys, keys.columns, "left_anti")
             self.commit(self.draft(added.unionByName(kept, allowMissingColumns=True)), keep)
 
     def file_counts(self) -> DataFrame:
         """The ``file_count`` of each partition, which tells when it is time to compact."""
-        counts = Counter(_partition_of(path.rsplit("/", 2)[1]) for path in self.read().inputFiles())
-        return literal_table(self.spark, {self.partition_by: "int", "file_count": "bigint"}, counts.items())
+        files = self.read().select(self.partition_by, "_metadata.file_path").distinct()
+        return files.groupBy(self.partition_by).agg(F.count("*").alias("file_count"))
 
     def unused_folders(self) -> list[str]:
-        """Paths of data that this version no longer uses, for a retention job to clear."""
-        written = (
-            folder for write in Folder(self.spark, self._data).names() for folder in self._partition_folders(write)
-        )
-        return [f"{self._data}/{folder}" for folder in sorted(set(written) - set(self.folders))]
+        """Paths of data that this version no longer uses, the plain files it began with included.
+
+        They are for a retention job to clear. The commit files are small and must all stay.
+        """
+        writes = Folder(self.spark, self._data).names()
+        written = {folder for write in writes for folder in self._partition_folders(write)}
+        superseded = [f"{self.path}/{name}" for name in self._plain_files()] if self._commit else []
+        return [*superseded, *(f"{self._data}/{folder}" for folder in sorted(written - set(self.folders)))]
+
+    def _newest_version(self) -> int:
+        """Versions count from 1 without gaps, so a search needs no listing of a long stream's many commits."""
+        beyond = 1
+        while self._root.holds(_commit_file(beyond)):
+            beyond *= 2
+        unsure = range(beyond // 2 + 1, beyond)
+        return beyond // 2 + bisect_left(unsure, True, key=lambda version: not self._root.holds(_commit_file(version)))
+
+    def _plain_files(self) -> list[str]:
+        return [name for name in self._root.names() if name[0] not in "_." and name != _SUPERSEDED]
+
+    def _last_stream_batch(self) -> str | None:
+        logged = [name for name in Folder(self.spark, f"{self.path}/{_STREAM_LOG}").names() if name[0].isdigit()]
+        return f"{_STREAM_LOG}/{max(logged, key=lambda name: int(name.partition('.')[0]))}" if logged else None
 
     def _partition_folders(self, write: str) -> list[str]:
         names = Folder(self.spark, f"{self._data}/{write}").names()
@@ -206,6 +261,11 @@ class StoredTable:
             raise ValueError(f"{self.path} holds a plain Parquet dataset, whose rows this change would hide")
 
 
-def _partition_of(folder: str) -> Partition:
+def _commit_file(version: int) -> str:
+    return f"_commits/{version:010d}.json"
+
+
+def partition_of(folder: str) -> Partition:
+    """The partition whose rows a data folder holds."""
     value = folder.rpartition("=")[2]
-    return None if value == _NULL_PARTITION else int(value)
+    return None if value == NULL_PARTITION else int(value)

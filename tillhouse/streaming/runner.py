@@ -10,8 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillhouse.datasets import Dataset
 from tillhouse.functions.times import date_key, month_key
-from tillhouse.sources.files import AVRO, with_landing_day
+from tillhouse.sources.files import AVRO
 from tillhouse.sources.folder import Folder
+from tillhouse.sources.landed import with_landing_day
 from tillhouse.sources.table import Progress, StoredTable
 
 ApplyBatch = Callable[[StoredTable, DataFrame, Progress], None]

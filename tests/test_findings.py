@@ -5,12 +5,17 @@ from __future__ import annotations
 from datetime import date, timedelta
 from decimal import Decimal
 
+import pytest
+
 from tests.support import assert_same_rows, raw_frame, rows_of, silver_frame, utc
 from tillhouse import datasets as d
+from tillhouse.operators.timeline import asof_join
 from tillhouse.quality.consistency import customer_log_drift
 from tillhouse.quality.timeliness import daily_volume_check
 from tillhouse.quality.validation import recoverable_rows
+from tillhouse.reports import web
 from tillhouse.reports.customers import revenue_bridge
+from tillhouse.reports.estimates import order_value_quantiles
 from tillhouse.reports.fulfilment import delivery_curves, order_status_transitions
 from tillhouse.reports.products import discount_bands
 
@@ -30,6 +35,14 @@ def test_a_lost_a_short_and_a_doubled_delivery_stand_out_but_busy_weekends_do_no
     ]
 
 
+@pytest.mark.parametrize("daily_rows", [3, 100])
+def test_every_day_of_a_long_outage_is_missing_also_when_all_sources_stay_silent(spark, daily_rows):
+    orders = [{"order_ts": day(number)} for number in (*range(28), *range(70, 75))] * daily_rows
+    verdicts = daily_volume_check({d.ORDERS: silver_frame(spark, d.ORDERS, orders)}, as_of=day(84).date())
+    expected = ["no_history"] * 21 + ["usual"] * 7 + ["missing"] * 42 + ["usual"] * 5 + ["missing"] * 10
+    assert rows_of(verdicts, "day", "verdict") == [(day(number).date(), word) for number, word in enumerate(expected)]
+
+
 def test_drift_ignores_changes_that_came_after_the_extract(spark):
     extract = [{"customer_id": customer, "city": "Ash", "updated_at": day(5)} for customer in (1, 2, 3, 4)]
     log = [(1, "I", 1, "Ash"), (1, "U", 9, "Oak"), (2, "U", 1, "Oak"), (3, "D", 1, None), (5, "I", 1, None)]
@@ -90,7 +103,45 @@ def test_transitions_start_from_the_extract_and_count_a_repeated_change_once(spa
     ]
     extract = raw_frame(spark, d.ORDERS, [order | {"status": "PAID"}])
     moves = order_status_transitions(extract, raw_frame(spark, d.ORDER_CHANGES, changes * 2))
-    assert rows_of(moves) == [("PAID", "SHIPPED", 1, 24.0), ("SHIPPED", "(deleted)", 1, None)]
+    assert rows_of(moves) == [("PAID", "SHIPPED", 1, 24.0), ("SHIPPED", "(deleted)", 1, 48.0)]
+
+
+def test_transitions_follow_the_log_whatever_the_commit_times(spark):
+    log = [(1, "I", 5, 1, "PENDING"), (1, "D", 3, None, None), (1, "I", 4, 2, "PAID"), (2, "D", 1, None, None)]
+    changes = [
+        {"change_id": number, "order_id": order, "op": op, "changed_at": day(at), "order_ts": placed and day(placed)}
+        | {"status": status}
+        for number, (order, op, at, placed, status) in enumerate(log)
+    ]
+    extract = raw_frame(spark, d.ORDERS, [{"order_id": 2, "order_ts": day(0)}])
+    assert rows_of(order_status_transitions(extract, raw_frame(spark, d.ORDER_CHANGES, changes))) == [
+        (None, "(deleted)", 1, 24.0),
+        ("(deleted)", "PAID", 1, 48.0),
+        ("(new)", "PENDING", 1, 96.0),
+        ("PENDING", "(deleted)", 1, 48.0),
+    ]
+
+
+def test_quantiles_are_real_values_even_where_doubles_cannot_tell_them_apart(spark):
+    huge = {"quantity": 2**31 - 1, "unit_price": Decimal("9999999999.99")}
+    cents = [{"order_id": number, "quantity": number, "unit_price": Decimal("0.01")} for number in range(1, 101)]
+    items = raw_frame(spark, d.ORDER_ITEMS, [*cents, *(line | huge for line in cents)])
+    base = huge["quantity"] * huge["unit_price"]
+    found = order_value_quantiles(items, raw_frame(spark, d.ORDERS, cents))
+    assert rows_of(found) == [(None, 100, *(base + Decimal(rest) for rest in ("0.50", "0.90", "0.99")))]
+
+
+def test_tied_purchases_are_looked_up_once_and_all_credited(spark, monkeypatch):
+    def counting(rows, *arguments):
+        looked_up.append(rows.count())
+        return asof_join(rows, *arguments)
+
+    looked_up, parties = [], {"customer_id": 1, "product_id": 1}
+    monkeypatch.setattr(web, "asof_join", counting)
+    events = [parties | {"event_id": str(n), "event_type": "purchase", "event_ts": day(1)} for n in range(500)]
+    view = parties | {"event_id": "view", "event_type": "product_view", "event_ts": day(0)}
+    credited = web.last_view_attribution(silver_frame(spark, d.WEB_EVENTS, [view, *events]))
+    assert rows_of(credited, "view_event_id") == [("view",)] * 500 and looked_up == [1]
 
 
 def test_a_discount_that_was_rounded_to_cents_stays_in_its_band(spark):

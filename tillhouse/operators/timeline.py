@@ -25,7 +25,8 @@ def with_previous(
 
     ``order`` starts with a timestamp column and must tell all rows of a key apart. Set ``bursts``
     if a key can have any number of rows at one instant: at the price of one more shuffle, slices
-    then hold equally many rows instead of equally many minutes.
+    then hold equally many rows instead of equally many minutes, and ``order`` may start with any
+    column that is never null.
     """
     return _with_neighbour(_sliced(rows, keys, order, bursts), keys, order, value, name, steps_back=1)
 

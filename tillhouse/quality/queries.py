@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.datasets import (
@@ -83,6 +85,7 @@ def event_lateness(spark: SparkSession, source: str) -> DataFrame:
     return timeliness.event_lateness(load(spark, source, LANDED_EVENTS))
 
 
-def daily_volume_check(spark: SparkSession, source: str) -> DataFrame:
+def daily_volume_check(spark: SparkSession, source: str, as_of: date | None = None) -> DataFrame:
     """Whether each source delivered about as many rows each day as usual."""
-    return timeliness.daily_volume_check({dataset: load(spark, source, dataset) for dataset in TIMED_DATASETS})
+    sources = {dataset: load(spark, source, dataset) for dataset in TIMED_DATASETS}
+    return timeliness.daily_volume_check(sources, as_of=as_of)

@@ -9,20 +9,23 @@ calendar AS (
     FROM days
     GROUP BY dataset
 ),
-compared AS (
-    SELECT c.dataset, c.day, coalesce(own.row_count, 0) AS row_count,
-           CASE WHEN count(earlier.day) >= 3 THEN median(earlier.row_count::DOUBLE) END AS usual_rows
+earlier AS (
+    SELECT c.dataset, c.day, days.row_count
     FROM calendar c
-    LEFT JOIN days own USING (dataset, day)
-    LEFT JOIN days earlier ON earlier.dataset = c.dataset AND c.day - earlier.day IN (7, 14, 21, 28)
-    GROUP BY c.dataset, c.day, own.row_count
+    JOIN days ON days.dataset = c.dataset AND days.day < c.day AND (c.day - days.day) % 7 = 0
+    QUALIFY row_number() OVER (PARTITION BY c.dataset, c.day ORDER BY days.day DESC) <= 4
+),
+usual AS (SELECT dataset, day, median(row_count::DOUBLE) AS usual_rows FROM earlier GROUP BY ALL HAVING count(*) >= 3),
+compared AS (
+    SELECT dataset, day, coalesce(days.row_count, 0) AS row_count, usual_rows,
+           count(days.row_count) OVER (PARTITION BY dataset ORDER BY day) AS deliveries
+    FROM calendar LEFT JOIN days USING (dataset, day) LEFT JOIN usual USING (dataset, day)
 )
-SELECT *,
+SELECT dataset, day, row_count, usual_rows,
        CASE WHEN usual_rows IS NULL THEN 'no_history'
+            WHEN row_count = 0 AND sum(usual_rows) OVER (PARTITION BY dataset, deliveries, row_count) > 16 THEN 'missing'
             WHEN abs(row_count - usual_rows) <= greatest(0.5 * usual_rows, 4 * sqrt(usual_rows)) THEN 'usual'
-            WHEN row_count = 0 THEN 'missing'
             WHEN row_count < usual_rows THEN 'low'
             ELSE 'high'
        END AS verdict
 FROM compared
-WHERE row_count > 0 OR usual_rows IS NOT NULL

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tillhouse.functions.times import utc_date
 from tillhouse.operators.frames import union_all
 from tillhouse.runtime import checkpoint
 
-# A day is compared with its weekday in this many earlier weeks, if enough of them had rows.
+# A day is compared with the last few of its weekday that had rows, however long ago, if there are enough.
 WEEKS_COMPARED = 4
 WEEKS_NEEDED = 3
 
@@ -32,18 +33,26 @@ def event_lateness(landed_events: DataFrame) -> DataFrame:
     return histogram.withColumn("cumulative_share", events.over(by_lateness) / events.over(all_days))
 
 
-def daily_volume_check(sources: Mapping[Dataset, DataFrame], tolerance: float = 0.5) -> DataFrame:
-    """Each Silver source's rows per day, beside the median of that weekday in the weeks before.
+def daily_volume_check(
+    sources: Mapping[Dataset, DataFrame], tolerance: float = 0.5, as_of: date | None = None
+) -> DataFrame:
+    """Each Silver source's rows on every day since its first, beside the median of that weekday in earlier weeks.
 
-    A lost or doubled delivery breaks no row rule, but it shows here. The ``verdict`` is ``usual``
-    if the two differ by at most ``tolerance`` of the median, or by no more than chance explains;
-    otherwise ``missing``, ``low`` or ``high``; and ``no_history`` with too few earlier weeks.
+    A lost or doubled delivery breaks no row rule, but it shows here. The ``verdict`` is ``missing``
+    for all days of a silence too long for chance. Otherwise it is ``usual`` if rows and median differ
+    by at most ``tolerance`` of the median or by no more than chance explains, ``low`` or ``high``
+    if they differ more, and ``no_history`` with too few earlier weeks.
+
+    The check ends on ``as_of``, by default the last day on which any source has rows. Pass it to
+    notice when all sources have fallen silent together.
     """
     count, usual = F.col("row_count"), F.col("usual_rows")
+    silence = Window.partitionBy("dataset", "last_delivery")
+    overdue = F.sum(F.when(count == 0, usual)).over(silence)
     verdict = (
         F.when(usual.isNull(), "no_history")
+        .when((count == 0) & (overdue > CHANCE_DEVIATIONS**2), "missing")
         .when(F.abs(count - usual) <= F.greatest(tolerance * usual, CHANCE_DEVIATIONS * F.sqrt(usual)), "usual")
-        .when(count == 0, "missing")
         .when(count < usual, "low")
         .otherwise("high")
     )
@@ -51,20 +60,29 @@ def daily_volume_check(sources: Mapping[Dataset, DataFrame], tolerance: float =
         rows.groupBy(utc_date(dataset.happened_at).alias("day")).count().withColumn("dataset", F.lit(dataset.name))
         for dataset, rows in sources.items()
     )
-    return _with_usual_rows(checkpoint(days.dropna())).withColumn("verdict", verdict)
+    compared = _with_usual_rows(_every_day(checkpoint(days.dropna()), as_of))
+    return compared.select("dataset", "day", "row_count", "usual_rows", verdict.alias("verdict"))
+
+
+def _every_day(days: DataFrame, as_of: date | None) -> DataFrame:
+    """One row per dataset and calendar day, so the calendar bounds the windows over it."""
+    last_day = F.lit(as_of) if as_of else days.agg(F.max("day")).scalar()
+    spans = days.groupBy("dataset").agg(F.min("day").alias("first_day")).withColumn("last_day", last_day)
+    begun = spans.filter(F.col("first_day") <= F.col("last_day"))
+    calendar = begun.select("dataset", F.explode(F.sequence("first_day", "last_day")).alias("day"))
+    return calendar.join(days, ["dataset", "day"], "left").select("dataset", "day", or_zero("count").alias("row_count"))
 
 
 def _with_usual_rows(days: DataFrame) -> DataFrame:
-    """Each day's count is handed on to the following weeks, which also gives a row to a day that has none."""
-    weeks_ago = F.col("weeks_ago")
-    own, earlier = (F.when(condition, F.col("count")) for condition in (weeks_ago == 0, weeks_ago > 0))
-    return (
-        days.withColumn("weeks_ago", F.explode(F.sequence(F.lit(0), F.lit(WEEKS_COMPARED))))
-        .groupBy("dataset", F.date_add("day", 7 * weeks_ago).alias("day"))
-        .agg(
-            or_zero(F.sum(own)).alias("row_count"),
-            F.when(F.count(earlier) >= WEEKS_NEEDED, F.median(earlier)).alias("usual_rows"),
-        )
-        .filter((F.col("row_count") > 0) | F.col("usual_rows").isNotNull())
-        .filter(F.col("day") <= days.agg(F.max("day")).scalar())
+    """Each day with rows sets what is usual for its weekday until the next one with rows, however long that takes."""
+    delivered = F.col("row_count") > 0
+    weekday = Window.partitionBy("dataset", F.dayofweek("day")).orderBy("day")
+    recent = Window.partitionBy("dataset", F.dayofweek("day"), delivered).orderBy("day").rowsBetween(1 - WEEKS_COMPARED, 0)
+    has_history = delivered & (F.count("*").over(recent) >= WEEKS_NEEDED)
+    levels = days.withColumn("level", F.when(has_history, F.percentile("row_count", 0.5).over(recent)))
+    return levels.withColumns(
+        {
+            "usual_rows": F.last("level", ignorenulls=True).over(weekday.rowsBetween(Window.unboundedPreceding, -1)),
+            "last_delivery": F.max(F.when(delivered, F.col("day"))).over(Window.partitionBy("dataset").orderBy("day")),
+        }
     )

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import month_key, utc_date
 from tillhouse.operators.frames import union_all
-from tillhouse.operators.ranking import value_positions
+from tillhouse.operators.joins import join_evenly
 from tillhouse.plans.orders import dated, order_lines, valued_orders
-from tillhouse.runtime import checkpoint
+from tillhouse.runtime import materialize
 
 # HyperLogLog sketches have 2**14 registers, for a standard error of about 0.8%.
 SKETCH_BITS = 14
@@ -19,9 +19,6 @@ SKETCH_BITS = 14
 # A quantile's rank is off by one in this many rows at most.
 QUANTILE_ACCURACY = 10_000
 
-# A double is sure of 15 digits, two of which are cents.
-_CENTS_LOST_FROM = 10**13
-
 VISITOR_WINDOW_DAYS = (1, 7, 30)
 ORDER_VALUE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
@@ -62,23 +59,35 @@ def active_visitors(events: DataFrame) -> DataFrame:
 
 
 def order_value_quantiles(order_items: DataFrame, orders: DataFrame) -> DataFrame:
-    """The estimated median, 90th and 99th percentile of the value of orders with items, per currency."""
-    quantiles = F.percentile_approx("revenue", list(ORDER_VALUE_QUANTILES.values()), QUANTILE_ACCURACY)
-    named = (quantiles[index].alias(name) for index, name in enumerate(ORDER_VALUE_QUANTILES))
-    valued = valued_orders(order_items, orders)
-    estimates = checkpoint(valued.groupBy("currency").agg(F.count("*").alias("orders_count"), *named))
-    rounded = estimates.filter(F.greatest(*map(F.abs, ORDER_VALUE_QUANTILES)) >= _CENTS_LOST_FROM)
-    return estimates if rounded.isEmpty() else _exact_quantiles(valued)
-
-
-def _exact_quantiles(valued: DataFrame) -> DataFrame:
-    """The same from exact ranks, for values so large that a sketch, which holds doubles, cannot tell them apart."""
-    quantiles = (
-        F.min(F.when(F.col("through") >= F.col("size") * fraction, F.col("revenue"))).alias(name)
-        for name, fraction in ORDER_VALUE_QUANTILES.items()
+    """The estimated median, 90th and 99th percentile of the value of orders with items, per currency.
+
+    A sketch holds doubles, which lose the cents of huge values. So each estimate is snapped to a
+    real order value: of those that round to it, the one nearest to the quantile's rank.
+    """
+    # As a struct, the group joins to itself even if the currency is null.
+    values = materialize(valued_orders(order_items, orders).select(F.struct("currency").alias("group"), "revenue"))
+    rounded, fractions = F.col("revenue").cast("double"), list(ORDER_VALUE_QUANTILES.values())
+    sketch = F.percentile_approx(rounded, fractions, QUANTILE_ACCURACY).alias("estimates")
+    sketched = materialize(values.groupBy("group").agg(F.count("*").alias("orders_count"), sketch))
+
+    estimate = F.col("estimate")
+    each_estimate = F.explode(F.map_from_arrays(F.lit(fractions), "estimates")).alias("fraction", "estimate")
+    # All lesser values form one row, whose null sorts first.
+    histogram = (
+        join_evenly(values, sketched, "group")
+        .select("*", each_estimate)
+        .filter(rounded <= estimate)
+        .groupBy("group", "orders_count", "fraction", F.when(rounded == estimate, F.col("revenue")).alias("value"))
+        .count()
     )
-    positions = value_positions(valued, ["currency"], "revenue")
-    return positions.groupBy("currency").agg(F.max("size").alias("orders_count"), *quantiles)
+    ranked = histogram.withColumn("rank", F.sum("count").over(Window.partitionBy("group", "fraction").orderBy("value")))
+
+    def snapped(fraction: float) -> Column:
+        value = F.when(F.col("fraction") == fraction, F.col("value"))
+        return F.coalesce(F.min(F.when(F.col("rank") >= F.col("orders_count") * fraction, value)), F.max(value))
+
+    quantiles = (snapped(fraction).alias(name) for name, fraction in ORDER_VALUE_QUANTILES.items())
+    return ranked.groupBy("group.currency", "orders_count").agg(*quantiles)
 
 
 def heavy_hitters(rows: DataFrame, columns: tuple[str, ...], min_share: float = 0.01) -> DataFrame:

@@ -54,18 +54,22 @@ def order_fulfilment_timeline(orders: DataFrame, payments: DataFrame, shipments:
 def order_status_transitions(orders: DataFrame, order_changes: DataFrame) -> DataFrame:
     """How often the change log moves an order from one status to another, and how old the order is by then.
 
-    ``orders`` is the extract that the log continues. A new order comes from null and a removed one
-    goes to ``(deleted)``. Moves that should be impossible, such as back to pending, stand out here.
+    ``orders`` is the extract that the log continues, and changes follow their position in the log.
+    An order that neither knew before comes from ``(new)``, and a removed one goes to ``(deleted)``.
+    Moves that should be impossible, such as back to pending, stand out here.
     """
-    to_status = F.when(is_delete(), "(deleted)").otherwise(F.col("status")).alias("to_status")
-    age = (elapsed("order_ts", "changed_at") / HOUR).alias("age")
-    changes = order_changes.select("order_id", "changed_at", "change_id", to_status, age).distinct()
-    in_order = ["changed_at", "change_id"]
-    paired = with_previous(changes, ["order_id"], in_order, F.struct("to_status"), "previous", bursts=True)
-    from_status = F.when(F.col("previous").isNull(), F.col("status")).otherwise(F.col("previous.to_status"))
+    status = F.when(is_delete(), "(deleted)").otherwise(F.col("status")).alias("status")
+    changes = order_changes.select("order_id", "change_id", "op", "changed_at", status, "order_ts").distinct()
+    state = F.struct("status", "order_ts")
+    paired = with_previous(changes, ["order_id"], ["change_id"], state, "logged", bursts=True)
+    before = F.coalesce("logged", "extracted")
+    # A delete holds only the key, so the order's time is that of its last state.
+    placed = F.when(is_delete(), before["order_ts"]).otherwise(F.col("order_ts"))
+    from_status = F.when(before.isNull(), "(new)").otherwise(before["status"])
     return (
-        join_evenly(paired, orders.select("order_id", "status"), "order_id", "left")
-        .groupBy(from_status.alias("from_status"), "to_status")
+        join_evenly(paired, orders.select("order_id", state.alias("extracted")), "order_id", "left")
+        .withColumn("age", elapsed(placed, "changed_at") / HOUR)
+        .groupBy(from_status.alias("from_status"), F.col("status").alias("to_status"))
         .agg(F.count("*").alias("changes"), F.avg("age").alias("mean_order_age_hours"))
     )
 

@@ -1,12 +1,17 @@
-WITH changes AS (
-    SELECT DISTINCT order_id, change_id, changed_at,
-           if(op = 'D', '(deleted)', upper(replace(trim(status, ' '), 'ß', 'SS'))) AS to_status,
-           (epoch_us(changed_at) - epoch_us(order_ts)) / 3600e6 AS age
+WITH states AS (
+    SELECT DISTINCT order_id, change_id, op, epoch_us(changed_at) AS changed, epoch_us(order_ts) AS placed,
+           if(op = 'D', '(deleted)', upper(replace(trim(status, ' '), 'ß', 'SS'))) AS status
     FROM order_changes
+    UNION ALL
+    SELECT order_id, NULL, NULL, NULL, epoch_us(order_ts), status FROM silver_orders
 ),
 moves AS (
-    SELECT lag(to_status, 1, status) OVER (PARTITION BY order_id ORDER BY changed_at, change_id) AS from_status,
-           to_status, age
-    FROM changes LEFT JOIN silver_orders USING (order_id)
+    SELECT lag(status, 1, '(new)') OVER log AS from_status, status AS to_status,
+           (changed - if(op = 'D', lag(placed) OVER log, placed)) / 3600e6 AS age, change_id
+    FROM states
+    WINDOW log AS (PARTITION BY order_id ORDER BY change_id NULLS FIRST)
 )
-SELECT from_status, to_status, count(*) AS changes, avg(age) AS mean_order_age_hours FROM moves GROUP BY ALL
+SELECT from_status, to_status, count(*) AS changes, avg(age) AS mean_order_age_hours
+FROM moves
+WHERE change_id IS NOT NULL
+GROUP BY ALL

@@ -100,7 +100,10 @@ def last_view_attribution(events: DataFrame, lookback: int = 7 * DAY) -> DataFra
     )
     is_recent = elapsed("view_ts", "purchase_ts") <= lookback
     credited = (F.when(is_recent, F.col(name)).alias(name) for name in ("view_event_id", "view_ts"))
-    return asof_join(purchases, views, keys, "purchase_ts", "view_ts").select(*purchases.columns, *credited)
+    # Purchases that differ only in their id are looked up once, since they would all share a slice of the timeline.
+    moment = [*keys, "purchase_ts"]
+    last_views = asof_join(purchases.select(*moment).distinct(), views, keys, "purchase_ts", "view_ts")
+    return join_evenly(purchases, last_views, moment, "left").select(*purchases.columns, *credited)
 
 
 def abandoned_carts(events: DataFrame, patience: int = DAY) -> DataFrame:

@@ -20,7 +20,7 @@ from tillhouse.jobs import sandbox
 from tillhouse.plans.silver import rejected_rows
 from tillhouse.plans.star import dim_customer, fact_sales
 from tillhouse.shop import load, load_all, load_raw, read_silver
-from tillhouse.sources.files import parse_csv_lines
+from tillhouse.sources.csv_files import parse_csv_lines
 from tillhouse.sources.table import StoredTable
 
 JULY = utc("2026-07-01")
@@ -46,6 +46,30 @@ def test_without_a_mark_only_dated_customers_are_fetched_again(spark, tmp_path):
     assert rows_of(stored, "customer_id", "load_run") == [(1, 1), (2, 2)]
 
 
+def test_a_changed_customer_rewrites_no_stored_file(spark, tmp_path):
+    customers = [{"customer_id": number, "city": "Ash", "updated_at": JULY} for number in range(3)]
+    files = set(load_changed_customers(raw_frame(spark, d.CUSTOMERS, customers), str(tmp_path)).inputFiles())
+    moved = {"customer_id": 1, "city": "Oak", "updated_at": utc("2026-08-01")}
+    stored = load_changed_customers(raw_frame(spark, d.CUSTOMERS, [*customers, moved]), str(tmp_path))
+    assert rows_of(stored, "customer_id", "city") == [(0, "Ash"), (1, "Oak"), (2, "Ash")]
+    assert files < set(stored.inputFiles())
+
+
+def test_tied_late_and_undated_orders_each_load_exactly_once(spark, tmp_path):
+    times = [JULY, JULY, utc("2026-06-30 23:59"), None, utc("2026-07-02"), utc("2020-01-01")]
+    orders = [{"order_id": number, "order_ts": time} for number, time in enumerate(times)]
+    items, products = raw_frame(spark, d.ORDER_ITEMS, orders), raw_frame(spark, d.PRODUCTS, [])
+    fact = MonthlySalesFact(spark, str(tmp_path))
+    for known in (1, 5, 6, 6):
+        fact.load(items, raw_frame(spark, d.ORDERS, orders[:known]), products)
+    assert rows_of(fact.read(), "order_id", "load_run") == [(0, 1), (1, 2), (2, 2), (3, 2), (4, 2), (5, 3)]
+
+    changes = [{"change_id": 1, "op": "D", "order_id": 1}, orders[2] | {"change_id": 2, "op": "U"}]
+    fact.refresh(raw_frame(spark, d.ORDER_CHANGES, changes), items, products)
+    fact.load(items, raw_frame(spark, d.ORDERS, orders), products)
+    assert rows_of(fact.read(), "order_id") == [(0,), (2,), (3,), (4,), (5,)]
+
+
 def test_the_mark_stays_when_the_write_fails(spark, messy, tmp_path, monkeypatch):
     def fail(*_):
         raise OSError

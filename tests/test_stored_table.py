@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tests.support import rows_of
 from tillhouse.errors import RowCountMismatch
 from tillhouse.incremental.compaction import compact
+from tillhouse.incremental.upserts import append_versions
+from tillhouse.sources.folder import Folder
 from tillhouse.sources.table import StoredTable
 
 ROWS = [(1, None), (2, 1), (3, 1), (4, -2)]
@@ -85,6 +87,30 @@ def test_compaction_bounds_files_both_ways_even_for_identical_rows(spark, table)
     assert table.progress == {"mark": 1}
 
 
+def test_compaction_gives_every_file_its_own_task(spark, tmp_path):
+    spark.range(2000).write.parquet(str(tmp_path / "plain"))
+    table = StoredTable(spark, str(tmp_path / "plain"), "part")
+    compact(table, (F.col("id") % 20).cast("int"))
+    assert len({file.rpartition("/part-")[2][:5] for file in table.read().inputFiles()}) == 20
+
+
+def test_the_newest_of_many_commits_is_found_without_listing_them(spark, table, monkeypatch):
+    nothing = table.draft(frame(spark, []))
+    monkeypatch.delattr(Folder, "names")
+    for version in range(2, 20):
+        table.append(nothing, {"mark": version})
+        assert reopened(table).progress == {"mark": version}
+
+
+def test_versions_are_appended_until_a_partition_is_crowded(spark, table):
+    files = set(table.read().inputFiles())
+    for appends in (2, 3, 1):
+        append_versions(table, frame(spark, [(2, 1)]), lambda rows: rows.distinct(), {}, most_appends=3)
+        assert dict(rows_of(table.file_counts())) == {None: 1, -2: 1, 1: appends}
+        assert rows_of(table.read().distinct()) == ROWS
+        assert len(files - set(table.read().inputFiles())) == (appends == 1)
+
+
 def test_compaction_leaves_tidy_partitions_alone(spark, table):
     table.append(table.draft(frame(spark, [(5, 1)])))
     tidy = set(table.read_partitions({None, -2}).inputFiles())

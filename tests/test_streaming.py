@@ -77,11 +77,12 @@ def test_a_stream_does_not_hide_the_rows_of_a_batch_load(spark, messy, lake, tmp
     assert not spark.streams.active and not Path(lake.silver(d.WEB_EVENTS)).exists()
 
 
-def test_dedup_passes_one_whole_row_per_id(spark, messy, path, replay):
+def test_dedup_passes_one_whole_row_per_id_and_keeps_no_state(spark, messy, path, replay):
     replay(lambda stream: await_all(start_event_dedup(stream, path)), d.WEB_EVENTS)
     events, passed = rows_of(load(spark, messy, d.WEB_EVENTS)), rows_of(read_events(spark, path))
     assert [row[0] for row in passed] == sorted({row[0] for row in events})
     assert set(passed) <= set(events)
+    assert not Path(path, "_checkpoint", "state").exists()
 
 
 @pytest.mark.parametrize("crash", ["before its commit", "after its commit"])
@@ -156,6 +157,22 @@ def test_payments_match_whether_they_come_before_or_after_their_order(spark, mes
     assert_same_rows(rows_of(read_payment_matches(spark, path)), expected)
 
 
+def test_a_payment_settles_only_its_own_order_and_its_copies_are_not_stored(spark, path, tmp_path):
+    orders = [{"order_id": number, "order_ts": utc("2026-01-15")} for number in range(50)]
+    raw_frame(spark, d.ORDERS, orders).write.save(str(tmp_path / "orders"), AVRO)
+    payment = {"payment_id": "p", "order_id": 7, "customer_id": 1, "payment_ts": "2026-01-15", "amount": 1.0}
+    files = set()
+    for payments, stored_rows in (([], 50), ([payment] * 3, 52), ([payment], 53)):
+        paid = raw_frame(spark, d.PAYMENTS, [row | {"payment_status": "SUCCESS"} for row in payments])
+        paid.write.save(str(tmp_path / "payments"), AVRO, mode="append")
+        streams = (read_arrivals(spark, str(tmp_path / dataset.name), dataset) for dataset in (d.ORDERS, d.PAYMENTS))
+        await_all(start_payment_match(*streams, path, Period.MONTH))
+        stored = StoredTable(spark, path).read()
+        assert stored.count() == stored_rows and files < set(stored.inputFiles())
+        files = set(stored.inputFiles())
+    assert rows_of(read_payment_matches(spark, path).filter("paid_in_time"), "order_id", "payments_count") == [(7, 1)]
+
+
 def test_a_table_is_not_continued_with_another_period_or_without_its_checkpoint(spark, path, tmp_path):
     event = {"event_id": "e", "customer_id": 1, "product_id": 1, "event_ts": "2026-01-01"}
     raw_frame(spark, d.WEB_EVENTS, [event]).write.save(str(tmp_path / "inbox"), AVRO)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,8 +71,9 @@ def _layout(rows: DataFrame, name: str) -> dict[Partition, _Files]:
 
 def _deal(rows: DataFrame, name: str, needed: Mapping[Partition, int]) -> DataFrame:
     """Deal each partition's rows among as many tasks as it needs files, so a huge one is written in parallel."""
+    slots = zip(needed, needed.values(), accumulate(needed.values(), initial=0), strict=False)
     # One row per partition, all of which are in memory here already.
-    counts = F.broadcast(literal_table(rows.sparkSession, {"_partition": "int", "_files": "int"}, needed.items()))
-    counted = rows.join(counts, F.col(name).eqNullSafe(F.col("_partition")))
-    dealt = counted.repartition(max(1, sum(needed.values())), name, F.pmod(F.xxhash64("_file", "_row"), "_files"))
-    return dealt.drop("_file", "_row", *counts.columns)
+    files = literal_table(rows.sparkSession, {"_partition": "int", "_files": "int", "_first_task": "int"}, slots)
+    counted = rows.join(F.broadcast(files), F.col(name).eqNullSafe(F.col("_partition")))
+    task = (F.col("_first_task") + F.pmod(F.xxhash64("_file", "_row"), "_files")).cast("int")
+    return counted.repartitionById(max(1, sum(needed.values())), task).drop("_file", "_row", *files.columns)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import CUSTOMER_DETAILS, CUSTOMERS
 from tillhouse.functions.numbers import id_block
 from tillhouse.incremental.marks import Mark
+from tillhouse.incremental.upserts import append_versions
 from tillhouse.operators.dedup import keep_last
 from tillhouse.operators.timeline import with_next, with_previous
 from tillhouse.plans.codes import is_delete
@@ -31,8 +32,13 @@ def load_changed_customers(source: DataFrame, path: str) -> DataFrame:
     mark = Mark.of(table)
     fetched = clean(mark.rows_above(source, "updated_at"), CUSTOMERS)
     fetched = materialize(fetched.withColumns({"load_run": F.lit(mark.runs + 1), "id_block": id_block("customer_id")}))
-    table.fold(fetched, dim_customer, mark.after(fetched, "updated_at").progress)
-    return table.read().drop("id_block")
+    append_versions(table, fetched, dim_customer, mark.after(fetched, "updated_at").progress)
+    return read_loaded_customers(source.sparkSession, path)
+
+
+def read_loaded_customers(spark: SparkSession, path: str) -> DataFrame:
+    """The newest row of each customer that the loads have fetched."""
+    return dim_customer(StoredTable(spark, path).read()).drop("id_block")
 
 
 def customer_versions(customer_changes: DataFrame) -> DataFrame:

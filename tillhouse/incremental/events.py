@@ -8,26 +8,37 @@ from pyspark.sql import functions as F
 from tillhouse.datasets import WEB_EVENTS
 from tillhouse.functions.times import month_key
 from tillhouse.operators.dedup import keep_first
+from tillhouse.operators.sieve import likely_matches
 from tillhouse.plans.star import fact_events
-from tillhouse.sources.table import StoredTable
+from tillhouse.runtime import cached
+from tillhouse.sources.table import Progress, StoredTable
 
 
 def add_unseen_events(events: DataFrame, path: str, load_no: int) -> DataFrame:
     """Add the earliest row of each event id among these Silver events that is not stored yet.
 
     A late event joins the month of its own time as a new file, so stored rows are never touched
-    and no event is too late. A retry may carry another time than the original, so ids are looked
-    up in all months; only that one column is read. Returns the stored fact with each row's ``load_no``.
+    and no event is too late. Returns the stored fact with each row's ``load_no``.
     """
     table = StoredTable(events.sparkSession, path, partition_by="month_key")
-    unseen = keep_first(events.select(*WEB_EVENTS.columns), ["event_id"], by=["event_ts"])
-    if table.exists:
-        unseen = unseen.join(table.read().select("event_id"), "event_id", "left_anti")
     stamps = {"load_no": F.lit(load_no), "month_key": month_key("event_ts")}
-    table.append(table.draft(fact_events(unseen).withColumns(stamps)))
+    append_unseen(table, fact_events(events.select(*WEB_EVENTS.columns)).withColumns(stamps))
     return table.read()
 
 
+def append_unseen(table: StoredTable, events: DataFrame, progress: Progress | None = None) -> None:
+    """Append the earliest row of each event id that the table does not hold yet.
+
+    A retry may carry another time than the original, so the id column of all partitions is read.
+    A sieve of the new ids thins it where it lies, and only likely matches are shuffled and compared.
+    """
+    with cached(keep_first(events, ["event_id"], by=["event_ts"])) as unseen:
+        if table.exists:
+            stored = likely_matches(table.read().select("event_id"), unseen, "event_id")
+            unseen = unseen.join(stored, "event_id", "left_anti")
+        table.append(table.draft(unseen), progress)
+
+
 def first_occurrences(events: DataFrame) -> DataFrame:
     """Each event id's earliest whole row, and how many ``copies`` redeliveries and retries made of it."""
     return keep_first(events, ["event_id"], by=["event_ts"], count_as="copies")

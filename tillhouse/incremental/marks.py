@@ -39,6 +39,6 @@ class Mark:
         return source.filter(F.col(time) > F.timestamp_micros(F.lit(self.newest)))
 
     def after(self, loaded: DataFrame, time: str) -> Mark:
-        """The mark once one more run has loaded these rows."""
+        """The mark once one more run has loaded these rows. Late rows never move it back."""
         newest = loaded.agg(F.unix_micros(F.max(time))).first()[0]
-        return Mark(self.runs + 1, self.newest if newest is None else newest)
+        return Mark(self.runs + 1, max((at for at in (self.newest, newest) if at is not None), default=None))

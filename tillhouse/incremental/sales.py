@@ -9,19 +9,19 @@ from tillhouse.datasets import ORDERS
 from tillhouse.functions.numbers import money_sum
 from tillhouse.functions.times import month_key
 from tillhouse.incremental.marks import Mark
-from tillhouse.incremental.orders import final_changes
+from tillhouse.incremental.orders import final_changes, seen_changes
 from tillhouse.operators.joins import within_key_range
 from tillhouse.plans.codes import is_delete
 from tillhouse.plans.star import fact_sales
+from tillhouse.runtime import materialize
 from tillhouse.sources.table import Draft, StoredTable
 
 
 class MonthlySalesFact:
     """The rows of ``fact_sales`` in one folder per ``month_key``; undated orders have one of their own.
 
-    ``load_run`` tells which load added a row, and is null for a row that a refresh wrote. After the
-    first load, keep a table current either by further loads or from the change log, not by both:
-    a load would add an order again that a refresh has already inserted.
+    ``load_run`` tells which load added a row, and is null for a row that a refresh wrote. Once a
+    refresh has seen a change of an order, the change log decides about it and loads leave it alone.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -32,7 +32,7 @@ class MonthlySalesFact:
         return self.table.read()
 
     def load(self, order_items: DataFrame, orders: DataFrame, products: DataFrame) -> None:
-        """Add the sales of all orders the first time, and after that of those placed since the newest loaded one.
+        """Add the sales of all orders that are not loaded yet, however late they come and whether or not dated.
 
         Stored files are not rewritten. The rows appear together with the mark that covers them,
         so a load that stops halfway and is started again adds each row exactly once.
@@ -43,13 +43,21 @@ class MonthlySalesFact:
     def write_new(self, order_items: DataFrame, orders: DataFrame, products: DataFrame) -> Draft:
         """The first half of :meth:`load`: write the new sales without publishing them."""
         mark = Mark.of(self.table)
-        orders = mark.rows_above(orders, "order_ts")
         if mark.runs:
+            orders = materialize(self._not_loaded(orders, mark))
             order_items = within_key_range(order_items, orders, "order_id")
         sales = fact_sales(order_items, orders, products)
         stamps = {"load_run": F.lit(mark.runs + 1), "month_key": month_key("order_ts")}
         return self.table.draft(sales.withColumns(stamps))
 
+    def _not_loaded(self, orders: DataFrame, mark: Mark) -> DataFrame:
+        """Orders above the mark are new for sure. All others are looked up among the stored order ids."""
+        is_above = (F.col("order_ts") > F.timestamp_micros(F.lit(mark.newest).cast("long"))).eqNullSafe(True)
+        stored = self.read().select("order_id").distinct()
+        new = orders.filter(is_above).unionByName(orders.filter(~is_above).join(stored, "order_id", "left_anti"))
+        logged = seen_changes(self.table)
+        return new.join(logged.read(), "order_id", "left_anti") if logged.exists else new
+
     def refresh(self, order_changes: DataFrame, order_items: DataFrame, products: DataFrame) -> None:
         """Carry a cleaned change log into the fact: items vanish, appear or move with their order.
 

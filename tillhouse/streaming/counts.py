@@ -14,6 +14,7 @@ from tillhouse.functions.times import date_key, hour_start, month_key, utc_date
 from tillhouse.plans.codes import ADD_TO_CART, PURCHASE, VIEW, is_event
 from tillhouse.plans.orders import product_traits
 from tillhouse.plans.silver import valid_rows
+from tillhouse.runtime import cached
 from tillhouse.sources.table import Progress, StoredTable
 from tillhouse.streaming.runner import start_folding
 
@@ -31,12 +32,14 @@ def start_hourly_counts(
     is_too_late = F.datediff("landed_on", utc_date("event_ts")) > max_days_late
 
     def apply(table: StoredTable, batch: DataFrame, progress: Progress) -> None:
-        batch.filter(is_too_late).write.mode("overwrite").parquet(f"{too_late_path}/batch_id={progress['batch_id']}")
-        hours = batch.filter(~is_too_late).groupBy(
-            hour_start("event_ts").alias("hour_start"), as_code("event_type").alias("event_type")
-        )
-        counted = hours.agg(F.count("*").alias("event_count")).withColumn("month_key", month_key("hour_start"))
-        table.fold(counted, lambda rows: _add_up(rows, ["month_key", "hour_start", "event_type"]), progress)
+        with cached(batch):
+            too_late = batch.filter(is_too_late)
+            too_late.write.mode("overwrite").parquet(f"{too_late_path}/batch_id={progress['batch_id']}")
+            hours = batch.filter(~is_too_late).groupBy(
+                hour_start("event_ts").alias("hour_start"), as_code("event_type").alias("event_type")
+            )
+            counted = hours.agg(F.count("*").alias("event_count")).withColumn("month_key", month_key("hour_start"))
+            table.fold(counted, lambda rows: _add_up(rows, ["month_key", "hour_start", "event_type"]), progress)
 
     return start_folding(valid_rows(raw_events, WEB_EVENTS), path, "month_key", apply, every)
 

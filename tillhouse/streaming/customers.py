@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.datasets import CUSTOMER_CHANGES, CUSTOMER_DETAILS
 from tillhouse.functions.numbers import id_block
+from tillhouse.incremental.upserts import append_versions
 from tillhouse.operators.dedup import keep_last
 from tillhouse.plans.codes import is_delete
 from tillhouse.plans.silver import clean
@@ -22,7 +23,7 @@ def start_customer_dimension(raw_changes: DataFrame, path: str, every: str | Non
     """
 
     def apply(table: StoredTable, batch: DataFrame, progress: Progress) -> None:
-        table.fold(batch, lambda rows: keep_last(rows, ["customer_id"], by=["last_change_id"]), progress)
+        append_versions(table, batch, _last_changes, progress)
 
     changes = clean(raw_changes, CUSTOMER_CHANGES).select(
         "customer_id",
@@ -38,4 +39,8 @@ def start_customer_dimension(raw_changes: DataFrame, path: str, every: str | Non
 
 def read_customer_dimension(spark: SparkSession, path: str) -> DataFrame:
     """The customers who exist now."""
-    return read_result(spark, path).filter(~F.col("is_deleted")).drop("is_deleted")
+    return _last_changes(read_result(spark, path)).filter(~F.col("is_deleted")).drop("is_deleted")
+
+
+def _last_changes(changes: DataFrame) -> DataFrame:
+    return keep_last(changes, ["customer_id"], by=["last_change_id"])

@@ -1,4 +1,4 @@
-"""Passing web events on as they arrive. Spark's file sink logs what it wrote, which makes appends exactly-once."""
+"""Passing web events on as they arrive, each exactly once."""
 
 from __future__ import annotations
 
@@ -7,22 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.datasets import WEB_EVENTS
-from tillhouse.functions.times import date_key
-from tillhouse.operators.dedup import thin_copies
+from tillhouse.functions.times import date_key, month_key
+from tillhouse.incremental.events import append_unseen
 from tillhouse.operators.frames import union_all
 from tillhouse.plans.silver import rejected_rows, valid_rows
-from tillhouse.runtime import overridden
 from tillhouse.sources.folder import Folder
 from tillhouse.sources.lake import Lake
-from tillhouse.streaming.runner import triggered
-
-# State on disk. Counting its rows would cost a second lookup for every new id.
-_DISK_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
+from tillhouse.sources.table import StoredTable
+from tillhouse.streaming.runner import start_folding, triggered
 
 
 def start_event_ingest(raw_events: DataFrame, lake: Lake, every: str | None = None) -> list[StreamingQuery]:
@@ -32,25 +24,18 @@ def start_event_ingest(raw_events: DataFrame, lake: Lake, every: str | None = No
     return [_start_appending(rows(raw_events, WEB_EVENTS), path, every) for path, rows in zones.items()]
 
 
-def start_event_dedup(
-    raw_events: DataFrame, path: str, every: str | None = None, partitions: int | None = None
-) -> StreamingQuery:
-    """Append each valid event the first time that its id is seen.
+def start_event_dedup(raw_events: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
+    """Append each valid event the first time that its id is seen, to a table stored by month.
 
-    A copy may come any time later, so ids are remembered for good, in RocksDB rather than on the heap.
-    The first start fixes how many ``partitions`` share them, by default the session's shuffle partitions.
-    Copies are thinned out before the shuffle, or a client stuck in a retry loop would flood one task.
+    A copy may come any time later. The stored ids are the memory for that, so the stream keeps no state of its own.
     """
-    _refuse_batch_output(raw_events.sparkSession, path)
-    events = thin_copies(valid_rows(raw_events, WEB_EVENTS), "event_id")
-    spread = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
-    with overridden(raw_events.sparkSession, _DISK_STATE | spread):
-        return _start_appending(events.dropDuplicates(["event_id"]), path, every)
+    events = valid_rows(raw_events, WEB_EVENTS).select(*WEB_EVENTS.columns, month_key("event_ts").alias("month_key"))
+    return start_folding(events, path, "month_key", append_unseen, every)
 
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:
     """The events that a stream has committed at ``path``; files of an unfinished batch are not seen."""
-    return spark.read.schema(WEB_EVENTS.silver_schema).parquet(path)
+    return StoredTable(spark, path).read(WEB_EVENTS.silver_schema)
 
 
 def count_ingested_events(spark: SparkSession, lake: Lake) -> DataFrame:

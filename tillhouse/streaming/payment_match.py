@@ -8,15 +8,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.datasets import PAYMENTS
 from tillhouse.functions.times import DAY, elapsed, shifted
+from tillhouse.incremental.upserts import append_versions
+from tillhouse.operators.dedup import keep_last
 from tillhouse.operators.joins import join_evenly
 from tillhouse.plans.codes import SUCCESS, is_payment
 from tillhouse.plans.orders import dated
 from tillhouse.plans.silver import valid_rows
+from tillhouse.runtime import cached
 from tillhouse.sources.table import Progress, StoredTable
 from tillhouse.streaming.runner import Period, read_result, start_folding
 
 PAYMENT_DEADLINE = DAY
 
+_VERDICT = ("payments_count", "first_paid_ts", "paid_in_time")
+
 
 def start_payment_match(
     raw_orders: DataFrame, raw_payments: DataFrame, path: str, period: Period = Period.DAY, every: str | None = None
@@ -25,11 +30,15 @@ def start_payment_match(
 
     Spark's stream-stream outer join needs a watermark and would drop whatever is later. Instead,
     each payment is filed in the table under the one or two periods in which its order can lie,
-    and a batch settles just the periods that its orders and payments touch.
+    and a batch settles just the orders that it names and appends their new verdicts.
     """
 
     def apply(table: StoredTable, batch: DataFrame, progress: Progress) -> None:
-        table.fold(batch, lambda rows: _settle(rows, period.value), progress)
+        with cached(batch.distinct()) as arrived:
+            known = _known_about(table, arrived) if table.exists else arrived.limit(0)
+            new_payments = arrived.filter(~_is_order()).subtract(known)
+            rows = _settle(arrived.union(known), period.value).unionByName(new_payments, allowMissingColumns=True)
+            append_versions(table, rows.withColumn("batch_id", F.lit(progress["batch_id"])), _newest, progress)
 
     orders = dated(raw_orders).select(period.of("order_ts").alias(period.value), "order_id", "order_ts")
     order_periods = F.array(period.of(shifted("payment_ts", -PAYMENT_DEADLINE)), period.of("payment_ts"))
@@ -43,20 +52,31 @@ def start_payment_match(
 
 def read_payment_matches(spark: SparkSession, path: str) -> DataFrame:
     """Each order that has arrived, and whether it was paid in time."""
-    matches = read_result(spark, path).filter(_is_order())
-    return matches.select("order_id", "order_ts", "payments_count", "first_paid_ts", "paid_in_time")
+    matches = _newest(read_result(spark, path).filter(_is_order()))
+    return matches.select("order_id", "order_ts", *_VERDICT)
 
 
 def _is_order() -> Column:
     return F.col("order_ts").isNotNull()
 
 
+def _known_about(table: StoredTable, arrived: DataFrame) -> DataFrame:
+    """The stored orders and payments that share an order id with a batch, from the batch's periods alone."""
+    nearby = table.read_partitions(table.partitions_in(arrived)).select(*arrived.columns)
+    return join_evenly(nearby, arrived.select("order_id"), "order_id", "left_semi").select(*arrived.columns)
+
+
+def _newest(rows: DataFrame) -> DataFrame:
+    """Each payment, and each order with its newest verdict."""
+    return keep_last(rows, [name for name in rows.columns if name not in (*_VERDICT, "batch_id")], by=["batch_id"])
+
+
 def _settle(rows: DataFrame, period: str) -> DataFrame:
-    """Count the payments of every order afresh. The payments stay, since a copy or their order may yet come."""
+    """Count the payments of every order afresh."""
     orders = rows.filter(_is_order()).select(period, "order_id", "order_ts")
     payments = rows.filter(~_is_order()).select(period, "order_id", "payment_id", "payment_ts")
     in_time = elapsed("order_ts", "payment_ts").between(0, PAYMENT_DEADLINE)
-    matches = (
+    return (
         join_evenly(payments, orders, [period, "order_id"])
         .filter(in_time)
         .unionByName(orders, allowMissingColumns=True)
@@ -64,4 +84,3 @@ def _settle(rows: DataFrame, period: str) -> DataFrame:
         .agg(F.count_distinct("payment_id").alias("payments_count"), F.min("payment_ts").alias("first_paid_ts"))
         .withColumn("paid_in_time", F.col("payments_count") > 0)
     )
-    return matches.unionByName(payments, allowMissingColumns=True)

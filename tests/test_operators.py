@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.support import assert_same_rows, final_plan, rows_of, utc
 from tillhouse.functions.times import MINUTE
-from tillhouse.operators.dedup import keep_first, keep_last, thin_copies
+from tillhouse.operators.dedup import keep_first, keep_last
 from tillhouse.operators.graphs import connected_components, page_rank
 from tillhouse.operators.itemsets import Baskets, frequent_pairs, frequent_sets
 from tillhouse.operators.joins import join_evenly
 from tillhouse.operators.ranking import exact_percentiles, running_totals
+from tillhouse.operators.sieve import sift
 from tillhouse.operators.timeline import asof_join, merge_spans, with_next, with_previous
 from tillhouse.runtime import overridden
 
@@ -100,13 +101,20 @@ def test_kept_rows_are_whole_and_counted(spark):
     assert rows_of(keep_last(rows, ["key"], by=["at"])) == [(None, 2, 5), ("b", 1, 2)]
 
 
-def test_thinning_keeps_every_key_but_few_copies_of_a_hot_one(spark):
-    key = F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 3 == 1, F.col("id").cast("string"))
-    rows = spark.range(0, 60_000, numPartitions=4).select(key.alias("key"), "id")
-    thinned, everything = rows_of(thin_copies(rows, "key")), rows_of(rows)
-    copies = Counter(key for key, _ in thinned)
-    assert set(thinned) <= set(everything) and set(copies) == {key for key, _ in everything}
-    assert copies["hot"] <= 8 and copies[None] <= 8
+def test_a_sieve_catches_every_wanted_row_and_few_others_until_it_is_full(spark):
+    rows = spark.range(20_000)
+    wanted = rows.filter("id < 1000").select(F.xxhash64("id"))
+    for slots, most in ((1024, 1100), (1, 20_000)):
+        caught = {id for (id,) in rows_of(sift(rows, F.xxhash64("id"), wanted, slots).filter("caught"), "row.id")}
+        assert caught >= set(range(1000)) and len(caught) <= most
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("key_type", ["bigint", "decimal(20,0)"])
+def test_keys_of_different_types_join_as_in_a_plain_join(spark, how, key_type):
+    rows = spark.createDataFrame([(1, "a"), (-2, "b"), (3, "c"), (None, "d")], "key int, text string")
+    other = spark.createDataFrame([(1,), (-2,), (2**32 + 3,)], "key long").select(F.col("key").cast(key_type))
+    assert rows_of(join_evenly(rows, other, "key", how)) == rows_of(rows.join(other, "key", how)) != []
 
 
 @pytest.fixture
@@ -204,6 +212,27 @@ def test_huge_baskets_are_never_paired_up(spark):
     assert rows_of(pairs, "a", "b", "baskets") == [(item, item + 1, 3) for item in range(0, size, 2)]
 
 
+def test_many_wide_baskets_that_overlap_little_are_not_paired_up(spark):
+    """Each item is in its row, its column and a diagonal of a grid. Pairing those would take 96 million rows."""
+    side, item = 401, F.col("item")
+    row, column = F.floor(item / side), item % side
+    baskets = F.array(row, side + column, 2 * side + (row + column) % side)
+    grid = spark.range(side**2).toDF("item").select(F.explode(baskets).alias("basket"), "item")
+    twin = grid.filter("item = 5").withColumn("item", F.lit(-1))
+    assert rows_of(frequent_pairs(Baskets.of(grid.union(twin), "basket", "item", 3)), "a", "b", "baskets") == [(-1, 5, 3)]
+
+
+@pytest.mark.parametrize("min_baskets", [1, 2, 3])
+def test_pairs_of_loose_and_popular_items_are_counted_exactly(spark, min_baskets):
+    draw = random.Random(min_baskets)
+    sizes = [draw.randint(20, 40) for _ in range(14)] + [draw.randint(2, 5) for _ in range(150)]
+    pool = [*range(110), *list(range(6)) * 10]
+    members = sorted({(basket, item) for basket, size in enumerate(sizes) for item in draw.sample(pool, size)})
+    baskets = Baskets.of(spark.createDataFrame(members, "basket long, item long"), "basket", "item", min_baskets)
+    expected = [(*pair, count) for pair, count in brute_force.frequent_sets(members, (2,), least=min_baskets).items()]
+    assert_same_rows(rows_of(frequent_pairs(baskets, wide=8), "a", "b", "baskets"), expected)
+
+
 def test_the_share_of_baskets_raises_the_threshold_exactly(spark):
     def threshold(count):
         rows = spark.range(count).withColumn("item", F.lit(1))

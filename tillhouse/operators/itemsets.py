@@ -23,6 +23,8 @@ WIDE_BASKET = 128
 # An item skips at most this many baskets, since each costs a lookup for each of its candidates.
 _MOST_SKIPPED = 16
 
+_PAIR = ("a", "b", "a_baskets", "b_baskets")
+
 
 @dataclass(frozen=True)
 class Baskets:
@@ -54,55 +56,93 @@ class Baskets:
 def frequent_pairs(baskets: Baskets, wide: int = WIDE_BASKET) -> DataFrame:
     """Each frequent pair ``a < b`` with its shared ``baskets``, and ``a_baskets`` and ``b_baskets``.
 
-    Pairing up a wide basket is quadratic, so prefix filtering (Chaudhuri et al., 2006) avoids it.
-    If a pair needs n shared baskets, each item can skip its n - 1 widest ones: the narrowest
-    basket that a frequent pair shares is skipped by neither item, so the pair is still found.
-    The skipped baskets are then looked up for the pairs found, which makes their counts exact.
+    Pairing up a wide basket is quadratic, and two things avoid it. *Loose* items, which are in few
+    wide baskets, are not paired with each other there; see :func:`_count_loose_pairs`. For all
+    other pairs there is prefix filtering; see :func:`_add_skipped_baskets`.
     """
-    members = baskets.members
+    members, is_frequent = baskets.members, F.col("baskets") >= baskets.min_baskets
     wide_members = members.filter(F.col("width") > wide)
     wide_count = wide_members.select("basket").distinct().count()
     skips = min(baskets.min_baskets - 1, _MOST_SKIPPED, wide_count)
     if skips < 1:
-        return _count_meetings(members, wide).filter(F.col("baskets") >= baskets.min_baskets)
+        return _count_meetings(members.withColumn("loose", F.lit(False)), wide).drop("loose").filter(is_frequent)
 
+    loose = materialize(_loose_items(wide_members, wide))
     widest = top_per_group(wide_members, ["item"], [F.desc("width"), F.desc("basket")], skips, "place")
     skipped = materialize(widest.select("basket", "item"))
-    met = _count_meetings(members.join(skipped, ["basket", "item"], "left_anti"), wide)
-    most_missed = min(2 * skips, wide_count)
-    candidates = materialize(met.filter(F.col("baskets") + most_missed >= baskets.min_baskets))
+    flags = loose.select("item", F.lit(True).alias("loose"))
+    visited = join_evenly(members.join(skipped, ["basket", "item"], "left_anti"), flags, "item", "left")
+    hopeful = F.col("loose") | (F.col("baskets") + min(2 * skips, wide_count) >= baskets.min_baskets)
+    met = materialize(_count_meetings(visited.fillna(False, ["loose"]), wide).filter(hopeful))
+    both_loose = _count_loose_pairs(met.filter("loose").drop("loose"), loose, baskets.min_baskets)
+    others = _add_skipped_baskets(met.filter("NOT loose").drop("loose"), skipped, wide_members)
+    return both_loose.unionByName(others).filter(is_frequent)
+
+
+def _loose_items(wide_members: DataFrame, wide: int) -> DataFrame:
+    """Items with far fewer pairs of wide baskets than partners in them, and those baskets, narrowest first."""
+    counts = wide_members.groupBy("item").agg(F.count("*").alias("count"), F.avg("width").alias("partners"))
+    few = counts.filter((F.col("count") <= wide) & (F.col("count") ** 2 <= F.col("partners"))).select("item")
+    in_order = F.sort_array(F.collect_list(F.struct("width", "basket")))["basket"].alias("wide_baskets")
+    return join_evenly(wide_members, few, "item", "left_semi").groupBy("item", "item_baskets").agg(in_order)
+
+
+def _count_meetings(members: DataFrame, wide: int) -> DataFrame:
+    """How often two items meet, but for two loose ones in a wide basket, which is cut into blocks for the rest."""
+    blocks, passive = F.ceil(F.col("width") / wide), F.col("loose") & (F.col("width") > wide)
+    member = F.struct("item", "item_baskets", "loose")
+    first = members.select("basket", F.pmod(F.xxhash64("item"), blocks), member, passive)
+    second = members.filter(~passive).select("basket", F.explode(F.sequence(F.lit(0), blocks - 1)), member)
+    meetings = first.toDF("basket", "block", "x", "passive").join(second.toDF("basket", "block", "y"), ["basket", "block"])
+    in_order = F.col("x.item") < F.col("y.item")
+    a, b = (F.when(in_order, F.col(this)).otherwise(F.col(that)) for this, that in ("xy", "yx"))
+    pairs = meetings.filter(in_order | F.col("passive")).select(
+        a["item"], b["item"], a["item_baskets"], b["item_baskets"], F.col("x.loose") & F.col("y.loose")
+    )
+    return pairs.toDF(*_PAIR, "loose").groupBy(*_PAIR, "loose").agg(F.count("*").alias("baskets"))
+
+
+def _count_loose_pairs(met: DataFrame, loose: DataFrame, min_baskets: int) -> DataFrame:
+    """Exact counts for pairs of loose items, of which ``met`` has the meetings in narrow baskets.
+
+    A frequent pair that shares no narrow basket shares ``min_baskets`` wide ones. It is found by
+    joining on two of them, the narrowest, which are among neither item's ``min_baskets - 2`` widest.
+    """
+    held = F.col("wide_baskets")
+    usable = F.slice(held, 1, F.size(held) - (min_baskets - 2))
+    by_two = (
+        loose.filter(F.size(held) >= min_baskets)
+        .withColumn("one", F.explode(usable))
+        .withColumn("another", F.explode(usable))
+        .filter(F.col("one") < F.col("another"))
+        .select("one", "another", "item", "item_baskets")
+    )
+    a, b = (by_two.toDF("one", "another", side, f"{side}_baskets") for side in "ab")
+    in_wide = a.join(b, ["one", "another"]).filter(F.col("a") < F.col("b")).select(*_PAIR, F.lit(0).alias("baskets"))
+    pairs = _add_up(met.unionByName(in_wide))
+    for side in "ab":
+        pairs = join_evenly(pairs, loose.select("item", held).toDF(side, f"{side}_wide"), side)
+    return pairs.select(*_PAIR, (F.col("baskets") + F.size(F.array_intersect("a_wide", "b_wide"))).alias("baskets"))
+
+
+def _add_skipped_baskets(met: DataFrame, skipped: DataFrame, wide_members: DataFrame) -> DataFrame:
+    """Complete the counts of pairs that were found by prefix filtering (Chaudhuri et al., 2006).
+
+    If a pair needs n shared baskets, each item can skip its n - 1 widest ones: the narrowest
+    basket that a frequent pair shares is skipped by neither item, so the pair is still found.
+    """
 
     def skipped_by(item: str, partner: str) -> DataFrame:
-        visits = join_evenly(candidates.drop("baskets"), skipped.withColumnRenamed("item", item), item)
+        visits = join_evenly(met.drop("baskets"), skipped.withColumnRenamed("item", item), item)
         holders = wide_members.select("basket", F.col("item").alias(partner))
         return join_evenly(visits, holders, ["basket", partner], "left_semi")
 
     missed = skipped_by("a", "b").unionByName(skipped_by("b", "a")).distinct()
-    return (
-        candidates.unionByName(missed.drop("basket").withColumn("baskets", F.lit(1)))
-        .groupBy("a", "b", "a_baskets", "b_baskets")
-        .agg(F.sum("baskets").alias("baskets"))
-        .filter(F.col("baskets") >= baskets.min_baskets)
-    )
+    return _add_up(met.unionByName(missed.drop("basket").withColumn("baskets", F.lit(1))))
 
 
-def _count_meetings(members: DataFrame, wide: int) -> DataFrame:
-    """How often two items meet. What is left of a wide basket is cut into blocks for separate tasks."""
-    blocks = F.ceil(F.col("width") / wide)
-    first = members.select(
-        "basket",
-        F.pmod(F.xxhash64("item"), blocks).alias("block"),
-        F.col("item").alias("a"),
-        F.col("item_baskets").alias("a_baskets"),
-    )
-    second = members.select(
-        "basket",
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("block"),
-        F.col("item").alias("b"),
-        F.col("item_baskets").alias("b_baskets"),
-    )
-    meetings = first.join(second, ["basket", "block"]).filter(F.col("a") < F.col("b"))
-    return meetings.groupBy("a", "b", "a_baskets", "b_baskets").agg(F.count("*").alias("baskets"))
+def _add_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*_PAIR).agg(F.sum("baskets").alias("baskets"))
 
 
 def frequent_sets(baskets: Baskets, max_size: int, wide: int = WIDE_BASKET) -> DataFrame:
@@ -110,20 +150,24 @@ def frequent_sets(baskets: Baskets, max_size: int, wide: int = WIDE_BASKET) -> D
 
     Sets grow level by level (Agrawal and Srikant, 1994), and only by items that form a frequent
     pair with all their members. They grow from their rarest item to their commonest, so the
-    baskets of a best seller are looked up but never multiplied by its many partners.
+    baskets of a best seller are looked up but never multiplied by its many partners. A set
+    tries the other items of a narrow basket, and in a wide one its own possible extensions.
     """
-    members = baskets.members.select("basket", "item")
+    members = baskets.members.select("basket", "item", (F.col("width") > wide).alias("is_wide"))
     a_is_rarer = F.col("a_baskets") <= F.col("b_baskets")
     rarest_first = F.when(a_is_rarer, F.array("a", "b")).otherwise(F.array("b", "a"))
     levels = [materialize(frequent_pairs(baskets, wide).select(rarest_first.alias("items"), "baskets"))]
     partners = levels[0].select(F.col("items")[0].alias("member"), F.col("items")[1].alias("item"))
 
     def extend(holders: DataFrame, extensions: DataFrame) -> DataFrame:
-        tried = join_evenly(holders, extensions, "items")
-        held = join_evenly(tried, members, ["basket", "item"], "left_semi")
-        return held.select("basket", F.concat("items", F.array("item")).alias("items"))
-
-    singles = members.select("basket", F.array("item").alias("items"))
+        offered = join_evenly(holders.filter("NOT is_wide"), members, ["basket", "is_wide"])
+        tried = join_evenly(holders.filter("is_wide"), extensions, "items")
+        held = join_evenly(offered, extensions, ["items", "item"], "left_semi").unionByName(
+            join_evenly(tried, members, ["basket", "item", "is_wide"], "left_semi")
+        )
+        return held.select("basket", "is_wide", F.concat("items", F.array("item")).alias("items"))
+
+    singles = members.select("basket", "is_wide", F.array("item").alias("items"))
     holders = extend(singles, partners.select(F.array("member").alias("items"), "item"))
     for size in range(3, max_size + 1):
         holders = extend(holders, _extensions(levels[-1], size - 1, partners))

@@ -10,7 +10,7 @@ from tillhouse.datasets import ORDER_ITEMS, ORDERS, PAYMENTS, PRODUCTS, SHIPMENT
 from tillhouse.models.anomalies import score_payments
 from tillhouse.models.delivery_time import predict_delivery_hours
 from tillhouse.models.demand import forecast_category_demand
-from tillhouse.models.recommendations import recommend_products
+from tillhouse.models.recommendations import TASTES, recommend_products
 from tillhouse.models.repeat_purchase import predict_repeat_purchases
 from tillhouse.models.segments import segment_customers
 from tillhouse.shop import load, load_all
@@ -20,9 +20,11 @@ TRAINING_CUTOFF = date(2026, 8, 1)
 FORECAST_START = date(2026, 10, 1)
 
 
-def product_recommendations(spark: SparkSession, source: str, cutoff: date = TRAINING_CUTOFF) -> DataFrame:
+def product_recommendations(
+    spark: SparkSession, source: str, cutoff: date = TRAINING_CUTOFF, tastes: int = TASTES
+) -> DataFrame:
     """Ten new products for each buyer."""
-    return recommend_products(*load_all(spark, source, ORDER_ITEMS, ORDERS), cutoff)
+    return recommend_products(*load_all(spark, source, ORDER_ITEMS, ORDERS), cutoff, tastes=tastes)
 
 
 def customer_segments(spark: SparkSession, source: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Recommending products from what buyers of like taste have bought.
 
-Each best seller stands for a taste. A product leans to a taste if that best seller's buyers pick
-it unusually often, and a buyer has the taste that their products lean to most. Every taste ranks
-the whole catalog, and a buyer gets the best products of that ranking that are new to them.
+Implicit matrix factorization (Hu, Koren and Volinsky, 2008) learns a vector for every buyer from
+all purchases, and k-means groups those vectors into tastes. Every taste ranks the whole catalog,
+and a buyer gets the best products of that ranking that are new to them.
 
 So the work grows with purchases times tastes. Buyers are never compared with one another, products
 never with one another, and no buyer is scored against the whole catalog.
@@ -12,6 +12,10 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,15 +24,19 @@ from tillhouse.models.smoothing import shrunk_mean
 from tillhouse.operators.joins import join_evenly
 from tillhouse.operators.ranking import running_totals, top_per_group
 from tillhouse.plans.orders import order_lines
-from tillhouse.runtime import materialize
+from tillhouse.runtime import checkpoint, materialize
 
-# How many buyers' worth of evidence it takes to move a product's leaning, and a taste's ranking.
-LEANING_PRIOR = 2
+TASTES = 16
+
+# How many buyers' worth of evidence it takes to move a taste's ranking away from the best sellers.
 RANKING_PRIOR = 30
 
+_FACTORIZATION = {"implicitPrefs": True, "rank": 8, "alpha": 10.0, "regParam": 0.1, "maxIter": 8}
+_SEED = 1
+
 
 def recommend_products(
-    order_items: DataFrame, orders: DataFrame, cutoff: date, count: int = 10, tastes: int = 16
+    order_items: DataFrame, orders: DataFrame, cutoff: date, count: int = 10, tastes: int = TASTES
 ) -> DataFrame:
     """For each buyer, the ``count`` best products that others have bought and they have not.
 
@@ -37,7 +45,7 @@ def recommend_products(
     lines = order_lines(order_items, orders.filter(F.col("order_ts") < midnight(cutoff)))
     purchases = materialize(lines.select("customer_id", "product_id").dropna().distinct())
     popularity = materialize(purchases.groupBy("product_id").agg(F.count("*").alias("buyers")))
-    buyers = materialize(_assign_tastes(purchases, popularity, tastes))
+    buyers = materialize(_assign_tastes(purchases, tastes))
     rankings = _rank_catalog(purchases, popularity, buyers)
 
     # Whoever has bought n products finds `count` new ones among the first n + count of a ranking.
@@ -52,33 +60,21 @@ def recommend_products(
     return best.select("customer_id", "rec_rank", "product_id", "score")
 
 
-def _assign_tastes(purchases: DataFrame, popularity: DataFrame, tastes: int) -> DataFrame:
-    """Each buyer's ``taste``, named by its best seller, and how many products they have ``bought``."""
-    all_purchases = popularity.agg(F.sum("buyers")).scalar()
-    best_first = popularity.orderBy(F.desc("buyers"), "product_id")
-    # The limit bounds what is broadcast.
-    best_sellers = F.broadcast(best_first.limit(tastes).withColumn("usual", F.col("buyers") / all_purchases))
+def _assign_tastes(purchases: DataFrame, tastes: int) -> DataFrame:
+    """Each buyer's ``taste``, and how many products they have ``bought``."""
     buyers = purchases.groupBy("customer_id").agg(F.count("*").alias("bought"))
-    # A buyer has one vote to share among their products, so a shared account cannot dominate.
-    fans = (
-        purchases.join(best_sellers, "product_id")
-        .join(buyers, "customer_id")
-        .select("customer_id", F.col("product_id").alias("taste"), (1 / F.col("bought") / F.col("usual")).alias("vote"))
-    )
-    leanings = (
-        join_evenly(purchases, fans, "customer_id")
-        .groupBy("product_id", "taste")
-        .agg(F.log1p(F.sum("vote") / LEANING_PRIOR).alias("leaning"))
-    )
-    chosen = (
-        join_evenly(purchases, leanings, "product_id")
-        .groupBy("customer_id", "taste")
-        .agg(F.round(F.sum("leaning"), 6).alias("leaning"))
-        .groupBy("customer_id")
-        .agg(F.max_by("taste", F.struct("leaning", "taste")).alias("taste"))
-    )
-    mainstream = best_first.limit(1).select("product_id").scalar()
-    return buyers.join(chosen, "customer_id", "left").withColumn("taste", F.coalesce("taste", mainstream))
+    if tastes < 2 or purchases.isEmpty():
+        return buyers.withColumn("taste", F.lit(0))
+    # The factorization takes 32-bit ids. Two buyers whose ids hash alike merely share a taste.
+    user, item = F.hash("customer_id"), F.hash("product_id")
+    blocks = purchases.sparkSession.sparkContext.defaultParallelism
+    ratings = checkpoint(purchases.select(user.alias("user"), item.alias("item"), F.lit(1.0).alias("rating")))
+    factors = ALS(seed=_SEED, **_FACTORIZATION).setNumBlocks(blocks).fit(ratings).userFactors
+    vectors = factors.select(F.col("id").alias("user"), array_to_vector("features").alias("factors"))
+    # Only the direction tells a taste; the length tells how much someone buys.
+    directions = checkpoint(Normalizer(inputCol="factors", outputCol="features").transform(vectors))
+    grouped = KMeans(k=tastes, seed=_SEED, predictionCol="taste").fit(directions).transform(directions)
+    return buyers.withColumn("user", user).join(grouped.select("user", "taste"), "user").drop("user")
 
 
 def _rank_catalog(purchases: DataFrame, popularity: DataFrame, buyers: DataFrame) -> DataFrame:

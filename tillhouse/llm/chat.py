@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import columnar
 from tillhouse.llm.columnar import bytes_of, offsets_of, run_indices
-from tillhouse.llm.rows import quotient, ranked, sift, text_or_empty
+from tillhouse.llm.rows import quotient, ranked, text_or_empty
+from tillhouse.operators.sieve import sift
 from tillhouse.runtime import materialize
 
 TURNS_PER_PART = 1024

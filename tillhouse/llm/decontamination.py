@@ -25,8 +25,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.columnar import NOT_ALPHANUMERIC, Words, gram_hashes, map_texts, text_slices
-from tillhouse.llm.rows import SIEVE_BIT_SHIFTS, SIEVE_SLOT_SHIFT, SIEVE_SLOTS, document_key, lower_ascii, sieve_of, sift
+from tillhouse.llm.rows import document_key, lower_ascii
 from tillhouse.operators.joins import join_evenly
+from tillhouse.operators.sieve import SIEVE_BIT_SHIFTS, SIEVE_SLOT_SHIFT, SIEVE_SLOTS, sieve_of, sift
 from tillhouse.runtime import materialize
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"

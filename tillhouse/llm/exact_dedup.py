@@ -13,8 +13,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.rows import SIEVE_SLOTS, best_of_each, lower_ascii, sift, text_or_empty
+from tillhouse.llm.rows import best_of_each, lower_ascii, text_or_empty
 from tillhouse.operators.joins import join_evenly
+from tillhouse.operators.sieve import SIEVE_SLOTS, sift
 from tillhouse.runtime import materialize
 
 PREFIX_CHARS = 128

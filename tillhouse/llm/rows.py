@@ -11,12 +11,6 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import join_evenly
 from tillhouse.runtime import materialize
 
-# A sieve is a blocked Bloom filter: a 64-bit key picks one slot by its high bits, and three of
-# that slot's 64 bits by its low ones. It has this many slots however many keys it holds.
-SIEVE_SLOTS = 1 << 20
-SIEVE_BIT_SHIFTS = (0, 6, 12)
-SIEVE_SLOT_SHIFT = 18
-
 
 def text_or_empty(text: str = "text") -> Column:
     """The text, with null as empty."""
@@ -33,25 +27,6 @@ def document_key(doc_id: str = "doc_id", text: str = "text") -> Column:
     return F.struct(F.col(doc_id).cast("long").alias("doc_id"), F.xxhash64(text_or_empty(text)).alias("text_hash"))
 
 
-def sieve_of(keys: DataFrame, slots: int = SIEVE_SLOTS) -> DataFrame:
-    """The non-empty slots (``slot``, ``bits``) of a sieve over a single column of 64-bit hashes."""
-    key = F.col(keys.columns[0])
-    return keys.groupBy(_slot(key, slots).alias("slot")).agg(F.bit_or(_bits(key)).alias("bits"))
-
-
-def sift(rows: DataFrame, key: Column, wanted: DataFrame, slots: int = SIEVE_SLOTS) -> DataFrame:
-    """Each row as a struct ``row``, with ``caught`` true if its ``key`` may be among the ``wanted`` hashes.
-
-    No wanted row is missed, so only caught rows need the exact, costly treatment; the others stay
-    where they were read. The broadcast has at most ``slots`` rows. With up to five keys a slot,
-    about one other row in a hundred is caught too; a fuller sieve catches more and changes no result.
-    """
-    keyed = rows.select(F.struct("*").alias("row"), key.alias("key"))
-    joined = keyed.join(F.broadcast(sieve_of(wanted, slots)), _slot(F.col("key"), slots) == F.col("slot"), "left")
-    needed = _bits(F.col("key"))
-    return joined.select("row", F.col("bits").bitwiseAND(needed).eqNullSafe(needed).alias("caught"))
-
-
 def best_of_each(packed: DataFrame, group: Column, merit: Column) -> DataFrame:
     """Each ``group`` and its ``row`` with the greatest merit. A null merit is the least.
 
@@ -92,16 +67,3 @@ def ranked(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> Data
 def quotient(dividend: Column, divisor: Column) -> Column:
     """Integer division, which unlike ``/`` is exact for any long."""
     return F.call_function("div", dividend, divisor)
-
-
-def _slot(key: Column, slots: int) -> Column:
-    return F.shiftrightunsigned(key, SIEVE_SLOT_SHIFT) % slots
-
-
-def _bits(key: Column) -> Column:
-    one = F.lit(1).cast("long")
-    first, second, third = (
-        F.call_function("shiftleft", one, F.shiftright(key, shift).bitwiseAND(63).cast("int"))
-        for shift in SIEVE_BIT_SHIFTS
-    )
-    return first.bitwiseOR(second).bitwiseOR(third)

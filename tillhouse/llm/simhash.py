@@ -18,9 +18,10 @@ from xxhash import xxh64_intdigest
 
 from tillhouse.llm.columnar import WHITE_SPACE, Words, list_array, map_texts, run_indices
 from tillhouse.llm.golay import INDEX_BITS, WORD_BITS, GolayDecoder
-from tillhouse.llm.rows import best_of_each, document_key, sift
+from tillhouse.llm.rows import best_of_each, document_key
 from tillhouse.operators.graphs import connected_components
 from tillhouse.operators.joins import join_evenly
+from tillhouse.operators.sieve import sift
 from tillhouse.runtime import materialize
 
 SHINGLE_WORDS = 3

@@ -10,22 +10,24 @@ from __future__ import annotations
 import random
 import string
 from collections.abc import Iterator, Sequence
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from tillhouse.llm.columnar import NOT_ALPHANUMERIC, Words, gram_hashes, offsets_of, owners, run_sums
-from tillhouse.llm.license_templates import GRANTS, LOOK_ALIKES, MENTIONS, Family
+from tillhouse.llm.license_templates import GRANTS, LOOK_ALIKES, MENTIONS, SPDX_TAG, TAG, Family
 from tillhouse.llm.optimize import minimize
 
 UNKNOWN = 0
 CONFIRMING_SIMILARITY = 0.7
 
-_GRAM_SIZES = (1, 2, 3)
+# Single words say too little: most words of a notice are common in any prose.
+_GRAM_SIZES = (2, 3)
 _EXAMPLES_PER_FAMILY = 150
 _HELD_OUT_SHARE = 0.2
-_PENALTY = 0.03
+_PENALTY = 0.01
 _FILTER_BITS = 20
 
 
@@ -83,8 +85,8 @@ class LicenseModel:
 
         # The background is unlabelled, so notices that it happens to hold must not be taught as prose.
         numbers, offsets = self._features(background)
-        fit = np.max([run_sums(shares[numbers], offsets, np.float32).max(axis=1) for shares in self._templates], axis=0)
-        prose = [text for text, similarity in zip(background, fit, strict=True) if similarity < CONFIRMING_SIMILARITY / 2]
+        fit = np.hstack([run_sums(shares[numbers], offsets, np.float32) for shares in self._templates]).max(axis=1)
+        prose = list(compress(background, fit < CONFIRMING_SIMILARITY / 2))
 
         rng = random.Random(seed)
         varied = list(_varied_examples(families, prose, rng))
@@ -108,15 +110,14 @@ class LicenseModel:
         for earlier in range(len(self.families)):
             (chances,) = _softmax(self._scores(numbers, np.array([0, len(numbers)])))
             index = int(chances[1:].argmax())
-            similarities = self._templates[index][numbers].sum(axis=0)
-            confirmed = similarities.max() >= CONFIRMING_SIMILARITY
+            similarity = min(float(self._templates[index][numbers].sum(axis=0).max()), 1.0)
+            confirmed = similarity >= CONFIRMING_SIMILARITY
             if chances[UNKNOWN] >= 0.5 or (earlier and not confirmed):
                 return
-            yield Prediction(paragraph, self.families[index], chances[index + 1], min(float(similarities.max()), 1.0))
+            yield Prediction(paragraph, self.families[index], chances[index + 1], similarity)
             if not confirmed:
                 return
-            explained = self._templates[index][numbers].any(axis=1) & self._telling[numbers]
-            numbers = numbers[~explained]
+            numbers = numbers[~self._telling[index][numbers]]
 
     def _features(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         return self._vocabulary.features(pa.array(texts, pa.string()))
@@ -124,10 +125,10 @@ class LicenseModel:
     def _scores(self, numbers: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         return run_sums(self._weights[numbers], offsets, np.float64) + self._bias
 
-    def _weigh_templates(self) -> tuple[list[np.ndarray], np.ndarray]:
-        """Per family, each n-gram's share of each template; and which n-grams at most half of the families use.
+    def _weigh_templates(self) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """Per family: each n-gram's share of each template, and its *telling* n-grams, which most families lack.
 
-        An n-gram weighs less the more families use it, so the name of a licence counts and its grant hardly does.
+        The telling n-grams, which name a licence, weigh as much as the common ones, which grant it.
         """
         holds = []
         for family in self.families:
@@ -135,8 +136,10 @@ class LicenseModel:
             holds.append(np.zeros((len(self._vocabulary), len(offsets) - 1), np.float32))
             holds[-1][numbers, owners(offsets)] = 1
         users = np.sum([templates.any(axis=1) for templates in holds], axis=0, dtype=np.float32)
-        weighted = [templates / np.maximum(users, 1)[:, None] for templates in holds]
-        return [templates / templates.sum(axis=0) for templates in weighted], users <= max(len(holds) / 2, 1)
+        telling, rarity = users <= max(len(holds) / 2, 1), 1 / np.maximum(users, 1)
+        halves = [(rarity * kind)[:, None] for kind in (telling, ~telling)]
+        shares = [_as_shares(sum(_as_shares(templates * half) for half in halves)) for templates in holds]
+        return shares, [telling & templates.any(axis=1) for templates in holds]
 
     def _fit(self, examples: Sequence[tuple[str, int]]) -> tuple[np.ndarray, np.ndarray]:
         texts, labels = zip(*examples, strict=True)
@@ -170,6 +173,10 @@ class LicenseModel:
         self._weights, self._bias = sharpness * self._weights, sharpness * self._bias + offset * classes[UNKNOWN]
 
 
+def _as_shares(columns: np.ndarray) -> np.ndarray:
+    return columns / np.maximum(columns.sum(axis=0), 1e-9)
+
+
 def _softmax(scores: np.ndarray) -> np.ndarray:
     odds = np.exp(scores - scores.max(axis=1, keepdims=True))
     return odds / odds.sum(axis=1, keepdims=True)
@@ -197,17 +204,20 @@ def _varied_examples(families: Sequence[Family], prose: Sequence[str], rng: rand
     def in_context(text: str) -> str:
         words = text.split()
         worn = [word for word in words if len(words) < 15 or rng.random() > 0.1]
-        return " ".join([*rng.sample(prose, min(len(prose), rng.randrange(3))), *worn])
+        version = rng.choice(["", "", f"{rng.randint(1, 4)}.{rng.randint(0, 5)}"])
+        return " ".join([*rng.sample(prose, min(len(prose), rng.randrange(3))), *worn, version])
 
     for label, family in enumerate(families, 1):
-        kinds = [kind for kind in (family.templates, family.templates, family.wording) if kind]
+        kinds = [kind for kind in (family.grants, family.tags, family.wording) if kind]
         for _ in range(_EXAMPLES_PER_FAMILY):
             yield in_context(rng.choice(rng.choice(kinds))), label
     look_alikes = [kind for kind in (_mentions(families), LOOK_ALIKES) if kind]
-    for _ in range(len(families) * _EXAMPLES_PER_FAMILY // 4):
+    titles = [title for family in families for title in family.titles or [""]]
+    for _ in range(len(families) * _EXAMPLES_PER_FAMILY // 5):
         made_up = "".join(rng.choices(string.ascii_lowercase, k=8))
-        title = made_up + rng.choice(["", " License", " Public License", " License, Version 2.0", " 4.0"])
-        yield in_context(rng.choice(GRANTS).format(title)), UNKNOWN
+        other_title = made_up + rng.choice(["", " License", " Public License", " License, Version"])
+        yield in_context(rng.choice([*GRANTS, TAG, SPDX_TAG]).format(other_title)), UNKNOWN
+        yield in_context(" ".join(f"{made_up} the {title}" for title in rng.choices(titles, k=2))), UNKNOWN
         yield in_context(rng.choice(rng.choice(look_alikes))), UNKNOWN
         yield " ".join(rng.choices(notice_words, k=rng.randrange(1, 40))), UNKNOWN
         yield in_context(""), UNKNOWN

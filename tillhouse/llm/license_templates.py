@@ -8,18 +8,16 @@ from dataclasses import dataclass
 TERMS = ("public_domain", "permissive", "share_alike", "no_derivatives", "non_commercial", "reserved")
 
 # The usual ways of putting a work under a named licence.
-GRANTS = (
-    "Licensed under {}.",
-    "Licensed under the {}.",
-    "Released under {}.",
-    "Released under the {}.",
-    "Distributed under the terms of the {}.",
-    "Text is available under the {}.",
-    "This work is licensed under a {}.",
-    "This work is licensed under the {}.",
-    "Use of this source code is governed by the {}.",
-    "License: {}",
+_GRANTING = (
+    "Licensed under",
+    "Released under",
+    "Distributed under",
+    "Available under",
+    "Under the terms of",
+    "Governed by",
 )
+GRANTS = tuple(f"{verb} {article}{{}}." for verb in _GRANTING for article in ("", "a ", "the "))
+TAG, SPDX_TAG = "License: {}", "SPDX-License-Identifier: {}"
 
 
 @dataclass(frozen=True)
@@ -32,11 +30,20 @@ class Family:
     titles: tuple[str, ...] = ()
     wording: tuple[str, ...] = ()
 
+    @property
+    def grants(self) -> list[str]:
+        """Sentences that put a work under it."""
+        return [grant.format(title) for title in self.titles for grant in GRANTS]
+
+    @property
+    def tags(self) -> list[str]:
+        """Labels that name it."""
+        return [*map(TAG.format, self.titles), *map(SPDX_TAG.format, self.spdx_ids)]
+
     @property
     def templates(self) -> list[str]:
-        """Every notice that is known to declare this family."""
-        granted = [grant.format(title) for title in self.titles for grant in GRANTS]
-        return [*granted, *(f"SPDX-License-Identifier: {spdx_id}" for spdx_id in self.spdx_ids), *self.wording]
+        """Every notice that is known to declare it."""
+        return [*self.grants, *self.tags, *self.wording]
 
 
 def _gnu(name: str, title: str) -> Family:

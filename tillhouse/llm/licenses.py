@@ -53,7 +53,8 @@ def scan_licenses(docs: DataFrame, model: LicenseModel) -> DataFrame:
         lines = Lines(texts)
         offsets, text_offsets = _paragraph_offsets(lines), lines.offsets[lines.first]
         text_of = np.searchsorted(text_offsets, offsets[:-1], "right") - 1
-        origin, start, end = code_points_before(lines.data, np.stack([text_offsets[text_of], offsets[:-1], offsets[1:]]))
+        borders = np.stack([text_offsets[text_of], offsets[:-1], offsets[1:]])
+        origin, start, end = code_points_before(lines.data, borders)
         findings = [[] for _ in range(len(texts))]
         for at, family, probability, similarity in model.predict(binary_array(lines.data, offsets)):
             span = start[at] - origin[at], end[at] - origin[at] - 1

@@ -29,7 +29,7 @@ def components(prints: dict[int, int], max_distance: int = 2) -> dict[int, int]:
         least.setdefault(start, start)
         while frontier:
             current = prints[frontier.pop()]
-            near = [i for i, other in prints.items() if i not in least and (current ^ other).bit_count() <= max_distance]
+            near = [i for i in prints.keys() - least.keys() if (current ^ prints[i]).bit_count() <= max_distance]
             least.update(dict.fromkeys(near, start))
             frontier += near
     return least

@@ -59,4 +59,5 @@ def with_clashing_columns(frame: DataFrame) -> DataFrame:
 
 def table_rows(folder: str, name: str, *columns: str) -> list[tuple]:
     """Some columns of a sample table."""
-    return list(zip(*pq.read_table(f"{folder}/{name}.parquet", columns=list(columns)).to_pydict().values(), strict=True))
+    table = pq.read_table(f"{folder}/{name}.parquet", columns=list(columns))
+    return list(zip(*table.to_pydict().values(), strict=True))

@@ -30,7 +30,10 @@ IDENTIFIERS = {
     "+44 20 7946 0958": "phone",
     "AKIA" + "MADEUP0FOR0TESTS": "secret",
 }
-HARMLESS = "Version 1.2.3.4.5 of 2031-04-05, 300.1.2.3, order 4111111111111112, DE00370400440532013000, key: value. Mary had a Lamb."
+HARMLESS = (
+    "Version 1.2.3.4.5 of 2031-04-05, 300.1.2.3, order 4111111111111112, DE00370400440532013000,"
+    " key: value. Mary had a Lamb."
+)
 CASES = {
     **{value: f"é ({value}), and." for value in IDENTIFIERS},
     "assigned": 'token = "0123456789abcdef0123" and PASSWORD: hunter2hunter2',
@@ -40,6 +43,7 @@ CASES = {
     "scripts": "Ольга Перова и Иван Перов. Ελένη Πένα και Νίκος Πένας.",
     "crowd": ", ".join(f"{name} Quill" for name in GIVEN_NAMES["Greek", "male"]),
     "short addresses": " ".join(f"{local}@{host}.example" for local in "0123456789" for host in "0123456789"),
+    "huge secret": "key=" + "fake7" * 20_000,
     "very long": f"{VERY_LONG_TEXT} 203.0.113.9",
 }
 
@@ -82,6 +86,8 @@ def test_an_identifier_gets_a_valid_stand_in_of_its_own_format(replaced, value,
 def test_assigned_secrets_go_and_look_alikes_stay(replaced):
     assert re.fullmatch(r'token = "[0-9a-f]{20}" and PASSWORD: \w{14}', replaced["assigned"].text)
     assert not re.search("0123456789|hunter", replaced["assigned"].text)
+    assert shape(replaced["huge secret"].text) == shape(CASES["huge secret"])
+    assert "fake7fake7" not in replaced["huge secret"].text
     assert (replaced["harmless"].text, replaced["harmless"].entities) == (HARMLESS, [])
 
 
@@ -96,7 +102,8 @@ def test_an_entity_keeps_its_stand_in_across_documents_and_spellings(replaced):
 
 def test_names_keep_their_gender_script_and_coreference(replaced):
     mary, quill, john, vane, *later = surrogates_in(replaced["people"])
-    assert replaced["people"].text == f"{mary} {quill} met Dr. {john} {vane}. Later {quill} told {mary} that {john} left."
+    story = f"{mary} {quill} met Dr. {john} {vane}. Later {quill} told {mary} that {john} left."
+    assert replaced["people"].text == story
     assert mary in GIVEN_NAMES["Latin", "female"] and john in GIVEN_NAMES["Latin", "male"]
     assert len({mary, quill, john, vane} - {"Mary", "John", "Quill"}) == 4 and later == [quill, mary, john]
 

@@ -38,7 +38,7 @@ def test_marginals_equal_those_of_enumerating_all_labellings():
     features = rng.normal(size=(20, 4))
     chains = (path_weights(crf, features[a:b]) for a, b in pairwise(first))
     expected = np.concatenate([sum(np.array(path) * p for path, p in chain.items()) for chain in chains])
-    assert np.allclose(crf.marginals(features, first), expected)
+    assert np.allclose(crf.marginals(np.split(features, [5, 6]), first), expected)
 
 
 def test_no_small_change_improves_the_fitted_likelihood():
@@ -52,7 +52,8 @@ def test_no_small_change_improves_the_fitted_likelihood():
 
     fitted = ChainCrf.fit(features, first, labels, penalty=1.0)
     for nudge in [*np.eye(10) / 20, *-np.eye(10) / 20]:
-        assert loss(fitted) < loss(ChainCrf(fitted.weights + nudge[4:].reshape(2, 3), fitted.transitions + nudge[:4].reshape(2, 2)))
+        nudged = ChainCrf(fitted.weights + nudge[4:].reshape(2, 3), fitted.transitions + nudge[:4].reshape(2, 2))
+        assert loss(fitted) < loss(nudged)
 
 
 @pytest.fixture(scope="module")

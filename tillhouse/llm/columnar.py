@@ -52,6 +52,12 @@ def run_sums(values: np.ndarray, offsets: np.ndarray, dtype: type = np.int64) ->
     return sums
 
 
+def runs_in(flat: np.ndarray, offsets: np.ndarray, part: slice) -> tuple[np.ndarray, np.ndarray]:
+    """A slice of the runs, with offsets of its own."""
+    own = offsets[part.start : part.stop + 1]
+    return flat[own[0] : own[-1]], own - own[0]
+
+
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and offsets of a string or binary array, with nulls as empty runs."""
     texts = texts.cast(pa.large_binary())
@@ -160,11 +166,8 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit polynomial hash of each word, which suits filters and features but proves no equality."""
-        weighted = _powers(_BASE, len(self.data))
-        weighted *= self.data
-        high, low = np.divmod(self.offsets[:-1], 1024)
-        to_start = _powers(pow(_INVERSE_BASE, 1024, 1 << 64), len(self.data) // 1024 + 1)[high]
-        return _mixed(run_sums(weighted, self.offsets, np.uint64) * to_start * _powers(_INVERSE_BASE, 1024)[low])
+        parts = (_hash_runs(*runs_in(self.data, self.offsets, part)) for part in bounded_slices(self.offsets))
+        return np.concatenate([np.zeros(0, np.uint64), *parts])
 
 
 def gram_hashes(word_hashes: np.ndarray, size: int) -> np.ndarray:
@@ -176,6 +179,15 @@ def gram_hashes(word_hashes: np.ndarray, size: int) -> np.ndarray:
     return _mixed(grams)
 
 
+def _hash_runs(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Each byte is weighted by a power of its place in ``data``, and each sum divided by that of its run's start."""
+    weighted = _powers(_BASE, len(data))
+    weighted *= data
+    high, low = np.divmod(offsets[:-1], 1024)
+    inverse = _powers(pow(_INVERSE_BASE, 1024, 1 << 64), high[-1] + 1)[high] * _powers(_INVERSE_BASE, 1024)[low]
+    return _mixed(run_sums(weighted, offsets, np.uint64) * inverse)
+
+
 def _powers(base: int, count: int) -> np.ndarray:
     factors = np.full(count, base, np.uint64)
     factors[:1] = 1

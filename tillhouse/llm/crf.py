@@ -7,6 +7,7 @@ links takes twenty array operations and not a million.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,7 +40,7 @@ class ChainCrf:
 
         def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
             crf = model(point)
-            evidence = crf._evidence(features, before, after)
+            evidence = crf._evidence([features], before, after)
             lattice = _Lattice(evidence, crf.transitions, before, after)
             loss = lattice.log_partition() - evidence @ labels - (observed * crf.transitions).sum()
             excess = lattice.marginals() - labels
@@ -49,14 +50,14 @@ class ChainCrf:
 
         return model(minimize(objective, np.zeros(4 + 3 * features.shape[1])))
 
-    def marginals(self, features: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Each link's probability of label 1, given its whole chain."""
+    def marginals(self, features: Iterable[np.ndarray], first: np.ndarray) -> np.ndarray:
+        """Each link's probability of label 1, given its whole chain. The features come in blocks of any size."""
         before, after = _places(first)
         return _Lattice(self._evidence(features, before, after), self.transitions, before, after).marginals()
 
-    def _evidence(self, features: np.ndarray, before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    def _evidence(self, features: Iterable[np.ndarray], before: np.ndarray, after: np.ndarray) -> np.ndarray:
         """Each link's score for label 1; label 0 scores nothing."""
-        own, for_next, for_previous = (features @ self.weights).T
+        own, for_next, for_previous = np.vstack([block @ self.weights for block in features]).T
         evidence = own + np.roll(for_next, 1) * (before > 0) + np.roll(for_previous, -1) * (after > 0)
         return evidence.clip(-_STRONGEST_EVIDENCE, _STRONGEST_EVIDENCE)
 

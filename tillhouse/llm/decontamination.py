@@ -109,17 +109,18 @@ def _windows(benchmark: DataFrame, rule: ContaminationRule) -> DataFrame:
 def _search(docs: DataFrame, windows: DataFrame, rule: ContaminationRule) -> tuple[DataFrame, DataFrame]:
     """What the scan for candidates found, and the verified occurrences of windows."""
     prefixes = _prefixes(docs, _shingles(windows, rule), rule)
-    scanner = _Scanner(prefixes, rule)
+    scanner = _scanner_for(prefixes, rule)
     scanned = materialize(docs.select(document_key().alias("document"), "text").mapInArrow(scanner.find, _SCANNED))
 
     start = F.col("position") - F.col("offset")
+    end = start + F.col("length")
     long_enough = F.col("length") <= F.col("n_words")
-    in_place = (start >= 0) & (start + F.col("length") <= F.col("n_words"))
+    in_place = (start >= 0) & (end <= F.col("n_words"))
     stretch = F.slice(F.split("context", " "), F.greatest(start - F.col("context_start"), F.lit(0)) + 1, "length")
     agreeing = F.zip_with(stretch, F.split("window", " "), Column.eqNullSafe)
     contained = _whole_shingles(agreeing, F.col("size")) >= F.col("needed")
     verified = join_evenly(scanned, prefixes, "shingle").filter(long_enough & in_place & contained)
-    found = verified.select("document", "n_words", "window", start.alias("start"), (start + F.col("length")).alias("end"))
+    found = verified.select("document", "n_words", "window", start.alias("start"), end.alias("end"))
     return scanned, materialize(found.distinct())
 
 
@@ -147,7 +148,7 @@ def _phrase_hashes(phrases: pa.Array) -> pa.Array:
 
 def _prefixes(docs: DataFrame, shingles: DataFrame, rule: ContaminationRule) -> DataFrame:
     """The shingles of each window that are rarest in the whole corpus, as many as its prefix needs."""
-    counts = docs.select("text").mapInArrow(_Scanner(shingles, rule).count, "shingle long, count long")
+    counts = docs.select("text").mapInArrow(_scanner_for(shingles, rule).count, "shingle long, count long")
     frequencies = counts.groupBy("shingle").agg(F.sum("count").alias("frequency"))
     rarest_first = Window.partitionBy("window").orderBy(F.asc_nulls_first("frequency"), "offset")
     ranked = join_evenly(shingles, frequencies, "shingle", "left").withColumn("rank", F.row_number().over(rarest_first))
@@ -178,17 +179,19 @@ def _coverage(occurrences: DataFrame) -> DataFrame:
     )
 
 
+def _scanner_for(shingles: DataFrame, rule: ContaminationRule) -> _Scanner:
+    sieve = sieve_of(shingles.select("shingle")).toArrow()
+    sizes = [size for (size,) in shingles.select("size").distinct().collect()]
+    # Only a shingle of full size can be less than its window, and so needs the words around it.
+    reaches = {size: rule.window_words - size if size == rule.shingle_words else 0 for size in sizes}
+    return _Scanner(sieve["slot"].to_numpy(), sieve["bits"].to_numpy().view(np.uint64), reaches)
+
+
 class _Scanner:
-    """Finds the shingles of documents that pass the sieve of some benchmark shingles."""
-
-    def __init__(self, shingles: DataFrame, rule: ContaminationRule) -> None:
-        sieve = sieve_of(shingles.select("shingle")).toArrow()
-        self._slots, self._bits = sieve["slot"].to_numpy(), sieve["bits"].to_numpy().view(np.uint64)
-        # Only a shingle of full size can be less than its window, and so needs the words around it.
-        self._reaches = {
-            size: rule.window_words - size if size == rule.shingle_words else 0
-            for (size,) in shingles.select("size").distinct().collect()
-        }
+    """Finds the shingles of documents that pass a sieve. ``reaches`` has each size's words of context."""
+
+    def __init__(self, slots: np.ndarray, bits: np.ndarray, reaches: dict[int, int]) -> None:
+        self._slots, self._bits, self._reaches = slots, bits, reaches
 
     def count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """How often each passing shingle occurs in each slice of texts."""

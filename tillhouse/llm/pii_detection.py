@@ -40,6 +40,7 @@ _SECRET_IN_CONTEXT = (
 
 # Scripts without case are written without spaces, so their letters do not join a neighbouring identifier.
 _START, _END = r"(?<![\p{LC}\w])", r"(?![\p{LC}\w])"
+_NOTHING = "(?!)"
 _ANY_IDENTIFIER = "|".join([*_IDENTIFIERS.values(), _SECRET_IN_CONTEXT])
 
 _KNOWN_GIVEN_NAMES = list(chain.from_iterable(GIVEN_NAMES.values()))
@@ -62,14 +63,15 @@ def mention_pattern(text: Column) -> Column:
     people = F.regexp_extract_all(text, F.lit(_START + _PERSON), 1)
     words = F.array_distinct(F.flatten(F.transform(people, lambda person: F.split(person, " "))))
     # In descending order a double name is tried before its first half.
-    choices = F.concat_ws("|", F.lit(_ANY_IDENTIFIER), F.sort_array(words, asc=False))
-    return F.concat(F.lit(f"{_START}(?:"), choices, F.lit(f"){_END}"))
+    names = F.concat_ws("|", F.lit(_NOTHING), F.sort_array(words, asc=False))
+    return F.concat(F.lit(rf"{_START}(?:{_ANY_IDENTIFIER}|(?=\p{{Lu}})(?:"), names, F.lit(f")){_END}"))
 
 
 def kind_of(mention: Column) -> Column:
     """The kind of a match, or null for a card or account number whose checksum shows that it is none."""
     kind = F.when(mention.isin(_KNOWN_GIVEN_NAMES), GIVEN_NAME).when(mention.rlike(f"^{_NAME}$"), SURNAME)
-    checks = {"card": luhn_remainder(without_layout(mention)) == 0, "iban": iban_remainder(without_layout(mention)) == 1}
+    bare = without_layout(mention)
+    checks = {"card": luhn_remainder(bare) == 0, "iban": iban_remainder(bare) == 1}
     for name, pattern in _IDENTIFIERS.items():
         kind = kind.when(mention.rlike(f"^(?:{pattern})$"), F.when(checks.get(name, F.lit(True)), name))
     return kind.otherwise("secret")

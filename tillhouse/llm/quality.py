@@ -40,6 +40,9 @@ _KIND_OF_BYTE = bytes(
 _SHORT_WORD, _LONG_WORD = 3, 24
 _PENALTY = 0.1
 
+# A line's features take about as much memory as working on this many bytes of it.
+_BYTES_PER_LINE = 32
+
 
 def train_quality_model(
     docs: DataFrame, labels: DataFrame, max_documents: int = TRAINING_DOCUMENTS, max_lines: int = TRAINING_LINES
@@ -56,7 +59,7 @@ def train_quality_model(
 
     def features_by_text(texts: pa.Array) -> pa.Array:
         lines = Lines(texts)
-        features = line_features(lines).astype(np.float32)
+        features = line_features(lines.data, lines.offsets).astype(np.float32)
         rows = columnar.list_array(features.ravel(), np.arange(len(features) + 1) * features.shape[1])
         return columnar.list_array(rows, lines.first)
 
@@ -71,7 +74,7 @@ def train_quality_model(
 
 
 def _fit(examples: pa.Table) -> ChainCrf:
-    width = line_features(Lines(pa.array([""]))).shape[1]
+    width = line_features(*columnar.bytes_of(pa.array(["\n"]))).shape[1]
     if not len(examples):
         return ChainCrf(np.zeros((width, 3)), np.zeros((2, 2)))
     lines = examples["lines"].combine_chunks()
@@ -81,14 +84,14 @@ def _fit(examples: pa.Table) -> ChainCrf:
     return ChainCrf.fit(features, chains, np.repeat(examples["quality"].to_numpy(), counts), _PENALTY)
 
 
-def line_features(lines: Lines) -> np.ndarray:
+def line_features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """One row per line. Each trait appears twice, once weighted by the line's length, as long lines say more."""
-    length = np.diff(lines.offsets)
+    length = np.diff(offsets)
     kinds = len(_BYTE_KINDS) + 1
-    cells = np.repeat(np.arange(len(length)) * kinds, length) + columnar.translated(lines.data, _KIND_OF_BYTE)
+    cells = np.repeat(np.arange(len(length)) * kinds, length) + columnar.translated(data, _KIND_OF_BYTE)
     byte_shares = np.bincount(cells, minlength=len(length) * kinds).reshape(-1, kinds) / length[:, None]
 
-    words = Words(columnar.binary_array(lines.data, lines.offsets), columnar.WHITE_SPACE)
+    words = Words(columnar.binary_array(data, offsets), columnar.WHITE_SPACE)
     hashes, word_length = words.hashes(), np.diff(words.offsets) - 1
     word_traits = (
         word_length <= _SHORT_WORD,
@@ -111,13 +114,20 @@ def _repeats(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.append(False, keys[1:] == keys[:-1])[: len(keys)]
 
 
+def _chances(model: ChainCrf, lines: Lines) -> np.ndarray:
+    """Each line's chance of being good. Features are computed for a bounded number of bytes and lines at a time."""
+    parts = columnar.bounded_slices(lines.offsets + _BYTES_PER_LINE * np.arange(len(lines.offsets)))
+    blocks = (line_features(*columnar.runs_in(lines.data, lines.offsets, part)) for part in parts)
+    return model.marginals(blocks, lines.first)
+
+
 def quality_score(model: ChainCrf, text: Column | str = "text") -> Column:
     """The length-weighted mean of the lines' chances of being good. A null or empty text is one empty line."""
 
     def score(texts: pa.Array) -> pa.Array:
         lines = Lines(texts)
         length = np.diff(lines.offsets)
-        good_bytes = run_sums(model.marginals(line_features(lines), lines.first) * length, lines.first, np.float64)
+        good_bytes = run_sums(_chances(model, lines) * length, lines.first, np.float64)
         return pa.array((good_bytes / run_sums(length, lines.first)).clip(0, 1))
 
     return map_texts(score, text, "double")
@@ -128,7 +138,7 @@ def line_scores(model: ChainCrf, text: Column | str = "text") -> Column:
 
     def score(texts: pa.Array) -> pa.Array:
         lines = Lines(texts)
-        return columnar.list_array(model.marginals(line_features(lines), lines.first), lines.first)
+        return columnar.list_array(_chances(model, lines), lines.first)
 
     return map_texts(score, text, "array<double>")
 

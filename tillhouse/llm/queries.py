@@ -113,8 +113,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """For every document, how many of its words lie in benchmark passages, and of which items."""
     found = find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
     listed = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
-    n_items = F.size("items").cast("long").alias("n_items")
-    return found.select("doc_id", "n_words", "n_hit", n_items, F.sha2(listed, 256).alias("items_sha256"), "contaminated")
+    digests = F.size("items").cast("long").alias("n_items"), F.sha2(listed, 256).alias("items_sha256")
+    return found.select("doc_id", "n_words", "n_hit", *digests, "contaminated")
 
 
 def sentence_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:

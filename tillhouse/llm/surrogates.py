@@ -23,6 +23,7 @@ _ALPHABETS = {
     r"\p{IsGreek}": "αβγδεζηθικλμνξοπρστυφχψω",
     r"\p{L}": string.ascii_lowercase,
 }
+_LONGEST_HEX = 1024
 
 # Where a format runs out of free values, later attempts loosen it, so that every entity ends up with a stand-in.
 _ATTEMPTS_PER_ROUND = 8
@@ -101,9 +102,11 @@ def _pick(index: Column, choices: Sequence[str]) -> Column:
 
 def _scrambled(value: Column) -> Column:
     """Each letter and digit replaced by one of its own script and case; hexadecimal stays hexadecimal."""
+    # This is evaluated once per character, so the length test keeps a huge secret from costing its square.
+    is_hex = (F.octet_length("identity") <= _LONGEST_HEX) & F.col("identity").rlike(r"^[\p{XDigit}:]+$")
 
     def replaced(character: Column, index: Column) -> Column:
-        alphabet = F.when(character.rlike("[A-Fa-f]") & value.rlike(r"^[\p{XDigit}:]{1,256}$"), "abcdef")
+        alphabet = F.when(character.rlike("[A-Fa-f]") & is_hex, "abcdef")
         for pattern, letters in _ALPHABETS.items():
             alphabet = alphabet.when(character.rlike(pattern), letters)
         drawn = F.substr(alphabet, _draw(index, F.length(alphabet)).cast("int") + 1, F.lit(1))

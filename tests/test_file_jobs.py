@@ -87,7 +87,8 @@ def test_long_short_and_unclosed_lines_are_rejected_and_their_neighbours_kept(sp
 def test_one_large_file_is_read_by_many_tasks(spark, lake):
     land_text(lake, "\n".join([HEADER, *map(good_line, range(2000))]))
     with overridden(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
-        found = rows_of(read_landed(spark, lake.landing(PAYMENTS), PAYMENTS).select("payment_id", F.spark_partition_id()))
+        landed = read_landed(spark, lake.landing(PAYMENTS), PAYMENTS)
+        found = rows_of(landed.select("payment_id", F.spark_partition_id()))
     assert [name for name, _ in found] == sorted(f"p{number}" for number in range(2000))
     assert len({task for _, task in found}) > 4
 

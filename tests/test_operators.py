@@ -219,7 +219,8 @@ def test_many_wide_baskets_that_overlap_little_are_not_paired_up(spark):
     baskets = F.array(row, side + column, 2 * side + (row + column) % side)
     grid = spark.range(side**2).toDF("item").select(F.explode(baskets).alias("basket"), "item")
     twin = grid.filter("item = 5").withColumn("item", F.lit(-1))
-    assert rows_of(frequent_pairs(Baskets.of(grid.union(twin), "basket", "item", 3)), "a", "b", "baskets") == [(-1, 5, 3)]
+    pairs = frequent_pairs(Baskets.of(grid.union(twin), "basket", "item", min_baskets=3))
+    assert rows_of(pairs, "a", "b", "baskets") == [(-1, 5, 3)]
 
 
 @pytest.mark.parametrize("min_baskets", [1, 2, 3])

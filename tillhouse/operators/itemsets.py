@@ -91,9 +91,10 @@ def _count_meetings(members: DataFrame, wide: int) -> DataFrame:
     """How often two items meet, but for two loose ones in a wide basket, which is cut into blocks for the rest."""
     blocks, passive = F.ceil(F.col("width") / wide), F.col("loose") & (F.col("width") > wide)
     member = F.struct("item", "item_baskets", "loose")
-    first = members.select("basket", F.pmod(F.xxhash64("item"), blocks), member, passive)
-    second = members.filter(~passive).select("basket", F.explode(F.sequence(F.lit(0), blocks - 1)), member)
-    meetings = first.toDF("basket", "block", "x", "passive").join(second.toDF("basket", "block", "y"), ["basket", "block"])
+    own_block, every_block = F.pmod(F.xxhash64("item"), blocks), F.explode(F.sequence(F.lit(0), blocks - 1))
+    first = members.select("basket", own_block.alias("block"), member.alias("x"), passive.alias("passive"))
+    second = members.filter(~passive).select("basket", every_block.alias("block"), member.alias("y"))
+    meetings = first.join(second, ["basket", "block"])
     in_order = F.col("x.item") < F.col("y.item")
     a, b = (F.when(in_order, F.col(this)).otherwise(F.col(that)) for this, that in ("xy", "yx"))
     pairs = meetings.filter(in_order | F.col("passive")).select(

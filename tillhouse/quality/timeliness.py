@@ -77,7 +77,8 @@ def _with_usual_rows(days: DataFrame) -> DataFrame:
     """Each day with rows sets what is usual for its weekday until the next one with rows, however long that takes."""
     delivered = F.col("row_count") > 0
     weekday = Window.partitionBy("dataset", F.dayofweek("day")).orderBy("day")
-    recent = Window.partitionBy("dataset", F.dayofweek("day"), delivered).orderBy("day").rowsBetween(1 - WEEKS_COMPARED, 0)
+    alike = Window.partitionBy("dataset", F.dayofweek("day"), delivered).orderBy("day")
+    recent = alike.rowsBetween(1 - WEEKS_COMPARED, Window.currentRow)
     has_history = delivered & (F.count("*").over(recent) >= WEEKS_NEEDED)
     levels = days.withColumn("level", F.when(has_history, F.percentile("row_count", 0.5).over(recent)))
     return levels.withColumns(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.datasets import Dataset
+from tillhouse.sources.catalog import sql_name
 
 ROWS_PER_FILE = 500_000
 
@@ -27,7 +28,7 @@ def read_extracts(spark: SparkSession, folder: str, datasets: Iterable[Dataset])
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A Parquet dataset with these columns in this order, whether or not it is partitioned by one of them."""
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return spark.read.schema(schema).parquet(path).select(*map(sql_name, schema.names))
 
 
 def replace_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -28,6 +28,7 @@ EXTRACTS = (
     d.PAYMENT_FILE_LINES,
     d.CUSTOMER_CHANGES,
     d.ORDER_CHANGES,
+    d.EXCHANGE_RATES,
 )
 
 _ARROW_TYPES = {
@@ -39,6 +40,7 @@ _ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp": pa.timestamp("us", tz="UTC"),
     "decimal(12,2)": pa.decimal128(12, 2),
+    "decimal(12,6)": pa.decimal128(12, 6),
 }
 
 # Changes of the clocks, a new year, and the days on which loads and models draw a line.
@@ -162,6 +164,10 @@ def messy_tables(seed: int) -> dict[d.Dataset, list[tuple]]:
         op = p.pick(("I", "U", "U", "U", "D", "d"))
         return widened(number), op, p.instant(), key, *([None] * len(fields) if op == "D" else fields)
 
+    def rate(number: int) -> tuple:
+        worth = p.pick((*map(Decimal, ("1.000500", "0.999999", "1.234567", "999999.999999", "0", "-1")), None))
+        return widened(number), p.maybe(p.instant().date()), p.text("EUR", "EUR", "USD", "SEK"), worth
+
     versions = [details() for _ in range(3)] + [(None,) * 5]
     header = ",".join(d.PAYMENTS.columns)
     return {
@@ -178,6 +184,7 @@ def messy_tables(seed: int) -> dict[d.Dataset, list[tuple]]:
         ],
         d.CUSTOMER_CHANGES: p.with_copies([change(n, p.key(customers), p.pick(versions)) for n in range(1, 400)]),
         d.ORDER_CHANGES: p.with_copies([change(n, p.key(orders + 10), order_fields()) for n in range(1, 90)]),
+        d.EXCHANGE_RATES: p.with_copies([rate(number) for number in range(60)]),
     }
 
 

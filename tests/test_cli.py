@@ -59,6 +59,22 @@ def test_sql_sees_the_gold_tables_and_those_built_on_request(spark, messy, root,
     assert rows_of(spark.read.parquet(f"{tmp_path}/result")) == sql_rows(messy, "SELECT count(*) FROM silver_events")
 
 
+def test_the_monthly_report_needs_only_the_gold_zone(spark, messy, root, tmp_path):
+    zones = f"--lake {tmp_path}/nothing --gold-zone {root}/gold"
+    run(f"monthly-report {zones} --database {sandbox.unused_database()} --output {tmp_path}/result")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/result")) == rows_of(all_queries()["monthly_sales"](spark, messy))
+
+
+def test_a_folder_is_ingested_and_deliveries_pass_wide_limits(spark, messy, root, tmp_path):
+    lake = sandbox.silver_lake(spark, messy, [d.PRODUCTS])
+    zones = f"--lake {tmp_path} --silver-zone {lake.silver_zone}"
+    run(f"ingest-folder shipments {Lake.at(str(root)).landing(d.SHIPMENTS)} {zones}")
+    limits = " ".join(f"--max-{name}-rows 1" for name in ("invalid", "repeated", "late", "orphan"))
+    run(f"gate-deliveries --extracts {messy} {zones} {limits}")
+    for dataset in (d.SHIPMENTS, d.WEB_EVENTS):
+        assert rows_of(read_silver(spark, lake, dataset)) == rows_of(load(spark, messy, dataset))
+
+
 def test_one_command_runs_every_stage_into_zones_of_choice(spark, messy, connection, tmp_path):
     places = f"--lake {tmp_path}/lake --gold-zone {tmp_path}/star --output {tmp_path}/result"
     run(f"run-all --extracts {messy} --connection {connection} --database {sandbox.unused_database()} {places}")

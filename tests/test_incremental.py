@@ -18,7 +18,8 @@ from tillhouse.incremental.payments import upsert_payment_files
 from tillhouse.incremental.sales import MonthlySalesFact
 from tillhouse.jobs import sandbox
 from tillhouse.plans.silver import rejected_rows
-from tillhouse.plans.star import dim_customer, fact_sales
+from tillhouse.plans.star import calendar_of, dim_customer, fact_sales
+from tillhouse.reports.queries import monthly_sales
 from tillhouse.shop import load, load_all, load_raw, read_silver
 from tillhouse.sources.csv_files import parse_csv_lines
 from tillhouse.sources.table import StoredTable
@@ -70,6 +71,15 @@ def test_tied_late_and_undated_orders_each_load_exactly_once(spark, tmp_path):
     assert rows_of(fact.read(), "order_id") == [(0,), (2,), (3,), (4,), (5,)]
 
 
+def test_a_load_continues_a_full_build_and_extends_its_dates(spark, messy):
+    items, orders, products = load_all(spark, messy, d.ORDER_ITEMS, d.ORDERS, d.PRODUCTS)
+    lake, older = sandbox.empty_lake(spark), before_july(orders, "order_ts")
+    fact_sales(items, older, products).write.parquet(lake.gold("fact_sales"))
+    calendar_of(older.select("order_ts")).write.parquet(lake.gold("dim_date"))
+    MonthlySalesFact.in_gold(spark, lake).load(items, orders, products)
+    assert rows_of(monthly_sales(spark, lake.gold_zone.rpartition("/")[0])) == rows_of(monthly_sales(spark, messy))
+
+
 def test_the_mark_stays_when_the_write_fails(spark, messy, tmp_path, monkeypatch):
     def fail(*_):
         raise OSError

@@ -10,6 +10,7 @@ from tillhouse.cli import options
 from tillhouse.cli.options import add_command, database_of, gold_tables_of, lake_of
 from tillhouse.datasets import DATABASE_DATASETS, FILE_DATASETS
 from tillhouse.jobs import database_ingest, end_to_end, file_ingest, gold, landing, warehouse
+from tillhouse.operators.frames import literal_table
 from tillhouse.sources.files import ROWS_PER_FILE, read_extracts
 from tillhouse.sources.jdbc import KeyRanges
 from tillhouse.sources.landed import read_landed
@@ -31,6 +32,10 @@ def add_commands(commands) -> None:
     parser = add_command(commands, ingest_files, options.lake, options.result)
     parser.add_argument("--with-reasons", action="store_true", help="list the broken rules in each rejected row")
 
+    parser = add_command(commands, ingest_folder, options.lake, options.result)
+    parser.add_argument("dataset", choices=_LANDED)
+    parser.add_argument("folder", help="the dataset's files, wherever their senders put them")
+
     add_command(commands, ingest_database, options.connection, options.ranges, options.lake, options.result)
 
     parser = add_command(commands, ingest_large_tables, options.connection, options.lake, options.result)
@@ -70,7 +75,10 @@ def describe_landing(spark: SparkSession, args: Namespace) -> DataFrame:
 def preview(spark: SparkSession, args: Namespace) -> None:
     """Print a few raw records of a landed dataset in full."""
     dataset = _LANDED[args.dataset]
-    read_landed(spark, lake_of(args).landing(dataset), dataset).show(args.rows, truncate=False)
+    path = lake_of(args).landing(dataset)
+    # CSV is shown as lines, which needs no search for every file's header.
+    records = spark.read.text(path) if dataset.file_format == "csv" else read_landed(spark, path, dataset)
+    records.show(args.rows, truncate=False)
 
 
 def ingest_files(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -78,6 +86,12 @@ def ingest_files(spark: SparkSession, args: Namespace) -> DataFrame:
     return file_ingest.ingest_files(spark, lake_of(args), with_reasons=args.with_reasons)
 
 
+def ingest_folder(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Clean and validate one dataset from a folder outside the landing zone."""
+    counts = file_ingest.ingest_landed(spark, lake_of(args), _LANDED[args.dataset], folder=args.folder)
+    return literal_table(spark, file_ingest.AUDIT_COLUMNS, [counts])
+
+
 def ingest_database(spark: SparkSession, args: Namespace) -> DataFrame:
     """Read the five operational tables over JDBC into Silver."""
     return database_ingest.ingest_database(spark, database_of(args), lake_of(args), connections=args.ranges)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from argparse import Namespace
+from argparse import ArgumentParser, Namespace
+from dataclasses import fields
 from datetime import date
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +23,9 @@ from tillhouse.datasets import (
     PRODUCTS,
 )
 from tillhouse.functions.times import month_key
-from tillhouse.incremental import compaction, customers, events, orders, payments
+from tillhouse.incremental import compaction, customers, deliveries, events, orders, payments, warehouse
 from tillhouse.incremental.sales import MonthlySalesFact
-from tillhouse.shop import load, read_silver
+from tillhouse.shop import load, load_all, read_silver
 from tillhouse.sources.files import ROWS_PER_FILE, read_extract
 from tillhouse.sources.jdbc import KeyRanges
 from tillhouse.sources.table import StoredTable
@@ -35,11 +37,19 @@ def add_commands(commands) -> None:
     add_command(commands, build_customer_history, options.extracts, options.lake)
     add_command(commands, apply_order_changes, options.extracts, options.lake)
     add_command(commands, upsert_payments, options.extracts, options.lake)
-    add_command(commands, load_sales, options.lake, options.table)
-    add_command(commands, refresh_sales, options.extracts, options.lake, options.table)
+    add_command(commands, load_sales, options.lake, _sales_table)
+    add_command(commands, refresh_sales, options.extracts, options.lake, _sales_table)
+
+    parser = add_command(commands, update_warehouse, options.extracts, options.lake, options.warehouse, options.result)
+    _landing_days(parser)
+
+    parser = add_command(commands, gate_deliveries, options.extracts, options.lake, options.result)
+    for limit in fields(deliveries.DeliveryLimits):
+        flag = f"--max-{limit.name.replace('_', '-')}"
+        parser.add_argument(flag, dest=limit.name, type=Fraction, default=limit.default, metavar="SHARE")
 
     parser = add_command(commands, load_events, options.extracts, options.table)
-    parser.add_argument("--landed", type=date.fromisoformat, required=True, nargs=2, metavar=("FIRST_DAY", "LAST_DAY"))
+    _landing_days(parser)
     parser.add_argument("--load-no", type=int, required=True, help="the number to stamp the added rows with")
 
     parser = add_command(commands, compact, options.table, options.result)
@@ -73,13 +83,30 @@ def upsert_payments(spark: SparkSession, args: Namespace) -> None:
 def load_sales(spark: SparkSession, args: Namespace) -> None:
     """Add the sales of new Silver orders to a sales fact stored by month."""
     inputs = (read_silver(spark, lake_of(args), dataset) for dataset in (ORDER_ITEMS, ORDERS, PRODUCTS))
-    MonthlySalesFact(spark, args.table).load(*inputs)
+    _sales_fact(spark, args).load(*inputs)
 
 
 def refresh_sales(spark: SparkSession, args: Namespace) -> None:
     """Carry the order change log into a sales fact stored by month."""
     inputs = (read_silver(spark, lake_of(args), dataset) for dataset in (ORDER_ITEMS, PRODUCTS))
-    MonthlySalesFact(spark, args.table).refresh(load(spark, args.extracts, ORDER_CHANGES), *inputs)
+    _sales_fact(spark, args).refresh(load(spark, args.extracts, ORDER_CHANGES), *inputs)
+
+
+def update_warehouse(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge change logs, payment files and newly landed events into Silver, Gold and the SQL tables."""
+    changes = warehouse.Changes(
+        *load_all(spark, args.extracts, CUSTOMER_CHANGES, ORDER_CHANGES),
+        read_extract(spark, args.extracts, PAYMENT_FILE_LINES),
+        read_extract(spark, args.extracts, LANDED_EVENTS).filter(F.col("landed_on").between(*args.landed)),
+    )
+    warehouse.update_warehouse(spark, lake_of(args), changes, args.database)
+    return warehouse.measure_months(spark, args.database)
+
+
+def gate_deliveries(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Check each day's web events, publish the sound deliveries and hold the others back."""
+    limits = deliveries.DeliveryLimits(*(getattr(args, limit.name) for limit in fields(deliveries.DeliveryLimits)))
+    return deliveries.gate_deliveries(read_extract(spark, args.extracts, LANDED_EVENTS), lake_of(args), limits)
 
 
 def load_events(spark: SparkSession, args: Namespace) -> None:
@@ -101,3 +128,15 @@ def list_unused(spark: SparkSession, args: Namespace) -> None:
     """Print the files and folders that a table's current version no longer uses; nothing is removed."""
     for folder in StoredTable(spark, args.table).unused_folders():
         print(folder)
+
+
+def _landing_days(parser: ArgumentParser) -> None:
+    parser.add_argument("--landed", type=date.fromisoformat, required=True, nargs=2, metavar=("FIRST_DAY", "LAST_DAY"))
+
+
+def _sales_table(parser: ArgumentParser) -> None:
+    parser.add_argument("--table", metavar="PATH", help="by default the Gold fact, with its date dimension")
+
+
+def _sales_fact(spark: SparkSession, args: Namespace) -> MonthlySalesFact:
+    return MonthlySalesFact(spark, args.table) if args.table else MonthlySalesFact.in_gold(spark, lake_of(args))

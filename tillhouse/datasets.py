@@ -210,6 +210,15 @@ PAYMENT_FILE_LINES = Dataset(
     columns={"file_id": "bigint", "line_no": "int", "line_text": "string"},
 )
 
+EXCHANGE_RATES = Dataset(
+    name="exchange_rates",
+    extract="exchange_rates",
+    columns={"rate_id": "bigint", "rate_date": "date", "currency": "string", "usd_per_unit": "decimal(12,6)"},
+    codes=("currency",),
+    required=("rate_date", "currency"),
+    positive=("usd_per_unit",),
+)
+
 DATABASE_DATASETS = (CUSTOMERS, SUPPLIERS, PRODUCTS, ORDERS, ORDER_ITEMS)
 FILE_DATASETS = (PAYMENTS, SHIPMENTS, WEB_EVENTS)
 SILVER_DATASETS = DATABASE_DATASETS + FILE_DATASETS

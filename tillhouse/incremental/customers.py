@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.datasets import CUSTOMER_DETAILS, CUSTOMERS
 from tillhouse.functions.numbers import id_block
+from tillhouse.incremental.change_logs import final_changes
 from tillhouse.incremental.marks import Mark
 from tillhouse.incremental.upserts import append_versions
 from tillhouse.operators.dedup import keep_last
@@ -41,6 +42,14 @@ def read_loaded_customers(spark: SparkSession, path: str) -> DataFrame:
     return dim_customer(StoredTable(spark, path).read()).drop("id_block")
 
 
+def apply_customer_changes(customer_changes: DataFrame, lake: Lake) -> None:
+    """Merge a cleaned change log into the Silver customers: the last change replaces or removes all rows of its id."""
+    table = StoredTable(customer_changes.sparkSession, lake.silver(CUSTOMERS), partition_by="id_block").finished()
+    changes = final_changes(customer_changes, table, "customer_id")
+    upserts = changes.filter(~is_delete()).withColumnRenamed("changed_at", "updated_at").select(*CUSTOMERS.columns)
+    table.merge(changes.select("customer_id"), upserts, id_block("customer_id"))
+
+
 def customer_versions(customer_changes: DataFrame) -> DataFrame:
     """One row per period in which a customer's details held: a slowly changing dimension of type 2.
 

@@ -6,36 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import ORDERS
-from tillhouse.functions.numbers import id_block
 from tillhouse.functions.times import month_key
-from tillhouse.operators.dedup import keep_last
+from tillhouse.incremental.change_logs import final_changes
 from tillhouse.plans.codes import is_delete
-from tillhouse.runtime import materialize
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.table import StoredTable
 
 
-def seen_changes(table: StoredTable) -> StoredTable:
-    """The side table with the last change of each key that ``table`` has been given."""
-    return StoredTable(table.spark, f"{table.path}/_last_changes", partition_by="id_block")
-
-
-def final_changes(order_changes: DataFrame, table: StoredTable) -> DataFrame:
-    """For each order in this part of the log, the last change that ``table`` has ever been given.
-
-    Last means by position in the log, since commit times can tie. These changes are kept beside
-    the table, so that an entry that comes late neither undoes a newer one nor revives a deleted order.
-    """
-
-    def last_changes(changes: DataFrame) -> DataFrame:
-        return keep_last(changes, ["order_id"], by=["change_id"])
-
-    seen = seen_changes(table)
-    touched = seen.fold(order_changes.withColumn("id_block", id_block("order_id")), last_changes)
-    orders = order_changes.select("order_id").distinct()
-    return materialize(seen.read_partitions(touched).join(orders, "order_id", "left_semi"))
-
-
 def apply_order_changes(order_changes: DataFrame, lake: Lake) -> DataFrame:
     """Merge a cleaned change log into the Silver orders, and return them with their ``last_change_id``.
 
@@ -43,7 +20,7 @@ def apply_order_changes(order_changes: DataFrame, lake: Lake) -> DataFrame:
     rewritten, and readers see the earlier table until the merged one is complete.
     """
     table = StoredTable(order_changes.sparkSession, lake.silver(ORDERS), partition_by="month_key").finished()
-    changes = final_changes(order_changes, table)
+    changes = final_changes(order_changes, table, "order_id")
     upserts = changes.filter(~is_delete()).select(*ORDERS.columns, F.col("change_id").alias("last_change_id"))
     table.merge(changes.select("order_id"), upserts, month_key("order_ts"))
     return table.read().drop("month_key")

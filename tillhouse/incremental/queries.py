@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.datasets import (
     CUSTOMER_CHANGES,
+    LANDED_EVENTS,
     ORDER_CHANGES,
     ORDER_ITEMS,
     ORDERS,
@@ -14,7 +15,7 @@ from tillhouse.datasets import (
     PRODUCTS,
     WEB_EVENTS,
 )
-from tillhouse.incremental import customers, events, orders, payments
+from tillhouse.incremental import customers, deliveries, events, orders, payments
 from tillhouse.incremental.sales import MonthlySalesFact
 from tillhouse.jobs import sandbox
 from tillhouse.plans.star import FACT_SALES
@@ -55,6 +56,13 @@ def dedup_web_events(spark: SparkSession, extracts: str) -> DataFrame:
     return events.first_occurrences(load(spark, extracts, WEB_EVENTS))
 
 
+def job_gate_event_deliveries(spark: SparkSession, extracts: str) -> DataFrame:
+    """Check each day's delivery of web events, and publish or hold it."""
+    lake = sandbox.silver_lake(spark, extracts, [PRODUCTS])
+    decisions = deliveries.gate_deliveries(load_raw(spark, extracts, LANDED_EVENTS), lake)
+    return deliveries.with_silver_rows(decisions, lake).drop("failed_checks")
+
+
 def _stored_sales(spark: SparkSession, extracts: str) -> MonthlySalesFact:
     fact = MonthlySalesFact(spark, sandbox.empty_lake(spark).gold(FACT_SALES.name))
     fact.load(*load_all(spark, extracts, ORDER_ITEMS, ORDERS, PRODUCTS))

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import ORDERS
 from tillhouse.functions.numbers import money_sum
 from tillhouse.functions.times import month_key
+from tillhouse.incremental.change_logs import final_changes, seen_changes
 from tillhouse.incremental.marks import Mark
-from tillhouse.incremental.orders import final_changes, seen_changes
 from tillhouse.operators.joins import within_key_range
 from tillhouse.plans.codes import is_delete
-from tillhouse.plans.star import fact_sales
-from tillhouse.runtime import materialize
+from tillhouse.plans.star import DIM_DATE, FACT_SALES, calendar_of, fact_sales
+from tillhouse.runtime import checkpoint, materialize
+from tillhouse.sources.lake import Lake
 from tillhouse.sources.table import Draft, StoredTable
 
 
@@ -22,10 +23,19 @@ class MonthlySalesFact:
 
     ``load_run`` tells which load added a row, and is null for a row that a refresh wrote. Once a
     refresh has seen a change of an order, the change log decides about it and loads leave it alone.
+
+    The date dimension at ``dim_date_path`` gets each new date before the fact does, so that no
+    report that joins the two leaves out the newest sales.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, dim_date_path: str | None = None) -> None:
         self.table = StoredTable(spark, path, partition_by="month_key")
+        self._dim_date_path = dim_date_path
+
+    @classmethod
+    def in_gold(cls, spark: SparkSession, lake: Lake) -> MonthlySalesFact:
+        """The sales fact of a lake's Gold zone, with that zone's date dimension."""
+        return cls(spark, lake.gold(FACT_SALES.name), lake.gold(DIM_DATE.name))
 
     def read(self) -> DataFrame:
         """The stored rows. A filter on ``month_key`` reads only that month's files."""
@@ -35,20 +45,24 @@ class MonthlySalesFact:
         """Add the sales of all orders that are not loaded yet, however late they come and whether or not dated.
 
         Stored files are not rewritten. The rows appear together with the mark that covers them,
-        so a load that stops halfway and is started again adds each row exactly once.
+        so a load that stops halfway and is started again adds each row exactly once. The plain
+        folder of a full build is first stored by month, and counts as the first load.
         """
+        if self.table.is_plain:
+            built = self.table.finished().read().withColumns(_stamps(run=1))
+            self.table.overwrite(built, Mark().after(built, "order_ts").progress)
         draft = self.write_new(order_items, orders, products)
+        self._cover_dates(draft.rows)
         self.table.append(draft, Mark.of(self.table).after(draft.rows, "order_ts").progress)
 
     def write_new(self, order_items: DataFrame, orders: DataFrame, products: DataFrame) -> Draft:
         """The first half of :meth:`load`: write the new sales without publishing them."""
         mark = Mark.of(self.table)
-        if mark.runs:
+        if self.table.exists:
             orders = materialize(self._not_loaded(orders, mark))
             order_items = within_key_range(order_items, orders, "order_id")
         sales = fact_sales(order_items, orders, products)
-        stamps = {"load_run": F.lit(mark.runs + 1), "month_key": month_key("order_ts")}
-        return self.table.draft(sales.withColumns(stamps))
+        return self.table.draft(sales.withColumns(_stamps(mark.runs + 1)))
 
     def _not_loaded(self, orders: DataFrame, mark: Mark) -> DataFrame:
         """Orders above the mark are new for sure. All others are looked up among the stored order ids."""
@@ -63,11 +77,21 @@ class MonthlySalesFact:
 
         Only months that a changed order was in or is now in are rewritten.
         """
-        changes = final_changes(order_changes, self.table)
+        changes = final_changes(order_changes, self.table, "order_id")
         orders = changes.filter(~is_delete()).select(*ORDERS.columns)
         sales = fact_sales(within_key_range(order_items, orders, "order_id"), orders, products)
+        self._cover_dates(orders)
         self.table.merge(changes.select("order_id"), sales, month_key("order_ts"))
 
+    def _cover_dates(self, orders: DataFrame) -> None:
+        if self._dim_date_path is None:
+            return
+        dimension = StoredTable(self.table.spark, self._dim_date_path, partition_by="year")
+        dates = calendar_of(orders.select("order_ts"))
+        missing = checkpoint(dates.join(dimension.read(), "date_key", "left_anti")) if dimension.exists else dates
+        if not (dimension.exists and missing.isEmpty()):
+            dimension.add(missing, F.col("year"))
+
     def describe_months(self) -> DataFrame:
         """The rows, the span of dates and the revenue of each partition."""
         return (
@@ -92,3 +116,7 @@ class MonthlySalesFact:
                 money_sum("line_total").alias("revenue"),
             )
         )
+
+
+def _stamps(run: int) -> dict[str, Column]:
+    return {"load_run": F.lit(run), "month_key": month_key("order_ts")}

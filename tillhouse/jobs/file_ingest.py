@@ -18,7 +18,7 @@ from tillhouse.sources.files import replace_parquet
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.landed import read_landed
 
-_AUDIT_COLUMNS = {"dataset": "string", "raw_rows": "bigint", "valid_rows": "bigint", "rejected_rows": "bigint"}
+AUDIT_COLUMNS = {"dataset": "string", "raw_rows": "bigint", "valid_rows": "bigint", "rejected_rows": "bigint"}
 
 
 class FileCounts(NamedTuple):
@@ -35,7 +35,7 @@ def ingest_files(
 ) -> DataFrame:
     """:func:`ingest_landed` for several datasets at once, with one row of counts for each."""
     counts = run_together(spark, lambda dataset: ingest_landed(spark, lake, dataset, with_reasons), datasets)
-    return literal_table(spark, _AUDIT_COLUMNS, counts)
+    return literal_table(spark, AUDIT_COLUMNS, counts)
 
 
 def ingest_landed(

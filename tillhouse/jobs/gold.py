@@ -86,14 +86,18 @@ def check_gold(spark: SparkSession, lake: Lake, table: GoldTable) -> TableFiles:
         if stored.partition_by not in declared.names:
             columns += f", {stored.partition_by} int"
         return TableFiles(columns, stored.path, (WRITE_COLUMN, stored.partition_by), stored.folder_paths)
-    folder = Folder(spark, stored.path)
-    partition_by = (folder.read_text(_LAYOUT),) if folder.holds(_LAYOUT) else ()
+    partition_by = (DATE_PARTITION,) if is_stored_by_date(spark, lake, table) else ()
     # A partitioned table without rows has no files to look into.
-    if not partition_by or _count_files(folder):
+    if not partition_by or _count_files(Folder(spark, stored.path)):
         _require_columns(table, stored.read().schema)
     return TableFiles(table.schema, stored.path, partition_by)
 
 
+def is_stored_by_date(spark: SparkSession, lake: Lake, table: GoldTable) -> bool:
+    """Whether the table was last built with ``by_date``."""
+    return Folder(spark, lake.gold(table.name)).holds(_LAYOUT)
+
+
 def describe_gold(spark: SparkSession, lake: Lake, tables: Sequence[GoldTable] = GOLD_TABLES) -> DataFrame:
     """The rows and the span of date keys in each stored Gold table."""
 

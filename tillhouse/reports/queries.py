@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.datasets import (
     CUSTOMER_CHANGES,
     CUSTOMERS,
+    EXCHANGE_RATES,
     ORDER_CHANGES,
     ORDER_ITEMS,
     ORDERS,
@@ -30,6 +31,15 @@ def monthly_sales(spark: SparkSession, source: str) -> DataFrame:
     return sales.monthly_sales(fact_sales(items, orders, catalog), calendar_of(orders.select("order_ts")))
 
 
+def monthly_sales_in_one_currency(spark: SparkSession, source: str) -> DataFrame:
+    """Monthly revenue in USD at each order day's exchange rate."""
+    if holds_gold(spark, source, FACT_SALES):
+        fact = read_gold(spark, Lake.at(source), FACT_SALES)
+    else:
+        fact = fact_sales(*load_all(spark, source, *FACT_SALES.inputs))
+    return sales.monthly_sales_in_usd(fact, load(spark, source, EXCHANGE_RATES))
+
+
 def daily_sales_trend(spark: SparkSession, source: str) -> DataFrame:
     """Daily revenue per currency, with its trailing week and running total."""
     return sales.daily_sales_trend(*load_all(spark, source, ORDER_ITEMS, ORDERS))

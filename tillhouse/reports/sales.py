@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import money_sum
+from tillhouse.functions.numbers import MONEY, money_sum, or_zero
 from tillhouse.functions.text import as_code
 from tillhouse.functions.times import is_weekend, key_of_date, month_key, utc_date
 from tillhouse.operators.timeline import asof_join
@@ -35,6 +37,40 @@ def monthly_sales(fact_sales: DataFrame, dim_date: DataFrame) -> DataFrame:
     return fact_sales.sparkSession.sql(MONTHLY_SALES, fact_sales=fact_sales, dim_date=dim_date)
 
 
+def monthly_sales_in_usd(fact_sales: DataFrame, exchange_rates: DataFrame) -> DataFrame:
+    """Monthly sales with each order converted at its currency's latest rate up to its day, however old.
+
+    Of several rates for one day the last published counts. Orders without any rate add no revenue
+    and are counted as ``unconverted_orders``. The fact is reduced to days before it meets the rates.
+    """
+    by_day = dated(fact_sales).groupBy("currency", utc_date("order_ts").alias("day"))
+    days = by_day.agg(
+        F.sum("line_total").alias("revenue"),
+        F.sum("quantity").alias("units"),
+        F.count_distinct("order_id").alias("orders"),
+    )
+    quote = F.struct("rate_date", "rate_id", "usd_per_unit").alias("quote")
+    quotes = exchange_rates.filter(F.col("currency") != "").select("currency", F.col("rate_date").alias("day"), quote)
+    last_quotes = quotes.groupBy("currency", "day").agg(F.max("quote").alias("quote"))
+    # Two rows per day at most, so the calendar bounds each window.
+    latest = F.max("quote").over(Window.partitionBy("currency").orderBy("day"))
+    rate = F.when(F.col("currency") == "USD", 1).otherwise(latest["usd_per_unit"])
+    rated = days.unionByName(last_quotes, allowMissingColumns=True).withColumn("rate", rate)
+    # Whole cents times a rate have six decimals, the most that Spark keeps in so wide a product.
+    cents = F.sum((F.col("revenue") * 100).cast("decimal(38,0)") * F.col("rate"))
+    return (
+        rated.filter(F.col("orders").isNotNull())
+        .groupBy(F.year("day").alias("year"), F.month("day").alias("month"))
+        .agg(
+            (F.round(or_zero(cents)) * Decimal("0.01")).cast(MONEY).alias("revenue_usd"),
+            F.sum("units").alias("units_sold"),
+            F.sum("orders").alias("orders_count"),
+            or_zero(F.sum(F.when(F.col("rate").isNull(), F.col("orders")))).alias("unconverted_orders"),
+        )
+        .orderBy("year", "month")
+    )
+
+
 def daily_sales_trend(order_items: DataFrame, orders: DataFrame) -> DataFrame:
     """Daily revenue per currency, with that of the trailing seven calendar days and of all days so far."""
     days = (

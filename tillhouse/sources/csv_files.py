@@ -17,6 +17,7 @@ from tillhouse.datasets import Dataset
 from tillhouse.functions.numbers import parse_as
 from tillhouse.functions.text import empty_as_null
 from tillhouse.runtime import materialize
+from tillhouse.sources.files import ROWS_PER_FILE
 from tillhouse.sources.folder import Folder
 
 MALFORMED_LINE = "malformed_line"
@@ -36,13 +37,14 @@ _RECORD = rf"(?![\r\n]|\z){_FIELD}(?:,{_FIELD})*+"
 _ENDS_INSIDE_QUOTES = rf'^(?:(?:{_OPEN_QUOTE}"|(?!"))[^,]*+,)*+{_OPEN_QUOTE}\z'
 
 
-def replace_csv(rows: DataFrame, path: str, rows_per_file: int) -> None:
-    """Replace the CSV files at ``path``, and mark the folder if a value holds a line break."""
+def write_csv(rows: DataFrame, path: str, mode: str, rows_per_file: int = ROWS_PER_FILE) -> None:
+    """Write CSV files with headers, and mark the folder if a value holds a line break."""
     written, values = Observation(), F.concat_ws("", *(name for name, kind in rows.dtypes if kind == "string"))
     watched = rows.observe(written, F.count_if(values.contains("\n") | values.contains("\r")).alias("broken"))
-    watched.write.mode("overwrite").options(header="true", maxRecordsPerFile=rows_per_file, **_DIALECT).csv(path)
-    if written.get["broken"]:
-        Folder(rows.sparkSession, path).publish_text(MULTI_LINE_MARKER, "")
+    watched.write.mode(mode).options(header="true", maxRecordsPerFile=rows_per_file, **_DIALECT).csv(path)
+    folder = Folder(rows.sparkSession, path)
+    if written.get["broken"] and not folder.holds(MULTI_LINE_MARKER):
+        folder.publish_text(MULTI_LINE_MARKER, "")
 
 
 def read_csv_text(spark: SparkSession, path: str, key: str) -> DataFrame:
@@ -94,9 +96,8 @@ def _lines(spark: SparkSession, path: str) -> DataFrame:
     multi_line = Folder(spark, path).holds(MULTI_LINE_MARKER)
     text = F.col("value")
     line = F.explode(F.regexp_extract_all(F.ltrim(text, F.lit("\ufeff")), F.lit(_RECORD), 0)) if multi_line else text
-    lines = spark.read.text(path, wholetext=multi_line).select(
-        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("offset"), line.alias("line")
-    )
+    place = F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("offset")
+    lines = spark.read.text(path, wholetext=multi_line).select(*place, line.alias("line"))
     return lines.filter(F.trim("line") != "")
 
 

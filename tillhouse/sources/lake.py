@@ -37,6 +37,14 @@ class Lake:
         """Where a dataset's invalid rows are kept."""
         return f"{self.rejected_zone}/{dataset.name}"
 
+    def quarantine(self, dataset: Dataset) -> str:
+        """Where the deliveries of a dataset that failed their checks are kept whole."""
+        return f"{self.rejected_zone}/quarantine/{dataset.name}"
+
+    def delivery_checks(self, dataset: Dataset) -> str:
+        """Where each delivery's counts and the decision about it are kept."""
+        return f"{self.rejected_zone}/delivery_checks/{dataset.name}"
+
     def gold(self, table_name: str) -> str:
         """Where a dimension or fact is kept."""
         return f"{self.gold_zone}/{table_name}"

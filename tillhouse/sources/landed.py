@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.datasets import Dataset
 from tillhouse.functions.times import utc_date
-from tillhouse.sources.csv_files import read_csv, replace_csv
+from tillhouse.sources.csv_files import read_csv, write_csv
 from tillhouse.sources.files import AVRO, ROWS_PER_FILE, read_avro
 
 
 def replace_landed(rows: DataFrame, path: str, file_format: str, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Replace the CSV or Avro files at ``path``, keeping every value as it is."""
     if file_format == "csv":
-        replace_csv(rows, path, rows_per_file)
+        write_csv(rows, path, "overwrite", rows_per_file)
     elif file_format == "avro":
         rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).format(AVRO).save(path)
     else:

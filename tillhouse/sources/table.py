@@ -175,6 +175,14 @@ class StoredTable:
         self._refuse_plain()
         self.commit(draft, self.folders, progress)
 
+    def add(self, rows: DataFrame, partition: Column, progress: Progress | None = None) -> None:
+        """Append rows under the partition that ``partition`` computes. A plain folder is rewritten along with them."""
+        if self.is_plain:
+            rows = self.finished().read().unionByName(rows, allowMissingColumns=True)
+        elif self._commit:
+            rows = self.read_partitions(()).unionByName(rows, allowMissingColumns=True)
+        self.commit(self.draft(rows.withColumn(self.partition_by, partition)), self.folders, progress)
+
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[Partition], progress: Progress | None = None
     ) -> None:

@@ -13,7 +13,6 @@ folder: a lost executor leaves at most a file that nothing points to. ``files``
 
 from __future__ import annotations
 
-import string
 import uuid
 from collections.abc import Iterator
 from itertools import chain, pairwise
@@ -25,55 +24,16 @@ from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tillhouse.llm.bit_packing import bits_for, byte_range, pack, unpack
-from tillhouse.llm.columnar import binary_array, bytes_of, is_one_of, list_array, offsets_of, text_slices
-from tillhouse.llm.word_cache import WordCache, worker_memory
+from tillhouse.llm.columnar import binary_array, list_array, offsets_of, text_slices
+from tillhouse.llm.text_encoder import TextEncoder
+from tillhouse.llm.word_cache import worker_memory
 from tillhouse.sources.folder import Folder
 
 _DOCUMENTS = "doc_id long, file int, name string, block_offset long, position long, n_tokens long, start_in_file long"
 _FILES = "file int, name string, bits int, ids_before long"
 
-_PROBE = " Two  words,\tand\r\nmore: it's 3.5 (or so)...  Naïve!? \n"
-
-
-class TextEncoder:
-    """A tokenizer of the ``tokenizers`` library, applied to batches of texts without special tokens.
-
-    ``by_word`` is several times faster and gives the same ids, for tokenizers that drop white
-    space and join no letter with the punctuation after it. Others are refused.
-    """
-
-    def __init__(self, definition: str, by_word: bool) -> None:
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self._words = WordCache(self._encode_each) if by_word else None
-        if self.encode(pa.array([_PROBE]))[0].tolist() != next(self._encode_each([_PROBE])):
-            raise ValueError("This tokenizer's ids depend on more than single words; encode with by_word=False")
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, and their offsets."""
-        if self._words:
-            return self._words.encode(*_cut_into_words(texts))
-        encoded = list(self._encode_each(texts.fill_null("").to_pylist()))
-        return np.fromiter(chain.from_iterable(encoded), np.int32), offsets_of([len(ids) for ids in encoded])
-
-    def _encode_each(self, texts: list[str]) -> Iterator[list[int]]:
-        return (encoding.ids for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False))
-
-
-def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    data, offsets = bytes_of(texts)
-    inside = ~is_one_of(data, b" \t\r\n")
-    begins = np.ones(len(data) + 1, bool)
-    begins[1:-1] = ~inside[:-1] | is_one_of(data[:-1], string.ascii_letters.encode()) & is_one_of(data[1:], b".,;:!?")
-    begins[offsets] = True
-    begins = begins[:-1] & inside
-    words = binary_array(data[inside], np.flatnonzero(np.append(begins[inside], True)))
-    return words, np.searchsorted(np.flatnonzero(begins), offsets)
-
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, by_word: bool = False) -> None:
     """Encode every text, append ``end_id`` and write the ids to a new token folder, one file per task.

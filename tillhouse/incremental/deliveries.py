@@ -58,15 +58,15 @@ def gate_deliveries(
     """
     ledger = StoredTable(raw.sparkSession, lake.delivery_checks(WEB_EVENTS), "month_key")
     cleaned = materialize(clean(raw, WEB_EVENTS))
-    judged = materialize(_judge(_measure(cleaned, lake, max_days_late), limits or DeliveryLimits()))
+    decided = materialize(_decide(_measure(cleaned, lake, max_days_late), limits or DeliveryLimits()))
     if ledger.exists:
         recorded = ledger.read().select("landed_on", F.col("raw_rows").alias("recorded_rows"))
-        if altered := judged.join(recorded, "landed_on").filter("raw_rows <> recorded_rows").first():
+        if altered := decided.join(recorded, "landed_on").filter("raw_rows <> recorded_rows").first():
             raise ValueError(f"The delivery of {altered.landed_on} has other rows than when it was checked")
-    _append_once(judged, ledger.path, key_of_month("landed_on"))
+    _append_once(decided, ledger.path, key_of_month("landed_on"))
 
     ledger = StoredTable(ledger.spark, ledger.path)
-    decisions = ledger.read().drop("month_key") if ledger.exists else judged
+    decisions = ledger.read().drop("month_key") if ledger.exists else decided
     # One row per day at most.
     is_held = F.col("landed_on").isin([row.landed_on for row in decisions.filter("NOT published").collect()])
     publish_deliveries(cleaned.filter(~is_held), lake)
@@ -116,7 +116,7 @@ def _first_sightings(events: DataFrame, lake: Lake) -> DataFrame:
     return keep_first(sightings, ["event_id"], by=["landed_on"]).groupBy("landed_on").count()
 
 
-def _judge(counts: DataFrame, limits: DeliveryLimits) -> DataFrame:
+def _decide(counts: DataFrame, limits: DeliveryLimits) -> DataFrame:
     failures = (
         F.when(F.col(name) * limit.denominator > F.col("raw_rows") * limit.numerator, name)
         for name, limit in asdict(limits).items()

@@ -12,6 +12,7 @@ from tillhouse.functions.numbers import id_block, is_finite, or_zero
 from tillhouse.functions.times import month_key
 from tillhouse.incremental.customers import apply_customer_changes
 from tillhouse.incremental.deliveries import publish_deliveries
+from tillhouse.incremental.marks import Mark
 from tillhouse.incremental.orders import apply_order_changes
 from tillhouse.incremental.payments import upsert_payment_files
 from tillhouse.jobs.gold import build_gold, is_stored_by_date
@@ -99,7 +100,8 @@ def _refresh_partitions(spark: SparkSession, lake: Lake, table: star.GoldTable)
             inputs[ORDER_ITEMS] = within_key_range(inputs[ORDER_ITEMS], inputs[ORDERS], "order_id")
     partition = month_key(followed.happened_at) if followed.happened_at else id_block(followed.key)
     draft = gold.draft(table.plan(*inputs.values()).withColumn(leader.partition_by, partition))
-    gold.commit(draft, keep, {"silver_folders": leader.folders, "other_inputs": other_inputs})
+    # An earlier load's mark no longer bounds the stored rows.
+    gold.commit(draft, keep, {"silver_folders": leader.folders, "other_inputs": other_inputs, **Mark().progress})
 
 
 def measure_months(spark: SparkSession, database: str = DEFAULT_DATABASE) -> DataFrame:

@@ -114,6 +114,8 @@ def map_texts(function: Callable[[pa.Array], pa.Array], text: Column | str, resu
         for texts in batches:
             for part in text_slices(texts):
                 yield function(texts[part])
+            # Arrow's allocator would otherwise hold on to the largest batch for as long as the worker lives.
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, result_type)(text)
 

@@ -21,6 +21,7 @@ from tillhouse.llm.columnar import SPACE, binary_array, bounded_slices, bytes_of
 from tillhouse.llm.prefix_table import PrefixTableEncoder
 from tillhouse.llm.word_cache import WordCache, worker_memory
 
+_CACHED_WORDS = 250_000
 _SPACE_MARK = "\u2581"
 _PROBE = "  The ﬁrst Ｗord,\tthen   thereabouts:\n naïve e\u0301 ½ \U0001f9ff\x01 "
 
@@ -72,7 +73,7 @@ class PieceModel:
     def encoder(self) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
         """A function from texts to their ids and offsets, which gets faster as it learns their words."""
         table = PrefixTableEncoder(self._pieces, self._byte_ids)
-        cache = WordCache(lambda words: map(table.encode, words))
+        cache = WordCache(lambda words: map(table.encode, words), _CACHED_WORDS)
         return lambda texts: cache.encode(*self._stretches(texts))
 
     def _stretches(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

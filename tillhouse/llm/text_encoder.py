@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from tillhouse.llm.columnar import binary_array, bytes_of, is_one_of, offsets_of
 from tillhouse.llm.word_cache import WordCache
 
+_CACHED_WORDS = 690_000
 _PROBE = " Two  words,\tand\r\nmore: it's 3.5 (or so)...  Naïve!? camelCase ΟΔΟΣ Улица \n"
 
 # The Latin, Greek and Cyrillic letters, none of which combines with a neighbour.
@@ -30,7 +31,7 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._cache = WordCache(lambda words: map(self._encode_word, words)) if by_word else None
+        self._cache = WordCache(lambda words: map(self._encode_word, words), _CACHED_WORDS) if by_word else None
         self._model = self.tokenizer.model
         self._spellings = self._letter_spellings() if by_word else {}
         self._plain_word = re.compile(f"[{''.join(map(chr, self._spellings))}]+" if self._spellings else "(?!)")

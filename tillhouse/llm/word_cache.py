@@ -12,8 +12,6 @@ from pyspark.sql import SparkSession
 
 from tillhouse.llm.columnar import bytes_of
 
-# Together these hold a cache to about 100 MB. Words beyond them are encoded anew in every batch.
-_MOST_WORDS = 690_000
 _LONGEST_WORD = 32
 
 
@@ -23,10 +21,14 @@ def worker_memory(spark: SparkSession) -> Broadcast:
 
 
 class WordCache:
-    """The token ids of the words seen first, among which the frequent ones are."""
+    """The token ids of the words seen first, among which the frequent ones are.
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]]) -> None:
+    Each takes about 150 bytes. Long words, and all beyond ``most_words``, are encoded anew in every batch.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], most_words: int) -> None:
         self._encode = encode
+        self._most_words = most_words
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, words: pa.Array, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -38,7 +40,7 @@ class WordCache:
         new_ids = self._encode([distinct[index].decode(errors="replace") for index in new])
         for index, ids in zip(new, new_ids, strict=True):
             encoded[index] = array("i", ids).tobytes()
-            if len(self._known) < _MOST_WORDS and len(distinct[index]) <= _LONGEST_WORD:
+            if len(self._known) < self._most_words and len(distinct[index]) <= _LONGEST_WORD:
                 self._known[distinct[index]] = encoded[index]
         data, offsets = bytes_of(pa.array(encoded, pa.large_binary()).take(coded.indices))
         return data.view(np.int32), offsets[first] // 4

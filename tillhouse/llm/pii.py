@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm import pii_detection as detection
 from tillhouse.llm.surrogates import ENTITY, assign_surrogates, in_layout
 from tillhouse.operators.joins import join_evenly
+from tillhouse.operators.sieve import sift
 from tillhouse.runtime import materialize
 
 _WHOLE_CORPUS = -1
@@ -29,9 +30,9 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """
     if not key:
         raise ValueError("Surrogates need a secret key")
-    packed = docs.drop("entities").select(F.struct("*").alias("row"))
+    docs = docs.drop("entities")
     suspect = detection.may_hold_personal_data(F.col("row.text"))
-    cut = materialize(_cut_at_mentions(packed.filter(suspect)))
+    cut = materialize(_cut_at_mentions(docs.select(F.struct("*").alias("row")).filter(suspect)))
     mentions = materialize(_mentions(cut))
     surrogates = assign_surrogates(mentions.filter(F.col("kind").isNotNull()), key)
 
@@ -39,7 +40,9 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     rewritten = cut.join(_replacements(mentions, surrogates), "number", "left").select(
         F.col("row").withField("text", F.array_join(F.coalesce(pieces, "gaps"), "")).alias("row"), "entities"
     )
-    every_row = rewritten.unionByName(packed.filter(~suspect), allowMissingColumns=True)
+    # The sieve spares most texts a second search.
+    untouched = sift(docs, F.xxhash64("text"), cut.select("text_hash")).filter(~(F.col("caught") & suspect))
+    every_row = rewritten.unionByName(untouched.select("row"), allowMissingColumns=True)
     return every_row.select("row.*", F.coalesce("entities", F.array().cast(_ENTITIES)).alias("entities"))
 
 
@@ -55,6 +58,7 @@ def _cut_at_mentions(packed: DataFrame) -> DataFrame:
     with_pattern = packed.withColumn("pattern", detection.mention_pattern(text))
     cut = with_pattern.select(
         F.monotonically_increasing_id().alias("number"),
+        F.xxhash64(text).alias("text_hash"),
         F.col("row").withField("text", F.lit("")).alias("row"),
         F.regexp_extract_all(text, F.col("pattern"), 0).alias("mentions"),
         F.split(text, F.col("pattern")).alias("gaps"),

@@ -60,7 +60,7 @@ def test_no_small_change_improves_the_fitted_likelihood():
 def model(spark) -> ChainCrf:
     rows = [(seed, (junk if seed % 3 == 0 else prose)(seed, 10 + seed)) for seed in range(150)]
     labels = [(seed, int(seed % 3 > 0)) for seed in range(150)] + [(1, None), (2, 7), (None, 1), (999, 0), (4, 1)]
-    docs = with_clashing_columns(documents(spark, [*rows, rows[5], (None, "no id"), (7, None)]))
+    docs = with_clashing_columns(documents(spark, [*rows, rows[5], (None, "no id"), (7, None), (8, "\n" * 200_000)]))
     return train_quality_model(docs, spark.createDataFrame(labels, LABELS).withColumn("text", F.lit("extra")))
 
 

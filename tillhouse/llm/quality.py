@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm import columnar
 from tillhouse.llm.columnar import Lines, Words, map_texts, offsets_of, owners, run_sums
 from tillhouse.llm.crf import ChainCrf
-from tillhouse.llm.rows import bounded_sample
+from tillhouse.llm.rows import bounded_sample, text_or_empty
 
 THRESHOLD = 0.3
 TRAINING_DOCUMENTS = 5_000
@@ -50,8 +50,9 @@ def train_quality_model(
     """Fit the field to documents whose ``quality`` is 0 or 1 in ``labels``; other labels are ignored.
 
     It learns from a sample of whole documents, at most ``max_documents`` with ``max_lines`` lines
-    in all. Lines take their document's label. Documents are chained in twos, which shows the
-    field how good and bad stretches meet. With nothing to learn from, every score is 0.5.
+    in all, of which no document may take over a tenth. Lines take their document's label. Documents
+    are chained in twos, which shows the field how good and bad stretches meet. With nothing to
+    learn from, every score is 0.5.
     """
     known = labels.filter(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int"))
     present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
@@ -64,7 +65,8 @@ def train_quality_model(
         return columnar.list_array(rows, lines.first)
 
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    examples = labelled.select(
+    line_feeds = F.octet_length(text_or_empty()) - F.octet_length(F.replace(text_or_empty(), F.lit("\n")))
+    examples = labelled.filter(line_feeds < max_lines // 10).select(
         F.xxhash64("text", "doc_id", "quality").alias("lot"),
         "quality",
         map_texts(features_by_text, "text", "array<array<float>>").alias("lines"),

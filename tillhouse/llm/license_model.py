@@ -8,7 +8,6 @@ templates, which share no weights with the classifier, and counts as confirmed o
 from __future__ import annotations
 
 import random
-import string
 from collections.abc import Iterator, Sequence
 from itertools import compress
 from typing import NamedTuple
@@ -16,19 +15,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from tillhouse.llm.columnar import NOT_ALPHANUMERIC, Words, gram_hashes, offsets_of, owners, run_sums
-from tillhouse.llm.license_templates import GRANTS, LOOK_ALIKES, MENTIONS, SPDX_TAG, TAG, Family
+from tillhouse.llm.columnar import offsets_of, owners, run_sums
+from tillhouse.llm.license_examples import UNKNOWN, plain_examples, varied_examples
+from tillhouse.llm.license_templates import Family
+from tillhouse.llm.ngrams import Vocabulary
 from tillhouse.llm.optimize import minimize
 
-UNKNOWN = 0
 CONFIRMING_SIMILARITY = 0.7
 
-# Single words say too little: most words of a notice are common in any prose.
-_GRAM_SIZES = (2, 3)
-_EXAMPLES_PER_FAMILY = 150
 _HELD_OUT_SHARE = 0.2
 _PENALTY = 0.01
-_FILTER_BITS = 20
 
 
 class Prediction(NamedTuple):
@@ -40,47 +36,13 @@ class Prediction(NamedTuple):
     similarity: float
 
 
-class Vocabulary:
-    """The word n-grams of some texts, numbered."""
-
-    def __init__(self, texts: Sequence[str]) -> None:
-        self._hashes = np.unique(np.concatenate([hashes[whole] for _, hashes, whole in _grams(pa.array(texts))]))
-        self._filter = np.zeros(1 << _FILTER_BITS, bool)
-        self._filter[_top_bits(self._hashes)] = True
-
-    def __len__(self) -> int:
-        return len(self._hashes)
-
-    def features(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of the known n-grams in each text, each once, and their offsets."""
-        found = []
-        for text, hashes, whole in _grams(texts):
-            likely = np.flatnonzero(self._filter.take(_top_bits(hashes)) & whole)
-            numbers = np.searchsorted(self._hashes, hashes[likely]) % len(self)
-            found.append((text[likely] * len(self) + numbers)[self._hashes[numbers] == hashes[likely]])
-        cells = np.sort(np.concatenate(found))
-        text, numbers = np.divmod(cells[np.diff(cells, prepend=-1) > 0], len(self))
-        return numbers, np.searchsorted(text, np.arange(len(texts) + 1))
-
-
-def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each size: every word's text, the hash of the n-gram that it begins, and whether that is whole."""
-    words = Words(texts, NOT_ALPHANUMERIC)
-    hashes, remaining, text = words.hashes(), words.remaining(), owners(words.first)
-    return ((text, gram_hashes(hashes, size), remaining >= size) for size in _GRAM_SIZES)
-
-
-def _top_bits(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - _FILTER_BITS)).view(np.int64)
-
-
 class LicenseModel:
     """Trained on the families' templates, varied and set into ``background`` paragraphs of ordinary text."""
 
     def __init__(self, families: Sequence[Family], background: Sequence[str], seed: int = 0) -> None:
         self.families = tuple(families)
-        templates = [template for family in families for template in family.templates]
-        self._vocabulary = Vocabulary([*templates, *_mentions(families), *LOOK_ALIKES])
+        plain = plain_examples(families)
+        self._vocabulary = Vocabulary([text for text, _ in plain])
         self._templates, self._telling = self._weigh_templates()
 
         # The background is unlabelled, so notices that it happens to hold must not be taught as prose.
@@ -89,10 +51,10 @@ class LicenseModel:
         prose = list(compress(background, fit < CONFIRMING_SIMILARITY / 2))
 
         rng = random.Random(seed)
-        varied = list(_varied_examples(families, prose, rng))
+        varied = list(varied_examples(families, prose, rng))
         rng.shuffle(varied)
         held_out = int(len(varied) * _HELD_OUT_SHARE)
-        self._weights, self._bias = self._fit([*_plain_examples(families), *varied[held_out:]])
+        self._weights, self._bias = self._fit([*plain, *varied[held_out:]])
         self._calibrate(varied[:held_out])
 
     def probabilities(self, paragraphs: pa.Array) -> np.ndarray:
@@ -102,7 +64,10 @@ class LicenseModel:
     def predict(self, paragraphs: pa.Array) -> Iterator[Prediction]:
         """The likeliest family of each paragraph that is probably not unknown, then any others that are confirmed."""
         numbers, offsets = self._vocabulary.features(paragraphs)
-        for paragraph in np.flatnonzero(_softmax(self._scores(numbers, offsets))[:, UNKNOWN] < 0.5):
+        # A paragraph without any known n-gram scores like the empty one, which is unknown.
+        featured = np.flatnonzero(np.diff(offsets))
+        chances = _softmax(self._scores(numbers, np.append(offsets[featured], len(numbers))))
+        for paragraph in featured[chances[:, UNKNOWN] < 0.5]:
             yield from self._families_in(int(paragraph), numbers[offsets[paragraph] : offsets[paragraph + 1]])
 
     def _families_in(self, paragraph: int, numbers: np.ndarray) -> Iterator[Prediction]:
@@ -186,38 +151,3 @@ def _cross_entropy(scores: np.ndarray, targets: np.ndarray) -> tuple[float, np.n
     """The loss, and its gradient by the scores."""
     chances = _softmax(scores)
     return -(targets * np.log(chances + 1e-300)).sum(), chances - targets
-
-
-def _mentions(families: Sequence[Family]) -> list[str]:
-    return [mention.format(title) for family in families for title in family.titles for mention in MENTIONS]
-
-
-def _plain_examples(families: Sequence[Family]) -> list[tuple[str, int]]:
-    notices = [(template, label) for label, family in enumerate(families, 1) for template in family.templates]
-    return notices + [(text, UNKNOWN) for text in ("", *_mentions(families), *LOOK_ALIKES)]
-
-
-def _varied_examples(families: Sequence[Family], prose: Sequence[str], rng: random.Random) -> Iterator[tuple[str, int]]:
-    """Notices as they occur, amid other text or with words missing, and as many paragraphs that declare nothing."""
-    notice_words = sorted({word for family in families for template in family.templates for word in template.split()})
-
-    def in_context(text: str) -> str:
-        words = text.split()
-        worn = [word for word in words if len(words) < 15 or rng.random() > 0.1]
-        version = rng.choice(["", "", f"{rng.randint(1, 4)}.{rng.randint(0, 5)}"])
-        return " ".join([*rng.sample(prose, min(len(prose), rng.randrange(3))), *worn, version])
-
-    for label, family in enumerate(families, 1):
-        kinds = [kind for kind in (family.grants, family.tags, family.wording) if kind]
-        for _ in range(_EXAMPLES_PER_FAMILY):
-            yield in_context(rng.choice(rng.choice(kinds))), label
-    look_alikes = [kind for kind in (_mentions(families), LOOK_ALIKES) if kind]
-    titles = [title for family in families for title in family.titles or [""]]
-    for _ in range(len(families) * _EXAMPLES_PER_FAMILY // 5):
-        made_up = "".join(rng.choices(string.ascii_lowercase, k=8))
-        other_title = made_up + rng.choice(["", " License", " Public License", " License, Version"])
-        yield in_context(rng.choice([*GRANTS, TAG, SPDX_TAG]).format(other_title)), UNKNOWN
-        yield in_context(" ".join(f"{made_up} the {title}" for title in rng.choices(titles, k=2))), UNKNOWN
-        yield in_context(rng.choice(rng.choice(look_alikes))), UNKNOWN
-        yield " ".join(rng.choices(notice_words, k=rng.randrange(1, 40))), UNKNOWN
-        yield in_context(""), UNKNOWN

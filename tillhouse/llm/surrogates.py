@@ -26,8 +26,8 @@ _ALPHABETS = {
 _LONGEST_HEX = 1024
 
 # Where a format runs out of free values, later attempts loosen it, so that every entity ends up with a stand-in.
-_ATTEMPTS_PER_ROUND = 8
-_ATTEMPTS_IN_FORMAT = 2 * _ATTEMPTS_PER_ROUND
+_ATTEMPTS_PER_PASS = 8
+_ATTEMPTS_IN_FORMAT = 2 * _ATTEMPTS_PER_PASS
 
 
 def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
@@ -38,8 +38,8 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """
     pending = materialize(entities.select(*ENTITY).distinct())
     taken, settled = pending.select("scope", F.col("identity").alias("surrogate")), []
-    for last_attempt in count(0, _ATTEMPTS_PER_ROUND):
-        attempts = F.sequence(F.lit(max(0, last_attempt - _ATTEMPTS_PER_ROUND + 1)), F.lit(last_attempt))
+    for last_attempt in count(0, _ATTEMPTS_PER_PASS):
+        attempts = F.sequence(F.lit(max(0, last_attempt - _ATTEMPTS_PER_PASS + 1)), F.lit(last_attempt))
         seeded = pending.withColumn("attempt", F.explode(attempts)).withColumn("seed", _seed(key))
         drawn = materialize(seeded.select(*ENTITY, "attempt", _candidate().alias("surrogate")))
         free = drawn.join(taken, ["scope", "surrogate"], "left_anti")
@@ -125,7 +125,7 @@ def _address(address: Column) -> Column:
     """A valid IPv4 address, at first one whose octets have as many digits as before."""
 
     def octet(old: Column, index: Column) -> Column:
-        digits = F.when(F.col("attempt") <= _ATTEMPTS_PER_ROUND, F.length(old)).otherwise(0)
+        digits = F.when(F.col("attempt") <= _ATTEMPTS_PER_PASS, F.length(old)).otherwise(0)
         least, stop = F.get(F.lit([0, 1, 10, 100]), digits), F.get(F.lit([256, 10, 100, 256]), digits)
         return (least + _draw(index, stop - least)).cast("string")
 
@@ -146,8 +146,8 @@ def _account(iban: Column) -> Column:
 
 
 def _several(choices: Sequence[str], separator: str) -> Column:
-    """One of the choices, and one more for each round of attempts that has failed."""
-    indices = F.sequence(F.lit(0), (F.col("attempt") / _ATTEMPTS_PER_ROUND).cast("int"))
+    """One of the choices, and one more for each pass of attempts that has failed."""
+    indices = F.sequence(F.lit(0), (F.col("attempt") / _ATTEMPTS_PER_PASS).cast("int"))
     return F.array_join(F.transform(indices, lambda index: _pick(index, choices)), separator)
 
 

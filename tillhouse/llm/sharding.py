@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.rows import quotient, ranked
 from tillhouse.operators.joins import join_evenly
+from tillhouse.runtime import materialize
 
 
 def assign_shards(docs: DataFrame, shards: int, stratum: str = "source", seed: int = 0) -> DataFrame:
@@ -29,7 +30,8 @@ def assign_shards(docs: DataFrame, shards: int, stratum: str = "source", seed: i
         {"lot": F.xxhash64(F.lit(seed), "row.doc_id"), "tie": F.xxhash64(F.lit(seed), F.col("row").cast("string"))}
     )
     fraction = ((F.col("rank") + 0.5) / F.col("total")).alias("fraction")
-    spread = ranked(lots, ["stratum"], ["lot", "tie"]).select("row", fraction, "lot", "tie")
+    # A sort reads its input twice, and computing ``docs`` may mean reading every text.
+    spread = ranked(materialize(lots), ["stratum"], ["lot", "tie"]).select("row", fraction, "lot", "tie")
     interleaved = ranked(spread, [], ["fraction", "lot", "tie"])
 
     shard = quotient(F.col("rank") * shards, F.col("total"))

@@ -29,6 +29,7 @@ def test_iso_text_is_read_as_utc_unless_it_has_an_offset(spark):
         "2026-01-01 10:15:30+00": utc("2026-01-01 10:15:30"),
         "2026-01-01T12:15:30.5+0200": utc("2026-01-01 10:15:30.500"),
         "2026-01-01 10:15": utc("2026-01-01 10:15"),
+        "2026-01-01T12:15+02": utc("2026-01-01 10:15"),
         "2026-01-01T10:15Z": utc("2026-01-01 10:15"),
         "2026-01-01T05:15-05:00": utc("2026-01-01 10:15"),
         "2024-02-29": utc("2024-02-29"),

@@ -33,7 +33,14 @@ def parse_instant(text: Column) -> Column:
         .otherwise(F.overlay(text, F.lit(":00"), _AFTER_MINUTES, 0))
     )
     missing_zone = F.when(text.endswith("Z") | rest.contains("+") | rest.contains("-"), "").otherwise("Z")
-    return F.when(text.rlike(_ISO_TIME), F.concat(with_seconds, missing_zone).try_cast("timestamp"))
+    # The two commonest spellings need none of that.
+    size, with_seconds_size = F.octet_length(text), len("yyyy-MM-dd HH:mm:ss")
+    complete = (
+        F.when((size > with_seconds_size) & text.endswith("Z"), text)
+        .when((size == with_seconds_size) & rest.startswith(":"), F.concat(text, F.lit("Z")))
+        .otherwise(F.concat(with_seconds, missing_zone))
+    )
+    return F.when(text.rlike(_ISO_TIME), complete.try_cast("timestamp"))
 
 
 def midnight(day: date) -> Column:

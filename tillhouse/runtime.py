@@ -40,6 +40,13 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_CACHE_SETTINGS = {
+    # By default the last stage of a cached plan neither merges small partitions nor splits hot ones.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # These caches are read two or three times, too few to repay trying several encodings on every value.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
+
 # Jobs that run side by side share one session, so they take turns at changing its settings.
 _SETTINGS_LOCK = threading.Lock()
 
@@ -68,9 +75,7 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors inside a ``with`` block. This leaves no files, so it suits endless streams."""
-    # By default the last stage of a cached plan neither merges small partitions nor splits hot ones.
-    adaptive = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
-    with _SETTINGS_LOCK, overridden(rows.sparkSession, adaptive):
+    with _SETTINGS_LOCK, overridden(rows.sparkSession, _CACHE_SETTINGS):
         rows.persist()
     try:
         yield rows

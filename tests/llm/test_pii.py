@@ -41,6 +41,7 @@ CASES = {
     "spellings": "+1 (202) 555-0143|202.555.0143|4111-1111-1111-1111|JO.QUILL7@MAIL.EXAMPLE.ORG",
     "people": "Mary Quill met Dr. John Quill-Vane. Later Quill told Mary that John left.",
     "scripts": "Ольга Перова и Иван Перов. Ελένη Πένα και Νίκος Πένας.",
+    "alike": "Dr. Quill, Dr. Quills, Dr. Qu and Dr. O'Quill: Quil, Quillson, Qu, Quills, O'Quill, Quill-Report, Quill.",
     "crowd": ", ".join(f"{name} Quill" for name in GIVEN_NAMES["Greek", "male"]),
     "short addresses": " ".join(f"{local}@{host}.example" for local in "0123456789" for host in "0123456789"),
     "huge secret": "key=" + "fake7" * 20_000,
@@ -114,6 +115,12 @@ def test_names_keep_their_gender_script_and_coreference(replaced):
         assert given in GIVEN_NAMES[style] and re.fullmatch(ending, surname)
 
 
+def test_names_that_begin_alike_are_told_apart(replaced):
+    quill, quills, qu, o_quill, *_ = surrogates_in(replaced["alike"])
+    assert len({quill, quills, qu, o_quill}) == 4
+    assert replaced["alike"].text.endswith(f": Quil, Quillson, {qu}, {quills}, {o_quill}, {quill}-Report, {quill}.")
+
+
 @pytest.mark.parametrize("case", ["crowd", "short addresses"])
 def test_entities_stay_distinct_and_unreal_when_their_format_runs_out_of_values(replaced, case):
     originals, surrogates = re.split(",? ", CASES[case]), surrogates_in(replaced[case])
@@ -121,6 +128,13 @@ def test_entities_stay_distinct_and_unreal_when_their_format_runs_out_of_values(
     assert not set(originals) & set(surrogates)
 
 
+def test_a_text_that_is_nothing_but_mentions_is_rewritten_whole(spark):
+    result = replace_personal_data(documents(spark, [(1, "203.0.113.9 é " * 160_000)]), KEY)
+    ((text, starts),) = rows_of(result, "text", "entities.start")
+    assert text == text[:14] * 160_000 and "203.0.113.9" not in text
+    assert starts == list(range(0, len(text), 14))
+
+
 def test_odd_rows_pass_through_and_the_key_alone_decides(spark, replaced, as_on_a_cluster):
     rows = [*enumerate(ODD_TEXTS), *[(None, "987-65-4321")] * 2]
     docs = with_clashing_columns(documents(spark, rows)).selectExpr("*", "1 AS entities")

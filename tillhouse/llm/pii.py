@@ -56,26 +56,31 @@ def _cut_at_mentions(packed: DataFrame) -> DataFrame:
     """Each row, given a ``number``, with its text taken apart into ``mentions`` and the ``gaps`` around them."""
     text = F.col("row.text")
     with_pattern = packed.withColumn("pattern", detection.mention_pattern(text))
-    cut = with_pattern.select(
+    return with_pattern.select(
         F.monotonically_increasing_id().alias("number"),
         F.xxhash64(text).alias("text_hash"),
         F.col("row").withField("text", F.lit("")).alias("row"),
         F.regexp_extract_all(text, F.col("pattern"), 0).alias("mentions"),
         F.split(text, F.col("pattern")).alias("gaps"),
     )
-    return cut.withColumn("gap_lengths", F.transform("gaps", lambda gap: F.length(gap)))
 
 
 def _mentions(cut: DataFrame) -> DataFrame:
-    """One row per mention, with the entity that it refers to."""
-    each = cut.select("number", "gap_lengths", F.posexplode("mentions").alias("index", "mention"))
+    """One row per mention, with the length of the gap before it and the entity that it refers to."""
+
+    def placed(mention: Column, index: Column) -> Column:
+        gap_length = F.length(F.get("gaps", index))
+        return F.struct(index.alias("index"), mention.alias("mention"), gap_length.alias("gap_length"))
+
+    # Gaps are measured before the mentions become rows, or each row would carry a copy of all of them.
+    each = cut.select("number", F.inline(F.transform("mentions", placed)))
     mention, kind = F.col("mention"), F.col("kind")
     is_name = kind.isin(detection.GIVEN_NAME, detection.SURNAME)
     return each.withColumn("kind", detection.kind_of(mention)).select(
         "number",
         "index",
         "mention",
-        F.get("gap_lengths", "index").alias("gap_length"),
+        "gap_length",
         F.when(is_name, F.col("number")).otherwise(_WHOLE_CORPUS).alias("scope"),
         "kind",
         detection.identity_of(mention, kind).alias("identity"),

@@ -62,11 +62,26 @@ def mention_pattern(text: Column) -> Column:
     """
     people = F.regexp_extract_all(text, F.lit(_START + _PERSON), 1)
     words = F.array_distinct(F.flatten(F.transform(people, lambda person: F.split(person, " "))))
-    # In descending order a double name is tried before its first half.
-    names = F.concat_ws("|", F.lit(_NOTHING), F.sort_array(words, asc=False))
+    # Bound as a lambda's argument, the words are searched for once however often they are used.
+    names = F.transform(F.array(F.sort_array(words, asc=False)), _any_of)[0]
     return F.concat(F.lit(rf"{_START}(?:{_ANY_IDENTIFIER}|(?=\p{{Lu}})(?:"), names, F.lit(f")){_END}"))
 
 
+def _any_of(descending: Column) -> Column:
+    """A pattern for distinct words as a tree of their letters, so that a match costs no more for many than for few.
+
+    In descending order a double name is tried before its first half.
+    """
+
+    def branch(before: Column, word: Column) -> Column:
+        shared = F.length(F.regexp_extract(F.concat_ws(" ", before, word), r"^(\S*)\S* \1", 1))
+        closed = F.repeat(F.lit(")"), F.length(before) - shared)
+        return F.concat(closed, F.lit("|"), F.regexp_replace(F.substr(word, shared + 1), ".", "$0(?:"))
+
+    branches = F.zip_with(F.array_prepend(descending, ""), F.array_append(descending, ""), branch)
+    return F.concat_ws("", F.lit(_NOTHING), branches, F.lit(_NOTHING))
+
+
 def kind_of(mention: Column) -> Column:
     """The kind of a match, or null for a card or account number whose checksum shows that it is none."""
     kind = F.when(mention.isin(_KNOWN_GIVEN_NAMES), GIVEN_NAME).when(mention.rlike(f"^{_NAME}$"), SURNAME)

@@ -30,12 +30,19 @@ IDENTIFIERS = {
     "+44 20 7946 0958": "phone",
     "AKIA" + "MADEUP0FOR0TESTS": "secret",
 }
+STREETS = {
+    "221 Old Inkwell Street": r"[1-9]\d\d [A-Z][a-z]+ Street",
+    "7, rue de la Plume": r"[1-9], rue de la [A-Z][a-z]+",
+    "Federstraße 12": r"[A-Z][a-z]+straße [1-9]\d",
+    "Calle del Tintero, 48": r"Calle del [A-Z][a-z]+, [1-9]\d",
+}
 HARMLESS = (
     "Version 1.2.3.4.5 of 2031-04-05, 300.1.2.3, order 4111111111111112, DE00370400440532013000,"
-    " key: value. Mary had a Lamb."
+    " key: value. Mary had a Lamb, 2 Streets away from Inkwell Street and the Federstraße."
 )
 CASES = {
-    **{value: f"é ({value}), and." for value in IDENTIFIERS},
+    **{value: f"é ({value}), and." for value in (*IDENTIFIERS, *STREETS)},
+    "no house number": "Federstraße 203.0.113.9",
     "assigned": 'token = "0123456789abcdef0123" and PASSWORD: hunter2hunter2',
     "harmless": HARMLESS,
     "spellings": "+1 (202) 555-0143|202.555.0143|4111-1111-1111-1111|JO.QUILL7@MAIL.EXAMPLE.ORG",
@@ -84,6 +91,17 @@ def test_an_identifier_gets_a_valid_stand_in_of_its_own_format(replaced, value,
         ipaddress.ip_address(surrogate)
 
 
+@pytest.mark.parametrize(("value", "pattern"), STREETS.items())
+def test_a_street_address_moves_to_an_invented_street_of_its_kind(replaced, value, pattern):
+    (surrogate,) = surrogates_in(replaced[value])
+    assert replaced[value].text == f"é ({surrogate}), and." and re.fullmatch(pattern, surrogate)
+    assert not re.search("Inkwell|Plume|Feder|Tintero", surrogate)
+
+
+def test_a_street_does_not_take_its_house_number_from_another_identifier(replaced):
+    assert surrogates_in(replaced["no house number"]) == surrogates_in(replaced["203.0.113.9"])
+
+
 def test_assigned_secrets_go_and_look_alikes_stay(replaced):
     assert re.fullmatch(r'token = "[0-9a-f]{20}" and PASSWORD: \w{14}', replaced["assigned"].text)
     assert not re.search("0123456789|hunter", replaced["assigned"].text)

@@ -1,8 +1,8 @@
 """Replacing personal data with surrogates, in DataFrame operations only.
 
-It finds email and IP addresses, phone, card, IBAN and social security numbers, secrets, and the
-names of people in Latin, Cyrillic and Greek script. Each entity gets one keyed stand-in of its own
-kind, so a text still reads naturally and says who did what. Identifiers keep theirs across the
+It finds email, IP and street addresses, phone, card, IBAN and social security numbers, secrets, and
+the names of people in Latin, Cyrillic and Greek script. Each entity gets one keyed stand-in of its
+own kind, so a text still reads naturally and says who did what. Identifiers keep theirs across the
 whole corpus, and names within their document. Only texts with a match are written or shuffled.
 """
 

@@ -18,6 +18,14 @@ CASELESS_KINDS = ("email", "ipv6")
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _HEXTET = "[0-9A-Fa-f]{1,4}+"
 
+_HOUSE = r"[1-9]\d{0,4}+"
+_ENGLISH_WAY, _SPANISH_WAY = "(?:Street|Road|Avenue|Lane|Boulevard)", "(?:Calle|Avenida)"
+_PLACE_WORD = rf"(?!(?:{_ENGLISH_WAY}|{_SPANISH_WAY})\b)\p{{Lu}}\p{{Ll}}{{1,30}}+"
+_PLACE = rf"{_PLACE_WORD}(?:[ -]{_PLACE_WORD}){{0,2}}"
+
+# The part of a street address that says which street it is.
+STREET_NAME = rf"^\p{{L}}+(?=straße )|{_PLACE}"
+
 # Java patterns of the identifiers. Where several match at one place, the first counts.
 _IDENTIFIERS = {
     "email": r"[\p{LC}\d][\p{LC}\d._%+-]{0,255}+@(?:[\p{LC}\d-]{1,63}+\.){1,8}\p{LC}{2,24}",
@@ -30,6 +38,10 @@ _IDENTIFIERS = {
         r"(?=[\d+(])(?:(?:\+1[ .-]?|1-)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
         r"|\+[1-9]\d{0,2}(?: ?\(\d{1,4}\))?(?:[ .-]?\d){7,11})"
     ),
+    "street": (
+        rf"{_HOUSE}(?: {_PLACE} {_ENGLISH_WAY}|,? (?:rue|avenue|boulevard) (?:de la |des |d[eu] )?{_PLACE})"
+        rf"|(?=\p{{Lu}})(?:{_SPANISH_WAY} (?:del? )?{_PLACE},?|\p{{L}}{{8,36}}+(?<=straße)) {_HOUSE}(?![ .:-]?[\d@])"
+    ),
     "secret": r"AKIA[A-Z\d]{16}|gh[pousr]_[A-Za-z\d]{30,}+|(?:sk|xox[abp])-(?=[\w-]{0,64}\d)[\w-]{20,}+",
 }
 # Secrets that only their surroundings give away: a value assigned to a telling name, or long quoted hex.

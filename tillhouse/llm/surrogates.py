@@ -81,6 +81,7 @@ def _candidate() -> Column:
         .when(kind == "ipv4", _address(identity))
         .when(kind == "card", _card(identity))
         .when(kind == "iban", _account(identity))
+        .when(kind == "street", _street(identity))
         .otherwise(_scrambled(identity))
     )
     extra_digits = F.greatest(F.col("attempt") - _ATTEMPTS_IN_FORMAT, F.lit(0))
@@ -145,6 +146,14 @@ def _account(iban: Column) -> Column:
     return F.concat(country, F.lpad(check.cast("string"), 2, "0"), body)
 
 
+def _street(address: Column) -> Column:
+    """An invented street of the same kind and language, with a house number of as many digits."""
+    least = F.pow(10, F.length(F.regexp_extract(address, r"\d+", 0)) - 1).cast("long")
+    house = (least + _draw(F.lit(-3), 9 * least)).cast("string")
+    renamed = F.regexp_replace(address, detection.STREET_NAME, _surname(address))
+    return F.regexp_replace(renamed, r"\d+", house)
+
+
 def _several(choices: Sequence[str], separator: str) -> Column:
     """One of the choices, and one more for each pass of attempts that has failed."""
     indices = F.sequence(F.lit(0), (F.col("attempt") / _ATTEMPTS_PER_PASS).cast("int"))

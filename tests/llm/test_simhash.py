@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm import plain
@@ -45,7 +46,8 @@ def test_every_way_to_differ_in_two_bits_is_found(spark):
     assert {a ^ b ^ signed(centre) for a, b in rows_of(links)} == set(map(signed, around))
 
 
-@pytest.mark.parametrize(("max_distance", "crowded_key"), [(0, 64), (1, 64), (2, 64), (2, 1), (3, 64), (3, 1)])
+@pytest.mark.parametrize("crowded_key", [64, 1])
+@pytest.mark.parametrize("max_distance", range(4))
 def test_links_equal_those_of_comparing_all_pairs(spark, as_on_a_cluster, max_distance, crowded_key):
     rng = random.Random(max_distance)
     values = [0, 2**64 - 1, *(rng.getrandbits(64) for _ in range(20))]
@@ -60,6 +62,16 @@ def test_links_equal_those_of_comparing_all_pairs(spark, as_on_a_cluster, max_di
     assert set(rows_of(fingerprint_links(distinct, max_distance, crowded_key))) == expected
 
 
+def test_a_crowd_under_one_key_is_linked_without_comparing_all_its_pairs(spark, as_on_a_cluster):
+    # These differ only in their first segment, so all of them share a key: twenty billion pairs.
+    present = np.random.default_rng(0).random(1 << 22) < 0.05
+    values = np.flatnonzero(present)
+    flips = (sum(1 << bit for bit in bits) for count in (1, 2) for bits in combinations(range(22), count))
+    expected = sum(present[values ^ flip].sum() for flip in flips) // 2
+    distinct = spark.createDataFrame(pa.table({"fingerprint": values}))
+    assert fingerprint_links(distinct, 2).distinct().count() == expected
+
+
 def test_a_distance_that_the_keys_cannot_cover_is_refused(spark):
     with pytest.raises(ValueError, match="0 to 3"):
         fingerprint_links(spark.range(1).toDF("fingerprint"), 4)

@@ -6,10 +6,16 @@ and the next one, in a circle, differs in one bit at most. With three bits, two
 segments each differ in one at most. Such a pair of segments makes a key: every fingerprint is filed
 under its three home keys and looks up those of its nearby codewords. The join thus finds every
 link, and an exact bit count verifies it. Equal fingerprints take part as one.
+
+A huge family of near copies puts any number of fingerprints under one key. Those meet halfway
+instead: each flips up to half the allowed bits, and two are linked if they arrive at the same
+value. So the work per fingerprint is bounded, however the corpus clusters.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -28,7 +34,7 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 HASH_SEED = 42
 
-# A key with more fingerprints than this is split further. That changes the cost, never the links.
+# Under a key with more fingerprints than this, they meet halfway. That changes the cost, never the links.
 CROWDED_KEY = 64
 
 # The first bit and the width of each segment.
@@ -125,11 +131,20 @@ def fingerprint_links(distinct: DataFrame, max_distance: int, crowded_key: int =
     homes = decoded.select("fingerprint", F.explode(F.array(*(table[0] for table in keys))).alias("key"))
     lookups = decoded.select("fingerprint", F.explode(F.concat(*keys)).alias("key"))
 
-    crowded = materialize(homes.groupBy("key").agg((F.count("*") > crowded_key).alias("crowded")).filter("crowded"))
-    a = _split_crowded(lookups, crowded, max_distance).withColumnRenamed("fingerprint", "a")
-    b = _split_crowded(homes, crowded, max_distance).withColumnRenamed("fingerprint", "b")
-    verified = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_distance)
-    return a.join(b, ["key", "stripe", "striped"]).filter(verified).select("a", "b")
+    crowded = materialize(homes.groupBy("key").count().filter(F.col("count") > crowded_key).select("key"))
+    links = _verified(lookups, join_evenly(homes, crowded, "key", "left_anti"), max_distance)
+    if crowded.isEmpty():
+        return links
+    crowd = materialize(join_evenly(lookups, crowded, "key", "left_semi").select("fingerprint").distinct())
+    half = max_distance // 2
+    return links.union(_verified(_flipped(crowd, max_distance - half), _flipped(crowd, half), max_distance))
+
+
+def _verified(lookups: DataFrame, filed: DataFrame, max_distance: int) -> DataFrame:
+    """The fingerprints ``a < b`` that share a ``key`` and are within the distance."""
+    met = join_evenly(lookups.withColumnRenamed("fingerprint", "a"), filed.withColumnRenamed("fingerprint", "b"), "key")
+    a, b = F.col("a"), F.col("b")
+    return met.filter((a < b) & (F.bit_count(a.bitwiseXOR(b)) <= max_distance)).select(a, b)
 
 
 def _nearby_codewords(fingerprints: str) -> Column:
@@ -162,12 +177,9 @@ def _keys(table: int, exact_first: bool) -> Column:
     return F.flatten(F.transform(firsts, starting_with))
 
 
-def _split_crowded(keyed: DataFrame, crowded: DataFrame, max_distance: int) -> DataFrame:
-    """Extend crowded keys by each of ``max_distance + 1`` stripes of bits; linked fingerprints agree in one."""
-    count = max_distance + 1
-    masks = [sum(1 << bit for bit in range(stripe, 63, count)) for stripe in range(count)]
-    stripes = F.array(*(F.col("fingerprint").bitwiseAND(mask) for mask in masks))
-    parts = F.when(F.col("crowded"), stripes).otherwise(F.array(F.lit(0).cast("long")))
-    return join_evenly(keyed, crowded, "key", "left").select(
-        "fingerprint", "key", F.posexplode(parts).alias("stripe", "striped")
-    )
+def _flipped(distinct: DataFrame, most_bits: int) -> DataFrame:
+    """Each ``fingerprint`` with every ``key`` that differs from it in at most that many bits."""
+    flips = (bits for count in range(most_bits + 1) for bits in combinations(range(64), count))
+    masks = np.array([sum(1 << bit for bit in bits) for bits in flips], np.uint64).view(np.int64)
+    masked = distinct.select("fingerprint", F.explode(F.lit(masks)).alias("mask"))
+    return masked.select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("key"))

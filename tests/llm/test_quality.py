@@ -12,7 +12,7 @@ from tests.llm.support import ODD_TEXTS, VERY_LONG_TEXT, documents, prose, with_
 from tests.support import final_plan, in_order, rows_of, sample_extracts
 from tillhouse.llm import queries
 from tillhouse.llm.crf import ChainCrf
-from tillhouse.llm.quality import drop_low_quality, line_scores, quality_score, train_quality_model
+from tillhouse.llm.quality import _training_sample, drop_low_quality, line_scores, quality_score, train_quality_model
 
 LABELS = "doc_id long, quality int"
 
@@ -96,6 +96,15 @@ def test_with_nothing_to_learn_from_every_text_scores_a_half(spark):
     assert not train_quality_model(docs, spark.createDataFrame([(1, 1)], LABELS), max_lines=1).weights.any()
 
 
+def test_the_sample_keeps_its_bounds_and_its_variety_when_one_id_has_most_rows_and_labels(spark, as_on_a_cluster):
+    rows = spark.range(3000).select(F.greatest(F.col("id") - 2900, F.lit(0)).alias("doc_id"), "id")
+    docs = rows.withColumn("text", F.format_string("Row %d.\nIts second line.", "id"))
+    labels = rows.withColumn("quality", F.lit(1))
+    for max_documents, max_lines, expected in ((500, 10_000, 100), (40, 10_000, 40), (500, 61, 30)):
+        ids = rows_of(_training_sample(docs, labels, max_documents, max_lines), "doc_id")
+        assert len(ids) == len(set(ids)) == expected
+
+
 def test_held_out_labels_are_predicted(spark):
     folder = sample_extracts("sf0.1")
     judged = queries.quality_scores(spark, folder).join(queries.read_table(spark, folder, "labels"), "doc_id")

@@ -11,13 +11,14 @@ import string
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import columnar
 from tillhouse.llm.columnar import Lines, Words, map_texts, offsets_of, owners, run_sums
 from tillhouse.llm.crf import ChainCrf
 from tillhouse.llm.rows import bounded_sample, text_or_empty
+from tillhouse.runtime import materialize
 
 THRESHOLD = 0.3
 TRAINING_DOCUMENTS = 5_000
@@ -51,12 +52,9 @@ def train_quality_model(
 
     It learns from a sample of whole documents, at most ``max_documents`` with ``max_lines`` lines
     in all, of which no document may take over a tenth. Lines take their document's label. Documents
-    are chained in twos, which shows the field how good and bad stretches meet. With nothing to
-    learn from, every score is 0.5.
+    are chained in twos, which shows the field how good and bad stretches meet. Of rows with one id,
+    only the greatest text is learned from. With nothing to learn from, every score is 0.5.
     """
-    known = labels.filter(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int"))
-    present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
-    chosen = bounded_sample(present, F.xxhash64("doc_id", "quality"), max_documents)
 
     def features_by_text(texts: pa.Array) -> pa.Array:
         lines = Lines(texts)
@@ -64,15 +62,25 @@ def train_quality_model(
         rows = columnar.list_array(features.ravel(), np.arange(len(features) + 1) * features.shape[1])
         return columnar.list_array(rows, lines.first)
 
+    sample = _training_sample(docs, labels, max_documents, max_lines)
+    features = map_texts(features_by_text, "text", "array<array<float>>")
+    return _fit(sample.select("lot", "quality", features.alias("lines")).toArrow().sort_by("lot"))
+
+
+def _training_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_lines: int) -> DataFrame:
+    """Labelled texts within both bounds, each with its ``quality`` and a hash ``lot`` that orders them."""
+    known = labels.filter(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int")).distinct()
+    present = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    chosen = bounded_sample(present, F.xxhash64("doc_id", "quality"), max_documents)
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    line_feeds = F.octet_length(text_or_empty()) - F.octet_length(F.replace(text_or_empty(), F.lit("\n")))
-    examples = labelled.filter(line_feeds < max_lines // 10).select(
-        F.xxhash64("text", "doc_id", "quality").alias("lot"),
-        "quality",
-        map_texts(features_by_text, "text", "array<array<float>>").alias("lines"),
-    )
-    counted = examples.withColumn("lines_so_far", F.sum(F.size("lines")).over(Window.orderBy("lot")))
-    return _fit(counted.filter(F.col("lines_so_far") <= max_lines).toArrow().sort_by("lot"))
+    once = labelled.groupBy("doc_id", "quality").agg(F.max("text").alias("text"))
+
+    n_lines = F.octet_length(text_or_empty()) - F.octet_length(F.replace(text_or_empty(), F.lit("\n"))) + 1
+    sized = once.withColumns({"lot": F.xxhash64("text", "doc_id", "quality"), "n_lines": n_lines})
+    candidates = materialize(sized.filter(F.col("n_lines") <= max_lines // 10))
+    sizes = candidates.select("lot", "n_lines").toArrow().sort_by("lot")
+    beyond = sizes["lot"].to_numpy()[np.cumsum(sizes["n_lines"].to_numpy()) > max_lines]
+    return candidates.filter(F.col("lot") < int(beyond[0])) if len(beyond) else candidates
 
 
 def _fit(examples: pa.Table) -> ChainCrf:

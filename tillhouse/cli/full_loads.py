@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.cli import options
 from tillhouse.cli.options import add_command, database_of, gold_tables_of, lake_of
 from tillhouse.datasets import DATABASE_DATASETS, FILE_DATASETS
-from tillhouse.jobs import database_ingest, end_to_end, file_ingest, gold, landing, warehouse
+from tillhouse.jobs import database_ingest, end_to_end, erasure, file_ingest, gold, landing, warehouse
 from tillhouse.operators.frames import literal_table
 from tillhouse.sources.files import ROWS_PER_FILE, read_extracts
 from tillhouse.sources.jdbc import KeyRanges
+from tillhouse.sources.lake import Lake
 from tillhouse.sources.landed import read_landed
 
 _LANDED = {dataset.name: dataset for dataset in FILE_DATASETS}
@@ -60,6 +61,12 @@ def add_commands(commands) -> None:
     options.connection(parser, required=False)
     options.ranges(parser)
 
+    parser = add_command(commands, erase_customers, options.lake, options.warehouse, options.result)
+    parser.add_argument("--successor", required=True, metavar="PATH", help="root of the lake to write")
+    whom = parser.add_mutually_exclusive_group(required=True)
+    whom.add_argument("--customers", metavar="PATH", help="Parquet table of the customer_id values to erase")
+    whom.add_argument("--change-log", metavar="PATH", help="Parquet log whose deleted accounts are to be erased")
+
 
 def land(spark: SparkSession, args: Namespace) -> DataFrame:
     """Land raw payments, shipments and web events as CSV and Avro files."""
@@ -129,5 +136,12 @@ def run_all(spark: SparkSession, args: Namespace) -> DataFrame:
     return end_to_end.run_warehouse(spark, sources, lake_of(args), args.database, args.by_date)
 
 
+def erase_customers(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Write a successor of the lake without some customers, and move the SQL tables to it."""
+    listed = spark.read.parquet(args.customers or args.change_log)
+    customers = listed if args.customers else erasure.deleted_accounts(listed)
+    return erasure.erase_customers(spark, lake_of(args), customers, Lake.at(args.successor), args.database)
+
+
 def _by_date(parser: ArgumentParser) -> None:
     parser.add_argument("--by-date", action="store_true", help="store the Gold facts in one folder per day")

@@ -13,3 +13,10 @@ class UnfinishedLoad(RuntimeError):
 
     def __init__(self, path: str) -> None:
         super().__init__(f"{path} is missing or only partly written; wait for its load, or run that load again")
+
+
+class IncompleteErasure(RuntimeError):
+    """A dataset that should be free of some customers still has rows of theirs."""
+
+    def __init__(self, path: str, rows: int) -> None:
+        super().__init__(f"{path} still holds {rows} rows of erased customers; erase into a lake of a new name")

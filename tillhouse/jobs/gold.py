@@ -27,7 +27,7 @@ DATE_PARTITION = "date_key"
 
 # Small files that a build leaves in a table's folder.
 _SEAL = "_BUILT_FROM"
-_LAYOUT = "_PARTITIONED_BY"
+LAYOUT_MARKER = "_PARTITIONED_BY"
 
 
 def build_gold(
@@ -64,7 +64,7 @@ def build_gold(
         inputs = (silver[dataset].read(dataset.silver_schema) for dataset in table.inputs)
         replace_parquet(table.plan(*inputs), folder.path, partition_by)
         if partition_by:
-            folder.publish_text(_LAYOUT, DATE_PARTITION)
+            folder.publish_text(LAYOUT_MARKER, DATE_PARTITION)
         folder.publish_text(_SEAL, _seal(fingerprint, folder))
         log.info("%s is built", table.name)
         if on_built:
@@ -95,7 +95,7 @@ def check_gold(spark: SparkSession, lake: Lake, table: GoldTable) -> TableFiles:
 
 def is_stored_by_date(spark: SparkSession, lake: Lake, table: GoldTable) -> bool:
     """Whether the table was last built with ``by_date``."""
-    return Folder(spark, lake.gold(table.name)).holds(_LAYOUT)
+    return Folder(spark, lake.gold(table.name)).holds(LAYOUT_MARKER)
 
 
 def describe_gold(spark: SparkSession, lake: Lake, tables: Sequence[GoldTable] = GOLD_TABLES) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.datasets import (
+    CUSTOMER_CHANGES,
     CUSTOMERS,
     ORDER_ITEMS,
     ORDERS,
@@ -22,6 +23,7 @@ from tillhouse.datasets import (
 )
 from tillhouse.jobs import sandbox
 from tillhouse.jobs.end_to_end import run_warehouse
+from tillhouse.jobs.erasure import deleted_accounts, erase_customers
 from tillhouse.jobs.file_ingest import ingest_files
 from tillhouse.jobs.gold import describe_gold
 from tillhouse.jobs.landing import PREVIEW_ROWS, audit_landing, describe_landing
@@ -79,6 +81,14 @@ def job_end_to_end(spark: SparkSession, extracts: str) -> DataFrame:
     return run_warehouse(spark, sources, sandbox.empty_lake(spark), sandbox.unused_database())
 
 
+def job_erase_customers(spark: SparkSession, extracts: str) -> DataFrame:
+    """Erase the deleted accounts from a whole warehouse, and count the rows that went or were masked."""
+    lake, database = sandbox.empty_lake(spark), sandbox.unused_database()
+    run_warehouse(spark, read_extracts(spark, extracts, SILVER_DATASETS), lake, database)
+    deleted = deleted_accounts(load(spark, extracts, CUSTOMER_CHANGES))
+    return erase_customers(spark, lake, deleted, sandbox.empty_lake(spark), database)
+
+
 def fact_sales_count(spark: SparkSession, extracts: str) -> DataFrame:
     """Count the sales fact through its external table."""
     return count_sales(spark, sandbox.registered_database(spark, extracts, [star.FACT_SALES]))

@@ -9,10 +9,17 @@ from pyspark.sql import functions as F
 
 from tillhouse.jobs.gold import check_gold
 from tillhouse.operators.frames import literal_table, union_all
-from tillhouse.plans.star import DIM_DATE, FACT_SALES, GOLD_TABLES, GoldTable
+from tillhouse.plans.star import DIM_CUSTOMER_COMPLETE, DIM_DATE, FACT_SALES, GOLD_TABLES, GoldTable
 from tillhouse.reports.sales import MONTHLY_SALES
 from tillhouse.runtime import run_together
-from tillhouse.sources.catalog import create_database, list_tables, register_external_table, sql_name
+from tillhouse.sources.catalog import (
+    create_database,
+    list_tables,
+    register_external_table,
+    release_external_table,
+    sql_name,
+)
+from tillhouse.sources.folder import Folder
 from tillhouse.sources.lake import Lake
 
 DEFAULT_DATABASE = "shop_warehouse"
@@ -37,6 +44,15 @@ def register_warehouse(
         register_external_table(spark, database, table.name, files)
 
 
+def move_warehouse(spark: SparkSession, old: Lake, new: Lake, database: str = DEFAULT_DATABASE) -> None:
+    """Serve the Gold tables of ``new`` in place of those of ``old``. Each table is missing for a moment."""
+    built = Folder(spark, new.gold_zone).names()
+    for table in (*GOLD_TABLES, DIM_CUSTOMER_COMPLETE):
+        if table.name in built:
+            release_external_table(spark, database, table.name, old.gold(table.name))
+            register_warehouse(spark, new, database, [table])
+
+
 def describe_warehouse(spark: SparkSession, database: str = DEFAULT_DATABASE) -> DataFrame:
     """The catalog's listing: every table's columns and types, and the rows that SQL sees in it."""
     tables = {name: spark.table(sql_name(database, name)) for name in list_tables(spark, database)}

@@ -57,6 +57,13 @@ def register_external_table(spark: SparkSession, database: str, table: str, file
         spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
 
 
+def release_external_table(spark: SparkSession, database: str, table: str, location: str) -> None:
+    """Drop a table if it only points at this folder, whose files stay."""
+    name = sql_name(database, table)
+    if spark.catalog.tableExists(name) and _is_external_at(spark, name, location):
+        spark.sql(f"DROP TABLE {name}")
+
+
 def _set_partitions(spark: SparkSession, name: str, files: TableFiles) -> None:
     """Outdated partitions go first, so that a query in between sees no row twice. Their files stay."""
     if not _is_external_at(spark, name, files.location):

@@ -120,6 +120,30 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def counting_shuffled_rows() -> Iterator[list[int]]:
+    """Gives a list that gets, for each frame that is written, how many rows its plan shuffles."""
+    counts, write = [], DataFrame.write.fget
+
+    def shuffled(node) -> int:
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan":
+            return shuffled(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return shuffled(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        return own + sum(shuffled(children.apply(index)) for index in range(children.size()))
+
+    def counted(frame):
+        frame.collect()
+        counts.append(shuffled(frame._jdf.queryExecution().executedPlan()))
+        return write(frame)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "write", property(counted))
+        yield counts
+
+
 @contextmanager
 def refusing_unscalable_plans() -> Iterator[None]:
     """Fails if a result or an intermediate table pairs all rows, or calls Python once per row."""

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,6 +9,9 @@ from tests.support import rows_of
 from tillhouse.errors import RowCountMismatch
 from tillhouse.incremental.compaction import compact
 from tillhouse.incremental.upserts import append_versions
+from tillhouse.operators.sieve import sift
+from tillhouse.runtime import overridden
+from tillhouse.sources.files import replace_parquet
 from tillhouse.sources.folder import Folder
 from tillhouse.sources.table import StoredTable
 
@@ -57,6 +62,27 @@ def test_merging_moves_rows_between_partitions_and_may_add_columns(spark, table)
     assert rows_of(table.read(), "id", "part", "note") == [(1, 5, "moved"), (2, 1, None), (3, 1, None)]
 
 
+@pytest.mark.parametrize("slots", [1, 16, 4096])
+def test_merging_is_exact_however_full_the_sieve_and_whatever_the_type_of_the_keys(spark, table, monkeypatch, slots):
+    monkeypatch.setattr("tillhouse.sources.table.sift", partial(sift, slots=slots))
+    table.overwrite(frame(spark, [(key, 1) for key in (None, *range(400))] * 2))
+    keys = spark.createDataFrame([(key,) for key in (None, 0, *range(0, 400, 2))], "id int")
+    table.merge(keys, spark.range(1), F.lit(2))
+    kept = [(key, 1) for key in range(1, 400, 2)]
+    assert rows_of(table.read()) == [(None, 1), (None, 1), (0, 2), *sorted(kept * 2)]
+
+
+def test_tables_are_stored_as_zstandard_unless_the_session_names_a_codec(spark, table, tmp_path):
+    def codecs():
+        table.overwrite(frame(spark, ROWS))
+        plain = replace_parquet(frame(spark, ROWS), str(tmp_path / "plain"))
+        return {file.split(".")[-2] for rows in (table.read(), plain) for file in rows.inputFiles()}
+
+    assert codecs() == {"zstd"}
+    with overridden(spark, {"spark.sql.parquet.compression.codec": "snappy"}):
+        assert codecs() == {"snappy"}
+
+
 def test_the_second_of_two_writers_fails(spark, table):
     rival = reopened(table)
     table.overwrite(frame(spark, [(7, 7)]))

@@ -8,13 +8,15 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, raw_frame, rows_of, utc
+from tests.support import assert_same_rows, counting_shuffled_rows, raw_frame, rows_of, utc
 from tillhouse import datasets as d
 from tillhouse.cli import main
 from tillhouse.errors import UnfinishedLoad
+from tillhouse.functions.numbers import finite_sum
 from tillhouse.incremental.deliveries import DeliveryLimits, gate_deliveries
 from tillhouse.incremental.warehouse import Changes, update_warehouse
 from tillhouse.jobs import sandbox
+from tillhouse.jobs.end_to_end import run_warehouse
 from tillhouse.jobs.warehouse import query_warehouse
 from tillhouse.plans.star import GOLD_TABLES
 from tillhouse.shop import load, read_gold, read_silver
@@ -65,6 +67,43 @@ def test_a_stopped_update_is_finished_and_a_small_one_rewrites_only_its_month(sp
         assert_same_rows(rows_of(served, *expected.columns), rows_of(expected))
 
 
+def test_an_update_shuffles_new_events_and_payments_but_not_their_history(spark, lake, as_on_a_cluster):
+    ids = {"order_id": 1, "customer_id": 1, "product_id": 1}
+    days = {number: f"2026-0{number % 3 + 1}-15" for number in range(3000)}
+    history = {
+        d.WEB_EVENTS: [ids | {"event_id": f"e{number}", "event_ts": day} for number, day in days.items()],
+        d.PAYMENTS: [ids | {"payment_id": f"p{n}", "payment_ts": day, "amount": 1.0} for n, day in days.items()],
+    }
+    sources = {dataset: raw_frame(spark, dataset, history.get(dataset, [])) for dataset in d.SILVER_DATASETS}
+    database = sandbox.unused_database()
+    run_warehouse(spark, sources, lake, database)
+
+    event = ids | {"event_id": "late", "event_ts": "2026-03-31", "landed_on": date(2026, 4, 1)}
+    line = {"file_id": 1, "line_no": 2, "line_text": "p0,1,1,2026-02-15 10:00:00,5.0,USD,CARD,SUCCESS,t"}
+    changes = changes_of_orders(spark, [])._replace(
+        payment_lines=raw_frame(spark, d.PAYMENT_FILE_LINES, [line]),
+        landed_events=raw_frame(spark, d.LANDED_EVENTS, [event]),
+    )
+    with counting_shuffled_rows() as shuffled:
+        update_warehouse(spark, lake, changes, database)
+
+    def months(table):
+        return rows_of(query_warehouse(spark, f"SELECT month_key, count(*) FROM {table} GROUP BY 1", database))
+
+    assert months("fact_events") == [(202601, 1000), (202602, 1000), (202603, 1001)]
+    assert months("fact_payments") == [(202601, 999), (202602, 1001), (202603, 1000)]
+    assert 0 < sum(shuffled) < 300
+
+
+@pytest.mark.parametrize("tasks", [1, 7])
+def test_reported_amounts_do_not_depend_on_how_the_rows_are_spread(spark, tasks):
+    months = [[0.1] * 1000, [0.125, float("inf")], [1e300], [float("nan"), None]]
+    rows = [(month, amount) for month, amounts in enumerate(months) for amount in amounts]
+    paid = spark.createDataFrame(rows, "month int, amount double").repartition(tasks)
+    sums = paid.groupBy("month").agg(finite_sum(paid.amount))
+    assert rows_of(sums) == [(0, 100.0), (1, 0.125), (2, 1e300), (3, None)]
+
+
 def test_an_unfinished_silver_dataset_stops_the_update_before_any_change(spark, messy):
     lake = sandbox.silver_lake(spark, messy, d.SILVER_DATASETS)
     Path(lake.silver(d.SHIPMENTS), "_temporary").mkdir()

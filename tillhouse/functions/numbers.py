@@ -48,6 +48,15 @@ def is_finite(number: Column | str) -> Column:
     return F.abs(number) < float("inf")
 
 
+def finite_sum(amount: Column) -> Column:
+    """Aggregate: the sum of the finite amounts as a double, null if there are none.
+
+    Whole cents are added exactly, so their sum does not depend on how the rows are spread over files.
+    """
+    cents = or_zero(amount.try_cast("decimal(28,2)"))
+    return F.sum(cents).cast("double") + F.sum(F.when(is_finite(amount), amount - cents)).cast("double")
+
+
 def id_block(key: Column | str) -> Column:
     """One of 256 partitions for an id. About a million neighbours share one, so new ids touch few of them."""
     return F.pmod(F.shiftright(key, 20), 256).cast("int")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.datasets import CUSTOMERS, ORDER_ITEMS, ORDERS, PAYMENTS, SILVER_DATASETS, WEB_EVENTS
-from tillhouse.functions.numbers import id_block, is_finite, or_zero
+from tillhouse.functions.numbers import finite_sum, id_block, or_zero
 from tillhouse.functions.times import month_key
 from tillhouse.incremental.customers import apply_customer_changes
 from tillhouse.incremental.deliveries import publish_deliveries
@@ -21,7 +21,7 @@ from tillhouse.operators.frames import union_all
 from tillhouse.operators.joins import within_key_range
 from tillhouse.plans import star
 from tillhouse.plans.silver import clean
-from tillhouse.runtime import checkpoint, materialize, run_together
+from tillhouse.runtime import checkpoint, materialize, overridden, run_together
 from tillhouse.sources.catalog import sql_name
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.table import StoredTable, partition_of
@@ -33,8 +33,13 @@ _FOLLOWS = {
     star.FACT_PAYMENTS: PAYMENTS,
     star.FACT_EVENTS: WEB_EVENTS,
 }
+# These are made row by row, so the task that reads a month's Silver file can write its Gold file.
+_ROW_BY_ROW = (star.FACT_PAYMENTS, star.FACT_EVENTS)
 _AMOUNTS = {star.FACT_SALES.name: "line_total", star.FACT_PAYMENTS.name: "amount"}
 
+# A task keeps a file open for each of some three years' months, instead of sorting and spilling all that it read.
+_WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "40"}
+
 
 class Changes(NamedTuple):
     """What is new: two cleaned change logs, the lines of later payment files, and raw events with ``landed_on``."""
@@ -60,8 +65,9 @@ def update_warehouse(spark: SparkSession, lake: Lake, changes: Changes, database
         upsert_payment_files: changes.payment_lines,
         publish_deliveries: materialize(clean(changes.landed_events, WEB_EVENTS)),
     }
-    run_together(spark, lambda step: step(steps[step], lake), [step for step in steps if not steps[step].isEmpty()])
-    refresh_gold(spark, lake)
+    with overridden(spark, _WRITE_SETTINGS):
+        run_together(spark, lambda step: step(steps[step], lake), [step for step in steps if not steps[step].isEmpty()])
+        refresh_gold(spark, lake)
     register_warehouse(spark, lake, database)
 
 
@@ -99,7 +105,8 @@ def _refresh_partitions(spark: SparkSession, lake: Lake, table: star.GoldTable)
         if ORDER_ITEMS in inputs:
             inputs[ORDER_ITEMS] = within_key_range(inputs[ORDER_ITEMS], inputs[ORDERS], "order_id")
     partition = month_key(followed.happened_at) if followed.happened_at else id_block(followed.key)
-    draft = gold.draft(table.plan(*inputs.values()).withColumn(leader.partition_by, partition))
+    write = gold.draft_unshuffled if table in _ROW_BY_ROW else gold.draft
+    draft = write(table.plan(*inputs.values()).withColumn(leader.partition_by, partition))
     # An earlier load's mark no longer bounds the stored rows.
     gold.commit(draft, keep, {"silver_folders": leader.folders, "other_inputs": other_inputs, **Mark().progress})
 
@@ -112,7 +119,7 @@ def measure_months(spark: SparkSession, database: str = DEFAULT_DATABASE) -> Dat
         month = F.floor(F.col("date_key") / 100) if "date_key" in rows.columns else F.lit(None)
         amount = F.col(_AMOUNTS[table.name]) if table.name in _AMOUNTS else F.lit(None).cast("double")
         return rows.groupBy(F.lit(table.name).alias("table_name"), month.cast("int").alias("month_key")).agg(
-            F.count("*").alias("rows"), F.sum(F.when(is_finite(amount), amount)).cast("double").alias("amount")
+            F.count("*").alias("rows"), finite_sum(amount).alias("amount")
         )
 
     return checkpoint(union_all(map(measure, star.GOLD_TABLES)))

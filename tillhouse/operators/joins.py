@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,16 +17,20 @@ def join_evenly(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how:
     broadcasts ``other`` only if its size is under the session's threshold.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    own_keys, other_keys = rows.select(*keys), other.select(*keys)
-    # Equal values of different types hash differently, so both sides are hashed as the type that a join compares.
-    common = own_keys if own_keys.dtypes == other_keys.dtypes else own_keys.union(other_keys)
-    key_hash = F.hash(*(F.col(name).cast(data_type) for name, data_type in common.dtypes))
+    key_hash = F.hash(*comparable_keys(rows, other, keys))
     joined = rows.withColumn("_key_hash", key_hash).join(
         other.withColumn("_key_hash", key_hash), [*keys, "_key_hash"], how
     )
     return joined.drop("_key_hash")
 
 
+def comparable_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> list[Column]:
+    """The keys of either side as the types that a join compares. Equal values of different types hash differently."""
+    own_keys, other_keys = rows.select(*keys), other.select(*keys)
+    common = own_keys if own_keys.dtypes == other_keys.dtypes else own_keys.union(other_keys)
+    return [F.col(name).cast(data_type) for name, data_type in common.dtypes]
+
+
 def within_key_range(rows: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` lies between the least and the greatest of ``other``; no others can join it.
 

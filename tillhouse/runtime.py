@@ -114,9 +114,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as a Parquet table, which suits large results and long loops.
 
     Readers get column pruning, and the optimizer sees a measured size instead of an estimate
-    that compounds with every join.
+    that compounds with every join. The files are short-lived, so their codec is chosen for speed.
     """
-    return replace_parquet(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+    return replace_parquet(rows, f"{scratch_folder(rows.sparkSession)}/rows", codec="snappy")
 
 
 def run_together(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

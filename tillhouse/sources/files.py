@@ -12,6 +12,9 @@ from tillhouse.sources.catalog import sql_name
 
 ROWS_PER_FILE = 500_000
 
+# Much of a lake is ids spelled in hex digits, which Spark's default, Snappy, hardly shrinks.
+LAKE_CODEC = "zstd"
+
 # The class behind the short name "avro". It ships with Spark, whereas the short name needs the spark-avro package.
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
@@ -31,13 +34,20 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFram
     return spark.read.schema(schema).parquet(path).select(*map(sql_name, schema.names))
 
 
-def replace_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def parquet_codec(spark: SparkSession, default: str = LAKE_CODEC) -> str:
+    """The Parquet compression that the session asks for, or ``default`` if it names none."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", default)
+
+
+def replace_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), codec: str = LAKE_CODEC) -> DataFrame:
     """Replace the Parquet dataset at ``path`` and return its rows as stored.
 
     Partitions are rebalanced, so that a small one becomes one file and a huge one is shared among tasks.
+    ``codec`` applies unless the session names one.
     """
     arranged = rows.hint("rebalance", *partition_by) if partition_by else rows
-    arranged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(path)
+    writer = arranged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+    writer.parquet(path, compression=parquet_codec(rows.sparkSession, codec))
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 

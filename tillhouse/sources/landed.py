@@ -16,7 +16,8 @@ def replace_landed(rows: DataFrame, path: str, file_format: str, rows_per_file:
     if file_format == "csv":
         write_csv(rows, path, "overwrite", rows_per_file)
     elif file_format == "avro":
-        rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).format(AVRO).save(path)
+        codec = rows.sparkSession.conf.get("spark.sql.avro.compression.codec", "zstandard")
+        rows.write.mode("overwrite").options(maxRecordsPerFile=rows_per_file, compression=codec).format(AVRO).save(path)
     else:
         raise ValueError(f"Datasets land as csv or avro, not as {file_format}")
 

@@ -26,10 +26,11 @@ from pyspark.sql.types import StructType
 
 from tillhouse.errors import UnfinishedLoad
 from tillhouse.operators.frames import typed_names
-from tillhouse.operators.joins import join_evenly, within_key_range
+from tillhouse.operators.joins import comparable_keys, join_evenly, within_key_range
+from tillhouse.operators.sieve import sift
 from tillhouse.runtime import cached
 from tillhouse.sources.catalog import NULL_PARTITION
-from tillhouse.sources.files import read_parquet
+from tillhouse.sources.files import parquet_codec, read_parquet
 from tillhouse.sources.folder import Folder
 
 Partition = int | None
@@ -142,10 +143,17 @@ class StoredTable:
         They are rebalanced, so that a small partition becomes one file and a huge one is shared
         among tasks. A caller who sets ``rows_per_file`` has arranged the rows and they stay so.
         """
-        write = f"{WRITE_COLUMN}=w{uuid.uuid4().hex}"
         arranged = rows if rows_per_file else rows.hint("rebalance", self.partition_by)
-        writer = arranged.write.partitionBy(self.partition_by).option("maxRecordsPerFile", rows_per_file or 0)
-        writer.parquet(f"{self._data}/{write}")
+        return self.draft_unshuffled(arranged, rows_per_file)
+
+    def draft_unshuffled(self, rows: DataFrame, rows_per_file: int | None = None) -> Draft:
+        """Like :meth:`draft`, but each task writes the rows that it has, one file for each of their partitions.
+
+        This suits rows that come straight from stored files, which the scan has dealt evenly already.
+        """
+        write = f"{WRITE_COLUMN}=w{uuid.uuid4().hex}"
+        writer = rows.write.partitionBy(self.partition_by).option("maxRecordsPerFile", rows_per_file or 0)
+        writer.parquet(f"{self._data}/{write}", compression=parquet_codec(self.spark))
         folders = self._partition_folders(write)
         return Draft(folders, self._scan(folders, rows.schema))
 
@@ -176,12 +184,16 @@ class StoredTable:
         self.commit(draft, self.folders, progress)
 
     def add(self, rows: DataFrame, partition: Column, progress: Progress | None = None) -> None:
-        """Append rows under the partition that ``partition`` computes. A plain folder is rewritten along with them."""
+        """Append rows under the partition that ``partition`` computes.
+
+        A plain folder is rewritten along with them, but only the new rows are shuffled.
+        """
+        rows = rows.withColumn("_partition", partition).hint("rebalance", "_partition").drop("_partition")
         if self.is_plain:
             rows = self.finished().read().unionByName(rows, allowMissingColumns=True)
         elif self._commit:
             rows = self.read_partitions(()).unionByName(rows, allowMissingColumns=True)
-        self.commit(self.draft(rows.withColumn(self.partition_by, partition)), self.folders, progress)
+        self.commit(self.draft_unshuffled(rows.withColumn(self.partition_by, partition)), self.folders, progress)
 
     def replace_partitions(
         self, rows: DataFrame, partitions: Collection[Partition], progress: Progress | None = None
@@ -211,6 +223,7 @@ class StoredTable:
         """Remove the stored rows that match ``keys`` and add ``rows``, whichever partitions they lie in.
 
         ``partition`` computes a row's partition. Columns that only one side has are null in the other.
+        Only stored rows that a sieve of the keys catches are shuffled; the others are written where they are read.
         """
         with cached(rows.withColumn(self.partition_by, partition)) as added:
             if self._commit:
@@ -220,8 +233,12 @@ class StoredTable:
                 stored, keep = self.read_partitions(touched), self.folders_outside(touched)
             else:
                 stored, keep = self.finished().read().withColumn(self.partition_by, partition), []
-            kept = join_evenly(stored, keys, keys.columns, "left_anti")
-            self.commit(self.draft(added.unionByName(kept, allowMissingColumns=True)), keep)
+            key_hash = F.xxhash64(*comparable_keys(stored, keys, keys.columns))
+            sifted = sift(stored, key_hash, keys.select(key_hash))
+            spared = join_evenly(sifted.filter("caught").select("row.*"), keys, keys.columns, "left_anti")
+            moved = added.unionByName(spared, allowMissingColumns=True).hint("rebalance", self.partition_by)
+            unmoved = sifted.filter("NOT caught").select("row.*")
+            self.commit(self.draft_unshuffled(moved.unionByName(unmoved, allowMissingColumns=True)), keep)
 
     def file_counts(self) -> DataFrame:
         """The ``file_count`` of each partition, which tells when it is time to compact."""
